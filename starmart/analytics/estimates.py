@@ -71,6 +71,8 @@ def heavy_keys(tickets: DataFrame, columns: Sequence[str], share: float) -> Data
         tickets.select(*columns, merge_group.alias("_group"))
         .groupBy("_group")
         .agg(F.count("*").alias("_rows"), *sketches("approx_top_k_accumulate"))
+        # An ungrouped aggregate would also run on no sketches at all, and Spark cannot merge none.
+        .groupBy(F.lit("all"))
         .agg(F.sum("_rows").alias("total_tickets"), *sketches("approx_top_k_combine"))
     )
     tops = {name: F.expr(f"approx_top_k_estimate(`{name}`, {reported})") for name in columns}
@@ -87,7 +89,7 @@ def approx_distinct_travellers(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Store a traveller summary per airline and month, and estimate all subtotals from those."""
-    path = f"{output_folder(spark, target_dir, 'warehouse')}/summaries/travellers"
+    path = f"{output_folder(spark, target_dir)}/summaries/travellers"
     summaries = traveller_summaries(read_routed_tickets(spark, source_dir))
     return roll_up_travellers(write_table(summaries, path))
 

@@ -1,19 +1,22 @@
 """Plain SQL statements of what the jobs return.
 
-Where SQL can state a job's result, its package holds `sql/<job>.sql`. The statements run on DuckDB
-over views named after the source tables. They aim at being obvious rather than fast, and the tests
-compare each job with its statement.
+Where SQL can state a job's result, its package holds `sql/<job>.sql`. An aggregated and a detailed
+job that must agree share one file, named without the level. The statements run on DuckDB over views
+named after the source tables. They aim at being obvious rather than fast, and the tests compare
+each job with its statement.
 """
 
+import re
 from collections.abc import Callable
 from importlib.resources import files
 
 
 def sql_definition(job: Callable) -> str | None:
     """The self-contained statement for a job, or None if it has none."""
-    package = job.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{job.__name__}.sql"
-    if not statement.is_file():
-        return None
-    shared_views = (files("starmart.warehouse") / "sql" / "shared_views.sql").read_text()
-    return f"{shared_views}SELECT * FROM (\n{statement.read_text()})"
+    folder = files(job.__module__.rpartition(".")[0]) / "sql"
+    shared_views = files("starmart.warehouse") / "sql" / "shared_views.sql"
+    for name in (job.__name__, re.sub("^(aggregated|detailed)_", "", job.__name__)):
+        statement = folder / f"{name}.sql"
+        if statement.is_file():
+            return f"{shared_views.read_text()}SELECT * FROM (\n{statement.read_text()})"
+    return None

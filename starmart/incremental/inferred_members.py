@@ -26,7 +26,7 @@ def infer_missing_passengers(
     The first run stores the cleaned passengers. Stored rows are never changed after that.
     """
     warehouse = Warehouse.over(spark, source_dir)
-    path = f"{output_folder(spark, target_dir, 'warehouse')}/dimensions/passenger_with_inferred"
+    path = f"{output_folder(spark, target_dir)}/dimensions/passenger_with_inferred"
     registered = warehouse.cleaned["passengers"].select(
         "passid", "age", "nationality", F.lit(False).alias("inferred")
     )

@@ -13,7 +13,7 @@ from starmart.operators.frames import named
 from starmart.plans.warehouse import Warehouse, fact_name
 from starmart.storage.scratch import output_folder
 from starmart.storage.tables import is_complete, replace_partition, write_table
-from starmart.storage.versioned import VersionedTable, by_month
+from starmart.storage.versioned import VersionedTable, by_period
 from starmart.warehouse import facts
 from starmart.warehouse.rules import Level
 
@@ -27,10 +27,12 @@ _GROUP = ["flightid", "flightdate", "fare", "age", "nationality"]
 _MEASURES = ["total_paid_ticket", "total_agent_profit", "total_flight_ages", "total_passengers"]
 
 
-def merged_fact_table(spark: SparkSession, target_dir: str) -> VersionedTable:
-    """The aggregated ticket fact, with one row per flight, age and nationality."""
+def merged_fact_table(
+    spark: SparkSession, target_dir: str, expected_rows: int = 0
+) -> VersionedTable:
+    """The fact per flight, age and nationality. A new one is laid out for `expected_rows`."""
     path = f"{target_dir}/current/transaction_fact"
-    return VersionedTable(spark, path, _SCHEMA, by_month("flightdate"))
+    return VersionedTable(spark, path, _SCHEMA, by_period("flightdate", expected_rows))
 
 
 def merge_tickets(
@@ -63,8 +65,8 @@ def merge_transaction_fact(
     period: str = "year",
 ) -> DataFrame:
     """Merge all pending loads into the aggregated ticket fact and return it."""
-    table = merged_fact_table(spark, output_folder(spark, target_dir, "warehouse"))
     transactions, passengers, flights = Warehouse.over(spark, source_dir).ticket_inputs()
+    table = merged_fact_table(spark, output_folder(spark, target_dir), transactions.count())
     merge = partial(merge_tickets, passengers=passengers, flights=flights)
     apply_pending_loads(transactions, table, merge, first_cut, period)
     return table.read().drop("flightdate", "fare")
@@ -82,7 +84,7 @@ def reload_fact_year(
     If `target_dir` holds no such fact yet, it is first stored from the loads before `first_cut`.
     """
     name = fact_name("transaction", Level.DETAILED)
-    path = f"{output_folder(spark, target_dir, 'warehouse')}/facts/{name}"
+    path = f"{output_folder(spark, target_dir)}/facts/{name}"
     transactions, passengers, flights = Warehouse.over(spark, source_dir).ticket_inputs()
     if not is_complete(spark, path):
         early = transactions.where(F.col("loadedat") < wall_clock(first_cut))

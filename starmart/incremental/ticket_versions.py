@@ -19,10 +19,12 @@ _SCHEMA = """
 _PRECEDENCE = ["loadedat", "totalpaid", "flightid", "passid", "bookedat"]
 
 
-def current_tickets_table(spark: SparkSession, target_dir: str) -> VersionedTable:
-    """The table with one row per sale number."""
+def current_tickets_table(
+    spark: SparkSession, target_dir: str, expected_rows: int = 0
+) -> VersionedTable:
+    """The table with one row per sale number. A new one is laid out for `expected_rows`."""
     path = f"{target_dir}/current/tickets"
-    return VersionedTable(spark, path, _SCHEMA, by_id_block("transactionid"))
+    return VersionedTable(spark, path, _SCHEMA, by_id_block("transactionid", expected_rows))
 
 
 def upsert_tickets(table: VersionedTable, version: int, transactions: DataFrame) -> None:
@@ -51,7 +53,7 @@ def upsert_ticket_versions(
     period: str = "year",
 ) -> DataFrame:
     """Upsert all pending loads into the table of current tickets and return it."""
-    table = current_tickets_table(spark, output_folder(spark, target_dir, "warehouse"))
     transactions = read_source(spark, source_dir, "ticket_transactions")
+    table = current_tickets_table(spark, output_folder(spark, target_dir), transactions.count())
     apply_pending_loads(transactions, table, upsert_tickets, first_cut, period)
     return table.read()

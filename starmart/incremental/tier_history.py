@@ -19,10 +19,12 @@ _SCHEMA = """
 """
 
 
-def tier_history_table(spark: SparkSession, target_dir: str) -> VersionedTable:
-    """The table with one row per passenger and version."""
+def tier_history_table(
+    spark: SparkSession, target_dir: str, expected_rows: int = 0
+) -> VersionedTable:
+    """The table with a row per passenger and version. A new one is laid out for `expected_rows`."""
     path = f"{target_dir}/current/tier_history"
-    return VersionedTable(spark, path, _SCHEMA, by_id_block("passid"))
+    return VersionedTable(spark, path, _SCHEMA, by_id_block("passid", expected_rows))
 
 
 def tier_versions(records: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def merge_membership_tier_history(
     period: str = "year",
 ) -> DataFrame:
     """Merge all pending loads into the tier history, late records where they belong in time."""
-    table = tier_history_table(spark, output_folder(spark, target_dir, "warehouse"))
     records = read_source(spark, source_dir, "membershipjoinrecords")
+    table = tier_history_table(spark, output_folder(spark, target_dir), records.count())
     apply_pending_loads(records, table, merge_tier_records, first_cut, period)
     return table.read().drop("records")

@@ -85,7 +85,7 @@ def estimate_missing_fares(
 
     `role` is 'test' for later flights with a usable fare to compare with, else 'repair'.
     """
-    target = output_folder(spark, target_dir, "warehouse")
+    target = output_folder(spark, target_dir)
     sources = read_sources(spark, source_dir, "flights", "routes", "airports")
     evidence = materialize(fare_evidence(*sources), "fare-evidence")
     year_priced = F.when(F.col("fare") > 0, F.year("flightdate"))

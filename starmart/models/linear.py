@@ -1,7 +1,8 @@
 """Linear and logistic models that Spark ML fits and a plain column expression scores."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
+from itertools import pairwise
 from math import log
 
 from pyspark.ml.classification import LogisticRegression
@@ -18,6 +19,8 @@ Features = Mapping[str, Column]
 
 # Weights are pulled towards 0 about as strongly as by this many rows, which steadies small fits.
 _PRIOR_ROWS = 2.0
+# Suits features of the order of 1, such as the pieces of a `curve` and log odds.
+_GRID_STEP = 0.25
 
 
 @dataclass(frozen=True)
@@ -47,32 +50,37 @@ class LinearModel:
 
 
 def fit_least_squares(rows: DataFrame, features: Features, label: Column) -> LinearModel:
-    """Ridge regression, in a single pass over the rows."""
-    examples, count, lowest, highest = _examples(rows, features, label)
-    if lowest == highest:
-        return LinearModel(lowest or 0.0, {})
-    fitted = LinearRegression(solver="normal", regParam=_PRIOR_ROWS / count).fit(examples)
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    """Ridge regression by the normal equations, which needs no iteration over the rows."""
+    examples = _examples(rows, features, label).withColumn("count", F.lit(1))
+    estimator = LinearRegression(solver="normal")
+    return _fit(estimator, examples, features, constant=lambda label, count: label)
 
 
 def fit_logistic(rows: DataFrame, features: Features, label: Column) -> LinearModel:
-    """Logistic regression on a boolean label."""
-    examples, count, lowest, highest = _examples(rows, features, label)
-    if lowest == highest:
-        return LinearModel(log(count + 1) * (1 if highest else -1), {})
-    fitted = LogisticRegression(regParam=_PRIOR_ROWS / count, tol=1e-4).fit(examples)
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    """Logistic regression on a boolean label.
+
+    Features are rounded to a grid and equal examples are counted, so all rows are read once and
+    the solver iterates over a table whose size does not grow with them.
+    """
+    rounded = {name: F.rint(F.col(name) / _GRID_STEP) * _GRID_STEP for name in features}
+    examples = _examples(rows, features, label).groupBy("label", *named(**rounded)).count()
+    return _fit(
+        LogisticRegression(tol=1e-4),
+        examples,
+        features,
+        constant=lambda label, count: log(count + 1) * (1 if label else -1),
+    )
 
 
 def curve(name: str, value: Column, knots: list[float]) -> dict[str, Column]:
-    """Features by which a model can follow any curve that is straight between the `knots`.
+    """Features from 0 to 1 by which a model can follow any curve that is straight between knots.
 
     The curve is level beyond the outer knots, so absurd values do no harm, and null has a level
     of its own.
     """
     pieces = {
-        f"{name}_{index}": F.least(F.greatest(value - start, F.lit(0.0)), F.lit(end - start))
-        for index, (start, end) in enumerate(zip(knots, knots[1:]))
+        f"{name}_{index}": F.least(F.greatest((value - start) / (end - start), F.lit(0)), F.lit(1))
+        for index, (start, end) in enumerate(pairwise(knots))
     }
     return {**pieces, f"{name}_unknown": value.isNull()}
 
@@ -81,13 +89,23 @@ def _numeric(feature: Column) -> Column:
     return F.coalesce(feature.cast("double"), F.lit(0.0))
 
 
-def _examples(rows: DataFrame, features: Features, label: Column):
-    """The training rows as vectors, with their number and their lowest and highest label."""
-    numbers = rows.select(
-        *(_numeric(feature).alias(name) for name, feature in features.items()),
-        label.cast("double").alias("label"),
-    )
-    summary = F.struct(F.count("*"), F.min("label"), F.max("label"))
-    stored, (count, lowest, highest) = materialize_and_measure(numbers, "examples", summary)
-    vectors = stored.select("label", *named(features=array_to_vector(F.array(*features))))
-    return vectors, count, lowest, highest
+def _examples(rows: DataFrame, features: Features, label: Column) -> DataFrame:
+    numbers = (_numeric(feature).alias(name) for name, feature in features.items())
+    return rows.select(label.cast("double").alias("label"), *numbers)
+
+
+def _fit(
+    estimator: LinearRegression | LogisticRegression,
+    examples: DataFrame,
+    features: Features,
+    constant: Callable[[float, int], float],
+) -> LinearModel:
+    """Fit on weighted examples. If their labels do not vary, `constant` gives the intercept."""
+    summary = F.struct(F.sum("count"), F.min("label"), F.max("label"))
+    examples, (count, lowest, highest) = materialize_and_measure(examples, "examples", summary)
+    if lowest == highest:
+        return LinearModel(constant(lowest, count) if count else 0.0, {})
+    vectors = examples.withColumn("features", array_to_vector(F.array(*features)))
+    fitted = estimator.setWeightCol("count").setRegParam(_PRIOR_ROWS / count).fit(vectors)
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, weights, strict=True)))

@@ -88,7 +88,7 @@ def predict_premium_class(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, scored_from: int = 2014
 ) -> DataFrame:
     """Learn from bookings flown before the year `scored_from` and score the later ones."""
-    target = output_folder(spark, target_dir, "warehouse")
+    target = output_folder(spark, target_dir)
     tables = ("ticket_transactions", "flights", "passengers", "routes")
     bookings = materialize(booking_evidence(*read_sources(spark, source_dir, *tables)), "bookings")
     is_later = F.year("flightdate") >= scored_from

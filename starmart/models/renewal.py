@@ -49,7 +49,7 @@ def term_evidence(records: DataFrame, passengers: DataFrame) -> DataFrame:
 
 def _features() -> Features:
     return {
-        **curve("age", F.when(F.col("age") >= 0, F.col("age")), [0, 95]),
+        **curve("age", F.when(F.col("age") >= 0, F.col("age")), [0, 45, 95]),
         "earlier_joins": F.log1p("earlier_joins"),
         "promoted": F.col("promoted"),
         "type_odds": F.col("type_odds"),
@@ -81,7 +81,7 @@ def predict_membership_renewal(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, year: int = 2013
 ) -> DataFrame:
     """Score the terms that end in `year`, learning from those decided before that year began."""
-    target = output_folder(spark, target_dir, "warehouse")
+    target = output_folder(spark, target_dir)
     sources = read_sources(spark, source_dir, "membershipjoinrecords", "passengers")
     terms = materialize(term_evidence(*sources), "terms")
     fit_renewal_model(terms.where(F.col("enddate") < date(year - 1, 12, 1)), target)

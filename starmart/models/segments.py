@@ -64,7 +64,7 @@ def segment_passengers(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, segments: int = 5
 ) -> DataFrame:
     """Learn customer segments as an alternative to fixed age bands, and assign every buyer."""
-    target = output_folder(spark, target_dir, "warehouse")
+    target = output_folder(spark, target_dir)
     sources = read_sources(spark, source_dir, "ticket_transactions", "passengers")
     profiles = materialize(travel_profiles(*sources), "travel-profiles")
     fit_segments(profiles, target, segments)

@@ -76,5 +76,5 @@ def airport_market_regions(
     """Store a dimension of regions with dense ticket flows inside and sparse ones between them."""
     warehouse = Warehouse.over(spark, source_dir)
     flows = materialize(ticket_flows(warehouse), "ticket-flows")
-    path = f"{output_folder(spark, target_dir, 'warehouse')}/dimensions/market_region"
+    path = f"{output_folder(spark, target_dir)}/dimensions/market_region"
     return write_table(market_regions(flows, warehouse.cleaned["airports"]), path)

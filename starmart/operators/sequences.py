@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import magnitude_slot
 from starmart.operators.frames import named, union_all
-from starmart.operators.skew import join_summary
 
 
 def with_running_totals(
@@ -54,24 +53,6 @@ def with_global_rank(rows: DataFrame, value: str, rank: str, cumulative: str) ->
     return rows.join(ranks, value).select(*rows.columns, rank, cumulative)
 
 
-def exact_quantiles(
-    counts: DataFrame, key: str, value: str, count: str, quantiles: Mapping[str, tuple[int, int]]
-) -> DataFrame:
-    """Exact quantiles per key, from a table that says how often each value occurs.
-
-    Each quantile is a fraction (a, b), and is the value at ascending position n * a / b, rounded
-    up. The result also holds n, in the column named by `count`.
-    """
-    slot = magnitude_slot(F.col(value), slots_per_doubling=4)
-    ranked = with_running_totals(counts, {"_position": F.col(count)}, [value], slot, [key])
-    sizes = counts.groupBy(key).agg(F.sum(count).alias("_size"))
-    picks = {
-        name: F.min(F.when(F.col("_position") * parts >= F.col("_size") * share, F.col(value)))
-        for name, (share, parts) in quantiles.items()
-    }
-    return join_summary(ranked, sizes, key).groupBy(key).agg(F.sum(count).alias(count), *named(**picks))
-
-
 def with_run_numbers(
     rows: DataFrame,
     key: str,

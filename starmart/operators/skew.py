@@ -10,16 +10,18 @@ _DEFAULT_HOT_KEY_ROWS = 100_000
 _HOT_KEY_SHARE = 1 / 2_000
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
+def hot_keys(rows: DataFrame, key: str, copies: str | None = None) -> list:
     """The values of `key` that have too many rows for one task.
 
     A value is hot with at least `spark.starmart.hotKeyRows` rows and a 2,000th of all rows, so
     there are never more than 2,000 of them. Callers choose a plan by this, never a result.
+    If the rows are already aggregated, `copies` names the column that says how many each is.
     """
     least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    least_share = rows.agg(F.count("*") * _HOT_KEY_SHARE).scalar()
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    hot = counts.where(F.col("count") >= F.greatest(F.lit(least_rows), least_share))
+    size = F.sum(copies) if copies else F.count("*")
+    least_share = rows.agg(size * _HOT_KEY_SHARE).scalar()
+    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).agg(size.alias("_size"))
+    hot = sizes.where(F.col("_size") >= F.greatest(F.lit(least_rows), least_share))
     return [row[key] for row in hot.collect()]
 
 

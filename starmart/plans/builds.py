@@ -44,7 +44,7 @@ STAR_DIMENSIONS = {
 def clean_sources(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store cleaned copies of all sources and account for every row dropped, added or changed."""
     warehouse = Warehouse.over(spark, source_dir, checked=True)
-    warehouse.cleaned.store_all(f"{output_folder(spark, target_dir, 'warehouse')}/cleaned")
+    warehouse.cleaned.store_all(f"{output_folder(spark, target_dir)}/cleaned")
     return cleaning_account(warehouse.raw, warehouse.cleaned)
 
 
@@ -53,7 +53,7 @@ def clean_transactions(
 ) -> DataFrame:
     """Store and return the transactions, less those of unknown or cleaned-away flights."""
     name = "ticket_transactions"
-    folder = f"{output_folder(spark, target_dir, 'warehouse')}/cleaned"
+    folder = f"{output_folder(spark, target_dir)}/cleaned"
     stored = Warehouse.over(spark, source_dir, checked=True).cleaned.store(folder, name)
     return stored.select(SCHEMAS[name].names)
 
@@ -63,7 +63,7 @@ def build_dimensions(
 ) -> DataFrame:
     """Store every dimension, lookup and bridge of the three stars and report their sizes."""
     warehouse = Warehouse.over(spark, source_dir, checked=True)
-    warehouse.dimensions.store_all(f"{output_folder(spark, target_dir, 'warehouse')}/dimensions")
+    warehouse.dimensions.store_all(f"{output_folder(spark, target_dir)}/dimensions")
     return row_counts(warehouse.dimensions, "dimension", "row_count")
 
 
@@ -80,6 +80,23 @@ def membership_history_dimension(
     return dimensions.membership_history(records, current_year)
 
 
+def source_airport_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airports from which a route departs."""
+    return Warehouse.over(spark, source_dir).dimensions["source_airport"]
+
+
+def dest_airport_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airports at which a route arrives."""
+    return Warehouse.over(spark, source_dir).dimensions["dest_airport"]
+
+
+def route_country_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The countries at both ends of each route, which tell domestic from international."""
+    cleaned = Warehouse.over(spark, source_dir).cleaned
+    routes = facts.route_countries(cleaned["routes"], cleaned["airports"])
+    return routes.select("routeid", "source_country", "dest_country")
+
+
 def any_airport_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Airports at either end of a route, with the roles they play."""
     return Warehouse.over(spark, source_dir).airports_in_any_role()
@@ -95,7 +112,7 @@ def build_star(
 ) -> DataFrame:
     """Store a star's fact and dimensions, and return the fact without its partition column."""
     warehouse = Warehouse.over(spark, source_dir, checked=True)
-    target = output_folder(spark, target_dir, "warehouse")
+    target = output_folder(spark, target_dir)
     fact = fact_name(star, level)
 
     def store(name: str) -> None:
@@ -153,5 +170,5 @@ def build_corrected_ticket_fact(
 ) -> DataFrame:
     """Store an aggregated ticket fact that has a true key and classes each ticket on its own."""
     fact = facts.corrected_ticket_fact(Warehouse.over(spark, source_dir).tickets())
-    path = f"{output_folder(spark, target_dir, 'warehouse')}/facts/transaction_corrected"
+    path = f"{output_folder(spark, target_dir)}/facts/transaction_corrected"
     return write_table(fact, path, partition_by="flight_year").drop("flight_year")

@@ -38,7 +38,7 @@ def rebuild_warehouse(
     sources = {
         name: files.fingerprint(spark, source_path(source_dir, name)) for name in warehouse.raw
     }
-    run = _Run(spark, output_folder(spark, target_dir, "warehouse"), sources)
+    run = _Run(spark, output_folder(spark, target_dir), sources)
     stages = {
         "audit": audit_findings(warehouse),
         **warehouse.layers(),

@@ -56,7 +56,7 @@ def audit_findings(warehouse: Warehouse) -> Layer:
 def audit_sources(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store each probe's offending rows under `audit/` and count them."""
     findings = audit_findings(Warehouse.over(spark, source_dir, checked=True))
-    findings.store_all(f"{output_folder(spark, target_dir, 'warehouse')}/audit")
+    findings.store_all(f"{output_folder(spark, target_dir)}/audit")
     return row_counts(findings, "probe", "findings")
 
 

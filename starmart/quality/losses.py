@@ -1,9 +1,11 @@
-"""Why raw tickets fail to reach the facts."""
+"""Why raw tickets and membership records fail to reach the facts."""
+
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import total_or_zero
+from starmart.functions.numbers import total
 from starmart.operators.dimensional import role_join
 from starmart.operators.frames import literal_table, named, union_all
 from starmart.plans.warehouse import Warehouse
@@ -15,7 +17,7 @@ from starmart.warehouse.facts import AIRPORT_ROLES
 KEPT = "kept"
 
 # Each reason for a loss and its test, in the order in which they are tried.
-_LOSSES = {
+_TICKET_LOSSES = {
     "null_flight": "flightid IS NULL",
     "unknown_flight": "flight_known IS NULL",
     "negative_fare": "fare_negative",
@@ -25,6 +27,12 @@ _LOSSES = {
     "bad_airline": "airline_known IS NULL",
     "bad_airport": "source_known IS NULL OR dest_known IS NULL",
 }
+_MEMBERSHIP_LOSSES = {
+    "unknown_type": "type_known IS NULL",
+    "unknown_passenger": "passenger_known IS NULL",
+    "negative_age": "age_negative",
+    "unknown_promotion": "promotion_known IS NULL",
+}
 
 
 def ticket_outcomes(warehouse: Warehouse) -> DataFrame:
@@ -38,15 +46,27 @@ def ticket_outcomes(warehouse: Warehouse) -> DataFrame:
         "flightid", "routeid", _flag("flight_known"), F.expr(NEGATIVE_FARE).alias("fare_negative")
     )
     flights = flights.join(routes.join(airlines, "airlineid", "left"), "routeid", "left")
-    passengers = raw["passengers"].select(
-        "passid", _flag("passenger_known"), F.expr(NEGATIVE_AGE).alias("age_negative")
-    )
     transactions = raw["ticket_transactions"]
-    reasons = (F.when(F.expr(test), reason) for reason, test in _LOSSES.items())
     return (
-        transactions.join(passengers, "passid", "left")
+        transactions.join(_passenger_flags(warehouse), "passid", "left")
         .join(flights, "flightid", "left")
-        .select(*transactions.columns, F.coalesce(*reasons, F.lit(KEPT)).alias("outcome"))
+        .select(*transactions.columns, _outcome(_TICKET_LOSSES))
+    )
+
+
+def membership_outcomes(warehouse: Warehouse) -> DataFrame:
+    """Every membership record with its `outcome`: 'kept', or the first reason why it is lost."""
+    cleaned = warehouse.cleaned
+    types = cleaned["membershiptype"].select("membershiptypeid", _flag("type_known"))
+    promotions = cleaned["promotion"].select(
+        F.col("promotionid").alias("promotion"), _flag("promotion_known")
+    )
+    records = cleaned["membershipjoinrecords"]
+    return (
+        records.join(types, "membershiptypeid", "left")
+        .join(promotions.distinct(), "promotion", "left")
+        .join(_passenger_flags(warehouse), "passid", "left")
+        .select(*records.columns, _outcome(_MEMBERSHIP_LOSSES))
     )
 
 
@@ -54,18 +74,28 @@ def _flag(name: str) -> Column:
     return F.lit(True).alias(name)
 
 
-def loss_waterfall(transactions: DataFrame, lost: DataFrame) -> DataFrame:
-    """Tickets and payments for every outcome, given all transactions and the lost ones."""
-    totals = named(tickets=F.count("*"), total_paid=F.sum("totalpaid"))
-    by_reason = lost.groupBy("outcome").agg(*totals)
-    kept = F.lit(KEPT).alias("outcome")
-    deducted = by_reason.select(
-        kept, *named(tickets=-F.col("tickets"), total_paid=-F.col("total_paid"))
+def _passenger_flags(warehouse: Warehouse) -> DataFrame:
+    return warehouse.raw["passengers"].select(
+        "passid", _flag("passenger_known"), F.expr(NEGATIVE_AGE).alias("age_negative")
     )
-    outcomes = literal_table(lost.sparkSession, ["outcome"], zip([*_LOSSES, KEPT]))
-    entries = union_all([outcomes, transactions.agg(kept, *totals), deducted, by_reason])
+
+
+def _outcome(losses: Mapping[str, str]) -> Column:
+    reasons = (F.when(F.expr(test), reason) for reason, test in losses.items())
+    return F.coalesce(*reasons, F.lit(KEPT)).alias("outcome")
+
+
+def _waterfall(
+    rows: DataFrame, lost: DataFrame, reasons: Iterable[str], measures: Mapping[str, Column]
+) -> DataFrame:
+    """Additive measures for every outcome. What is kept is all `rows` less the `lost` ones."""
+    by_reason = lost.groupBy("outcome").agg(*named(**measures))
+    kept = F.lit(KEPT).alias("outcome")
+    deducted = by_reason.select(kept, *((-F.col(name)).alias(name) for name in measures))
+    outcomes = literal_table(rows.sparkSession, ["outcome"], zip([*reasons, KEPT]))
+    entries = union_all([outcomes, rows.agg(kept, *named(**measures)), deducted, by_reason])
     return entries.groupBy("outcome").agg(
-        *named(tickets=total_or_zero("tickets", "long"), total_paid=total_or_zero("total_paid"))
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in measures)
     )
 
 
@@ -74,6 +104,18 @@ def ticket_loss_waterfall(
 ) -> DataFrame:
     """Quarantine the tickets that never reach the facts, and total all tickets by outcome."""
     warehouse = Warehouse.over(spark, source_dir)
-    lost = ticket_outcomes(warehouse).where(F.col("outcome") != KEPT)
-    path = f"{output_folder(spark, target_dir, 'warehouse')}/quarantine/lost_tickets"
-    return loss_waterfall(warehouse.raw["ticket_transactions"], write_table(lost, path))
+    path = f"{output_folder(spark, target_dir)}/quarantine/lost_tickets"
+    lost = write_table(ticket_outcomes(warehouse).where(F.col("outcome") != KEPT), path)
+    measures = {"tickets": F.count("*"), "total_paid": total("totalpaid")}
+    return _waterfall(warehouse.raw["ticket_transactions"], lost, _TICKET_LOSSES, measures)
+
+
+def membership_loss_waterfall(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Quarantine the memberships that never reach the facts, and count all records by outcome."""
+    warehouse = Warehouse.over(spark, source_dir)
+    path = f"{output_folder(spark, target_dir)}/quarantine/lost_memberships"
+    lost = write_table(membership_outcomes(warehouse).where(F.col("outcome") != KEPT), path)
+    records = warehouse.raw["membershipjoinrecords"]
+    return _waterfall(records, lost, _MEMBERSHIP_LOSSES, {"records": F.count("*")})

@@ -1,13 +1,15 @@
 """Payments far outside the usual range of their route."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.sequences import exact_quantiles
-from starmart.operators.skew import join_summary
+from starmart.operators.quantiles import with_quantiles
+from starmart.operators.skew import hot_keys
 from starmart.sources.tables import read_sources
 
-_QUARTILES = {"lower_quartile": (1, 4), "upper_quartile": (3, 4)}
+_QUARTILES = {"lower_quartile": Fraction(1, 4), "upper_quartile": Fraction(3, 4)}
 
 
 def far_out_payments(
@@ -19,14 +21,18 @@ def far_out_payments(
     """
     routed = flights.select("flightid", "routeid").dropna()
     paid = transactions.select("transactionid", "flightid", "totalpaid").dropna(subset="totalpaid")
-    counts = paid.join(routed, "flightid").groupBy("routeid", "totalpaid").count()
-    quartiles = exact_quantiles(counts, "routeid", "totalpaid", "count", _QUARTILES)
-    judged = join_summary(routed, quartiles.where(F.col("count") >= least_payments), "routeid")
-
+    sold = transactions.groupBy("flightid").count().join(routed, "flightid")
+    payments = with_quantiles(
+        paid.join(routed, "flightid").drop("flightid"),
+        "routeid",
+        "totalpaid",
+        _QUARTILES,
+        hot=hot_keys(sold, "routeid", copies="count"),
+    )
     lower, upper = map(F.col, _QUARTILES)
     margin = (upper - lower) * fence
     return (
-        paid.join(judged, "flightid")
+        payments.where(F.col("group_size") >= least_payments)
         .where(~F.col("totalpaid").between(lower - margin, upper + margin))
         .select("transactionid", "routeid", "totalpaid", lower, upper)
     )

@@ -1,4 +1,4 @@
-"""The eight standard reports at both fact levels, and corrected versions of three of them.
+"""The eight standard reports at both fact levels, and corrected versions of four of them.
 
 Each report is a function of a `Warehouse`, stored or not, with a job that runs it on sources.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import precise_ratio, ratio
 from starmart.functions.text import decode_labels
 from starmart.operators.frames import named
-from starmart.operators.olap import label_subtotals, rollup
+from starmart.operators.olap import SUBTOTAL_MASK, label_subtotals, rollup
 from starmart.operators.windows import top_k_with_ties
 from starmart.plans.warehouse import Warehouse
 from starmart.reports.star_joins import with_countries
@@ -66,14 +66,27 @@ def age_rollup(warehouse: Warehouse, level: Level) -> DataFrame:
     rows = with_countries(warehouse.fact("transaction", level), warehouse).withColumn(
         "passenger_type", decode_labels(band, _PASSENGER_TYPES, _ANY)
     )
+    cells = _roll_up_ages(rows, _age_measures(level))
+    return cells.drop(SUBTOTAL_MASK).orderBy(F.asc_nulls_last("nationality"))
+
+
+def age_rollup_by_ticket(warehouse: Warehouse) -> DataFrame:
+    """The age rollup with a true key, averaging over just the tickets whose age is known."""
+    rows = warehouse.tickets().withColumns(
+        {
+            "passenger_type": decode_labels(age_band(F.col("age")), _PASSENGER_TYPES),
+            "destination_country": F.col("dest_country"),
+        }
+    )
+    return _roll_up_ages(rows, {"ages": F.sum("age"), "tickets": F.count("age")})
+
+
+def _roll_up_ages(rows: DataFrame, measures: dict[str, Column]) -> DataFrame:
     hierarchy = ["passenger_type", "source_country", "destination_country"]
-    cells = rollup(rows, hierarchy, _age_measures(level), within=["nationality"])
+    cells = rollup(rows, hierarchy, measures, within=["nationality"])
     average = ratio(F.col("ages"), F.col("tickets")).alias("average_passenger_age")
-    return (
-        label_subtotals(cells, dict.fromkeys(hierarchy, _ANY))
-        .select("nationality", *hierarchy, average)
-        .orderBy(F.asc_nulls_last("nationality"))
-    )
+    labelled = label_subtotals(cells, dict.fromkeys(hierarchy, _ANY))
+    return labelled.select("nationality", *hierarchy, SUBTOTAL_MASK, average)
 
 
 def _age_measures(level: Level) -> dict[str, Column]:
@@ -115,3 +128,8 @@ def aggregated_age_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def detailed_age_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average passenger age per nationality with subtotals, from the detailed fact."""
     return age_rollup(Warehouse.over(spark, source_dir), Level.DETAILED)
+
+
+def corrected_age_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average passenger age per nationality, lowered neither by repeat tickets nor unknown ages."""
+    return age_rollup_by_ticket(Warehouse.over(spark, source_dir))

@@ -2,6 +2,8 @@
 
 from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+
 from starmart.plans.layer import Layer
 from starmart.plans.warehouse import Warehouse
 from starmart.reports import ages, memberships, profit, routes
@@ -27,3 +29,12 @@ def standard_reports(warehouse: Warehouse) -> Layer:
         for level in Level
     }
     return Layer(warehouse.spark, reports, lambda name: reports[name]())
+
+
+def stored_report(
+    spark: SparkSession, target_dir: str, report: str, level: Level = Level.AGGREGATED
+) -> DataFrame:
+    """Run a standard report on the facts and dimensions that a rebuild stored."""
+    if report not in REPORTS:
+        raise ValueError(f"unknown report {report!r}; choose from {', '.join(REPORTS)}")
+    return REPORTS[report](Warehouse.stored_in(spark, target_dir), level)

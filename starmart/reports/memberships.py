@@ -62,15 +62,24 @@ def _sales_by_month(
     return warehouse.fact("membership", level).where(chosen).withColumn("month", F.month("joindate"))
 
 
-def new_members_report(
+def aggregated_new_members(
     spark: SparkSession,
     source_dir: str,
-    level: Level = Level.AGGREGATED,
     year: int = NEW_MEMBERS_YEAR,
     membership_type: str = REPORTED_TYPE,
 ) -> DataFrame:
-    """New adult members of one type in each month of a year; equal at both levels."""
-    return new_members(Warehouse.over(spark, source_dir), level, year, membership_type)
+    """New adult members of one type in each month of a year, from the aggregated fact."""
+    return new_members(Warehouse.over(spark, source_dir), Level.AGGREGATED, year, membership_type)
+
+
+def detailed_new_members(
+    spark: SparkSession,
+    source_dir: str,
+    year: int = NEW_MEMBERS_YEAR,
+    membership_type: str = REPORTED_TYPE,
+) -> DataFrame:
+    """New adult members of one type in each month of a year, from the detailed fact."""
+    return new_members(Warehouse.over(spark, source_dir), Level.DETAILED, year, membership_type)
 
 
 def aggregated_membership_trend(

@@ -119,8 +119,11 @@ def corrected_transaction_cube(spark: SparkSession, source_dir: str) -> DataFram
     return transaction_cube_by_ticket(Warehouse.over(spark, source_dir))
 
 
-def airport_profit_report(
-    spark: SparkSession, source_dir: str, level: Level = Level.AGGREGATED
-) -> DataFrame:
-    """Agent profit by airport and airline with all subtotals; equal at both levels."""
-    return airport_profit(Warehouse.over(spark, source_dir), level)
+def aggregated_airport_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Agent profit by airport and airline with all subtotals, from the aggregated fact."""
+    return airport_profit(Warehouse.over(spark, source_dir), Level.AGGREGATED)
+
+
+def detailed_airport_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Agent profit by airport and airline with all subtotals, from the detailed fact."""
+    return airport_profit(Warehouse.over(spark, source_dir), Level.DETAILED)

@@ -65,11 +65,14 @@ def _route_cells(warehouse: Warehouse, level: Level) -> DataFrame:
     return label_subtotals(cube(rows, list(_CUBE_LABELS), measures), _CUBE_LABELS)
 
 
-def city_rank_report(
-    spark: SparkSession, source_dir: str, level: Level = Level.AGGREGATED
-) -> DataFrame:
-    """Destination cities ranked within their country by incoming routes; equal at both levels."""
-    return city_rank(Warehouse.over(spark, source_dir), level)
+def aggregated_city_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cities ranked within their country by incoming routes, from the aggregated fact."""
+    return city_rank(Warehouse.over(spark, source_dir), Level.AGGREGATED)
+
+
+def detailed_city_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cities ranked within their country by incoming routes, from the detailed fact."""
+    return city_rank(Warehouse.over(spark, source_dir), Level.DETAILED)
 
 
 def aggregated_route_cube(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from starmart.storage.tables import write_table
 EXTRACT_FORMAT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -19,9 +19,9 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, target_dir: str | None, label: str) -> str:
+def output_folder(spark: SparkSession, target_dir: str | None) -> str:
     """Where a job stores its tables: `target_dir`, or else a new folder in the shared space."""
-    return str(target_dir or f"{_shared_folder(spark)}/{label}-{uuid4().hex}")
+    return str(target_dir or f"{_shared_folder(spark)}/warehouse-{uuid4().hex}")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -6,88 +6,100 @@ part of a batch, and a batch whose file exists is not applied again. One job wri
 """
 
 from collections.abc import Callable, Collection
+from math import ceil, sqrt
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.storage import files
 
 _PARTITION = "part"
+_UNPARTITIONED = "0"
 
 
 class VersionedTable:
     """The table at `path`. Versions are rising batch numbers that the writer chooses."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str = "0"):
-        """`schema` is a DDL column list, and `partition_by` an integer SQL expression over it."""
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: str = _UNPARTITIONED
+    ):
+        """`schema` is a DDL column list, and `partition_by` an integer SQL expression over it.
+
+        A table that already exists keeps the partitioning with which it was created.
+        """
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
-        self._partition = F.expr(f"coalesce(bigint({partition_by}), -1)").alias(_PARTITION)
 
     def versions(self) -> list[int]:
         """The committed versions, oldest first."""
         return sorted(map(int, files.list_names(self._spark, f"{self._path}/_commits")))
 
-    def partitions(self) -> list[int]:
-        """The partitions that hold rows."""
-        return sorted(self._folders())
+    def is_applied(self, version: int) -> bool:
+        """Whether a batch is already in the table. One that was passed over is an error."""
+        versions = self.versions()
+        if versions and version < versions[-1] and version not in versions:
+            raise ValueError(f"{self._path} is at version {versions[-1]}, past batch {version}")
+        return version in versions
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The stored partitions into which any of `rows` falls."""
-        stored = self.partitions()
+        stored = self._folders()
         if not stored:
             return []
-        touched = rows.select(self._partition).where(F.col(_PARTITION).between(stored[0], stored[-1]))
-        return sorted({row[_PARTITION] for row in touched.distinct().collect()} & set(stored))
+        partition = F.col(_PARTITION)
+        touched = rows.select(self._partition()).where(partition.between(min(stored), max(stored)))
+        return [key for (key,) in touched.distinct().collect() if key in stored]
+
+    def partitions_from(self, rows: DataFrame) -> list[int]:
+        """The stored partitions from the lowest one of `rows` upwards."""
+        stored = self._folders()
+        lowest = rows.agg(F.min(self._partition())).first()[0] if stored else None
+        return [] if lowest is None else [key for key in stored if key >= lowest]
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The rows as of the latest version, of all or of some partitions."""
+        """The rows as of the latest version, of all partitions or of some stored ones."""
         folders = self._folders()
-        chosen = folders if partitions is None else set(partitions) & set(folders)
-        paths = [f"{self._path}/{folder}" for partition in chosen for folder in folders[partition]]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        chosen = folders if partitions is None else partitions
+        paths = [f"{self._path}/{folder}" for key in chosen for folder in folders[key]]
+        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        # Only a limit tells the optimizer that there are no rows, so that it drops joins to them.
+        return rows if paths else rows.limit(0)
 
-    def is_applied(self, version: int) -> bool:
-        """Whether a batch is already in the table. One that was passed over is an error."""
-        versions = self.versions()
-        if versions and version < versions[-1] and version not in versions:
-            raise ValueError(f"batch {version} is older than version {versions[-1]} of {self._path}")
-        return version in versions
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The distinct `rows` that the table does not hold yet. Nulls are equal to each other."""
+        return rows.select(self._schema.names).subtract(self.read(self.partitions_of(rows)))
 
     def commit(self, version: int, rows: DataFrame, replacing: Collection[int] = ()) -> None:
         """Add `rows` and drop the old rows of the partitions in `replacing`, once per version."""
         if self.is_applied(version):
             return
-        batch = f"data/{version}-{uuid4().hex[:8]}"
+        partition_by = self._latest()["partition_by"]
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
-        clustered = typed.select("*", self._partition).hint("rebalance", _PARTITION)
-        clustered.write.parquet(f"{self._path}/{batch}", partitionBy=_PARTITION)
+        batch = f"data/{version}-{uuid4().hex[:8]}"
+        if partition_by == _UNPARTITIONED:
+            typed.write.parquet(f"{self._path}/{batch}/{_PARTITION}={_UNPARTITIONED}")
+        else:
+            clustered = typed.select("*", self._partition()).hint("rebalance", _PARTITION)
+            clustered.write.parquet(f"{self._path}/{batch}", partitionBy=_PARTITION)
 
         folders = {key: kept for key, kept in self._folders().items() if key not in replacing}
-        for name in self._partition_folders(batch):
-            folders.setdefault(int(name.rpartition("=")[2]), []).append(name)
-        commit = {"partition_by": self._partition_by, "folders": folders}
+        for folder in self._partition_folders(batch):
+            folders.setdefault(int(folder.rpartition("=")[2]), []).append(folder)
+        commit = {"partition_by": partition_by, "folders": folders}
         files.publish_json(self._spark, f"{self._path}/_commits/{version}", commit)
 
     def merge(
-        self,
-        version: int,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        self, version: int, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Replace the partitions that `changes` fall into by `combine(their rows, changes)`."""
         if not self.is_applied(version):
             touched = self.partitions_of(changes)
             self.commit(version, combine(self.read(touched), changes), replacing=touched)
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The distinct `rows` that the table does not hold yet. Nulls are equal to each other."""
-        return rows.select(self._schema.names).subtract(self.read(self.partitions_of(rows)))
-
     def superseded_folders(self) -> list[str]:
         """Folders that the latest version does not use, for a retention job to expire.
 
@@ -101,25 +113,38 @@ class VersionedTable:
             if folder not in current
         )
 
+    def _latest(self) -> dict:
+        versions = self.versions()
+        if not versions:
+            return {"partition_by": self._partition_by, "folders": {}}
+        return files.read_json(self._spark, f"{self._path}/_commits/{versions[-1]}")
+
+    def _folders(self) -> dict[int, list[str]]:
+        return {int(key): folders for key, folders in self._latest()["folders"].items()}
+
+    def _partition(self) -> Column:
+        return F.expr(f"coalesce(bigint({self._latest()['partition_by']}), -1)").alias(_PARTITION)
+
     def _partition_folders(self, batch: str) -> list[str]:
         names = files.list_names(self._spark, f"{self._path}/{batch}")
         return [f"{batch}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]
 
-    def _folders(self) -> dict[int, list[str]]:
-        versions = self.versions()
-        if not versions:
-            return {}
-        commit = files.read_json(self._spark, f"{self._path}/_commits/{versions[-1]}")
-        if commit["partition_by"] != self._partition_by:
-            raise ValueError(f"{self._path} is partitioned by {commit['partition_by']}")
-        return {int(partition): folders for partition, folders in commit["folders"].items()}
 
+def by_period(column: str, expected_rows: int) -> str:
+    """Partitioning by runs of days: single days for a huge table, years for a small one."""
+    days = ceil(10 * 365 / _partition_count(expected_rows))
+    return f"unix_date(date({column})) div {days}"
+
+
+def by_id_block(column: str, expected_rows: int) -> str:
+    """Partitioning by blocks of consecutive ids, so that a batch of recent ids touches few.
 
-def by_month(column: str) -> str:
-    """Partitioning by the month of a date or timestamp, numbered like `month_number`."""
-    return f"year({column}) * 12 + month({column}) - 1"
+    Block numbers wrap around, which bounds the number of partitions even if ids are sparse.
+    """
+    partitions = _partition_count(expected_rows)
+    return f"pmod({column} div {max(expected_rows // partitions, 1)}, {4 * partitions})"
 
 
-def by_id_block(column: str, ids_per_block: int = 4_000_000, partitions: int = 1024) -> str:
-    """Partitioning by blocks of consecutive ids, so that a batch of recent ids touches few."""
-    return f"pmod({column} div {ids_per_block}, {partitions})"
+def _partition_count(rows: int) -> int:
+    """The number of partitions and their size both grow with the square root of the table."""
+    return ceil(sqrt(max(rows, 1) / 50_000))

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import union_all
-from starmart.sources.tables import stream_source
+from starmart.sources.tables import read_source, stream_source
 from starmart.storage.scratch import output_folder
-from starmart.storage.versioned import VersionedTable, by_month
+from starmart.storage.versioned import VersionedTable, by_period
 from starmart.streaming.runner import drain
 
 _JOINS = "passid bigint, joindate date"
@@ -37,11 +37,13 @@ def bookings_after_joining(joins: DataFrame, bookings: DataFrame, days: int) ->
 class NewMemberBookings:
     """The matches so far, and the distinct rows of both sides, for partners yet to arrive."""
 
-    def __init__(self, spark: SparkSession, folder: str, days: int):
+    def __init__(self, spark: SparkSession, folder: str, days: int, expected_tickets: int):
         self._days = days
-        self._joins = VersionedTable(spark, f"{folder}/joins", _JOINS, "year(joindate)")
+        self._joins = VersionedTable(
+            spark, f"{folder}/joins", _JOINS, by_period("joindate", expected_tickets)
+        )
         self._bookings = VersionedTable(
-            spark, f"{folder}/bookings", _BOOKINGS, by_month("booking_date")
+            spark, f"{folder}/bookings", _BOOKINGS, by_period("booking_date", expected_tickets)
         )
         self.matches = VersionedTable(spark, f"{folder}/matches", _MATCHES)
 
@@ -77,13 +79,14 @@ def stream_new_member_bookings(
     days: int = 30,
 ) -> DataFrame:
     """Keep a table of tickets booked within `days` of joining, whichever side arrives first."""
-    folder = f"{output_folder(spark, target_dir, 'warehouse')}/streams/new_member_bookings"
+    folder = f"{output_folder(spark, target_dir)}/streams/new_member_bookings"
     records = stream_source(spark, source_dir, "membershipjoinrecords", files_per_batch)
     tickets = stream_source(spark, source_dir, "ticket_transactions", files_per_batch)
     booking_date = F.col("bookedat").cast("date").alias("booking_date")
     both = union_all(
         [records.select("passid", "joindate"), tickets.select("passid", "transactionid", booking_date)]
     )
-    tables = NewMemberBookings(spark, folder, days)
+    backlog = read_source(spark, source_dir, "ticket_transactions").count()
+    tables = NewMemberBookings(spark, folder, days, backlog)
     drain(both, tables.add, folder)
     return tables.matches.read()

@@ -93,7 +93,7 @@ def stream_daily_airline_sales(
     grace_hours: int = 168,
 ) -> DataFrame:
     """Keep daily ticket sales and profit per airline, counting overdue rows separately."""
-    folder = f"{output_folder(spark, target_dir, 'warehouse')}/streams/daily_airline_sales"
+    folder = f"{output_folder(spark, target_dir)}/streams/daily_airline_sales"
     days = VersionedTable(spark, f"{folder}/days", _DAILY_SALES, "year(booking_date)")
     warehouse = Warehouse.over(spark, source_dir)
     flights = warehouse.cleaned["flights"].join(warehouse.raw["routes"], "routeid")
@@ -113,7 +113,7 @@ def stream_membership_sales(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep monthly and year-to-date membership sales per type, late records included."""
-    folder = f"{output_folder(spark, target_dir, 'warehouse')}/streams/membership_sales"
+    folder = f"{output_folder(spark, target_dir)}/streams/membership_sales"
     months = VersionedTable(spark, f"{folder}/months", _MONTHLY_SALES, "year(month_start)")
     static = {
         name: read_source(spark, source_dir, name)

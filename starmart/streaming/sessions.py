@@ -5,13 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import month_number, time_slot
+from starmart.functions.dates import time_slot
 from starmart.functions.numbers import or_zero
 from starmart.operators.frames import named
 from starmart.operators.intervals import merge_intervals
-from starmart.sources.tables import stream_source
+from starmart.sources.tables import read_source, stream_source
 from starmart.storage.scratch import output_folder
-from starmart.storage.versioned import VersionedTable, by_month
+from starmart.storage.versioned import VersionedTable, by_period
 from starmart.streaming.runner import drain
 
 _SESSIONS = """
@@ -26,7 +26,7 @@ def extend_sessions(
     """Merge one batch into the stored sessions, which a late purchase may join together.
 
     Sessions that ended more than `pause` before the batch's earliest booking cannot change, so
-    the months before that are not reopened.
+    the partitions before that are not reopened.
     """
     booked = F.col("bookedat")
     purchases = transactions.dropna(subset=["passid", "bookedat"]).select(
@@ -34,10 +34,8 @@ def extend_sessions(
         *named(session_start=booked, session_end=booked, tickets=F.lit(1)),
         or_zero("totalpaid").alias("total_paid"),
     )
-    reopened = table.partitions()
-    if reopened:
-        earliest = purchases.agg(month_number(F.min("session_start") - F.lit(pause))).first()[0]
-        reopened = [month for month in reopened if earliest is not None and month >= earliest]
+    within_reach = (F.col("session_start") - F.lit(pause)).alias("session_end")
+    reopened = table.partitions_from(purchases.select(within_reach))
     sessions = merge_intervals(
         table.read(reopened).unionByName(purchases),
         ["passid"],
@@ -58,8 +56,9 @@ def stream_booking_sessions(
     pause_minutes: int = 30,
 ) -> DataFrame:
     """Keep a table of each passenger's booking sessions, those still open included."""
-    folder = f"{output_folder(spark, target_dir, 'warehouse')}/streams/booking_sessions"
-    sessions = VersionedTable(spark, f"{folder}/sessions", _SESSIONS, by_month("session_end"))
+    folder = f"{output_folder(spark, target_dir)}/streams/booking_sessions"
+    by_end = by_period("session_end", read_source(spark, source_dir, "ticket_transactions").count())
+    sessions = VersionedTable(spark, f"{folder}/sessions", _SESSIONS, by_end)
 
     def extend(batch: DataFrame, number: int) -> None:
         extend_sessions(sessions, number, batch, timedelta(minutes=pause_minutes))

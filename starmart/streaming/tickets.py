@@ -37,7 +37,7 @@ def stream_ticket_cleaning(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append arriving tickets to the cleaned table or the quarantine; total both by load month."""
-    folder = f"{output_folder(spark, target_dir, 'warehouse')}/streams/ticket_cleaning"
+    folder = f"{output_folder(spark, target_dir)}/streams/ticket_cleaning"
     cleaned = VersionedTable(spark, f"{folder}/cleaned", _DELIVERY)
     quarantine = VersionedTable(spark, f"{folder}/quarantine", f"{_DELIVERY}, outcome string")
     flights = read_source(spark, source_dir, "flights")
@@ -61,8 +61,9 @@ def stream_ticket_dedup(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Store each arriving sale once, however late its copies come. An amended sale is new."""
-    folder = f"{output_folder(spark, target_dir, 'warehouse')}/streams/ticket_dedup"
-    sales = VersionedTable(spark, f"{folder}/sales", _SALE, by_id_block("transactionid"))
+    folder = f"{output_folder(spark, target_dir)}/streams/ticket_dedup"
+    backlog = read_source(spark, source_dir, "ticket_transactions").count()
+    sales = VersionedTable(spark, f"{folder}/sales", _SALE, by_id_block("transactionid", backlog))
 
     def add_new(batch: DataFrame, number: int) -> None:
         sales.commit(number, sales.unseen(batch))

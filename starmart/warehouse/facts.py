@@ -94,11 +94,14 @@ def scheduled_flights(flights: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def tickets(transactions: DataFrame, passengers: DataFrame, flights: DataFrame) -> DataFrame:
-    """One row per ticket that reaches the facts, with its passenger, flight and `agent_profit`."""
-    return (
-        _with_passenger(transactions.select("flightid", "passid", "totalpaid"), passengers)
-        .join(flights, "flightid")
-        .withColumn("agent_profit", F.col("totalpaid") - F.col("fare"))
+    """One row per ticket that reaches the facts, with its passenger, flight and `agent_profit`.
+
+    Flights are joined first. Were they last, grouping by flight would rely on that join's
+    partitioning, and Spark would then decline to split a flight with very many tickets.
+    """
+    flown = transactions.select("flightid", "passid", "totalpaid").join(flights, "flightid")
+    return _with_passenger(flown, passengers).withColumn(
+        "agent_profit", F.col("totalpaid") - F.col("fare")
     )
 
 

@@ -21,6 +21,11 @@ def run_sql(source_dir: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def parquet_files(folder: Path) -> set[Path]:
+    """The data files below a folder. Spark names them anew in every write."""
+    return {path for path in folder.rglob("*.parquet") if path.is_file()}
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in an order that does not depend on how they were computed."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table
