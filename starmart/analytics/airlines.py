@@ -80,10 +80,11 @@ def monthly_trend(flight_sales: DataFrame) -> DataFrame:
     )
     by_month = Window.partitionBy("airlineid").orderBy("month")
     year = F.floor(F.col("month") / 12)
+    paid = F.col("total_paid")
     trend = named(
-        year_to_date=running_total("total_paid", "month", ["airlineid", year]).cast(MONEY),
-        moving_average=moving_average(F.col("total_paid").cast("double"), "month", 3, ["airlineid"]),
-        paid_year_before=F.lag("total_paid", 12).over(by_month),
+        year_to_date=running_total(paid, "month", ["airlineid", year]).cast(MONEY),
+        moving_average=moving_average(paid.cast("double"), "month", 3, ["airlineid"]),
+        paid_year_before=F.lag(paid, 12).over(by_month),
     )
     month_start = numbered_month_start(F.col("month")).alias("month_start")
     return months.select("airlineid", month_start, "tickets", "total_paid", *trend)
@@ -98,10 +99,11 @@ def most_profitable_routes(flight_sales: DataFrame, top: int = 3) -> DataFrame:
     )
     airlines = priced.groupBy(*group).agg(F.sum("total_agent_profit").alias("airline_profit"))
     overall = F.col("airline_profit")
+    share = F.when(overall > 0, ratio(F.col("total_agent_profit"), overall))
     return (
         top_k_with_ties(routes, "total_agent_profit", top, "profit_rank", within=group)
         .join(airlines, group)
-        .withColumn("profit_share", F.when(overall > 0, ratio(F.col("total_agent_profit"), overall)))
+        .withColumn("profit_share", share)
         .drop("airline_profit")
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import UNROUNDED_MONEY, or_zero
 from starmart.operators.frames import named
-from starmart.operators.olap import SUBTOTAL_MASK, cube_sets
+from starmart.operators.olap import SUBTOTAL_MASK, copy_into_subtotals
 from starmart.operators.sequences import with_global_rank
 from starmart.plans.warehouse import Warehouse
 from starmart.storage.scratch import materialize
@@ -33,28 +33,31 @@ def passenger_values(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def traveller_cube(tickets: DataFrame) -> DataFrame:
+def traveller_cube(transactions: DataFrame, passengers: DataFrame, flights: DataFrame) -> DataFrame:
     """Tickets, people and people with several flights, by year and both countries.
 
     People do not add up across cells, so each passenger's tickets are cubed first. Whether there
     are several flights shows from the lowest and highest flight id, without keeping any set.
     """
     dimensions = ["flight_year", "source_country", "destination_country"]
-    by_passenger = (
-        tickets.withColumnRenamed("dest_country", "destination_country")
+    finest = (
+        transactions.join(flights, "flightid")
+        .withColumnRenamed("dest_country", "destination_country")
         .groupBy("passid", *dimensions)
         .agg(*named(tickets=F.count("*"), lowest=F.min("flightid"), highest=F.max("flightid")))
-        .groupingSets(cube_sets(dimensions, within=["passid"]), "passid", *dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias(SUBTOTAL_MASK),
-            *named(tickets=F.sum("tickets"), repeats=F.min("lowest") != F.max("highest")),
-        )
+        # A passenger is down to one row per cell, and their cube needs no further shuffle.
+        .repartition("passid")
+        .join(passengers.select("passid"), "passid")
     )
-    return by_passenger.groupBy(*dimensions, SUBTOTAL_MASK).agg(
-        *named(
-            tickets=F.sum("tickets"),
-            travellers=F.count("*"),
-            repeat_travellers=F.count_if("repeats"),
+    return (
+        copy_into_subtotals(finest, dimensions)
+        .groupBy("passid", *dimensions, SUBTOTAL_MASK)
+        .agg(*named(tickets=F.sum("tickets"), repeats=F.min("lowest") != F.max("highest")))
+        .groupBy(*dimensions, SUBTOTAL_MASK)
+        .agg(
+            F.sum("tickets").alias("tickets"),
+            F.count("*").alias("travellers"),
+            F.count_if("repeats").alias("repeat_travellers"),
         )
     )
 
@@ -67,4 +70,4 @@ def passenger_value_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def distinct_traveller_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact numbers of different travellers by year and both countries, with all subtotals."""
-    return traveller_cube(Warehouse.over(spark, source_dir).tickets())
+    return traveller_cube(*Warehouse.over(spark, source_dir).ticket_inputs())

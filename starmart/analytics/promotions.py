@@ -12,10 +12,11 @@ def promotion_costs(sales: DataFrame) -> DataFrame:
     """Discounts given per promotion, type and year; `rolled_up` counts subtotalled columns."""
     hierarchy = ["promotionid", "membershiptypeid", "join_year"]
     on_offer = F.col("joindate").between(F.col("offered_from"), F.col("offered_until"))
+    discount = F.col("membershipfee") * F.col("discount")
     measures = {
         "members": F.count("*"),
         "list_fees": total_or_zero("membershipfee"),
-        "discount_given": total_or_zero(F.col("membershipfee") * F.col("discount"), UNROUNDED_MONEY),
+        "discount_given": total_or_zero(discount, UNROUNDED_MONEY),
         "outside_dates": F.count_if(~on_offer),
     }
     cells = rollup(sales.withColumnRenamed("promotion", "promotionid"), hierarchy, measures)

@@ -69,10 +69,9 @@ def _spend_by_ledger(tickets: DataFrame) -> DataFrame:
         moving_entry(tick + _MOVING_TICKS, -paid),
     )
     sales = tickets.groupBy(*sale).agg(*named(copies=F.count("*"), paid=F.sum("totalpaid")))
-    totals = {"tickets_so_far": F.col("copies"), "paid_so_far": paid, "paid_30_days": F.col("moving")}
     ledger = with_running_totals(
         sales.select("passid", F.inline(entries)),
-        totals,
+        {"tickets_so_far": F.col("copies"), "paid_so_far": paid, "paid_30_days": F.col("moving")},
         order=["tick", F.asc_nulls_first("transactionid")],
         slice_of=F.floor(tick / _SLICE_TICKS),
         within=["passid"],

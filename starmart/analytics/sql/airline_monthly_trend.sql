@@ -9,7 +9,8 @@ calendar AS (
     FROM dated GROUP BY airlineid
 ),
 monthly AS (
-    SELECT airlineid, month_start, count(passid) AS tickets, coalesce(sum(totalpaid), 0) AS total_paid
+    SELECT airlineid, month_start, count(passid) AS tickets,
+           coalesce(sum(totalpaid), 0) AS total_paid
     FROM calendar LEFT JOIN dated USING (airlineid, month_start) GROUP BY ALL
 )
 SELECT *,

@@ -38,7 +38,7 @@ def apply_pending_loads(
         mark = datetime.strptime(f"{version:020d}", _VERSION_DIGITS)
         return source.where(loaded > wall_clock(mark))
 
-    version = max(table.versions(), default=None)
+    version = max(table.versions, default=None)
     batch = F.when(loaded >= wall_clock(first_cut), F.trunc(loaded.cast("date"), period))
     marks = loaded_after(version).groupBy(batch).agg(F.max(loaded).alias("mark")).collect()
     for mark in sorted(row["mark"] for row in marks):

@@ -92,7 +92,9 @@ def reload_fact_year(
 
     in_year = F.col("flight_year") == year
     flown = flights.where(in_year)
-    sold = transactions.join(flown, "flightid", "left_semi")
+    # Tickets outside the id range of the year's flights are skipped before anything is shuffled.
+    lowest, highest = flown.agg(F.min("flightid"), F.max("flightid")).first()
+    sold = transactions.where(F.col("flightid").between(lowest, highest))
     rebuilt = facts.detailed_ticket_fact(sold, passengers, flown)
 
     tickets = total_or_zero("total_passengers", "long")

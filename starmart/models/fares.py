@@ -63,7 +63,8 @@ def score_fares(evidence: DataFrame, target_dir: str) -> DataFrame:
     spark = evidence.sparkSession
     folder = latest_model_folder(spark, target_dir, _MODEL)
     model = LinearModel.load(spark, f"{folder}/{MODEL_FILE}")
-    scored = evidence.withColumn("mean_day", F.lit(files.read_json(spark, f"{folder}/mean_day.json")))
+    mean_day = files.read_json(spark, f"{folder}/mean_day.json")
+    scored = evidence.withColumn("mean_day", F.lit(mean_day))
     scored = scored.withColumn("log_fare", model.predict(_features()))
     for key in _EFFECTS:
         effects = spark.read.schema(f"{key} bigint, effect double").parquet(f"{folder}/{key}")

@@ -73,5 +73,5 @@ def _project_market(totals: dict[int, int], january: int) -> list[float]:
 
 def forecast_airline_tickets(spark: SparkSession, source_dir: str, year: int = 2014) -> DataFrame:
     """Forecast each airline's monthly tickets for a year, from the flights before it alone."""
-    monthly = materialize(monthly_tickets(read_routed_tickets(spark, source_dir)), "monthly-tickets")
-    return forecast_year(monthly, year)
+    monthly = monthly_tickets(read_routed_tickets(spark, source_dir))
+    return forecast_year(materialize(monthly, "monthly-tickets"), year)

@@ -22,7 +22,7 @@ _PRIOR_PREMIUM, _PRIOR_ECONOMY = 2, 6
 def booking_evidence(
     transactions: DataFrame, flights: DataFrame, passengers: DataFrame, routes: DataFrame
 ) -> DataFrame:
-    """One row per paid booking (flight and passenger), with `is_premium` and what may explain it."""
+    """One row per flight and paying passenger, with `is_premium` and what may explain it."""
     priced = flights.where((F.col("fare") > 0) & F.col("flightdate").isNotNull())
     return (
         transactions.groupBy("flightid", "passid")

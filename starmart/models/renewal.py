@@ -35,7 +35,7 @@ def term_evidence(records: DataFrame, passengers: DataFrame) -> DataFrame:
         .withColumn("earlier_joins", F.row_number().over(by_date) - 1)
         .withColumn("next_join", F.lead("joindate").over(by_date))
     )
-    renewed = F.datediff("next_join", "enddate") <= GRACE_DAYS
+    renewed = (F.datediff("next_join", "enddate") <= GRACE_DAYS).eqNullSafe(True)
     return (
         records.dropna(subset=_TERM)
         .where("enddate >= joindate")
@@ -43,7 +43,7 @@ def term_evidence(records: DataFrame, passengers: DataFrame) -> DataFrame:
         .agg((F.count("promotion") > 0).alias("promoted"))
         .join(joins, ["passid", "joindate"])
         .join(passengers.select("passid", "age"), "passid", "left")
-        .select(*_TERM, "promoted", "earlier_joins", "age", renewed.eqNullSafe(True).alias("renewed"))
+        .select(*_TERM, "promoted", "earlier_joins", "age", renewed.alias("renewed"))
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import MONEY
 from starmart.operators.frames import named
+from starmart.operators.skew import spread
 from starmart.sources.tables import read_source
 
 # The legs into one airline's hub are spread over this many tasks.
@@ -30,11 +31,13 @@ def one_stop_options(routes: DataFrame) -> DataFrame:
     inbound = inbound.withColumn("split", F.pmod(F.hash("origin_airportid"), F.lit(_HUB_SPLITS)))
     onward = onward.withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(_HUB_SPLITS - 1))))
 
+    change = ["airlineid", "via", "split"]
     journey = ["airlineid", "origin_airportid", "final_airportid"]
     distance = (F.col("distance_in") + F.col("distance_on")).alias("distance")
     shortest = F.min(F.struct(distance, "via"))
     return (
-        inbound.join(onward, ["airlineid", "via", "split"])
+        spread(inbound, *change)
+        .join(spread(onward, *change), change)
         .where("origin_airportid != final_airportid")
         .groupBy(*journey)
         .agg(

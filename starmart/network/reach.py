@@ -38,10 +38,11 @@ def distances_from_hub(links: DataFrame) -> DataFrame:
     measured = links.where(F.col("distance") > 0)
     hub = measured.groupBy("src").count().orderBy(F.desc("count"), "src").limit(1)
     nothing_flown = cost(F.lit(Decimal(0)), F.lit(0), F.lit(None).cast("long"))
+    flown = F.col("cost.shortest_distance") + F.col("distance")
     paths = best_paths(
         hub.select(*named(origin=F.col("src"), node=F.col("src"), cost=nothing_flown)),
         measured.groupBy("src", "dst").agg(F.min("distance").alias("distance")),
-        cost(F.col("cost.shortest_distance") + F.col("distance"), F.col("cost.legs") + 1, F.col("src")),
+        cost(flown, F.col("cost.legs") + 1, F.col("src")),
     )
     return paths.select(F.col("node").alias("airportid"), "cost.*")
 

@@ -1,6 +1,7 @@
 WITH RECURSIVE measured AS (SELECT * FROM route_links WHERE distance > 0),
 hub AS (
-    SELECT sourceairportid FROM measured GROUP BY ALL ORDER BY count(*) DESC, sourceairportid LIMIT 1
+    SELECT sourceairportid FROM measured
+    GROUP BY ALL ORDER BY count(*) DESC, sourceairportid LIMIT 1
 ),
 best(airportid, way) USING KEY (airportid) AS (
     SELECT sourceairportid, {km: 0::DECIMAL(38, 2), legs: 0, previous: NULL::BIGINT} FROM hub

@@ -1,5 +1,6 @@
 WITH legs AS (
-    SELECT airlineid, sourceairportid AS start, destairportid AS stop, distance::DECIMAL(38, 2) AS km
+    SELECT airlineid, sourceairportid AS start, destairportid AS stop,
+           distance::DECIMAL(38, 2) AS km
     FROM valid_routes
     WHERE airlineid >= 0 AND start >= 0 AND stop >= 0 AND start <> stop AND distance > 0
 )

@@ -13,8 +13,11 @@ from starmart.operators.frames import named
 from starmart.operators.skew import join_summary
 from starmart.storage.scratch import materialize, materialize_and_measure
 
-_SWEEPS_PER_LEVEL = 3
+# The original graph needs more sweeps to settle than the condensed ones.
+_FIRST_SWEEPS, _LATER_SWEEPS = 5, 2
 _LEAST_GAIN = 0.01
+# In each sweep this share of the nodes with company stays put, which damps oscillation.
+_RESTING_PERCENT = 30
 
 
 def find_communities(edges: DataFrame) -> DataFrame:
@@ -23,18 +26,18 @@ def find_communities(edges: DataFrame) -> DataFrame:
     members = graph.select(*named(node=F.col("src"), community=F.col("src"))).distinct()
     if not total:
         return members
-    quality, gain = _modularity(graph, total), _LEAST_GAIN
+    quality, gain, sweeps = _modularity(graph, total), _LEAST_GAIN, _FIRST_SWEEPS
     while gain >= _LEAST_GAIN:
         labels = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
         labels = labels.withColumn("community", F.col("node"))
-        for _ in range(_SWEEPS_PER_LEVEL):
-            labels = materialize(_sweep(graph, labels, total), "community-labels")
+        for seed in range(sweeps):
+            labels = materialize(_sweep(graph, labels, total, seed), "community-labels")
         graph = materialize(_condense(graph, labels), "community-graph")
-        gain = _modularity(graph, total) - quality
+        gain, sweeps = _modularity(graph, total) - quality, _LATER_SWEEPS
         if gain > 0:
             quality += gain
-            moved = labels.select(*named(community=F.col("node"), moved=F.col("community")))
-            members = members.join(moved, "community").select("node", F.col("moved").alias("community"))
+            merges = labels.select(F.col("node").alias("former"), "community")
+            members = members.toDF("node", "former").join(merges, "former").drop("former")
     return members
 
 
@@ -45,7 +48,7 @@ def symmetric(edges: DataFrame) -> DataFrame:
     return both_ways.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def _sweep(graph: DataFrame, labels: DataFrame, total: float) -> DataFrame:
+def _sweep(graph: DataFrame, labels: DataFrame, total: float, seed: int) -> DataFrame:
     volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
     nodes = join_summary(labels, volumes, "community")
     # A weightless edge to itself lets a node stay in a community where it has no neighbour.
@@ -59,9 +62,9 @@ def _sweep(graph: DataFrame, labels: DataFrame, total: float) -> DataFrame:
     others = F.col("volume") - F.when(is_own, strength).otherwise(0)
     gain = F.col("pull") - strength / total * others
     # Two lone nodes that choose each other would swap for ever, so only the weaker one moves.
-    waits = (F.col("own_volume") == strength) & (
-        F.array("volume", "community") < F.array("own_volume", "own_community")
-    )
+    is_stronger = F.array("own_volume", "own_community") > F.array("volume", "community")
+    rests = F.pmod(F.xxhash64(F.lit(seed), "src"), F.lit(100)) < _RESTING_PERCENT
+    waits = F.when(F.col("own_volume") == strength, is_stronger).otherwise(rests)
     choice = F.when(waits, F.col("own_community")).otherwise(F.col("community"))
     return options.groupBy(*named(node=F.col("src"), strength=strength)).agg(
         F.max_by(choice, F.struct(gain, is_own, "community")).alias("community")
@@ -79,5 +82,5 @@ def _condense(graph: DataFrame, labels: DataFrame) -> DataFrame:
 def _modularity(graph: DataFrame, total: float) -> float:
     """Modularity with every node of `graph` as a community of its own."""
     inside = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0))
-    terms = graph.groupBy("src").agg((inside / total - (F.sum("weight") / total) ** 2).alias("term"))
-    return terms.agg(F.sum("term")).first()[0]
+    term = inside / total - (F.sum("weight") / total) ** 2
+    return graph.groupBy("src").agg(term.alias("term")).agg(F.sum("term")).first()[0]

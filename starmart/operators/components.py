@@ -1,6 +1,6 @@
 """Connected components by repeated contraction.
 
-In each pass Spark shuffles the edges by node, and every task contracts the pieces that its own
+In each pass Spark shuffles the edges by node, and every task collapses the pieces that its own
 edges connect to one root each. Pieces from different tasks that share a node are then linked, and
 those links are the much smaller graph of the next pass. Roots are picked by a fresh hash in each
 pass, so even a long chain shrinks geometrically (Bögeholz, Brand and Todor, "In-database connected
@@ -22,7 +22,7 @@ from starmart.operators.frames import named
 from starmart.operators.skew import join_summary
 from starmart.storage.scratch import materialize, materialize_and_measure
 
-# A task contracts at most about this many edges at once, whatever the size of its partition.
+# A task holds at most about this many edges at once, whatever the size of its partition.
 _EDGES_IN_MEMORY = 2_000_000
 
 # The task function travels with the job, so executors need no copy of this package.

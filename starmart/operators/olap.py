@@ -15,12 +15,6 @@ from starmart.operators.frames import named
 SUBTOTAL_MASK = "subtotal_mask"
 
 
-def cube_sets(dimensions: Sequence[str], within: Sequence[str] = ()) -> list[list[str]]:
-    """The grouping sets of a cube over `dimensions` that never subtotals `within`."""
-    sizes = range(len(dimensions) + 1)
-    return [[*within, *subset] for size in sizes for subset in combinations(dimensions, size)]
-
-
 def cube(
     rows: DataFrame,
     dimensions: Sequence[str],
@@ -32,7 +26,9 @@ def cube(
     `subtotal_mask` has a bit for each subtotalled dimension, the first dimension's highest. It
     tells subtotals from groups whose value really is null.
     """
-    return _subtotals(rows, [*within, *dimensions], cube_sets(dimensions, within), measures)
+    sizes = range(len(dimensions) + 1)
+    sets = [[*within, *subset] for size in sizes for subset in combinations(dimensions, size)]
+    return _subtotals(rows, [*within, *dimensions], sets, measures)
 
 
 def rollup(
@@ -46,18 +42,33 @@ def rollup(
     return _subtotals(rows, [*within, *dimensions], sets, measures)
 
 
+def copy_into_subtotals(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Each row once per cell of a cube that it counts in, for measures that are not additive.
+
+    Unlike Spark's grouping sets, this keeps the partitioning of `rows`.
+    """
+    masks = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1)))
+    blanked = {name: F.when(~_is_subtotal(name, dimensions), F.col(name)) for name in dimensions}
+    return rows.withColumn(SUBTOTAL_MASK, masks).withColumns(blanked)
+
+
 def label_subtotals(cells: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     """Print each dimension as text, with its label in subtotals. Real nulls stay null.
 
     `labels` names all dimensions of the cube or rollup, in their order.
     """
-    printed = {}
-    for bit, (dimension, label) in enumerate(reversed(list(labels.items()))):
-        is_subtotal = F.bit_get(SUBTOTAL_MASK, F.lit(bit)) == 1
-        printed[dimension] = F.when(is_subtotal, label).otherwise(F.col(dimension).cast("string"))
+    printed = {
+        name: F.when(_is_subtotal(name, [*labels]), label).otherwise(F.col(name).cast("string"))
+        for name, label in labels.items()
+    }
     return cells.withColumns(printed)
 
 
+def _is_subtotal(dimension: str, dimensions: Sequence[str]) -> Column:
+    bit = len(dimensions) - 1 - dimensions.index(dimension)
+    return F.bit_get(SUBTOTAL_MASK, F.lit(bit)) == 1
+
+
 def _subtotals(
     rows: DataFrame, keys: list[str], sets: list[list[str]], measures: Mapping[str, Column]
 ) -> DataFrame:

@@ -46,7 +46,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         # The second term is the rounding error of the first.
         rounding = np.finfo(float).eps * np.abs(left) @ np.abs(products) @ np.abs(left)
         residual = np.sqrt(abs(left @ products @ left) + rounding)
-    return state.select("node", (F.col("score") / state.agg(F.sum("score")).scalar()).alias("score"))
+    total = state.agg(F.sum("score")).scalar()
+    return state.select("node", (F.col("score") / total).alias("score"))
 
 
 def _moves(edges: DataFrame, damping: float) -> DataFrame:

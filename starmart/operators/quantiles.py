@@ -29,9 +29,12 @@ def with_quantiles(
     def by_window(groups: DataFrame) -> DataFrame:
         ascending = Window.partitionBy(key).orderBy(value)
         whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        places = {"_position": F.row_number().over(ascending), "group_size": F.count("*").over(whole)}
-        picked = {name: pick.over(whole) for name, pick in picks.items()}
-        return groups.withColumns(places).withColumns(picked).drop("_position")
+        return (
+            groups.withColumn("_position", F.row_number().over(ascending))
+            .withColumn("group_size", F.count("*").over(whole))
+            .withColumns({name: pick.over(whole) for name, pick in picks.items()})
+            .drop("_position")
+        )
 
     def by_slices(groups: DataFrame) -> DataFrame:
         # Both broadcast tables have one row per key in `hot`.

@@ -40,6 +40,23 @@ def split_by_heat(
     return ordinary(others).unionByName(sliced(rows.where(is_hot)))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` over all shuffle tasks, ahead of a step that multiplies the rows.
+
+    Left alone, adaptive execution sizes tasks by their input and would use only a few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def regrouping_key(key: str) -> Column:
+    """A stand-in for an integer join key, for grouping right after the join.
+
+    Grouping by the key itself would rely on the join's partitioning, and Spark would then decline
+    to split a hot key in that join.
+    """
+    return F.bitwise_not(key).alias(key)
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str] | Column, how: str = "inner"
 ) -> DataFrame:

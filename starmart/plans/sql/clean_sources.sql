@@ -7,8 +7,8 @@ FROM (
     UNION ALL SELECT 'flights', count(*), (SELECT count(*) FROM valid_flights), 0, 0 FROM flights
     UNION ALL SELECT 'passengers', count(*), (SELECT count(*) FROM valid_passengers), 0, 0
         FROM passengers
-    UNION ALL SELECT 'ticket_transactions', count(*), (SELECT count(*) FROM valid_transactions), 0, 0
-        FROM ticket_transactions
+    UNION ALL SELECT 'ticket_transactions', count(*),
+        (SELECT count(*) FROM valid_transactions), 0, 0 FROM ticket_transactions
     UNION ALL SELECT 'aircrafts', count(*),
         count(*) FILTER (coalesce(wakecategory, 'L') IN ('L', 'M', 'H')), 0, 0 FROM aircrafts
     UNION ALL SELECT 'membershipjoinrecords', count(*), count(*), 0, count(*) - count(promotion)

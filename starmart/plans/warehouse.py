@@ -90,9 +90,13 @@ class Warehouse:
         tables = ("membershipjoinrecords", "membershiptype", "promotion")
         return facts.priced_memberships(*(self.cleaned[name] for name in tables))
 
+    def membership_inputs(self) -> tuple[DataFrame, DataFrame]:
+        """The priced records and the passengers from which membership facts are built."""
+        return self.priced_memberships(), self.cleaned["passengers"]
+
     def membership_sales(self) -> DataFrame:
         """One row per sale that reaches the membership facts."""
-        return facts.membership_sales(self.priced_memberships(), self.cleaned["passengers"])
+        return facts.membership_sales(*self.membership_inputs())
 
     def airports_in_any_role(self) -> DataFrame:
         """The source and destination airport dimensions as one."""
@@ -148,10 +152,10 @@ _DIMENSIONS: dict[str, Recipe] = {
 _FACTS: dict[str, Recipe] = {
     "transaction_l2": lambda w: facts.aggregated_ticket_fact(*w.ticket_inputs()),
     "transaction_l0": lambda w: facts.detailed_ticket_fact(*w.ticket_inputs()),
-    "membership_l2": lambda w: facts.membership_fact(w.membership_sales(), Level.AGGREGATED),
-    "membership_l0": lambda w: facts.membership_fact(w.membership_sales(), Level.DETAILED),
-    "route_l2": lambda w: facts.route_fact(w.operated_routes(), Level.AGGREGATED),
-    "route_l0": lambda w: facts.route_fact(w.operated_routes(), Level.DETAILED),
+    "membership_l2": lambda w: facts.aggregated_membership_fact(*w.membership_inputs()),
+    "membership_l0": lambda w: facts.detailed_membership_fact(*w.membership_inputs()),
+    "route_l2": lambda w: facts.aggregated_route_fact(w.operated_routes()),
+    "route_l0": lambda w: facts.detailed_route_fact(w.operated_routes()),
 }
 
 _FACT_YEARS = {

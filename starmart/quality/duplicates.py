@@ -22,9 +22,8 @@ _FORWARD_STEPS = [step for step in product(range(-2, 3), repeat=3) if step > (0,
 def passenger_matches(passengers: DataFrame) -> DataFrame:
     """Passengers who share age, name and nationality with others, and the record to keep."""
     identity = ["age", "fullname", "nationality"]
-    people = passengers.select(
-        "passid", "age", *named(fullname=match_form("fullname"), nationality=match_form("nationality"))
-    )
+    texts = named(fullname=match_form("fullname"), nationality=match_form("nationality"))
+    people = passengers.select("passid", "age", *texts)
     groups = people.groupBy(*identity).agg(
         *named(master_passid=F.min("passid"), group_size=F.count("*"))
     )

@@ -5,36 +5,55 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
 from starmart.operators.frames import named
+from starmart.operators.skew import hot_keys, regrouping_key, split_by_heat
 from starmart.plans.warehouse import Warehouse
 from starmart.warehouse.rules import Level, fare_class
 
+_AGGREGATED_ROW = ["flightid", "age", "nationality"]
+_DETAILED_ROW = [*_AGGREGATED_ROW, "passid"]
 
-def class_reconciliation(tickets: DataFrame) -> DataFrame:
-    """Tickets and payments for each combination of own, detailed and aggregated class.
-
-    The facts class a whole row by its summed payments. Tickets are first summed by the classes
-    found so far, so the windows that take those sums see at most 4 and 16 rows.
-    """
-    sums = named(tickets=F.sum("tickets"), total_paid=total("total_paid"))
-
-    def class_of_fact_row(level: Level, *grain: str) -> Column:
-        paid = F.sum("total_paid").over(Window.partitionBy("flightid", *grain))
-        return fare_class(paid, F.col("fare"), level)
-
-    group = ["flightid", "fare", "age", "nationality", "own_class"]
-    return (
-        tickets.withColumn("own_class", fare_class(F.col("totalpaid"), F.col("fare")))
-        .groupBy(*group, "passid")
-        .agg(*named(tickets=F.count("*"), total_paid=F.sum("totalpaid")))
-        .withColumn("l0_class", class_of_fact_row(Level.DETAILED, "passid"))
-        .groupBy(*group, "l0_class")
-        .agg(*sums)
-        .withColumn("l2_class", class_of_fact_row(Level.AGGREGATED, "age", "nationality"))
-        .groupBy("own_class", "l0_class", "l2_class")
-        .agg(*sums)
+
+def class_reconciliation(
+    transactions: DataFrame, passengers: DataFrame, flights: DataFrame
+) -> DataFrame:
+    """Tickets and payments for each combination of own, detailed and aggregated class."""
+    own_class = fare_class(F.col("totalpaid"), F.col("fare"))
+    measures = named(tickets=F.lit(1), total_paid=F.col("totalpaid"))
+    tickets = (
+        transactions.join(passengers, "passid")
+        .join(flights, "flightid")
+        .select(*_DETAILED_ROW, "fare", own_class.alias("own_class"), *measures)
     )
+    hot = hot_keys(transactions, "flightid")
+    classed = split_by_heat(tickets, "flightid", hot, _class_each_ticket, _class_summed_tickets)
+    return _summed(classed, "own_class", "l0_class", "l2_class")
+
+
+def _class_each_ticket(tickets: DataFrame) -> DataFrame:
+    return _with_l2_class(_with_l0_class(tickets)).drop("passid")
+
+
+def _class_summed_tickets(tickets: DataFrame) -> DataFrame:
+    """For huge flights: sum by the classes found so far, so that windows see 4 and 16 rows."""
+    shared = ["age", "nationality", "fare", "own_class"]
+    bookings = _summed(tickets, *shared, regrouping_key("flightid"), regrouping_key("passid"))
+    return _with_l2_class(_summed(_with_l0_class(bookings), *shared, "flightid", "l0_class"))
+
+
+def _with_l0_class(rows: DataFrame) -> DataFrame:
+    paid = F.sum("total_paid").over(Window.partitionBy(*_DETAILED_ROW))
+    return rows.withColumn("l0_class", fare_class(paid, F.col("fare"), Level.DETAILED))
+
+
+def _with_l2_class(rows: DataFrame) -> DataFrame:
+    paid = F.sum("total_paid").over(Window.partitionBy(*_AGGREGATED_ROW))
+    return rows.withColumn("l2_class", fare_class(paid, F.col("fare"), Level.AGGREGATED))
+
+
+def _summed(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*named(tickets=F.sum("tickets"), total_paid=total("total_paid")))
 
 
 def reconcile_fare_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how many tickets each fact level puts into another class than their payment implies."""
-    return class_reconciliation(Warehouse.over(spark, source_dir).tickets())
+    return class_reconciliation(*Warehouse.over(spark, source_dir).ticket_inputs())

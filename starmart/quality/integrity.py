@@ -3,10 +3,9 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import total_or_zero
 from starmart.operators.frames import literal_table, named, union_all
 from starmart.plans.warehouse import Warehouse
 
@@ -48,9 +47,6 @@ def check_foreign_keys(tables: Mapping[str, DataFrame], keys: Sequence[ForeignKe
         typed = F.col(column).alias(tables[table].schema[column].dataType.typeName())
         return tables[table].select(typed, *named(key=F.lit(number), is_child=F.lit(is_child)))
 
-    def rows_where(condition: Column) -> Column:
-        return total_or_zero(F.when(condition, F.col("rows")), "long")
-
     occurrences = union_all(
         side
         for number, key in enumerate(keys)
@@ -70,19 +66,14 @@ def check_foreign_keys(tables: Mapping[str, DataFrame], keys: Sequence[ForeignKe
         ["key", "child_table", "child_column"],
         ((number, key.child_table, key.child_column) for number, key in enumerate(keys)),
     )
-    return (
-        union_all([names, by_value])
-        .groupBy("key")
-        .agg(
-            *named(
-                child_rows=total_or_zero("rows", "long"),
-                null_rows=rows_where(is_null),
-                orphan_rows=rows_where(is_orphan),
-                orphan_keys=F.count_if(is_orphan),
-            )
-        )
-        .join(names, "key")
-        .select("child_table", "child_column", "child_rows", "null_rows", "orphan_rows", "orphan_keys")
+    counts = {
+        "child_rows": F.sum("rows"),
+        "null_rows": F.sum(F.when(is_null, F.col("rows"))),
+        "orphan_rows": F.sum(F.when(is_orphan, F.col("rows"))),
+        "orphan_keys": F.count_if(is_orphan),
+    }
+    return names.join(by_value.groupBy("key").agg(*named(**counts)), "key", "left").select(
+        "child_table", "child_column", *(F.zeroifnull(name).alias(name) for name in counts)
     )
 
 

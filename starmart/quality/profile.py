@@ -21,7 +21,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
     numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
 
     # Each grouping set counts the values of one column and leaves the others null.
-    own_position = [F.when(F.grouping(name) == 0, position) for position, name in enumerate(columns)]
+    own_position = [F.when(F.grouping(name) == 0, index) for index, name in enumerate(columns)]
     values = table.groupingSets([[name] for name in columns], *columns).agg(
         *named(_position=F.coalesce(*own_position), _rows=F.count("*"))
     )

@@ -4,7 +4,8 @@ WITH located AS (
 ),
 measured AS (
     SELECT routeid, distance,
-           sin((b.lat - a.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2 AS h,
+           sin((b.lat - a.lat) / 2) ** 2
+               + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2 AS h,
            2 * 6371 * asin(sqrt(if(h > 1, 1, h))) AS km
     FROM routes
     LEFT JOIN located a ON a.airportid = sourceairportid

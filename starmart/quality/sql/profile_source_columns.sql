@@ -6,7 +6,8 @@ WITH cells(table_name, column_name, value) AS (
     FROM (SELECT COLUMNS(*)::VARCHAR FROM membershipjoinrecords)
         UNPIVOT INCLUDE NULLS (v FOR c IN (COLUMNS(*)))
     UNION ALL SELECT 'passengers', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM passengers) UNPIVOT INCLUDE NULLS (v FOR c IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM passengers)
+        UNPIVOT INCLUDE NULLS (v FOR c IN (COLUMNS(*)))
     UNION ALL SELECT 'flights', *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM flights) UNPIVOT INCLUDE NULLS (v FOR c IN (COLUMNS(*)))
     UNION ALL SELECT 'routes', *

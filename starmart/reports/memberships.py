@@ -59,7 +59,8 @@ def _sales_by_month(
     warehouse: Warehouse, level: Level, year: int, membership_type: str
 ) -> DataFrame:
     chosen = (F.col("join_year") == year) & (F.col("membershiptypeid") == membership_type)
-    return warehouse.fact("membership", level).where(chosen).withColumn("month", F.month("joindate"))
+    sales = warehouse.fact("membership", level).where(chosen)
+    return sales.withColumn("month", F.month("joindate"))
 
 
 def aggregated_new_members(

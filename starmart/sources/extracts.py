@@ -2,9 +2,9 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField
 
 from starmart.functions.dates import parse_date
 from starmart.sources.schemas import SCHEMAS
@@ -24,7 +24,7 @@ _RAW_RECORD = "malformed_record"
 
 def read_flight_extract(spark: SparkSession, extract_dir: str) -> DataFrame:
     """The fields of every record as text, and the whole record if it has too few or too many."""
-    schema = StructType([StructField(name, StringType()) for name in (*_FLIGHTS.names, _RAW_RECORD)])
+    schema = ", ".join(f"{name} string" for name in (*_FLIGHTS.names, _RAW_RECORD))
     reader = spark.read.schema(schema).options(
         **EXTRACT_FORMAT,
         multiLine=True,
@@ -60,6 +60,6 @@ def load_flights(spark: SparkSession, extract_dir: str, target_dir: str) -> Data
     )
 
 
-def _parsed(field: StructField):
+def _parsed(field: StructField) -> Column:
     text = F.col(field.name)
     return parse_date(text) if field.name == "flightdate" else text.try_cast(field.dataType)

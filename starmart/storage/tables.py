@@ -13,8 +13,14 @@ _JOBS_AT_ONCE = 8
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Store `rows` as the table at `path`, in place of any earlier one, and read them back."""
+    """Store `rows` as the table at `path`, in place of any earlier one, and read them back.
+
+    A folder that holds anything but Spark's own output is left alone, and the write fails.
+    """
     spark = rows.sparkSession
+    own = ("_", "part-", f"{partition_by}=")
+    if foreign := [name for name in files.list_names(spark, path) if not name.startswith(own)]:
+        raise FileExistsError(f"{path} is not a table that can be replaced: it holds {foreign[0]}")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=partition_by)
     if partition_by and not any("=" in name for name in files.list_names(spark, path)):

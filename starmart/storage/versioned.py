@@ -20,7 +20,10 @@ _UNPARTITIONED = "0"
 
 
 class VersionedTable:
-    """The table at `path`. Versions are rising batch numbers that the writer chooses."""
+    """The table at `path`, as it was when opened plus the batches committed through this object.
+
+    `versions` are the committed batch numbers, which the writer chooses in rising order.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: str = _UNPARTITIONED
@@ -33,38 +36,37 @@ class VersionedTable:
         self._path = path
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
-
-    def versions(self) -> list[int]:
-        """The committed versions, oldest first."""
-        return sorted(map(int, files.list_names(self._spark, f"{self._path}/_commits")))
+        self._folders: dict[int, list[str]] = {}
+        self.versions = sorted(map(int, files.list_names(spark, f"{path}/_commits")))
+        if self.versions:
+            commit = files.read_json(spark, f"{path}/_commits/{self.versions[-1]}")
+            self._partition_by = commit["partition_by"]
+            self._folders = {int(key): folders for key, folders in commit["folders"].items()}
+        self._partition = F.expr(f"coalesce(bigint({self._partition_by}), -1)").alias(_PARTITION)
 
     def is_applied(self, version: int) -> bool:
         """Whether a batch is already in the table. One that was passed over is an error."""
-        versions = self.versions()
-        if versions and version < versions[-1] and version not in versions:
-            raise ValueError(f"{self._path} is at version {versions[-1]}, past batch {version}")
-        return version in versions
+        if version not in self.versions and version < max(self.versions, default=version):
+            raise ValueError(f"{self._path} is already past batch {version}")
+        return version in self.versions
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The stored partitions into which any of `rows` falls."""
-        stored = self._folders()
-        if not stored:
+        if not self._folders:
             return []
-        partition = F.col(_PARTITION)
-        touched = rows.select(self._partition()).where(partition.between(min(stored), max(stored)))
-        return [key for (key,) in touched.distinct().collect() if key in stored]
+        in_range = F.col(_PARTITION).between(min(self._folders), max(self._folders))
+        touched = rows.select(self._partition).where(in_range).distinct()
+        return [key for (key,) in touched.collect() if key in self._folders]
 
     def partitions_from(self, rows: DataFrame) -> list[int]:
         """The stored partitions from the lowest one of `rows` upwards."""
-        stored = self._folders()
-        lowest = rows.agg(F.min(self._partition())).first()[0] if stored else None
-        return [] if lowest is None else [key for key in stored if key >= lowest]
+        lowest = rows.agg(F.min(self._partition)).first()[0] if self._folders else None
+        return [] if lowest is None else [key for key in self._folders if key >= lowest]
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The rows as of the latest version, of all partitions or of some stored ones."""
-        folders = self._folders()
-        chosen = folders if partitions is None else partitions
-        paths = [f"{self._path}/{folder}" for key in chosen for folder in folders[key]]
+        """The rows of all partitions, or of some stored ones."""
+        chosen = self._folders if partitions is None else partitions
+        paths = [f"{self._path}/{folder}" for key in chosen for folder in self._folders[key]]
         rows = self._spark.read.schema(self._schema).parquet(*paths)
         # Only a limit tells the optimizer that there are no rows, so that it drops joins to them.
         return rows if paths else rows.limit(0)
@@ -77,20 +79,13 @@ class VersionedTable:
         """Add `rows` and drop the old rows of the partitions in `replacing`, once per version."""
         if self.is_applied(version):
             return
-        partition_by = self._latest()["partition_by"]
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
-        batch = f"data/{version}-{uuid4().hex[:8]}"
-        if partition_by == _UNPARTITIONED:
-            typed.write.parquet(f"{self._path}/{batch}/{_PARTITION}={_UNPARTITIONED}")
-        else:
-            clustered = typed.select("*", self._partition()).hint("rebalance", _PARTITION)
-            clustered.write.parquet(f"{self._path}/{batch}", partitionBy=_PARTITION)
-
-        folders = {key: kept for key, kept in self._folders().items() if key not in replacing}
-        for folder in self._partition_folders(batch):
+        folders = {key: [*kept] for key, kept in self._folders.items() if key not in replacing}
+        for folder in self._write(rows, f"data/{version}-{uuid4().hex[:8]}"):
             folders.setdefault(int(folder.rpartition("=")[2]), []).append(folder)
-        commit = {"partition_by": partition_by, "folders": folders}
+        commit = {"partition_by": self._partition_by, "folders": folders}
         files.publish_json(self._spark, f"{self._path}/_commits/{version}", commit)
+        self._folders = folders
+        self.versions.append(version)
 
     def merge(
         self, version: int, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -101,29 +96,27 @@ class VersionedTable:
             self.commit(version, combine(self.read(touched), changes), replacing=touched)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the latest version does not use, for a retention job to expire.
+        """Folders that earlier versions or failed attempts left, for a retention job to expire.
 
         The table deletes nothing itself, since readers of older versions may still be at work.
         """
-        current = {folder for folders in self._folders().values() for folder in folders}
+        current = {folder for folders in self._folders.values() for folder in folders}
         return sorted(
             f"{self._path}/{folder}"
             for batch in files.list_names(self._spark, f"{self._path}/data")
+            if int(batch.partition("-")[0]) in self.versions
             for folder in self._partition_folders(f"data/{batch}")
             if folder not in current
         )
 
-    def _latest(self) -> dict:
-        versions = self.versions()
-        if not versions:
-            return {"partition_by": self._partition_by, "folders": {}}
-        return files.read_json(self._spark, f"{self._path}/_commits/{versions[-1]}")
-
-    def _folders(self) -> dict[int, list[str]]:
-        return {int(key): folders for key, folders in self._latest()["folders"].items()}
-
-    def _partition(self) -> Column:
-        return F.expr(f"coalesce(bigint({self._latest()['partition_by']}), -1)").alias(_PARTITION)
+    def _write(self, rows: DataFrame, batch: str) -> list[str]:
+        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
+        if self._partition_by == _UNPARTITIONED:
+            typed.write.parquet(f"{self._path}/{batch}/{_PARTITION}={_UNPARTITIONED}")
+        else:
+            clustered = typed.select("*", self._partition).hint("rebalance", _PARTITION)
+            clustered.write.parquet(f"{self._path}/{batch}", partitionBy=_PARTITION)
+        return self._partition_folders(batch)
 
     def _partition_folders(self, batch: str) -> list[str]:
         names = files.list_names(self._spark, f"{self._path}/{batch}")

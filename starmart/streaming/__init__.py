@@ -3,4 +3,8 @@
 Rows may be months late and must still count, so no watermark could ever expire state. These jobs
 therefore keep their state in partitioned tables instead of on the executors, and each micro-batch
 reopens only the partitions that it touches.
+
+Each job takes in what has arrived since its last run on the same `target_dir`, `files_per_batch`
+files at a time, and returns. A new table is laid out for `expected_tickets`, by default for as many
+as the source holds at that moment.
 """

@@ -76,6 +76,7 @@ def stream_new_member_bookings(
     source_dir: str,
     target_dir: str | None = None,
     files_per_batch: int | None = None,
+    expected_tickets: int | None = None,
     days: int = 30,
 ) -> DataFrame:
     """Keep a table of tickets booked within `days` of joining, whichever side arrives first."""
@@ -83,10 +84,9 @@ def stream_new_member_bookings(
     records = stream_source(spark, source_dir, "membershipjoinrecords", files_per_batch)
     tickets = stream_source(spark, source_dir, "ticket_transactions", files_per_batch)
     booking_date = F.col("bookedat").cast("date").alias("booking_date")
-    both = union_all(
-        [records.select("passid", "joindate"), tickets.select("passid", "transactionid", booking_date)]
-    )
-    backlog = read_source(spark, source_dir, "ticket_transactions").count()
-    tables = NewMemberBookings(spark, folder, days, backlog)
+    bookings = tickets.select("passid", "transactionid", booking_date)
+    both = union_all([records.select("passid", "joindate"), bookings])
+    size = expected_tickets or read_source(spark, source_dir, "ticket_transactions").count()
+    tables = NewMemberBookings(spark, folder, days, size)
     drain(both, tables.add, folder)
     return tables.matches.read()

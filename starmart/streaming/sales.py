@@ -73,6 +73,7 @@ def monthly_contributions(sales: DataFrame) -> DataFrame:
 def _add_to_months(stored: DataFrame, contributions: DataFrame) -> DataFrame:
     """`stored` holds whole years, so their cumulative sales can be taken again."""
     type_and_year = ["membershiptypeid", F.year("month_start")]
+    year_to_date = running_total("monthly_sales", "month_start", type_and_year)
     return (
         stored.drop("cumulative_sales")
         .unionByName(contributions)
@@ -81,7 +82,7 @@ def _add_to_months(stored: DataFrame, contributions: DataFrame) -> DataFrame:
             F.sum("new_members").alias("new_members"),
             total_or_zero("monthly_sales", UNROUNDED_MONEY).alias("monthly_sales"),
         )
-        .withColumn("cumulative_sales", running_total("monthly_sales", "month_start", type_and_year))
+        .withColumn("cumulative_sales", year_to_date)
     )
 
 

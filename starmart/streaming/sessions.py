@@ -53,11 +53,13 @@ def stream_booking_sessions(
     source_dir: str,
     target_dir: str | None = None,
     files_per_batch: int | None = None,
+    expected_tickets: int | None = None,
     pause_minutes: int = 30,
 ) -> DataFrame:
     """Keep a table of each passenger's booking sessions, those still open included."""
     folder = f"{output_folder(spark, target_dir)}/streams/booking_sessions"
-    by_end = by_period("session_end", read_source(spark, source_dir, "ticket_transactions").count())
+    size = expected_tickets or read_source(spark, source_dir, "ticket_transactions").count()
+    by_end = by_period("session_end", size)
     sessions = VersionedTable(spark, f"{folder}/sessions", _SESSIONS, by_end)
 
     def extend(batch: DataFrame, number: int) -> None:

@@ -42,12 +42,12 @@ def stream_ticket_cleaning(
     quarantine = VersionedTable(spark, f"{folder}/quarantine", f"{_DELIVERY}, outcome string")
     flights = read_source(spark, source_dir, "flights")
 
-    def sort_out(batch: DataFrame, number: int) -> None:
+    def add(batch: DataFrame, number: int) -> None:
         validated = validate_tickets(batch, flights)
         cleaned.commit(number, validated.where(F.col("outcome") == ACCEPTED))
         quarantine.commit(number, validated.where(F.col("outcome") != ACCEPTED))
 
-    drain(stream_source(spark, source_dir, "ticket_transactions", files_per_batch), sort_out, folder)
+    drain(stream_source(spark, source_dir, "ticket_transactions", files_per_batch), add, folder)
     written = cleaned.read().withColumn("outcome", F.lit(ACCEPTED)).unionByName(quarantine.read())
     return written.groupBy(month_start(F.col("loadedat")).alias("load_month"), "outcome").agg(
         *named(tickets=F.count("*"), total_paid=total_or_zero("totalpaid"))
@@ -59,11 +59,12 @@ def stream_ticket_dedup(
     source_dir: str,
     target_dir: str | None = None,
     files_per_batch: int | None = None,
+    expected_tickets: int | None = None,
 ) -> DataFrame:
     """Store each arriving sale once, however late its copies come. An amended sale is new."""
     folder = f"{output_folder(spark, target_dir)}/streams/ticket_dedup"
-    backlog = read_source(spark, source_dir, "ticket_transactions").count()
-    sales = VersionedTable(spark, f"{folder}/sales", _SALE, by_id_block("transactionid", backlog))
+    size = expected_tickets or read_source(spark, source_dir, "ticket_transactions").count()
+    sales = VersionedTable(spark, f"{folder}/sales", _SALE, by_id_block("transactionid", size))
 
     def add_new(batch: DataFrame, number: int) -> None:
         sales.commit(number, sales.unseen(batch))

@@ -26,21 +26,27 @@ def route_countries(routes: DataFrame, airports: DataFrame) -> DataFrame:
     return role_join(routes, airports.select("airportid", "country"), "airportid", AIRPORT_ROLES)
 
 
-def route_fact(routes: DataFrame, level: Level) -> DataFrame:
-    """Route counts, cost and distance per airline and airport pair, or per route."""
-    route = ["routeid"] if level == Level.DETAILED else []
+def detailed_route_fact(routes: DataFrame) -> DataFrame:
+    """One row per route, with its cost, its distance and counts that add up."""
     measures = named(
-        total_incoming_routes=F.count("destairportid"),
-        total_outgoing_routes=F.count("sourceairportid"),
-        total_number_of_routes=F.count("*"),
-        total_servicecost=total("servicecost"),
-        total_distance=total("distance"),
+        total_incoming_routes=F.col("destairportid").isNotNull().cast("long"),
+        total_outgoing_routes=F.col("sourceairportid").isNotNull().cast("long"),
+        total_number_of_routes=F.lit(1).cast("long"),
+        total_servicecost=F.col("servicecost").cast(MONEY),
+        total_distance=F.col("distance").cast(MONEY),
     )
-    return routes.groupBy("airlineid", *route, *AIRPORT_ROLES).agg(*measures)
+    return routes.select("airlineid", "routeid", *AIRPORT_ROLES, *measures)
+
+
+def aggregated_route_fact(routes: DataFrame) -> DataFrame:
+    """The same measures per airline and airport pair."""
+    detailed = detailed_route_fact(routes)
+    sums = (F.sum(name).alias(name) for name in detailed.columns if name.startswith("total_"))
+    return detailed.groupBy("airlineid", *AIRPORT_ROLES).agg(*sums)
 
 
 def priced_memberships(records: DataFrame, types: DataFrame, promotions: DataFrame) -> DataFrame:
-    """Membership records with their type, the terms of their promotion and their `net_fee`."""
+    """Membership records with their type, their promotion's terms, `net_fee` and `join_year`."""
     offers = promotions.select(
         F.col("promotionid").alias("promotion"),
         "discount",
@@ -53,33 +59,36 @@ def priced_memberships(records: DataFrame, types: DataFrame, promotions: DataFra
         .join(prices, "membershiptypeid")
         .join(offers, "promotion")
         .withColumn("net_fee", net_fee(F.col("membershipfee"), F.col("discount")))
+        .withColumn("join_year", F.year("joindate"))
     )
 
 
 def membership_sales(priced_records: DataFrame, passengers: DataFrame) -> DataFrame:
-    """The priced membership records of known passengers, with their `age` and `join_year`."""
-    sales = priced_records.join(passengers.select("passid", "age"), "passid")
-    return sales.withColumn("join_year", F.year("joindate"))
+    """The priced membership records of known passengers, with their `age`."""
+    return priced_records.join(passengers.select("passid", "age"), "passid")
 
 
-def membership_fact(sales: DataFrame, level: Level) -> DataFrame:
-    """Members and net sales per type, join date and either age or passenger.
+def aggregated_membership_fact(priced_records: DataFrame, passengers: DataFrame) -> DataFrame:
+    """Members and net sales per type, age and join date. Age shows only as its band."""
+    totals = _membership_totals(membership_sales(priced_records, passengers), "age")
+    return totals.withColumn("age", age_band(F.col("age"))).withColumnRenamed("age", "categoryid")
 
-    The aggregated fact shows an age only as its band, so its visible keys repeat.
-    """
-    if level == Level.DETAILED:
-        grain = shown = ["passid", "age"]
-    else:
-        grain, shown = ["age"], [age_band(F.col("age")).alias("categoryid")]
+
+def detailed_membership_fact(priced_records: DataFrame, passengers: DataFrame) -> DataFrame:
+    """Members and net sales per type, passenger and join date."""
+    totals = _membership_totals(priced_records, "passid")
+    membership_type, passenger, *others = totals.columns
+    return membership_sales(totals, passengers).select(membership_type, passenger, "age", *others)
+
+
+def _membership_totals(records: DataFrame, member: str) -> DataFrame:
+    grain = ["membershiptypeid", member, "joindate"]
     measures = {
         "total_members": F.count("*"),
         "total_membershipsales": total("net_fee", UNROUNDED_MONEY),
     }
-    return (
-        sales.groupBy("membershiptypeid", *grain, "joindate", "join_year")
-        .agg(*named(**measures))
-        .select("membershiptypeid", *shown, "joindate", *measures, "join_year")
-    )
+    totals = records.groupBy(*grain, "join_year").agg(*named(**measures))
+    return totals.select(*grain, *measures, "join_year")
 
 
 def scheduled_flights(flights: DataFrame, routes: DataFrame) -> DataFrame:

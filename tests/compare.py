@@ -51,10 +51,12 @@ def assert_matches_sql(result: DataFrame, source_dir: str, statement: str) -> No
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is not None, float(f"{value:.9g}") if isinstance(value, float) else value) for value in row]
+    steadied = (float(f"{value:.9g}") if isinstance(value, float) else value for value in row)
+    return [(value is not None, value) for value in steadied]
 
 
 def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7) or (got != got and wanted != wanted)
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7)
     return got == wanted

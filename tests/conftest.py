@@ -21,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/New_York",
         # Hot keys must be split in any session, not just in one with the recommended settings.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        # Shuffled bytes then follow shuffled rows, which the event log reports per task.
+        "spark.shuffle.compress": "false",
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
         "spark.eventLog.compress": "false",

@@ -123,6 +123,7 @@ def awkward_tables(seed: int = 0) -> Tables:
     # Month and year ends, days 21 and 30 apart, and a day on which New York skips an hour.
     anchors = [(2004, 12, 31), (2009, 1, 31), (2009, 9, 30), (2012, 12, 1), (2014, 3, 9)]
     days = [date(*day) + timedelta(later) for day in anchors for later in (0, 1, 21, 22, 30, 31)]
+    airport_names = ["Goroka", "Goroka", " goroka", "Île  Sud", "île sud ", "Hub", "Bay", " ", None]
     amounts = [None, -5, 0, 100, 100, 100, 200, 200, 300]
 
     tickets = table(
@@ -157,7 +158,7 @@ def awkward_tables(seed: int = 0) -> Tables:
         "airports": table(
             "airportid",
             airports,
-            name=["Goroka", "Goroka", " goroka", "Île  Nord", "île nord ", "Hub", "Cape", " ", None],
+            name=airport_names,
             city=["Alpha", "Beta", "Any City", None],
             country=["Australia"] * 4 + ["australia", "Fiji", "Any Country", None],
             iata_faacode=["AAA", None],
@@ -173,7 +174,9 @@ def awkward_tables(seed: int = 0) -> Tables:
             callsign=["WING", None],
             active=["Y"] * 6 + ["N", None, "y", "Y "],
         ),
-        "provides": table("airlineid", [0, 0, 0, 0, 1, 1, 2, -1, 77, None], serviceid=[2, 10, None]),
+        "provides": table(
+            "airlineid", [0, 0, 0, 0, 1, 1, 2, -1, 77, None], serviceid=[2, 10, None]
+        ),
         "airline_services": records("serviceid name", (2, "Meal"), (3, "Lounge")),
         "aircrafts": table(
             "iatacode", ["A", "A", "B", "C"], model=["Jet", None], wakecategory=["L", "l", None]

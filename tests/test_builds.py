@@ -37,7 +37,7 @@ def stop_while_writing(spark, monkeypatch, source_dir, target, table):
             return write_table(rows, path, partition_by)
         Path(path).mkdir(parents=True)
         # Made-up bytes that stand for a half-written file.
-        Path(path, "torn").write_bytes(b"PAR1 torn")
+        Path(path, "part-torn").write_bytes(b"PAR1 torn")
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -127,7 +127,8 @@ def test_cleaning_keeps_undeclared_columns_and_can_be_rerun(spark, tmp_path):
 
 def test_audit_delivers_the_rows_it_counts(spark, awkward_dir, tmp_path):
     findings = dict(rows_of(audit_sources(spark, awkward_dir, tmp_path)))
-    assert findings == {probe: pq.read_table(tmp_path / "audit" / probe).num_rows for probe in PROBES}
+    delivered = {probe: pq.read_table(tmp_path / "audit" / probe).num_rows for probe in PROBES}
+    assert findings == delivered
 
 
 def test_a_star_stores_its_dimensions_and_replaces_them(spark, awkward_dir, example_dir, tmp_path):

@@ -10,6 +10,7 @@ from starmart.analytics.trips import passenger_trips
 from starmart.definitions import sql_definition
 from starmart.jobs import JOBS
 from starmart.operators.skew import HOT_KEY_ROWS_SETTING
+from starmart.quality.fare_classes import reconcile_fare_classes
 from starmart.quality.outliers import payment_outliers
 from tests.compare import assert_matches_sql
 from tests.plans import assert_scalable_plan
@@ -27,7 +28,9 @@ def test_job_matches_its_statement(spark, request, job, sources):
 
 
 @pytest.mark.parametrize("hot_from", [1, 100])
-@pytest.mark.parametrize("job", [passenger_running_spend, passenger_trips, payment_outliers])
+@pytest.mark.parametrize(
+    "job", [passenger_running_spend, passenger_trips, payment_outliers, reconcile_fare_classes]
+)
 def test_slicing_hot_keys_changes_no_result(spark, configure, awkward_dir, job, hot_from):
     configure({HOT_KEY_ROWS_SETTING: hot_from})
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, sql_definition(job))

@@ -40,7 +40,9 @@ def test_few_travellers_are_counted_exactly(spark, source_dir):
 
 def test_many_travellers_are_estimated_closely_whatever_the_repeats(spark):
     tickets = spark.range(300_000).selectExpr(
-        "id % 200000 AS passid", "1 AS airlineid", "make_date(2010, 1 + id div 150000, 1) AS flightdate"
+        "id % 200000 AS passid",
+        "1 AS airlineid",
+        "make_date(2010, 1 + id div 150000, 1) AS flightdate",
     )
     summaries = traveller_summaries(tickets)
     repeated = traveller_summaries(tickets.union(tickets.where("passid > 7")).repartition(5))
@@ -68,7 +70,8 @@ def test_percentiles_lie_near_their_position(spark, source_dir):
 def test_heavy_keys(spark, source_dir):
     tickets = run_sql(source_dir, f"SELECT passid, routeid, destairportid FROM {ROUTED}")
     total = tickets.num_rows
-    exact = Counter(cell for row in tickets.to_pylist() for cell in row.items() if cell[1] is not None)
+    cells = (cell for row in tickets.to_pylist() for cell in row.items())
+    exact = Counter((column, value) for column, value in cells if value is not None)
     result = rows_of(approx_heavy_keys(spark, source_dir))
     assert {row[:2] for row in result} >= {key for key, n in exact.items() if n >= 0.002 * total}
     for column, value, estimate, total_tickets in result:

@@ -86,9 +86,9 @@ def test_parse_date(evaluate):
         "31/12/98": date(2098, 12, 31),
         "29021996": date(1996, 2, 29),
     }
-    unreadable = ["31-02-09", "05-03/09", "5-3-09", "2009-03-05", "05032009\n", "01010000", "", None]
+    unreadable = ["31-02-09", "05-03/09", "5-3-09", "2009-03-05", "05032009\n", "01010000", ""]
     assert evaluate(parse_date, readable) == list(readable.values())
-    assert evaluate(parse_date, unreadable) == [None] * len(unreadable)
+    assert set(evaluate(parse_date, [*unreadable, None])) == {None}
 
 
 def test_date_key_and_month_number_can_be_turned_back(evaluate):
@@ -116,8 +116,10 @@ def test_match_form(evaluate):
 
 
 def test_great_circle(evaluate):
-    start = position(F.lit(0.0), F.lit(179.5))
-    longitudes = [179.5, -179.5, -0.5, 180.5, float("nan"), None]
-    distances = evaluate(lambda east: great_circle_km(start, position(F.lit(0.0), east)), longitudes)
+    def km_along_equator(longitude):
+        return great_circle_km(position(F.lit(0.0), F.lit(179.5)), position(F.lit(0.0), longitude))
+
     half_way = pi * EARTH_RADIUS_KM
-    assert distances == [0.0, pytest.approx(half_way / 180), pytest.approx(half_way), None, None, None]
+    same_place, *others = evaluate(km_along_equator, [179.5, -179.5, -0.5])
+    assert same_place == 0 and others == pytest.approx([half_way / 180, half_way])
+    assert evaluate(km_along_equator, [180.5, float("nan"), None]) == [None] * 3

@@ -62,9 +62,9 @@ def test_components_that_no_task_sees_whole(spark, configure, monkeypatch):
 
 
 def test_best_paths_take_many_short_edges_over_a_long_one(spark):
-    random = Random(4)
+    below = Random(4).randrange
     edges = [(node, node + 1, 1) for node in range(14)]
-    edges += [(random.randrange(20), random.randrange(20), random.randint(9, 40)) for _ in range(30)]
+    edges += [(below(20), below(20), 9 + below(32)) for _ in range(30)]
     expected = {(0, 0): 0, (7, 7): 0}
     for _ in range(20):
         for (origin, node), cost in list(expected.items()):

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from starmart.definitions import sql_definition
 from starmart.incremental.inferred_members import infer_missing_passengers
+from starmart.incremental.loads import FIRST_CUT
 from starmart.incremental.ticket_facts import merge_transaction_fact, reload_fact_year
 from starmart.incremental.ticket_versions import current_tickets_table, upsert_ticket_versions
 from starmart.incremental.tier_history import merge_membership_tier_history
@@ -36,23 +37,24 @@ def stopped_at_commit(monkeypatch, number):
 
     def publish_or_die(*arguments):
         if next(commits) == number:
-            raise InterruptedError("stopped by the test")
+            raise InterruptedError("told to stop")
         publish(*arguments)
 
     with monkeypatch.context() as patch:
         patch.setattr(files, "publish_json", publish_or_die)
-        with pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test"):
+        with pytest.raises((InterruptedError, StreamingQueryException), match="told to stop"):
             yield
 
 
 def loaded_before(tables, cut):
-    return {**tables, **{name: [r for r in tables[name] if r["loadedat"] < cut] for name in ARRIVING}}
+    early = {name: [row for row in tables[name] if row["loadedat"] < cut] for name in ARRIVING}
+    return tables | early
 
 
 @pytest.mark.parametrize("job", MERGES)
 def test_merges_resume_after_a_stop_and_take_later_loads(spark, monkeypatch, tmp_path, job):
-    tables, cut = awkward_tables(), datetime(2014, 4, 1)
-    source_dir, target = write_sources(tmp_path / "in", loaded_before(tables, cut)), tmp_path / "out"
+    tables, cut, target = awkward_tables(), datetime(2014, 4, 1), tmp_path / "out"
+    source_dir = write_sources(tmp_path / "in", loaded_before(tables, cut))
     with stopped_at_commit(monkeypatch, 2):
         job(spark, source_dir, target, first_cut=datetime(2013, 1, 1))
     assert_matches_sql(job(spark, source_dir, target), source_dir, sql_definition(job))
@@ -68,7 +70,7 @@ def test_merges_resume_after_a_stop_and_take_later_loads(spark, monkeypatch, tmp
 def test_readers_see_whole_batches_after_a_stop(spark, monkeypatch, awkward_dir, tmp_path):
     with stopped_at_commit(monkeypatch, 2):
         upsert_ticket_versions(spark, awkward_dir, tmp_path / "out")
-    first_batch = write_sources(tmp_path / "in", loaded_before(awkward_tables(), datetime(2014, 1, 1)))
+    first_batch = write_sources(tmp_path / "in", loaded_before(awkward_tables(), FIRST_CUT))
     stored = current_tickets_table(spark, tmp_path / "out").read()
     assert_matches_sql(stored, first_batch, sql_definition(upsert_ticket_versions))
 

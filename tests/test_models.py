@@ -49,7 +49,8 @@ ROWS_TO_PREDICT = {
         WHERE age >= 0 AND totalpaid > 0 GROUP BY ALL
     """,
     forecast_airline_tickets: f"""
-        WITH flown AS (SELECT airlineid, date_trunc('month', flightdate)::DATE AS m, 1 AS one FROM {ROUTED})
+        WITH flown AS (
+            SELECT airlineid, date_trunc('month', flightdate)::DATE AS m, 1 AS one FROM {ROUTED})
         SELECT airlineid, m, count(one)
         FROM (SELECT DISTINCT airlineid, make_date(2014, unnest(range(1, 13)), 1) AS m
               FROM flown WHERE year(flown.m) < 2014 AND airlineid IS NOT NULL)
@@ -84,7 +85,8 @@ def recommendations(spark, source_dir):
 def test_every_row_gets_a_usable_prediction(spark, request, job, sources):
     source_dir = request.getfixturevalue(sources)
     result = rows_of(job(spark, source_dir))
-    assert_same_rows([row[:-1] for row in result], rows_of(run_sql(source_dir, ROWS_TO_PREDICT[job])))
+    expected = rows_of(run_sql(source_dir, ROWS_TO_PREDICT[job]))
+    assert_same_rows([row[:-1] for row in result], expected)
     assert all(np.isfinite(row[-1]) and row[-1] >= 0 for row in result)
 
 

@@ -137,7 +137,9 @@ def test_running_totals_do_not_depend_on_the_slices(table, slice_width):
 def test_global_rank(table):
     values = Random(1).choices([-5000, -1, 0, 0, 0, 1, 999_999, 1_000_000, 10**15], k=60)
     ranked = with_global_rank(table("x", zip(values)), "x", "rank", "sum")
-    expected = [(x, 1 + sum(y > x for y in values), sum(y for y in values if y >= x)) for x in values]
+    expected = [
+        (x, 1 + sum(y > x for y in values), sum(y for y in values if y >= x)) for x in values
+    ]
     assert_same_rows(rows_of(ranked), expected)
 
 
@@ -168,6 +170,7 @@ def test_exact_quantiles(table, hot):
 
 
 def test_nested_and_touching_intervals_merge(table):
-    intervals = [(1, 1, 20, 1), (1, 2, 3, 1), (1, 2, 3, 1), (1, 21, 22, 1), (1, 24, 24, 1), (2, 5, 6, 1)]
+    spans = [(1, 1, 20), (1, 2, 3), (1, 2, 3), (1, 21, 22), (1, 24, 24), (2, 5, 6)]
+    intervals = [(*span, 1) for span in spans]
     merged = merge_intervals(table("k a b n", intervals), ["k"], "a", "b", F.lit(1), sums=["n"])
     assert rows_of(merged) == [(1, 1, 22, 4), (1, 24, 24, 1), (2, 5, 6, 1)]

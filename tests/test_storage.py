@@ -18,8 +18,13 @@ def ids(spark):
 
 
 @pytest.fixture
-def table(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path), "id long", "id div 10")
+def open_table(spark, tmp_path):
+    return lambda partition_by="id div 10": VersionedTable(spark, tmp_path, "id long", partition_by)
+
+
+@pytest.fixture
+def table(open_table):
+    return open_table()
 
 
 def test_a_table_without_versions_is_empty(table):
@@ -44,20 +49,20 @@ def test_a_batch_counts_once_and_cannot_come_late(table, ids):
         table.commit(9, ids(9))
 
 
-def test_an_unpublished_batch_is_invisible(table, ids, monkeypatch):
+def test_an_unpublished_batch_is_invisible(table, open_table, ids, monkeypatch):
     table.commit(1, ids(1))
     with monkeypatch.context() as patch:
         patch.setattr(files, "publish_json", lambda *_: None)
         table.commit(2, ids(2), replacing=[0])
-    assert rows_of(table.read()) == [(1,)]
-    table.commit(2, ids(2), replacing=[0])
-    assert rows_of(table.read()) == [(2,)]
+    assert rows_of(open_table().read()) == [(1,)]
+    assert open_table().superseded_folders() == []
+    open_table().commit(2, ids(2), replacing=[0])
+    assert rows_of(open_table().read()) == [(2,)]
 
 
-def test_a_table_keeps_its_first_partitioning(spark, table, ids, tmp_path):
+def test_a_table_keeps_its_first_partitioning(table, open_table, ids):
     table.commit(1, ids(5, 25))
-    reopened = VersionedTable(spark, str(tmp_path), "id long", "id % 2")
-    assert rows_of(reopened.unseen(ids(25, 26, 26))) == [(26,)]
+    assert rows_of(open_table("id % 2").unseen(ids(25, 26, 26))) == [(26,)]
 
 
 def test_sparse_ids_do_not_multiply_partitions(spark):
@@ -73,6 +78,13 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
     assert files.list_names(spark, str(tmp_path)) == ["note"]
 
 
+def test_a_folder_with_other_files_is_not_overwritten(ids, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_table(ids(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_partition_can_be_replaced_by_no_rows(ids, tmp_path):
     rows = ids(1, 2, 3).selectExpr("id", "int(id % 2) AS odd")
     write_table(rows, str(tmp_path / "t"), partition_by="odd")

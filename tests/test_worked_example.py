@@ -88,7 +88,10 @@ def test_new_members(warehouse, level):
 
 @pytest.mark.parametrize(
     ("level", "any_type", "first", "business"),
-    [(AGGREGATED, "Any Types", (2, 15.0), (3, 20 / 3)), (DETAILED, "Any Type", (3, 130 / 3), (2, -40.0))],
+    [
+        (AGGREGATED, "Any Types", (2, 15.0), (3, 20 / 3)),
+        (DETAILED, "Any Type", (3, 130 / 3), (2, -40.0)),
+    ],
 )
 def test_transaction_cube(warehouse, level, any_type, first, business):
     cube = profit.transaction_cube(warehouse, level)
