@@ -81,9 +81,11 @@ def monthly_trend(flight_sales: DataFrame) -> DataFrame:
     by_month = Window.partitionBy("airlineid").orderBy("month")
     year = F.floor(F.col("month") / 12)
     paid = F.col("total_paid")
+    # Spark averages decimals to only four more places than they have.
+    mean = moving_average(paid.cast("decimal(38,14)"), "month", 3, ["airlineid"])
     trend = named(
         year_to_date=running_total(paid, "month", ["airlineid", year]).cast(MONEY),
-        moving_average=moving_average(paid.cast("double"), "month", 3, ["airlineid"]),
+        moving_average=mean.cast("double"),
         paid_year_before=F.lag(paid, 12).over(by_month),
     )
     month_start = numbered_month_start(F.col("month")).alias("month_start")

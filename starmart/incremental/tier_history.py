@@ -62,9 +62,10 @@ def merge_tier_records(table: VersionedTable, version: int, records: DataFrame)
 
 
 def _revise_named_passengers(stored: DataFrame, records: DataFrame) -> DataFrame:
-    reopened = stored.join(records, "passid", "left_semi")
+    passengers = records.select("passid").distinct()
+    reopened = stored.join(passengers, "passid", "left_semi")
     earlier = reopened.select("passid", "membershiptypeid", F.inline("records"))
-    unchanged = stored.join(records, "passid", "left_anti")
+    unchanged = stored.join(passengers, "passid", "left_anti")
     return unchanged.unionByName(tier_versions(earlier.unionByName(records)))
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_number, numbered_month_start
 from starmart.functions.numbers import or_zero, ratio
 from starmart.operators.frames import named
-from starmart.sources.views import read_routed_tickets
+from starmart.sources.tables import read_source
+from starmart.sources.views import read_routed_flights
 from starmart.storage.scratch import materialize
 
 _TREND_YEARS = 10
@@ -19,12 +20,14 @@ _TREND_YEARS = 10
 _YEARLY_DECAY = 0.8
 
 
-def monthly_tickets(tickets: DataFrame) -> DataFrame:
-    """Tickets per airline and numbered `month` flown."""
+def monthly_tickets(transactions: DataFrame, flights: DataFrame) -> DataFrame:
+    """Tickets per airline and numbered `month` flown. `flights` carry their `airlineid`."""
     return (
-        tickets.dropna(subset=["airlineid", "flightdate"])
+        transactions.groupBy("flightid")
+        .count()
+        .join(flights.dropna(subset=["airlineid", "flightdate"]), "flightid")
         .groupBy("airlineid", month_number("flightdate").alias("month"))
-        .agg(F.count("*").alias("tickets"))
+        .agg(F.sum("count").alias("tickets"))
     )
 
 
@@ -73,5 +76,6 @@ def _project_market(totals: dict[int, int], january: int) -> list[float]:
 
 def forecast_airline_tickets(spark: SparkSession, source_dir: str, year: int = 2014) -> DataFrame:
     """Forecast each airline's monthly tickets for a year, from the flights before it alone."""
-    monthly = monthly_tickets(read_routed_tickets(spark, source_dir))
+    transactions = read_source(spark, source_dir, "ticket_transactions")
+    monthly = monthly_tickets(transactions, read_routed_flights(spark, source_dir))
     return forecast_year(materialize(monthly, "monthly-tickets"), year)

@@ -29,8 +29,10 @@ def literal_table(
 
 
 def row_counts(tables: Mapping[str, DataFrame], name_column: str, count_column: str) -> DataFrame:
-    """One row per table with its name and its number of rows."""
-    return union_all(
-        table.agg(F.lit(name).alias(name_column), F.count("*").alias(count_column))
+    """One row per table, empty ones too, with its name and its number of rows."""
+    marks = [
+        table.select(F.lit(name).alias(name_column), F.lit(True).alias("_row"))
         for name, table in tables.items()
-    )
+    ]
+    names = literal_table(marks[0].sparkSession, [name_column], zip(tables))
+    return union_all([names, *marks]).groupBy(name_column).agg(F.count("_row").alias(count_column))

@@ -19,7 +19,7 @@ _STEPS_PER_PASS = 8
 _FLOWS = [f"flow_{step}" for step in range(_STEPS_PER_PASS + 1)]
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """A positive `score` for each `node` of the edges (`src`, `dst`, `weight`); they sum to 1.
 
     The errors of all scores add up to at most about `tolerance / (1 - damping)`.

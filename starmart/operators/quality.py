@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import join_summary
+
 
 def delete_where(table: DataFrame, condition: Column) -> DataFrame:
     """The rows that SQL's DELETE would leave: those where `condition` is false or null."""
@@ -36,23 +38,19 @@ def orphans(child: DataFrame, foreign_key: str, parent: DataFrame, key: str) ->
     ordinary anti join plus two one-row facts about the parent.
     """
     keys = parent.select(F.col(key).alias(foreign_key))
-    is_empty, has_null = _is_empty(keys), _has_null(keys)
     unmatched = child.join(keys, foreign_key, "left_anti").select(child.columns)
-    return unmatched.where(is_empty | (F.col(foreign_key).isNotNull() & ~has_null))
+    return unmatched.where(_counts_as_missing(foreign_key, keys))
 
 
 def drop_orphans(child: DataFrame, foreign_key: str, parent: DataFrame, key: str) -> DataFrame:
     """All child rows but the `orphans`."""
     keys = parent.select(F.col(key).alias(foreign_key))
-    is_empty, has_null = _is_empty(keys), _has_null(keys)
-    matched = child.where(~has_null).join(keys, foreign_key, "left_semi").select(child.columns)
-    undecidable = child.where(has_null | (F.col(foreign_key).isNull() & ~is_empty))
-    return matched.union(undecidable)
-
-
-def _is_empty(keys: DataFrame) -> Column:
-    return ~keys.exists()
+    known = keys.distinct().withColumn("_known", F.lit(True))
+    is_orphan = F.col("_known").isNull() & _counts_as_missing(foreign_key, keys)
+    return join_summary(child, known, foreign_key, "left").where(~is_orphan).select(child.columns)
 
 
-def _has_null(keys: DataFrame) -> Column:
-    return keys.where(keys[0].isNull()).exists()
+def _counts_as_missing(foreign_key: str, keys: DataFrame) -> Column:
+    """Whether NOT IN is true, rather than null, for a foreign key that equals none of `keys`."""
+    has_null = keys.where(F.col(foreign_key).isNull()).exists()
+    return ~keys.exists() | (F.col(foreign_key).isNotNull() & ~has_null)

@@ -1,6 +1,7 @@
 """A named group of tables that are derived on demand and can be stored."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,22 +21,24 @@ class Layer(Mapping[str, DataFrame]):
     ):
         """`year_columns` names the column by which a table is partitioned, if any."""
         self._spark = spark
-        self._names = list(names)
+        self._locks = {name: Lock() for name in names}
         self._derive = derive
         self._year_columns = year_columns or {}
         self._tables: dict[str, DataFrame] = {}
         self._paths: dict[str, str] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = self._read(name) if self.is_stored(name) else self._derive(name)
+        with self._locks[name]:
+            if name not in self._tables:
+                open_table = self._read if self.is_stored(name) else self._derive
+                self._tables[name] = open_table(name)
         return self._tables[name]
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._names)
+        return iter(self._locks)
 
     def __len__(self) -> int:
-        return len(self._names)
+        return len(self._locks)
 
     def is_stored(self, name: str) -> bool:
         """Whether the table is served from storage."""

@@ -17,6 +17,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
+        # The many tiny queries finish before an optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         # No result may depend on the time zone, so the tests run in one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
         # Hot keys must be split in any session, not just in one with the recommended settings.

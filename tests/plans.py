@@ -3,8 +3,7 @@
 import json
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def physical_plan(result: DataFrame) -> str:
     """The output of `explain("formatted")`."""
-    with redirect_stdout(StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    mode = result.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString
+    return result._jdf.queryExecution().explainString(mode("formatted"))
 
 
 def assert_scalable_plan(result: DataFrame) -> None:

@@ -1,5 +1,6 @@
 """Every job that SQL can state returns what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 from pathlib import Path
 
@@ -16,15 +17,25 @@ from tests.compare import assert_matches_sql
 from tests.plans import assert_scalable_plan
 
 STATED_JOBS = [job for job in JOBS.values() if sql_definition(job)]
+SOURCES = ["sample_dir", "awkward_dir", "empty_dir"]
 
 
-@pytest.mark.parametrize("sources", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_job_matches_its_statement(spark, request, job, sources):
-    source_dir = request.getfixturevalue(sources)
-    result = job(spark, source_dir)
-    assert_scalable_plan(result)
-    assert_matches_sql(result, source_dir, sql_definition(job))
+@pytest.fixture(scope="module", params=STATED_JOBS)
+def comparisons(spark, request):
+    """One job's comparison on each set of sources, started side by side to save time."""
+
+    def compare(source_dir):
+        result = request.param(spark, source_dir)
+        assert_scalable_plan(result)
+        assert_matches_sql(result, source_dir, sql_definition(request.param))
+
+    with ThreadPoolExecutor(len(SOURCES)) as pool:
+        yield {name: pool.submit(compare, request.getfixturevalue(name)) for name in SOURCES}
+
+
+@pytest.mark.parametrize("sources", SOURCES)
+def test_job_matches_its_statement(comparisons, sources):
+    comparisons[sources].result()
 
 
 @pytest.mark.parametrize("hot_from", [1, 100])
