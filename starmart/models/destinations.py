@@ -3,25 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import named
+from starmart.operators.frames import named, union_all
+from starmart.operators.skew import spread
 from starmart.operators.windows import top_k_with_ties
 from starmart.sources.views import read_routed_tickets
 from starmart.storage.scratch import materialize
 
-_HOMES = 3
+_HOMES = 5
 # Besides their homes, everyone belongs to one group of all travellers, whose vote is worth this
 # many flights. It also fills the list of a passenger whose homes have too little to offer.
-_EVERYONE_WEIGHT = 1.0
+_EVERYONE_WEIGHT = 2
 # A group's taste is blended with the overall one, as if it had this many more visits.
-_PRIOR_VISITS = 100
+_PRIOR_VISITS = 50
 
 
 def recommend(history: DataFrame, count: int = 5) -> DataFrame:
     """The best `count` destinations that others have flown to and a passenger has not.
 
     A passenger's homes are the airports they use most, the less common one first on a tie. The
-    passengers who share a home rank the destinations by how many of them went there, and vote for
-    the best that this passenger has yet to see. All lists are bounded by the number of airports.
+    passengers who share a home vote for the destinations that this passenger has yet to see, with
+    the share of their own visits that went there. All lists are bounded by the number of airports.
     """
     usage = materialize(_airport_usage(history), "airport-usage")
     popularity = usage.groupBy("airport").agg(F.count_if("visited").alias("visitors"))
@@ -29,16 +30,19 @@ def recommend(history: DataFrame, count: int = 5) -> DataFrame:
     travellers = materialize(_travellers(usage, popularity), "travellers")
     rankings = materialize(_rankings(travellers, popularity), "destination-rankings")
 
-    # Its first `count` unseen entries lie within this much of a ranking.
+    # This much of a ranking holds its first `count` unseen entries.
     leading = F.slice("ranking", 1, F.size("visited") + count)
-    nominees = F.slice(F.array_except(leading, "visited"), 1, count)
     everyone = F.struct(*named(home=F.lit(None).cast("long"), weight=F.lit(_EVERYONE_WEIGHT)))
+    # Votes are whole numbers, so that the order in which they are added cannot change a rank.
+    vote = F.floor(1e9 * F.col("weight") * F.col("visits") / F.col("all_visits"))
     votes = (
-        travellers.select("passid", "visited", F.inline(F.array_append("homes", everyone)))
+        spread(travellers, "passid")
+        .select("passid", "visited", F.inline(F.array_append("homes", everyone)))
         .join(rankings, F.col("home").eqNullSafe(F.col("group")))
-        .select("passid", "weight", F.posexplode(nominees).alias("place", "destairportid"))
-        .groupBy("passid", "destairportid")
-        .agg(F.round(F.sum(F.col("weight") / (F.col("place") + 3)), 9).alias("votes"))
+        .select("passid", "visited", "weight", "all_visits", F.inline(leading))
+        .where(~F.array_contains("visited", F.col("airport")))
+        .groupBy("passid", F.col("airport").alias("destairportid"))
+        .agg(F.sum(vote).alias("votes"))
     )
     standing = F.struct("votes", -F.col("destairportid"))
     chosen = top_k_with_ties(votes, standing, count, "recommendation_rank", within=["passid"])
@@ -61,7 +65,7 @@ def _airport_usage(history: DataFrame) -> DataFrame:
 def _travellers(usage: DataFrame, popularity: DataFrame) -> DataFrame:
     """Per passenger, the `visited` destinations and the `homes` with their weights."""
     most_used = Window.partitionBy("passid").orderBy(F.desc("uses"), "visitors", "airport")
-    home = F.struct(*named(home=F.col("airport"), weight=F.col("uses").cast("double")))
+    home = F.struct(*named(home=F.col("airport"), weight=F.col("uses")))
     return (
         usage.join(popularity, "airport")
         .withColumn("is_home", F.row_number().over(most_used) <= _HOMES)
@@ -84,11 +88,11 @@ def _rankings(travellers: DataFrame, popularity: DataFrame) -> DataFrame:
         .count()
         .join(destinations, "airport")
     )
-    scored = by_home.unionByName(destinations, allowMissingColumns=True).withColumn(
-        "score", F.zeroifnull("count") + prior
+    blended = union_all([by_home, destinations]).withColumn("visits", F.zeroifnull("count") + prior)
+    best_first = F.sort_array(F.collect_list(F.struct("visits", "airport")), asc=False)
+    return blended.groupBy("group").agg(
+        *named(ranking=best_first, all_visits=F.zeroifnull(F.sum("count")) + _PRIOR_VISITS)
     )
-    best_first = F.sort_array(F.collect_list(F.struct(-F.col("score"), "airport")))
-    return scored.groupBy("group").agg(best_first["airport"].alias("ranking"))
 
 
 def recommend_destinations(

@@ -8,13 +8,14 @@ from starmart.sources.views import read_routed_tickets
 
 
 def stratified_sample(rows: DataFrame, stratum: str, item: str, size: int, seed: int) -> DataFrame:
-    """Up to `size` distinct items per stratum, with the `population` and each item's `weight`.
+    """Up to `size` distinct integer items per stratum, with their `population` and `weight`.
 
     The items with the highest hashes are taken, so the sample depends on the seed and on which
     items there are, but not on row order or partitioning.
     """
     items = rows.select(stratum, item).dropna().distinct()
-    lot = F.struct(F.xxhash64(F.lit(seed), stratum, item), item)
+    # Distinct 64-bit items have distinct hashes, so there are no ties.
+    lot = F.xxhash64(F.lit(seed), stratum, item)
     chosen = top_k_with_ties(items, lot, size, "_draw", within=[stratum])
     populations = items.groupBy(stratum).agg(F.count("*").alias("population"))
     weight = F.col("population") / F.least("population", F.lit(size))

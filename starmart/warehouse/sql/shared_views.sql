@@ -35,11 +35,13 @@ kept_tickets AS (
 ),
 classed_tickets AS (
     SELECT *,
-           3 - (totalpaid >= 1.5 * fare)::INT - (totalpaid >= 2 * fare)::INT AS own_class,
-           3 - (l0_paid >= 1.5 * fare)::INT - (l0_paid >= 2 * fare)::INT AS l0_class,
-           3 - (l2_paid >= 1.5 * fare)::INT - (l2_paid > 2 * fare)::INT AS l2_class
+           3 - (totalpaid >= business_fare)::INT - (totalpaid >= first_fare)::INT AS own_class,
+           3 - (l0_paid >= business_fare)::INT - (l0_paid >= first_fare)::INT AS l0_class,
+           3 - (l2_paid >= business_fare)::INT - (l2_paid > first_fare)::INT AS l2_class
     FROM (
-        SELECT *, sum(totalpaid) OVER (PARTITION BY flightid, passid) AS l0_paid,
+        SELECT *, 1.5 * fare::DECIMAL(28, 2) AS business_fare,
+               2 * fare::DECIMAL(28, 2) AS first_fare,
+               sum(totalpaid) OVER (PARTITION BY flightid, passid) AS l0_paid,
                sum(totalpaid) OVER (PARTITION BY flightid, age, nationality) AS l2_paid,
                row_number() OVER (PARTITION BY flightid, passid) = 1 AS first_of_booking
         FROM kept_tickets

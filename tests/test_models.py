@@ -182,7 +182,7 @@ def test_recommendations_beat_the_most_popular_destinations(spark, sample_dir):
     def hits(lists):
         return sum(bool(later[passenger] & set(offered)) for passenger, offered in lists.items())
 
-    assert hits(recommendations(spark, sample_dir)) > 1.08 * hits(by_popularity)
+    assert hits(recommendations(spark, sample_dir)) > 1.12 * hits(by_popularity)
 
 
 def test_forecast_beats_repeating_last_year(spark, sample_dir):
