@@ -28,7 +28,7 @@ def running_spend(transactions: DataFrame) -> DataFrame:
         .withColumn("tick", time_slot(F.col("bookedat"), _TICK))
     )
     hot = hot_keys(transactions, "passid")
-    return split_by_heat(tickets, "passid", hot, _spend_by_window, _spend_by_ledger).drop("tick")
+    return split_by_heat(tickets, hot, _spend_by_window, _spend_by_ledger).drop("tick")
 
 
 def _spend_by_window(tickets: DataFrame) -> DataFrame:

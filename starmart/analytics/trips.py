@@ -28,19 +28,18 @@ def chain_trips(
         stay = F.datediff(leg["flightdate"], previous["flightdate"])
         return (leg["sourceairportid"] == previous["destairportid"]) & (stay <= longest_stay_days)
 
-    def trips(legs: DataFrame, slice_of: Column | None = None) -> DataFrame:
+    def trips(tickets: DataFrame, slice_of: Column | None = None) -> DataFrame:
+        bookings = tickets.select("passid", "flightid").dropna().distinct()
+        legs = bookings.join(flights.select(*_LEG).dropna(), "flightid")
         order = ["flightdate", "flightid"]
         numbered = with_run_numbers(legs, "passid", order, continues, "trip_number", slice_of)
         return numbered.groupBy("passid", "trip_number").agg(
             *named(first=F.min(F.struct(*_LEG)), last=F.max(F.struct(*_LEG)), legs=F.count("*"))
         )
 
-    bookings = transactions.select("passid", "flightid").dropna().distinct()
-    all_legs = bookings.join(flights.select(*_LEG).dropna(), "flightid")
     day_by_day = partial(trips, slice_of=F.col("flightdate"))
     origin, final = F.col("first.sourceairportid"), F.col("last.destairportid")
-    hot = hot_keys(transactions, "passid")
-    return split_by_heat(all_legs, "passid", hot, trips, day_by_day).select(
+    return split_by_heat(transactions, hot_keys(transactions, "passid"), trips, day_by_day).select(
         "passid",
         "trip_number",
         *named(

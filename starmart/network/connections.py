@@ -37,7 +37,8 @@ def one_stop_options(routes: DataFrame) -> DataFrame:
     shortest = F.min(F.struct(distance, "via"))
     return (
         spread(inbound, *change)
-        .join(spread(onward, *change), change)
+        # Spark's size estimates ignore the copies per split, so it must not broadcast by them.
+        .join(spread(onward, *change).hint("merge"), change)
         .where("origin_airportid != final_airportid")
         .groupBy(*journey)
         .agg(

@@ -3,9 +3,11 @@
 Walkers who are stuck jump like all others, so the scores are proportional to the solution of
 x = 1 + Mx, where M holds the damped transition shares. Plain iteration on that takes well over a
 hundred steps. Here each pass takes a few steps and then combines their results by least squares
-(restarted GMRES; Saad and Schultz, 1986), which takes about a quarter as many.
+(restarted GMRES; Saad and Schultz, 1986), which takes about a third as many.
 """
 
+from itertools import pairwise
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from starmart.storage.scratch import materialize, materialize_and_measure
 _STEPS_PER_PASS = 8
 # Column `flow_k` is the residual of the solution so far after k steps along the edges.
 _FLOWS = [f"flow_{step}" for step in range(_STEPS_PER_PASS + 1)]
+# Adding flow k to the solution lowers the residual by flow k less flow k + 1: column k of this.
+_RELIEF = -np.diff(np.eye(len(_FLOWS)), axis=1)
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -30,22 +34,20 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     state = moves.where("stays").select(
         *named(node=F.col("src"), score=F.lit(0.0), flow_0=F.lit(1.0))
     )
-    residual, extrapolating = 1.0, True
+    residual, least_squares = 1.0, True
     while residual > tolerance:
         state, products = _walk(state, moves)
-        # What step k takes off the residual is flow k less flow k + 1.
-        relief = -np.diff(np.eye(len(_FLOWS)), axis=1)
-        weights = np.linalg.lstsq(relief.T @ products @ relief, relief.T @ products[0])[0]
-        left = np.eye(len(_FLOWS))[0] - relief @ weights
-        # Least squares can stall, while plain iteration is certain to converge.
-        extrapolating &= left @ products @ left <= damping * products[0, 0]
-        if not extrapolating:
-            weights, left = np.ones(_STEPS_PER_PASS), np.eye(len(_FLOWS))[-1]
-        score = F.col("score") + _combination(weights)
-        state = state.select("node", *named(score=score, flow_0=_combination(left)))
-        # The second term is the rounding error of the first.
-        rounding = np.finfo(float).eps * np.abs(left) @ np.abs(products) @ np.abs(left)
-        residual = np.sqrt(abs(left @ products @ left) + rounding)
+        weights = np.linalg.lstsq(_RELIEF.T @ products @ _RELIEF, _RELIEF.T @ products[0])[0]
+        # Least squares can stall, whereas plain iteration is certain to converge.
+        least_squares &= _size(_remainder(weights), products) <= damping * residual
+        if not least_squares:
+            weights = np.ones(_STEPS_PER_PASS)
+        state = state.select(
+            "node",
+            (F.col("score") + _combination(weights)).alias("score"),
+            _combination(_remainder(weights)).alias("flow_0"),
+        )
+        residual = _size(_remainder(weights), products)
     total = state.agg(F.sum("score")).scalar()
     return state.select("node", (F.col("score") / total).alias("score"))
 
@@ -65,7 +67,7 @@ def _moves(edges: DataFrame, damping: float) -> DataFrame:
 
 def _walk(state: DataFrame, moves: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Add all flow columns, and return the mean product of every two of them as well."""
-    for previous, flow in zip(_FLOWS, _FLOWS[1:]):
+    for previous, flow in pairwise(_FLOWS):
         kept = {name: F.max(F.when(F.col("stays"), F.col(name))) for name in state.columns[1:]}
         state = (
             state.withColumnRenamed("node", "src")
@@ -81,5 +83,16 @@ def _walk(state: DataFrame, moves: DataFrame) -> tuple[DataFrame, np.ndarray]:
     return state, products
 
 
+def _remainder(weights: np.ndarray) -> np.ndarray:
+    """The residual, as weights of the flows, once flows with these `weights` have been added."""
+    return np.eye(len(_FLOWS))[0] - _RELIEF @ weights
+
+
+def _size(weights: np.ndarray, products: np.ndarray) -> float:
+    """Root mean square of a combination of flows, raised by its possible rounding error."""
+    rounding = np.finfo(float).eps * np.abs(weights) @ np.abs(products) @ np.abs(weights)
+    return np.sqrt(abs(weights @ products @ weights) + rounding)
+
+
 def _combination(weights: np.ndarray) -> Column:
     return sum(F.col(flow) * weight for flow, weight in zip(_FLOWS, weights.tolist()))

@@ -1,6 +1,6 @@
 """Exact quantiles per group, for groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import magnitude_slot
 from starmart.operators.frames import named
 from starmart.operators.sequences import with_running_totals
-from starmart.operators.skew import split_by_heat
+from starmart.operators.skew import join_summary, split_by_heat
 
 
 def with_quantiles(
-    rows: DataFrame, key: str, value: str, quantiles: Mapping[str, Fraction], hot: Sequence
+    rows: DataFrame, key: str, value: str, quantiles: Mapping[str, Fraction], hot: DataFrame | None
 ) -> DataFrame:
     """Add to each row its `group_size` n and its group's quantiles of a non-null `value`.
 
@@ -37,13 +37,12 @@ def with_quantiles(
         )
 
     def by_slices(groups: DataFrame) -> DataFrame:
-        # Both broadcast tables have one row per key in `hot`.
         counts = groups.groupBy(key, value).count()
         sizes = counts.groupBy(key).agg(F.sum("count").alias("group_size"))
         placed = with_running_totals(
             counts, {"_position": F.col("count")}, [value], magnitude_slot(F.col(value)), [key]
         )
-        picked = placed.join(F.broadcast(sizes), key).groupBy(key, size).agg(*named(**picks))
-        return groups.join(F.broadcast(picked), key)
+        picked = join_summary(placed, sizes, key).groupBy(key, size).agg(*named(**picks))
+        return join_summary(groups, picked, key)
 
-    return split_by_heat(rows, key, hot, by_window, by_slices)
+    return split_by_heat(rows, hot, by_window, by_slices)

@@ -5,39 +5,39 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.storage.scratch import materialize_and_measure
+
 HOT_KEY_ROWS_SETTING = "spark.starmart.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
-_HOT_KEY_SHARE = 1 / 2_000
 
 
-def hot_keys(rows: DataFrame, key: str, copies: str | None = None) -> list:
-    """The values of `key` that have too many rows for one task.
+def hot_keys(rows: DataFrame, key: str, copies: str | None = None) -> DataFrame | None:
+    """The values of `key` with at least `spark.starmart.hotKeyRows` rows; None if there are none.
 
-    A value is hot with at least `spark.starmart.hotKeyRows` rows and a 2,000th of all rows, so
-    there are never more than 2,000 of them. Callers choose a plan by this, never a result.
-    If the rows are already aggregated, `copies` names the column that says how many each is.
+    Callers choose a plan by this, never a result. If the rows are already aggregated, `copies`
+    names the column that says how many each stands for.
     """
     least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     size = F.sum(copies) if copies else F.count("*")
-    least_share = rows.agg(size * _HOT_KEY_SHARE).scalar()
     sizes = rows.where(F.col(key).isNotNull()).groupBy(key).agg(size.alias("_size"))
-    hot = sizes.where(F.col("_size") >= F.greatest(F.lit(least_rows), least_share))
-    return [row[key] for row in hot.collect()]
+    hot = sizes.where(F.col("_size") >= least_rows).select(key)
+    hot, found = materialize_and_measure(hot, "hot-keys", F.count("*"))
+    return hot if found else None
 
 
 def split_by_heat(
     rows: DataFrame,
-    key: str,
-    hot: Sequence,
+    hot: DataFrame | None,
     ordinary: Callable[[DataFrame], DataFrame],
     sliced: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Apply `sliced` to the rows of the `hot` keys and its cheaper equivalent to all others."""
-    if not hot:
+    if hot is None:
         return ordinary(rows)
-    is_hot = F.col(key).isin(hot)
-    others = rows.where(~is_hot | F.col(key).isNull())
-    return ordinary(others).unionByName(sliced(rows.where(is_hot)))
+    others, of_hot_keys = (
+        rows.join(hot, hot.columns, how).select(rows.columns) for how in ("left_anti", "left_semi")
+    )
+    return ordinary(others).unionByName(sliced(of_hot_keys))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

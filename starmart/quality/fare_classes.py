@@ -19,25 +19,24 @@ def class_reconciliation(
     """Tickets and payments for each combination of own, detailed and aggregated class."""
     own_class = fare_class(F.col("totalpaid"), F.col("fare"))
     measures = named(tickets=F.lit(1), total_paid=F.col("totalpaid"))
-    tickets = (
-        transactions.join(passengers, "passid")
-        .join(flights, "flightid")
-        .select(*_DETAILED_ROW, "fare", own_class.alias("own_class"), *measures)
-    )
     hot = hot_keys(transactions, "flightid")
-    classed = split_by_heat(tickets, "flightid", hot, _class_each_ticket, _class_summed_tickets)
-    return _summed(classed, "own_class", "l0_class", "l2_class")
 
+    def tickets(rows: DataFrame, their_flights: DataFrame) -> DataFrame:
+        joined = rows.join(passengers, "passid").join(their_flights, "flightid")
+        return joined.select(*_DETAILED_ROW, "fare", own_class.alias("own_class"), *measures)
 
-def _class_each_ticket(tickets: DataFrame) -> DataFrame:
-    return _with_l2_class(_with_l0_class(tickets)).drop("passid")
+    def one_by_one(rows: DataFrame) -> DataFrame:
+        return _with_l2_class(_with_l0_class(tickets(rows, flights))).drop("passid")
 
+    def summed_first(rows: DataFrame) -> DataFrame:
+        """For huge flights: sum by the classes found so far, so that windows see 4 and 16 rows."""
+        shared = ["age", "nationality", "fare", "own_class"]
+        booking = map(regrouping_key, ("flightid", "passid"))
+        bookings = _summed(tickets(rows, flights.join(hot, "flightid")), *shared, *booking)
+        return _with_l2_class(_summed(_with_l0_class(bookings), *shared, "flightid", "l0_class"))
 
-def _class_summed_tickets(tickets: DataFrame) -> DataFrame:
-    """For huge flights: sum by the classes found so far, so that windows see 4 and 16 rows."""
-    shared = ["age", "nationality", "fare", "own_class"]
-    bookings = _summed(tickets, *shared, regrouping_key("flightid"), regrouping_key("passid"))
-    return _with_l2_class(_summed(_with_l0_class(bookings), *shared, "flightid", "l0_class"))
+    classed = split_by_heat(transactions, hot, one_by_one, summed_first)
+    return _summed(classed, "own_class", "l0_class", "l2_class")
 
 
 def _with_l0_class(rows: DataFrame) -> DataFrame:

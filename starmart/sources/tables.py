@@ -30,7 +30,8 @@ def stream_source(
     spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The declared columns of a table as a stream, which picks up files as they are added."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    # By default Spark would skip a new file that is dated a week before the newest one seen.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the plain path of a single file but accepts it as a glob.

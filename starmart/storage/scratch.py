@@ -1,6 +1,7 @@
 """Scratch space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,7 +37,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, label: str, measure: Column):
+def materialize_and_measure(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
     """`materialize`, also returning the value of an aggregate taken during the write."""
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")), label)

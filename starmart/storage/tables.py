@@ -51,7 +51,9 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/_SUCCESS")
 
 
-def for_each_table(spark: SparkSession, action: Callable[[str], object], names: Iterable[str]):
+def for_each_table(
+    spark: SparkSession, action: Callable[[str], object], names: Iterable[str]
+) -> None:
     """Run `action` for several tables at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action), name) for name in names]

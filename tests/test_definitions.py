@@ -20,22 +20,32 @@ STATED_JOBS = [job for job in JOBS.values() if sql_definition(job)]
 SOURCES = ["sample_dir", "awkward_dir", "empty_dir"]
 
 
-@pytest.fixture(scope="module", params=STATED_JOBS)
+@pytest.fixture(scope="module")
 def comparisons(spark, request):
-    """One job's comparison on each set of sources, started side by side to save time."""
+    """The comparisons of all selected tests, which run side by side to save time."""
 
-    def compare(source_dir):
-        result = request.param(spark, source_dir)
+    def compare(job, source_dir):
+        result = job(spark, source_dir)
         assert_scalable_plan(result)
-        assert_matches_sql(result, source_dir, sql_definition(request.param))
+        assert_matches_sql(result, source_dir, sql_definition(job))
 
-    with ThreadPoolExecutor(len(SOURCES)) as pool:
-        yield {name: pool.submit(compare, request.getfixturevalue(name)) for name in SOURCES}
+    selected = [
+        (item.callspec.params["job"], item.callspec.params["sources"])
+        for item in request.session.items
+        if item.function is test_job_matches_its_statement
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (job, sources): pool.submit(compare, job, request.getfixturevalue(sources))
+        for job, sources in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("sources", SOURCES)
-def test_job_matches_its_statement(comparisons, sources):
-    comparisons[sources].result()
+@pytest.mark.parametrize("job", STATED_JOBS)
+def test_job_matches_its_statement(comparisons, job, sources):
+    comparisons[job, sources].result()
 
 
 @pytest.mark.parametrize("hot_from", [1, 100])

@@ -1,5 +1,6 @@
 """Incremental and streaming jobs end in the same tables however their input is cut or stopped."""
 
+import os
 from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
@@ -17,6 +18,7 @@ from starmart.incremental.tier_history import merge_membership_tier_history
 from starmart.jobs import TOPICS
 from starmart.storage import files, versioned
 from starmart.streaming.sessions import stream_booking_sessions
+from starmart.streaming.tickets import stream_ticket_dedup
 from tests.compare import assert_matches_sql, parquet_files, rows_of
 from tests.made_up import awkward_tables, deliver, write_sources
 
@@ -116,6 +118,14 @@ def test_streams_take_rows_in_any_order_across_stops(spark, monkeypatch, tmp_pat
     assert_matches_sql(job(spark, source_dir, target), source_dir, sql_definition(job))
 
 
+def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path):
+    for sale in (1, 2):
+        deliver(tmp_path, "ticket_transactions", [{"transactionid": sale}])
+        if sale == 2:
+            os.utime(max(parquet_files(tmp_path / "ticket_transactions.parquet")), (1e9, 1e9))
+        assert stream_ticket_dedup(spark, tmp_path, tmp_path / "out").count() == sale
+
+
 def test_a_late_purchase_joins_sessions_across_partitions(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(versioned, "_partition_count", lambda rows: 3650)
     before, between, after = (

@@ -120,8 +120,9 @@ def test_literal_table(spark):
 def test_hot_keys(table, configure):
     configure({HOT_KEY_ROWS_SETTING: 3})
     rows = table("k n", [(1, 1)] * 3 + [(2, 5)] + [(None, 1)] * 4)
-    assert hot_keys(rows, "k") == [1]
-    assert sorted(hot_keys(rows, "k", copies="n")) == [1, 2]
+    assert rows_of(hot_keys(rows, "k")) == [(1,)]
+    assert rows_of(hot_keys(rows, "k", copies="n")) == [(1,), (2,)]
+    assert hot_keys(rows.distinct(), "k") is None
 
 
 @pytest.mark.parametrize("slice_width", [1, 7, 1000])
@@ -164,7 +165,8 @@ def test_exact_quantiles(table, hot):
     random = Random(3)
     groups = {size: sorted(random.choices(range(-20, 20), k=size)) for size in (1, 4, 20, 21)}
     rows = [(size, value) for size, values in groups.items() for value in values]
-    result = with_quantiles(table("k x", rows), "k", "x", {"q": Fraction(3, 4)}, hot)
+    sliced = table("k", zip(hot)) if hot else None
+    result = with_quantiles(table("k x", rows), "k", "x", {"q": Fraction(3, 4)}, sliced)
     expected = [(size, x, size, groups[size][ceil(0.75 * size) - 1]) for size, x in rows]
     assert_same_rows(rows_of(result), expected)
 
