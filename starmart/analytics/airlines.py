@@ -11,6 +11,7 @@ from starmart.functions.numbers import MONEY, or_zero, ratio, total, total_or_ze
 from starmart.operators.frames import named
 from starmart.operators.windows import moving_average, running_total, top_k_with_ties
 from starmart.plans.warehouse import Warehouse
+from starmart.storage.scratch import materialize
 from starmart.warehouse.facts import AIRPORT_ROLES
 from starmart.warehouse.rules import Level
 
@@ -99,7 +100,8 @@ def most_profitable_routes(flight_sales: DataFrame, top: int = 3) -> DataFrame:
     routes = priced.groupBy(*group, "routeid").agg(
         *named(tickets=F.sum("paid_tickets"), total_agent_profit=total("total_agent_profit"))
     )
-    airlines = priced.groupBy(*group).agg(F.sum("total_agent_profit").alias("airline_profit"))
+    routes = materialize(routes, "route-profits")
+    airlines = routes.groupBy(*group).agg(F.sum("total_agent_profit").alias("airline_profit"))
     overall = F.col("airline_profit")
     share = F.when(overall > 0, ratio(F.col("total_agent_profit"), overall))
     return (

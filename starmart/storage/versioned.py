@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.storage import files
+from starmart.storage.scratch import materialize
 
 _PARTITION = "part"
 _UNPARTITIONED = "0"
@@ -91,9 +92,13 @@ class VersionedTable:
         self, version: int, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Replace the partitions that `changes` fall into by `combine(their rows, changes)`."""
-        if not self.is_applied(version):
-            touched = self.partitions_of(changes)
-            self.commit(version, combine(self.read(touched), changes), replacing=touched)
+        if self.is_applied(version):
+            return
+        if self._folders:
+            # The same rows must decide which partitions are replaced and what goes into them.
+            changes = materialize(changes, "changes")
+        touched = self.partitions_of(changes)
+        self.commit(version, combine(self.read(touched), changes), replacing=touched)
 
     def superseded_folders(self) -> list[str]:
         """Folders that earlier versions or failed attempts left, for a retention job to expire.
