@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from starmart.operators.frames import named, union_all
 from starmart.storage.scratch import materialize, materialize_and_measure
 
-# Each step doubles the size of the query plan, so it is cut after a few.
-_STEPS_PER_WRITE = 3
+_STEPS_PER_WRITE = 5
 
 
 def best_paths(starts: DataFrame, edges: DataFrame, extended_cost: Column) -> DataFrame:
@@ -17,26 +16,39 @@ def best_paths(starts: DataFrame, edges: DataFrame, extended_cost: Column) -> Da
     others. A cost may be of any orderable type. `extended_cost` computes it for a path that is one
     edge longer, from `cost` and the edge's columns, and must be higher than `cost`.
     """
-    edges = materialize(edges, "path-edges")
-    paths, improved = starts.withColumn("improved", F.lit(True)), True
-    while improved:
+    known = recent = materialize(starts.withColumn("improved", F.lit(True)), "paths")
+    moves = materialize(_moves(edges, known), "path-moves")
+    unfinished = True
+    while unfinished:
+        recent = recent.where("improved")
         for _ in range(_STEPS_PER_WRITE):
-            paths = _relax(paths, edges, extended_cost)
-        paths, improved = materialize_and_measure(paths, "paths", F.count_if("improved"))
-    return paths.drop("improved")
-
-
-def _relax(paths: DataFrame, edges: DataFrame, extended_cost: Column) -> DataFrame:
-    """Extend only the paths that improved in the step before."""
-    offers = (
-        paths.where("improved")
-        .withColumnRenamed("node", "src")
-        .join(edges, "src")
-        .select("origin", *named(node=F.col("dst"), offer=extended_cost))
-    )
-    best = F.least(F.min("cost"), F.min("offer"))
+            recent = _better_than(_relax(recent, moves, extended_cost), known)
+        # Only what these steps found is written, so a long thin tail of the graph costs little.
+        recent, unfinished = materialize_and_measure(recent, "paths", F.count_if("improved"))
+        known = known.unionByName(recent)
+    return known.groupBy("origin", "node").agg(F.min("cost").alias("cost"))
+
+
+def _moves(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """A path that has just `improved` follows every edge, and any path also `stays` where it is."""
+    nodes = edges.select("dst").union(starts.select("node")).distinct()
+    improved_or_not = F.explode(F.lit([True, False])).alias("improved")
+    staying = nodes.select("dst", improved_or_not, *named(src=F.col("dst"), stays=F.lit(True)))
+    return union_all([edges.withColumns({"improved": F.lit(True), "stays": F.lit(False)}), staying])
+
+
+def _relax(paths: DataFrame, moves: DataFrame, extended_cost: Column) -> DataFrame:
+    kept = F.when(F.col("stays"), F.col("cost"))
+    best = F.min(kept.otherwise(extended_cost))
     return (
-        union_all([paths.drop("improved"), offers])
-        .groupBy("origin", "node")
-        .agg(*named(cost=best, improved=~best.eqNullSafe(F.min("cost"))))
+        paths.withColumnRenamed("node", "src")
+        .join(moves, ["src", "improved"])
+        .groupBy("origin", F.col("dst").alias("node"))
+        .agg(*named(cost=best, improved=~best.eqNullSafe(F.min(kept))))
     )
+
+
+def _better_than(paths: DataFrame, known: DataFrame) -> DataFrame:
+    rivals = known.select(*(F.col(name).alias(f"known_{name}") for name in known.columns))
+    as_good = F.expr("known_origin = origin AND known_node = node AND known_cost <= cost")
+    return paths.join(rivals, as_good, "left_anti")
