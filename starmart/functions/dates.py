@@ -10,9 +10,17 @@ _SHORT_DATE = r"\A(\d\d)([-/])(\d\d)\2(\d\d)\z"
 _COMPACT_DATE = r"\A(\d\d)(\d\d)(?!0000)(\d{4})\z"
 
 
+def date_parts(date: Column | str) -> dict[str, Column]:
+    """The `day`, `month` and `year` of a date as zero-padded text."""
+    parts = {"day": (F.dayofmonth, 2), "month": (F.month, 2), "year": (F.year, 4)}
+    return {
+        name: F.lpad(part(date).cast("string"), width, "0") for name, (part, width) in parts.items()
+    }
+
+
 def date_key(date: Column | str) -> Column:
     """The text key of a date, as in '05032009' for 5 March 2009."""
-    return F.date_format(date, "ddMMyyyy")
+    return F.concat(*date_parts(date).values())
 
 
 def parse_date(text: Column) -> Column:

@@ -32,7 +32,7 @@ def recommend(history: DataFrame, count: int = 5) -> DataFrame:
 
     # This much of a ranking holds its first `count` unseen entries.
     leading = F.slice("ranking", 1, F.size("visited") + count)
-    everyone = F.struct(*named(home=F.lit(None).cast("long"), weight=F.lit(_EVERYONE_WEIGHT)))
+    everyone = F.expr(f"struct(bigint(null) AS home, bigint({_EVERYONE_WEIGHT}) AS weight)")
     # Votes are whole numbers, so that the order in which they are added cannot change a rank.
     vote = F.floor(1e9 * F.col("weight") * F.col("visits") / F.col("all_visits"))
     votes = (

@@ -11,17 +11,19 @@ from starmart.operators.windows import top_k_with_ties
 from starmart.plans.warehouse import Warehouse
 from starmart.reports.star_joins import with_countries
 from starmart.warehouse.rules import (
-    AGE_CATEGORIES,
+    ADULT,
     BUSINESS,
     CHILD,
+    ELDER,
     HOME_COUNTRY,
+    TEENAGER,
     Level,
     age_band,
     fare_class,
 )
 
 # The age rollup's own labels: the youngest band in the plural, and one word for all subtotals.
-_PASSENGER_TYPES = {**AGE_CATEGORIES, CHILD: "Children"}
+_PASSENGER_TYPES = {CHILD: "Children", TEENAGER: "Teenager", ADULT: "Adult", ELDER: "Elder"}
 _ANY = "Any"
 
 

@@ -55,8 +55,8 @@ class NewMemberBookings:
         """
         joins = self._joins.unseen(batch.dropna(subset=["passid", "joindate"]))
         bookings = self._bookings.unseen(batch.dropna(subset=["passid", "booking_date"]))
-        old_joins = self._nearby(self._joins, "joindate", bookings, "booking_date", -self._days)
-        old_bookings = self._nearby(self._bookings, "booking_date", joins, "joindate", self._days)
+        old_joins = _nearby(self._joins, "joindate", bookings, "booking_date", -self._days)
+        old_bookings = _nearby(self._bookings, "booking_date", joins, "joindate", self._days)
         found = bookings_after_joining(old_joins.unionByName(joins), bookings, self._days).union(
             bookings_after_joining(joins, old_bookings, self._days)
         )
@@ -64,11 +64,11 @@ class NewMemberBookings:
         self._joins.commit(number, joins)
         self._bookings.commit(number, bookings)
 
-    @staticmethod
-    def _nearby(table: VersionedTable, column: str, rows: DataFrame, date: str, days: int):
-        """The partitions of `table` whose `column` lies up to `days` from a `date` in `rows`."""
-        in_reach = F.explode(F.sequence(date, F.date_add(date, days))).alias(column)
-        return table.read(table.partitions_of(rows.select(date).distinct().select(in_reach)))
+
+def _nearby(table: VersionedTable, column: str, rows: DataFrame, date: str, days: int) -> DataFrame:
+    """The partitions of `table` whose `column` lies up to `days` from a `date` in `rows`."""
+    in_reach = F.explode(F.sequence(date, F.date_add(date, days))).alias(column)
+    return table.read(table.partitions_of(rows.select(date).distinct().select(in_reach)))
 
 
 def stream_new_member_bookings(

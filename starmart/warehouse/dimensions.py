@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_key
+from starmart.functions.dates import date_key, date_parts
 from starmart.functions.numbers import UNROUNDED_MONEY
 from starmart.operators.dimensional import (
     bridge_summary,
@@ -59,10 +59,5 @@ def membership_history(priced_records: DataFrame, current_year: int = CURRENT_YE
 
 def flight_dates(flights: DataFrame) -> DataFrame:
     """Each day flown, with its text key and its zero-padded parts."""
-    parts = named(
-        dateid=date_key("flightdate"),
-        day=F.date_format("flightdate", "dd"),
-        month=F.date_format("flightdate", "MM"),
-        year=F.date_format("flightdate", "yyyy"),
-    )
+    parts = named(dateid=date_key("flightdate"), **date_parts("flightdate"))
     return flights.select("flightdate").distinct().select("flightdate", *parts)

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -19,6 +21,11 @@ def test_help_lists_every_job(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
+def test_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_options_reach_the_job(example_dir, tmp_path):
     cli.main(["detailed_new_members", example_dir, "--year", "2009", "--output", f"{tmp_path}/out"])
     assert rows_of(pq.read_table(tmp_path / "out")) == [(1, 2)]

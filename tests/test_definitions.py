@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -11,9 +12,11 @@ from starmart.analytics.trips import passenger_trips
 from starmart.definitions import sql_definition
 from starmart.jobs import JOBS
 from starmart.operators.skew import HOT_KEY_ROWS_SETTING
+from starmart.quality.duplicates import resolve_duplicate_airports
 from starmart.quality.fare_classes import reconcile_fare_classes
 from starmart.quality.outliers import payment_outliers
 from tests.compare import assert_matches_sql
+from tests.made_up import write_sources
 from tests.plans import assert_scalable_plan
 
 STATED_JOBS = [job for job in JOBS.values() if sql_definition(job)]
@@ -57,6 +60,24 @@ def test_slicing_hot_keys_changes_no_result(spark, configure, awkward_dir, job,
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, sql_definition(job))
 
 
+def test_namesake_airports_match_across_cells_poles_and_the_date_line(spark, tmp_path):
+    scatter = Random(8).uniform
+    areas = [((89.96, 90), (-180, 180)), ((-0.03, 0.03), (179.97, 180.03)), ((9, 9.06), (9, 9.06))]
+    airports = [
+        {
+            "airportid": number,
+            "name": "Field",
+            "latitude": scatter(*latitudes),
+            "longitude": (scatter(*longitudes) + 180) % 360 - 180,
+        }
+        for number, (latitudes, longitudes) in enumerate(areas * 45)
+    ]
+    source_dir = write_sources(tmp_path, {"airports": airports})
+    result = resolve_duplicate_airports(spark, source_dir)
+    assert 10 < result.select("master_airportid").distinct().count() < 70
+    assert_matches_sql(result, source_dir, sql_definition(resolve_duplicate_airports))
+
+
 def test_every_statement_belongs_to_a_job():
     in_use = "".join(map(sql_definition, STATED_JOBS))
     statements = Path(str(files("starmart"))).glob("*/sql/*.sql")

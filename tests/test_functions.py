@@ -98,6 +98,11 @@ def test_date_key_and_month_number_can_be_turned_back(evaluate):
     assert evaluate(lambda day: numbered_month_start(month_number(day)), days) == days
 
 
+def test_date_key_of_a_day_that_the_time_zone_skipped(evaluate, configure):
+    configure({"spark.sql.session.timeZone": "Pacific/Apia"})
+    assert evaluate(date_key, [date(2011, 12, 30)]) == ["30122011"]
+
+
 def test_time_slots_ignore_daylight_saving(spark):
     moments = [datetime(2014, 3, 9, hour, 30) for hour in (1, 2, 3)]
     slots = (time_slot(wall_clock(moment), timedelta(hours=1)) for moment in moments)

@@ -61,6 +61,25 @@ def test_components_that_no_task_sees_whole(spark, configure, monkeypatch):
     assert rows_of(labelled) == sorted([*expected, (999, 999, 1)])
 
 
+def test_components_of_many_random_graphs_at_once(spark):
+    below = Random(7).randrange
+    edges = [(graph, below(30), below(30)) for graph in range(60) for _ in range(graph)]
+    expected = []
+    for graph in range(60):
+        pieces = {node: {node} for node in range(30)}
+        for _, one, other in (edge for edge in edges if edge[0] == graph):
+            joined = pieces[one] | pieces[other]
+            pieces.update(dict.fromkeys(joined, joined))
+        expected += [(graph, node, min(piece), len(piece)) for node, piece in pieces.items()]
+    labelled = components.label_components(
+        spark.createDataFrame([row[:2] for row in expected], "graph long, id long"),
+        "id",
+        spark.createDataFrame(edges, "graph long, src long, dst long"),
+        within=["graph"],
+    )
+    assert rows_of(labelled) == expected
+
+
 def test_best_paths_take_many_short_edges_over_a_long_one(spark):
     below = Random(4).randrange
     edges = [(node, node + 1, 1) for node in range(14)]
