@@ -12,6 +12,14 @@ def named(**expressions: Column) -> list[Column]:
     return [expression.alias(name) for name, expression in expressions.items()]
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a helper column that clashes with none of the columns of `rows`."""
+    taken = {column.lower() for column in rows.columns}
+    while (name := f"_{name}").lower() in taken:
+        pass
+    return name
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

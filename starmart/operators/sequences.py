@@ -6,12 +6,37 @@ per slice passes through a window over the whole group.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import magnitude_slot
-from starmart.operators.frames import named, union_all
+from starmart.operators.frames import named, union_all, unused_name
+from starmart.storage.scratch import materialize
+
+# `monotonically_increasing_id` counts a task's rows in this many bits, below the task's number.
+_ROW_BITS = 33
+
+
+def with_row_numbers(
+    rows: DataFrame, order: Sequence[Column | str], name: str
+) -> tuple[DataFrame, int]:
+    """Number all rows from 0 without gaps along `order`, and also return how many there are.
+
+    Each task sorts one range of the order, and a run of ties may span several tasks. The sorted
+    rows are stored, so a row keeps its number however often the result is read.
+    """
+    place = unused_name(rows, f"{name}_in_task")
+    ranges = rows.withColumn(place, F.spark_partition_id()).repartitionByRange(*order, place)
+    counted = ranges.sortWithinPartitions(*order).withColumn(place, F.monotonically_increasing_id())
+    stored = materialize(counted, "numbered-rows")
+    task = F.shiftright(place, _ROW_BITS).cast("int")
+    sizes = dict(stored.groupBy(task).count().collect())
+    offsets = [0, *accumulate(sizes.get(each, 0) for each in range(max(sizes, default=0) + 1))]
+    earlier_rows = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[task]
+    number = earlier_rows + F.col(place) % (1 << _ROW_BITS)
+    return stored.withColumn(name, number).drop(place), offsets[-1]
 
 
 def with_running_totals(

@@ -1,6 +1,8 @@
 """Small control files on whichever file system Spark writes to."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -65,3 +67,15 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     system.mkdirs(located)
     system.deleteOnExit(located)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Create a new folder under `parent` that is removed at the end of the `with` block."""
+    folder = make_temporary_folder(spark, parent, label)
+    try:
+        yield folder
+    finally:
+        system, located = _locate(spark, folder)
+        system.delete(located, True)
+        system.cancelDeleteOnExit(located)

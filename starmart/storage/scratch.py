@@ -1,6 +1,9 @@
 """Scratch space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -8,37 +11,78 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starmart.storage import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
-    return context.getCheckpointDir()
 
+class Scratch:
+    """A folder for intermediate tables.
 
-def output_folder(spark: SparkSession, target_dir: str | None) -> str:
-    """Where a job stores its tables: `target_dir`, or else a new folder in the shared space."""
-    return str(target_dir or f"{_shared_folder(spark)}/warehouse-{uuid4().hex}")
+    A written table survives the loss of executors, and unlike a checkpoint it tells Spark its
+    true size, so later joins broadcast it only when it really is small.
+    """
 
+    def __init__(self, folder: str):
+        self._folder = folder
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into a table that lasts until the application ends.
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Compute `rows` once into a table, and read that back."""
+        path = f"{self._folder}/{label}-{uuid4().hex[:8]}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    A written table survives the loss of executors, and unlike a checkpoint it tells Spark its
-    true size, so later joins broadcast it only when it really is small.
+    def store_and_measure(
+        self, rows: DataFrame, label: str, measure: Column
+    ) -> tuple[DataFrame, Any]:
+        """`store`, also returning the value of an aggregate taken during the write."""
+        observation = Observation()
+        stored = self.store(rows.observe(observation, measure.alias("measure")), label)
+        return stored, observation.get["measure"]
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
+    """Room for tables that are needed only inside a `with` block, and are removed at its end.
+
+    Steps in the block hand over through those tables, so Spark is told to drop each step's shuffle
+    files as soon as it is done. A result that outlives the block must be passed to `materialize`.
     """
-    spark = rows.sparkSession
-    path = f"{files.make_temporary_folder(spark, _shared_folder(spark), label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    cleanup_before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with files.temporary_folder(spark, _shared_folder(spark), "scratch") as folder:
+            yield Scratch(folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup_before)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once into a table that lasts until the application ends."""
+    return _lasting_scratch(rows.sparkSession, label).store(rows, "rows")
 
 
 def materialize_and_measure(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
     """`materialize`, also returning the value of an aggregate taken during the write."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")), label)
-    return stored, observation.get["measure"]
+    return _lasting_scratch(rows.sparkSession, label).store_and_measure(rows, "rows", measure)
+
+
+def output_folder(spark: SparkSession, target_dir: str | None) -> str:
+    """Where a job stores its tables: `target_dir`, or a folder that ends with the application."""
+    return str(target_dir or files.make_temporary_folder(spark, _shared_folder(spark), "warehouse"))
+
+
+def _lasting_scratch(spark: SparkSession, label: str) -> Scratch:
+    return Scratch(files.make_temporary_folder(spark, _shared_folder(spark), label))
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="starmart-")
