@@ -1,6 +1,8 @@
 """Array helpers for the code that runs inside tasks: words, hashes and runs of equal values."""
 
-from collections.abc import Iterator, Sequence, Sized
+import sys
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence, Sized
 
 import numpy as np
 import pyarrow as pa
@@ -141,3 +143,17 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.
             held_key = key
     if held:
         yield pa.concat_batches(held)
+
+
+def batched(parts: Iterable[dict[str, list[int | bytes]]]) -> Iterator[pa.RecordBatch]:
+    """Gather many small results, each a dict of columns, into batches of a useful size."""
+    held, size = defaultdict(list), 0
+    for part in parts:
+        for name, values in part.items():
+            held[name] += values
+            size += sum(map(sys.getsizeof, values))
+        if size >= _CHUNK_SIZE:
+            yield pa.record_batch(held)
+            held, size = defaultdict(list), 0
+    if size:
+        yield pa.record_batch(held)

@@ -1,14 +1,18 @@
 """Column expressions and joins that the operators on documents share."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import chunks
 from starmart.operators.frames import unused_name
 
+T = TypeVar("T")
+
 
 def whole_text() -> Column:
     """The text, with null as empty."""
@@ -42,6 +46,21 @@ def per_text(compute: Callable[[list[bytes]], pa.Array], returns: str, text: Col
     return called_once(F.coalesce(text.cast("string"), F.lit("")).cast("binary"))
 
 
+def share(spark: SparkSession, value: T) -> Callable[[], T]:
+    """Broadcast an object of bounded size along with its class, and return how tasks get it.
+
+    A worker unpacks the object once and keeps it from task to task.
+    """
+    box = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    def get() -> T:
+        if "unpacked" not in box.value:
+            box.value["unpacked"] = cloudpickle.loads(box.value["packed"])
+        return box.value["unpacked"]
+
+    return get
+
+
 def with_findings(
     docs: DataFrame,
     findings: DataFrame,
@@ -65,3 +84,24 @@ def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     extended = docs.withColumn(name, struct)
     fields = extended.schema[name].dataType.names
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
+def set_aside(
+    docs: DataFrame, but: Sequence[str]
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Hide all columns `but` some from an operator that might replace them with its results.
+
+    Also returns the function that turns the operator's rows back into the columns of `docs`.
+    """
+    aside = unused_name(docs, "aside")
+    places = [f"column_{place}" for place in range(len(docs.columns))]
+    used = {place: name for place, name in zip(places, docs.columns) if name in but}
+    # Parquet cannot store a struct without fields.
+    others = [place for place in places if place not in used] or [F.lit(0)]
+    narrow = docs.toDF(*places).select(*used, F.struct(*others).alias(aside))
+
+    def restore(rows: DataFrame) -> DataFrame:
+        columns = [used.get(place, f"{aside}.{place}") for place in places]
+        return rows.select(columns).toDF(*docs.columns)
+
+    return narrow.withColumnsRenamed(used), restore

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import GOLDEN, begins_run, eight_bytes_from, mix
-from starmart.llm.documents import per_text
+from starmart.llm.documents import bind, per_text
 
 _ENTRY_BYTES = 4
 # A hash sits in the upper half of a 64-bit number and a position in the lower, to sort together.
@@ -46,11 +46,14 @@ class OrderMinHash:
     def likeness(self, one: Column, other: Column) -> Column:
         """The share of entries on which two fingerprints agree, from 0 to 1; null if either is."""
 
-        def agree(at: Column) -> Column:
-            return F.substring(one, at, _ENTRY_BYTES) == F.substring(other, at, _ENTRY_BYTES)
+        def agreeing(pair: Column) -> Column:
+            def agree(at: Column) -> Column:
+                return pair[0].substr(at, width) == pair[1].substr(at, width)
 
-        places = F.sequence(F.lit(1), F.lit(self.entries * _ENTRY_BYTES), F.lit(_ENTRY_BYTES))
-        share = F.size(F.filter(places, agree)) / self.entries
+            return F.size(F.filter(F.sequence(F.lit(1), width * self.entries, width), agree))
+
+        width = F.lit(_ENTRY_BYTES)
+        share = bind(F.array(one, other), agreeing) / self.entries
         return F.when(one.isNotNull() & other.isNotNull(), share)
 
     def _of(self, text: bytes) -> bytes:

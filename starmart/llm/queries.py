@@ -4,17 +4,33 @@ The folder holds `documents.parquet` (doc_id, text, lang, source, n_chars) and,
 classifier, `labels.parquet` (doc_id, quality).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from importlib.resources import files
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.documents import whole_text
+from starmart.llm.jaccard_join import jaccard_join
+from starmart.llm.language import identify_language, train_language_models
+from starmart.llm.line_templates import drop_template_lines
 from starmart.llm.mixing import mix_sources, word_count
+from starmart.llm.packing import pack_pieces
+from starmart.llm.quality_classifier import score_quality, train_quality_model
 from starmart.llm.quality_rules import judge_quality, with_quality_signals
+from starmart.llm.repeated_passages import drop_repeated_passages
 from starmart.llm.sharding import assign_shards
+from starmart.llm.tokens import cut_into_pieces
 from starmart.operators.frames import named
 from starmart.operators.sequences import with_row_numbers
 from starmart.sources.tables import source_path
 
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
+
+# What `near_duplicate_groups` returns, stated for DuckDB over a view of the documents.
+NEAR_DUPLICATE_GROUPS_SQL = (files(__package__) / "sql" / "near_duplicate_groups.sql").read_text()
+
 
 def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The corpus in a folder."""
@@ -28,6 +44,57 @@ def rotating_weights(docs: DataFrame) -> DataFrame:
     return numbered.select("source", (F.col("number") % 3 + 1).alias("weight"))
 
 
+def token_pieces(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """The documents as pieces of at most one sequence, each with the `ids_crc32` of its tokens.
+
+    The default vocabulary is `word_bpe_49k.json` in the folder that `TOKENIZER_DIR` names.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = cut_into_pieces(docs.select("doc_id", "text"), path, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked at 90% Jaccard similarity of word triples."""
+    joined = jaccard_join(read_documents(spark, source_dir), ngram=3, threshold=0.9)
+    return joined.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def texts_without_boilerplate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document without the lines whose template recurs across the corpus."""
+    return drop_template_lines(read_documents(spark, source_dir).select("doc_id", "text"))
+
+
+def texts_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document without the passages of 50 or more words that have occurred before."""
+    return drop_repeated_passages(read_documents(spark, source_dir).select("doc_id", "text"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str, least_score: float = 0.7) -> DataFrame:
+    """Score all documents, trusting the good labels of three quarters of them."""
+    docs = read_documents(spark, source_dir).select("doc_id", "text")
+    held_out = _in_fold(2, folds=4)
+    labels = spark.read.parquet(source_path(source_dir, "labels"))
+    trusted = docs.join(labels.where((F.col("quality") == 1) & ~held_out), "doc_id", "left_semi")
+    predicted = (F.col("score") >= least_score).cast("int").alias("predicted")
+    scored = score_quality(docs, train_quality_model(trusted, docs))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Identify all documents' languages, learning from two thirds. A rejected guess scores 0."""
+    docs = read_documents(spark, source_dir).withColumn("held_out", _in_fold(1, folds=3))
+    guessed = identify_language(docs, train_language_models(docs.where("NOT held_out")))
+    score = F.when(F.col("rejected"), 0.0).otherwise(F.col("confidence")).alias("score")
+    return guessed.select("doc_id", "held_out", "lang_pred", score, "cross_entropy", "rejected")
+
+
+def packing_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The place of every piece of every document in the training sequences, without the tokens."""
+    pieces = token_pieces(read_documents(spark, source_dir))
+    return pack_pieces(pieces.drop("token_ids"), SEQUENCE_TOKENS)
+
+
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's basic counts, and whether the weighted votes of the rules keep it."""
     docs = read_documents(spark, source_dir).select("doc_id", "text")
@@ -61,3 +128,8 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     mixed = mix_sources(docs.withColumn("size", word_count()), rotating_weights(docs))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a row is in one of several folds by its id. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
