@@ -1,6 +1,6 @@
 """Destinations to suggest, learned from travellers who use the same home airports."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import named, union_all
@@ -9,7 +9,6 @@ from starmart.operators.windows import top_k_with_ties
 from starmart.sources.views import read_routed_tickets
 from starmart.storage.scratch import materialize
 
-_HOMES = 5
 # Besides their homes, everyone belongs to one group of all travellers, whose vote is worth this
 # many flights. It also fills the list of a passenger whose homes have too little to offer.
 _EVERYONE_WEIGHT = 2
@@ -20,27 +19,29 @@ _PRIOR_VISITS = 50
 def recommend(history: DataFrame, count: int = 5) -> DataFrame:
     """The best `count` destinations that others have flown to and a passenger has not.
 
-    A passenger's homes are the airports they use most, the less common one first on a tie. The
-    passengers who share a home vote for the destinations that this passenger has yet to see, with
-    the share of their own visits that went there. All lists are bounded by the number of airports.
+    Every airport that a passenger has used is a home of theirs, weighted by its uses. The
+    passengers who share a home nominate their `count` favourites among the destinations that this
+    passenger has yet to see, and vote with the share of their own visits that went there. So a
+    passenger makes `count` rows for each home, and all lists are bounded by the number of airports.
     """
     usage = materialize(_airport_usage(history), "airport-usage")
     popularity = usage.groupBy("airport").agg(F.count_if("visited").alias("visitors"))
     popularity = materialize(popularity, "airport-popularity")
-    travellers = materialize(_travellers(usage, popularity), "travellers")
+    travellers = materialize(_travellers(usage), "travellers")
     rankings = materialize(_rankings(travellers, popularity), "destination-rankings")
 
     # This much of a ranking holds its first `count` unseen entries.
-    leading = F.slice("ranking", 1, F.size("visited") + count)
+    leading = F.slice("ranked_airports", 1, F.size("visited") + count)
+    nominee = F.explode(F.slice(F.array_except(leading, "visited"), 1, count))
+    place = F.array_position("ranked_airports", F.col("airport")).cast("int")
     everyone = F.expr(f"struct(bigint(null) AS home, bigint({_EVERYONE_WEIGHT}) AS weight)")
     # Votes are whole numbers, so that the order in which they are added cannot change a rank.
-    vote = F.floor(1e9 * F.col("weight") * F.col("visits") / F.col("all_visits"))
+    vote = F.floor(1e9 * F.col("weight") * F.element_at("visits", place) / F.col("all_visits"))
     votes = (
         spread(travellers, "passid")
         .select("passid", "visited", F.inline(F.array_append("homes", everyone)))
         .join(rankings, F.col("home").eqNullSafe(F.col("group")))
-        .select("passid", "visited", "weight", "all_visits", F.inline(leading))
-        .where(~F.array_contains("visited", F.col("airport")))
+        .withColumn("airport", nominee)
         .groupBy("passid", F.col("airport").alias("destairportid"))
         .agg(F.sum(vote).alias("votes"))
     )
@@ -62,18 +63,12 @@ def _airport_usage(history: DataFrame) -> DataFrame:
     )
 
 
-def _travellers(usage: DataFrame, popularity: DataFrame) -> DataFrame:
+def _travellers(usage: DataFrame) -> DataFrame:
     """Per passenger, the `visited` destinations and the `homes` with their weights."""
-    most_used = Window.partitionBy("passid").orderBy(F.desc("uses"), "visitors", "airport")
     home = F.struct(*named(home=F.col("airport"), weight=F.col("uses")))
-    return (
-        usage.join(popularity, "airport")
-        .withColumn("is_home", F.row_number().over(most_used) <= _HOMES)
-        .groupBy("passid")
-        .agg(
-            F.collect_list(F.when(F.col("visited"), F.col("airport"))).alias("visited"),
-            F.collect_list(F.when(F.col("is_home"), home)).alias("homes"),
-        )
+    return usage.groupBy("passid").agg(
+        F.collect_list(F.when(F.col("visited"), F.col("airport"))).alias("visited"),
+        F.collect_list(home).alias("homes"),
     )
 
 
@@ -91,7 +86,11 @@ def _rankings(travellers: DataFrame, popularity: DataFrame) -> DataFrame:
     blended = union_all([by_home, destinations]).withColumn("visits", F.zeroifnull("count") + prior)
     best_first = F.sort_array(F.collect_list(F.struct("visits", "airport")), asc=False)
     return blended.groupBy("group").agg(
-        *named(ranking=best_first, all_visits=F.zeroifnull(F.sum("count")) + _PRIOR_VISITS)
+        *named(
+            ranked_airports=best_first["airport"],
+            visits=best_first["visits"],
+            all_visits=F.zeroifnull(F.sum("count")) + _PRIOR_VISITS,
+        )
     )
 
 

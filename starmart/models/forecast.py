@@ -1,23 +1,46 @@
 """Next year's monthly tickets per airline.
 
-A single airline's months are too noisy to show a trend or a season. Both are therefore fitted to
-the whole market, and the forecast is shared out by each airline's recent part of it.
+Each airline gets a straight trend times a factor for each calendar month, fitted to its whole
+history. A small airline's months are too noisy to show either, so both are shrunk towards those of
+the whole market, as far as the noise in the airline's own counts could explain the difference.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_number, numbered_month_start
-from starmart.functions.numbers import or_zero, ratio
+from starmart.functions.numbers import or_zero
 from starmart.operators.frames import named
+from starmart.session import send_with_tasks
 from starmart.sources.tables import read_source
 from starmart.sources.views import read_routed_flights
 from starmart.storage.scratch import materialize
 
-_TREND_YEARS = 10
-# In an airline's share, a ticket counts this much less for every year of its age.
+# In the fit, a month counts this much less for every year of its age.
 _YEARLY_DECAY = 0.8
+_TOLERANCE = 1e-6
+
+send_with_tasks(__name__)
+
+
+@dataclass(frozen=True)
+class _Curve:
+    """`level` tickets at month `centre`, changing by the share `growth` of that every month."""
+
+    level: float
+    centre: float
+    growth: float
+    season: np.ndarray
+
+    def trend(self, months: np.ndarray | float) -> np.ndarray:
+        return np.maximum(self.level * (1 + self.growth * (months - self.centre)), 0)
+
+    def at(self, months: np.ndarray) -> np.ndarray:
+        return self.trend(months) * self.season[months % 12]
 
 
 def monthly_tickets(transactions: DataFrame, flights: DataFrame) -> DataFrame:
@@ -32,46 +55,87 @@ def monthly_tickets(transactions: DataFrame, flights: DataFrame) -> DataFrame:
 
 
 def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
-    """Twelve months for each airline seen before `year`, with the forecast beside the actuals."""
-    january = year * 12
-    history = monthly.where(F.col("month") < january)
-    recent = history.where(F.col("month") >= january - 12 * _TREND_YEARS)
-    market = _project_market(dict(recent.groupBy("month").sum("tickets").collect()), january)
-
-    faded = F.col("tickets") * F.pow(_YEARLY_DECAY, (january - F.col("month")) / 12)
-    share = F.zeroifnull(ratio(F.col("faded"), history.agg(F.sum(faded)).scalar()))
+    """Twelve months for each airline seen before `year`, with the forecast beside the actuals.
+
+    A fit sees one row per month, so the calendar bounds its size.
+    """
+    coming = np.arange(year * 12, year * 12 + 12)
+    history = monthly.where(F.col("month") < year * 12)
+    totals = history.groupBy("month").agg(F.sum("tickets").alias("tickets")).toArrow()
+    steady = _Curve(level=1, centre=0, growth=0, season=np.ones(12))
+    market = _fit(totals, year * 12, steady) if len(totals) else steady
+
+    def project(own: pa.Table) -> pa.Table:
+        airline = pa.repeat(own["airlineid"][0], len(coming))
+        forecast = _fit(own, year * 12, market).at(coming)
+        return pa.table({"airlineid": airline, "month": coming, "forecast": forecast})
+
     return (
         history.groupBy("airlineid")
-        .agg(F.sum(faded).alias("faded"))
-        .select("*", F.posexplode(F.lit(market)).alias("offset", "market"))
-        .withColumn("month", F.col("offset") + january)
+        .applyInArrow(project, "airlineid long, month long, forecast double")
         .join(monthly, ["airlineid", "month"], "left")
         .select(
             "airlineid",
             *named(
-                month_start=numbered_month_start(F.col("month")),
+                month_start=numbered_month_start(F.col("month").cast("int")),
                 actual_tickets=or_zero("tickets", "long"),
-                forecast_tickets=F.col("market") * share,
+                forecast_tickets=F.col("forecast"),
             ),
         )
     )
 
 
-def _project_market(totals: dict[int, int], january: int) -> list[float]:
-    """The twelve months from `january`, as a straight trend times a factor per calendar month."""
-    months = np.arange(min(totals, default=january - 1), january)
-    tickets = np.array([totals.get(month, 0) for month in months.tolist()], dtype=float)
-    if len(months) < 24:
-        return [float(tickets.mean())] * 12
+def _fit(counts: pa.Table, end: int, prior: _Curve) -> _Curve:
+    """The curve for the months from the first one counted up to `end`, shrunk towards `prior`."""
+    counted = counts["month"].to_numpy()
+    months = np.arange(counted.min(), end)
+    tickets = np.bincount(counted - months[0], counts["tickets"].to_numpy(), len(months))
+    weights = _YEARLY_DECAY ** ((end - months) / 12)
 
-    # Twelve-month means are free of the season, and lie at the middle of their months.
-    year = np.full(12, 1 / 12)
-    trend = np.polynomial.Polynomial.fit(
-        np.convolve(months, year, "valid"), np.convolve(tickets, year, "valid"), deg=1
-    )
-    expected = np.maximum(trend(months), 0)
-    season = (np.bincount(months % 12, tickets) + 1) / (np.bincount(months % 12, expected) + 1)
-    return (np.maximum(trend(january + np.arange(12)), 0) * season).tolist()
+    def through(season: np.ndarray, growth: float | None = None) -> _Curve:
+        """The best trend for a season, or just its level if `growth` is given."""
+        factors = np.maximum(season[months % 12], _TOLERANCE)
+        exposure, adjusted = weights * factors, tickets / factors
+        level, centre = (np.average(values, weights=exposure) for values in (adjusted, months))
+        if growth is None:
+            lever = exposure * (months - centre)
+            growth = _quotient(lever @ adjusted, level * lever @ (months - centre))
+        return _Curve(level, centre, growth, season)
+
+    # Comparing like calendar months shows the growth without knowing the season.
+    years_apart = months - _monthly_means(months, months, weights)[months % 12]
+    usual = _monthly_means(months, tickets, weights)[months % 12]
+    lever, information = weights * years_apart, weights * usual @ years_apart**2
+    rough = through(np.ones(12), _quotient(lever @ tickets, information))
+    expected = np.bincount(months % 12, weights * rough.trend(months), 12)
+    season = (np.bincount(months % 12, weights * tickets, 12) + prior.season) / (expected + 1)
+    own = through(season)
+
+    # Tickets come in clumps, so their variance is measured, starting from that of lone events.
+    spare_months = max(len(months) - 13, 0)
+    squares = len(months) * np.average((tickets - own.at(months)) ** 2, weights=weights)
+    variance = (squares + own.level) / (spare_months + 1)
+    season_noise = variance * np.bincount(months % 12, weights**2, 12) / (expected + 1) ** 2
+    lever = weights * (months - own.centre)
+    growth_noise = variance * _quotient(lever @ lever, (own.level * lever @ months) ** 2)
+    prior_growth = _quotient(prior.level * prior.growth, prior.trend(own.centre))
+    season = _shrunk(season, prior.season, 1.5 * season_noise.sum())
+    return through(season, _shrunk(through(season).growth, prior_growth, 4 * growth_noise))
+
+
+def _monthly_means(months: np.ndarray, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    totals, mass = (np.bincount(months % 12, each, 12) for each in (weights * values, weights))
+    return np.divide(totals, mass, out=np.zeros(12), where=mass > 0)
+
+
+def _shrunk(own: np.ndarray | float, prior: np.ndarray | float, noise: float) -> np.ndarray | float:
+    """Move from the prior to an estimate by the share of their squared distance beyond `noise`."""
+    distance = np.sum((own - prior) ** 2)
+    return prior + (own - prior) * _quotient(max(distance - noise, 0), distance)
+
+
+def _quotient(numerator: float, denominator: float) -> float:
+    return numerator / denominator if denominator > _TOLERANCE**2 else 0.0
 
 
 def forecast_airline_tickets(spark: SparkSession, source_dir: str, year: int = 2014) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import named
 from starmart.storage import files
 from starmart.storage.scratch import materialize_and_measure
 
@@ -19,8 +18,6 @@ Features = Mapping[str, Column]
 
 # Weights are pulled towards 0 about as strongly as by this many rows, which steadies small fits.
 _PRIOR_ROWS = 2.0
-# Suits features of the order of 1, such as the pieces of a `curve` and log odds.
-_GRID_STEP = 0.25
 
 
 @dataclass(frozen=True)
@@ -51,22 +48,15 @@ class LinearModel:
 
 def fit_least_squares(rows: DataFrame, features: Features, label: Column) -> LinearModel:
     """Ridge regression by the normal equations, which needs no iteration over the rows."""
-    examples = _examples(rows, features, label).withColumn("count", F.lit(1))
-    estimator = LinearRegression(solver="normal")
+    examples, estimator = _examples(rows, features, label), LinearRegression(solver="normal")
     return _fit(estimator, examples, features, constant=lambda label, count: label)
 
 
 def fit_logistic(rows: DataFrame, features: Features, label: Column) -> LinearModel:
-    """Logistic regression on a boolean label.
-
-    Features are rounded to a grid and equal examples are counted, so all rows are read once and
-    the solver iterates over a table whose size does not grow with them.
-    """
-    rounded = {name: F.rint(F.col(name) / _GRID_STEP) * _GRID_STEP for name in features}
-    examples = _examples(rows, features, label).groupBy("label", *named(**rounded)).count()
+    """Logistic regression on a boolean label, from the exact features of all rows."""
     return _fit(
         LogisticRegression(tol=1e-4),
-        examples,
+        _examples(rows, features, label),
         features,
         constant=lambda label, count: log(count + 1) * (1 if label else -1),
     )
@@ -100,12 +90,12 @@ def _fit(
     features: Features,
     constant: Callable[[float, int], float],
 ) -> LinearModel:
-    """Fit on weighted examples. If their labels do not vary, `constant` gives the intercept."""
-    summary = F.struct(F.sum("count"), F.min("label"), F.max("label"))
+    """Fit on the examples. If their labels do not vary, `constant` gives the intercept."""
+    summary = F.struct(F.count("*"), F.min("label"), F.max("label"))
     examples, (count, lowest, highest) = materialize_and_measure(examples, "examples", summary)
     if lowest == highest:
         return LinearModel(constant(lowest, count) if count else 0.0, {})
     vectors = examples.withColumn("features", array_to_vector(F.array(*features)))
-    fitted = estimator.setWeightCol("count").setRegParam(_PRIOR_ROWS / count).fit(vectors)
+    fitted = estimator.setRegParam(_PRIOR_ROWS / count).fit(vectors)
     weights = fitted.coefficients.toArray().tolist()
     return LinearModel(fitted.intercept, dict(zip(features, weights, strict=True)))

@@ -36,7 +36,7 @@ def market_regions(flows: DataFrame, airports: DataFrame) -> DataFrame:
     A region takes the id and name of its busiest airport. An airport without tickets joins the
     region of its country's busiest airport, or is a region of its own if there is none.
     """
-    members = materialize(find_communities(flows), "region-members")
+    members = find_communities(flows)
     stays_inside = F.col("community") == F.col("other_community")
     traffic = (
         role_join(symmetric(flows), members, "node", {"src": "", "dst": "other_"})

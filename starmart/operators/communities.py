@@ -1,44 +1,38 @@
 """Communities of high modularity: a synchronous form of the Louvain method.
 
-All nodes at once move to the neighbouring community that suits them best. After a few such sweeps
-the communities become the nodes of a smaller graph, for as long as modularity rises (Blondel and
-others, 2008; Lu, Halappanavar and Kalyanaraman, 2015).
+All nodes at once move to the neighbouring community that suits them best. When such sweeps no
+longer raise modularity, the communities become the nodes of a smaller graph, and so on until no two
+of them merge (Blondel and others, 2008; Lu, Halappanavar and Kalyanaraman, 2015).
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.dimensional import role_join
 from starmart.operators.frames import named
 from starmart.operators.skew import join_summary
-from starmart.storage.scratch import materialize, materialize_and_measure
+from starmart.storage.scratch import Scratch, materialize, scratch_space
 
-# The original graph needs more sweeps to settle than the condensed ones.
-_FIRST_SWEEPS, _LATER_SWEEPS = 5, 2
-_LEAST_GAIN = 0.01
+# Moves made at once can cancel out, so one sweep without a rise does not yet mean the end.
+_PATIENCE = 2
+# A rise smaller than this is an error of rounding.
+_ROUNDING = 1e-9
 # In each sweep this share of the nodes with company stays put, which damps oscillation.
 _RESTING_PERCENT = 30
 
 
 def find_communities(edges: DataFrame) -> DataFrame:
     """The `community` of each `node` of the edges (`src`, `dst`, `weight`), read as undirected."""
-    graph, total = materialize_and_measure(symmetric(edges), "community-graph", F.sum("weight"))
-    members = graph.select(*named(node=F.col("src"), community=F.col("src"))).distinct()
-    if not total:
-        return members
-    quality, gain, sweeps = _modularity(graph, total), _LEAST_GAIN, _FIRST_SWEEPS
-    while gain >= _LEAST_GAIN:
-        labels = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-        labels = labels.withColumn("community", F.col("node"))
-        for seed in range(sweeps):
-            labels = materialize(_sweep(graph, labels, total, seed), "community-labels")
-        graph = materialize(_condense(graph, labels), "community-graph")
-        gain, sweeps = _modularity(graph, total) - quality, _LATER_SWEEPS
-        if gain > 0:
-            quality += gain
+    with scratch_space(edges.sparkSession) as scratch:
+        graph, total = scratch.store_and_measure(symmetric(edges), "graph", F.sum("weight"))
+        members = graph.select(*named(node=F.col("src"), community=F.col("src"))).distinct()
+        while total and (labels := _settle(graph, total, scratch)) is not None:
+            graph = scratch.store(_condense(graph, labels), "graph")
             merges = labels.select(F.col("node").alias("former"), "community")
             members = members.toDF("node", "former").join(merges, "former").drop("former")
-    return members
+        return materialize(members, "communities")
 
 
 def symmetric(edges: DataFrame) -> DataFrame:
@@ -48,7 +42,27 @@ def symmetric(edges: DataFrame) -> DataFrame:
     return both_ways.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
+def _settle(graph: DataFrame, total: float, scratch: Scratch) -> DataFrame | None:
+    """The best labels that sweeps find, or None if none beat leaving each node alone."""
+    labels = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
+    labels = labels.withColumn("community", F.col("node"))
+    outcome = F.struct(F.sum("standing") / total, F.count_if("is_restless"))
+    best, best_quality, best_seed = None, float("-inf"), 0
+    for seed in count():
+        swept = _sweep(graph, labels, total, seed)
+        swept, (quality, restless) = scratch.store_and_measure(swept, "labels", outcome)
+        if quality > best_quality + _ROUNDING:
+            best, best_quality, best_seed = labels, quality, seed
+        if not restless or seed - best_seed >= _PATIENCE:
+            return best if best_seed else None
+        labels = swept.select(labels.columns)
+
+
 def _sweep(graph: DataFrame, labels: DataFrame, total: float, seed: int) -> DataFrame:
+    """Each node's next community, and how it fared in the old one.
+
+    The sum of `standing` over `total` is the modularity of the old labels, but for a constant.
+    """
     volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
     nodes = join_summary(labels, volumes, "community")
     # A weightless edge to itself lets a node stay in a community where it has no neighbour.
@@ -67,7 +81,11 @@ def _sweep(graph: DataFrame, labels: DataFrame, total: float, seed: int) -> Data
     waits = F.when(F.col("own_volume") == strength, is_stronger).otherwise(rests)
     choice = F.when(waits, F.col("own_community")).otherwise(F.col("community"))
     return options.groupBy(*named(node=F.col("src"), strength=strength)).agg(
-        F.max_by(choice, F.struct(gain, is_own, "community")).alias("community")
+        *named(
+            community=F.max_by(choice, F.struct(gain, is_own, "community")),
+            standing=F.max(F.when(is_own, gain)),
+            is_restless=F.max(gain) > F.max(F.when(is_own, gain)),
+        )
     )
 
 
@@ -77,10 +95,3 @@ def _condense(graph: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy(*named(src=F.col("src_community"), dst=F.col("dst_community")))
         .agg(F.sum("weight").alias("weight"))
     )
-
-
-def _modularity(graph: DataFrame, total: float) -> float:
-    """Modularity with every node of `graph` as a community of its own."""
-    inside = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0))
-    term = inside / total - (F.sum("weight") / total) ** 2
-    return graph.groupBy("src").agg(term.alias("term")).agg(F.sum("term")).first()[0]

@@ -7,26 +7,24 @@ pass, so even a long chain shrinks geometrically (Bögeholz, Brand and Todor, "I
 component analysis", 2020).
 """
 
-import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import named
 from starmart.operators.skew import join_summary
+from starmart.session import send_with_tasks
 from starmart.storage.scratch import materialize, materialize_and_measure
 
 # A task holds at most about this many edges at once, whatever the size of its partition.
 _EDGES_IN_MEMORY = 2_000_000
 
-# The task function travels with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 
 def label_components(

@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit the warehouse jobs."""
 
+import sys
 from collections.abc import Mapping
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # The jobs give the same results in any session; these settings only make them faster.
@@ -27,3 +29,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def send_with_tasks(module: str) -> None:
+    """Let the task functions of a module or package travel with the job, uninstalled."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])

@@ -1,6 +1,6 @@
 """The graph operators and the jobs on ticket flows, against brute force."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 from random import Random
 
@@ -124,6 +124,37 @@ def test_loosely_linked_cliques_are_communities(spark):
     assert len(set(community.values())) == 4
 
 
+def sequential_louvain(edges):
+    """The textbook method: move one node at a time until none gains, condense, and repeat."""
+    total, ties = 2 * sum(weight for *_, weight in edges), defaultdict(Counter)
+    for src, dst, weight in edges:
+        ties[src][dst] += weight
+        ties[dst][src] += weight
+    community, before = {node: node for node in ties}, None
+    volumes = Counter({node: own.total() for node, own in ties.items()})
+    while community != before:
+        before = dict(community)
+        for node, own in ties.items():
+            volumes[community[node]] -= own.total()
+            pulls = Counter({community[node]: 0})
+            for other in own.keys() - {node}:
+                pulls[community[other]] += own[other]
+            community[node] = max(pulls, key=lambda c: total * pulls[c] - own.total() * volumes[c])
+            volumes[community[node]] += own.total()
+    if len(set(community.values())) == len(community):
+        return community
+    merged = sequential_louvain([(community[a], community[b], weight) for a, b, weight in edges])
+    return {node: merged[own] for node, own in community.items()}
+
+
+def test_sweeps_go_on_until_they_match_a_converged_result(spark):
+    below = Random(2).randrange
+    edges = [(node, (node + 1 + below(12)) % 300, 1 + below(5)) for node in [*range(300)] * 3]
+    edges += [(below(300), below(300), 1) for _ in range(400)]
+    community = dict(rows_of(find_communities(spark.createDataFrame(edges, WEIGHTED_EDGES))))
+    assert modularity(edges, community) > modularity(edges, sequential_louvain(edges)) - 0.005
+
+
 def test_market_regions_hold_flows_far_better_than_countries(spark, sample_dir):
     flows = rows_of(run_sql(sample_dir, TICKET_FLOWS))
     airports = "SELECT airportid, country FROM airports WHERE airportid >= 0"

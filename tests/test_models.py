@@ -6,11 +6,13 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.jobs import TOPICS
-from starmart.models.destinations import recommend_destinations
+from starmart.models.destinations import recommend, recommend_destinations
 from starmart.models.fares import estimate_missing_fares, score_fares
 from starmart.models.forecast import forecast_airline_tickets, forecast_year
+from starmart.models.linear import fit_logistic
 from starmart.models.premium import predict_premium_class
 from starmart.models.renewal import predict_membership_renewal
 from starmart.models.segments import assign_segments, segment_passengers
@@ -205,3 +207,40 @@ def test_forecast_continues_a_trend_and_a_season(spark):
     monthly = spark.createDataFrame(rows, "airlineid long, month int, tickets long")
     for *_, actual, forecast in rows_of(forecast_year(monthly, 2014)):
         assert forecast == pytest.approx(actual, rel=0.01)
+
+
+@pytest.mark.parametrize(
+    ("months", "swing", "slope"),
+    [(108, 0.3, 0), (108, 0, 5), (23, 0.3, 10), (400, 0.3, 2)],
+    ids=["opposite seasons", "opposite trends", "23 months", "33 years"],
+)
+def test_each_airline_gets_its_own_trend_and_season(spark, months, swing, slope):
+    january, draw = 2014 * 12, np.random.default_rng(0).poisson
+    counts = {
+        (sign, month): draw((1000 + sign * slope * (month - january)) * (1 + sign * swing * season))
+        for sign in (1, -1)
+        for month in range(january - months, january + 12)
+        for season in [np.sin(month * np.pi / 6)]
+    }
+    rows = [(*key, int(tickets)) for key, tickets in counts.items()]
+    monthly = spark.createDataFrame(rows, "airlineid long, month int, tickets long")
+    result = rows_of(forecast_year(monthly, 2014))
+    error = sum((forecast - actual) ** 2 for *_, actual, forecast in result)
+    naive = sum((counts[a, january + start.month - 13] - n) ** 2 for a, start, n, _ in result)
+    assert error < 0.8 * naive
+
+
+def test_every_airport_of_a_passenger_has_a_vote(spark):
+    # Passenger 0 uses airports 1 to 6 most, but only those who share airport 7 go anywhere else.
+    flights = [(0, airport, airport + 1) for airport in (1, 3, 5)] * 3 + [(0, 7, 1)] * 2
+    flights += [(passenger, 7, 100) for passenger in range(1, 200)]
+    flights += [(passenger, 8, 101) for passenger in range(200, 410)]
+    history = spark.createDataFrame(flights, ["passid", "sourceairportid", "destairportid"])
+    assert rows_of(recommend(history, count=2).where("passid = 0")) == [(0, 1, 100), (0, 2, 101)]
+
+
+def test_a_classifier_sees_small_differences(spark):
+    rows = spark.range(2000).selectExpr("id / 20000 AS x", "id >= 1000 AS high")
+    features = {"x": F.col("x")}
+    model = fit_logistic(rows, features, F.col("high"))
+    assert rows.where((model.probability(features) > 0.5) != F.col("high")).count() < 10
