@@ -1,5 +1,7 @@
 """Exact sums, ratios and number formats."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,6 +45,24 @@ def magnitude_slot(number: Column, slots_per_doubling: int = 512) -> Column:
     return F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * slots_per_doubling)
 
 
+def long_array(values: Sequence[int]) -> Column:
+    """A literal array, sent to Spark in one piece however long it is."""
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
+
+
+def range_index(number: Column, firsts: Sequence[int]) -> Column:
+    """The place of the last of the rising `firsts` that is at most `number`, or else 0."""
+    if len(firsts) < 2:
+        return F.lit(0)
+    bounds = long_array(firsts)
+    halvings = F.lit([1 << bit for bit in reversed(range(len(firsts).bit_length()))])
+    return F.aggregate(
+        halvings,
+        F.lit(0),
+        lambda at, step: F.when(F.get(bounds, at + step) <= number, at + step).otherwise(at),
+    )
+
+
 def format_amount(amount: Column) -> Column:
     """Whole units with thousands separators, right-aligned; all `#` if they do not fit."""
     whole = F.round(amount, 0)

@@ -1,47 +1,70 @@
-"""Cutting a source into batches by the time its rows arrived."""
+"""Cutting newly delivered source files into batches by the time their rows arrived."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import datetime
+from itertools import count, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import wall_clock
+from starmart.sources.tables import read_source_files, source_files
+from starmart.storage import files
 from starmart.storage.versioned import VersionedTable
 
 # Unless told otherwise, everything loaded before this moment is the first batch.
 FIRST_CUT = datetime(2014, 1, 1)
 
-_VERSION_DIGITS = "%Y%m%d%H%M%S%f"
 
+@dataclass(frozen=True)
+class Load:
+    """A batch to commit as `version`, and the latest `loadedat` of all batches before it."""
 
-def apply_pending_loads(
-    source: DataFrame,
+    version: int
+    rows: DataFrame
+    latest_before: datetime | None
+
+
+def pending_loads(
+    spark: SparkSession,
+    source_dir: str,
+    source: str,
     table: VersionedTable,
-    apply: Callable[[VersionedTable, int, DataFrame], None],
     first_cut: datetime = FIRST_CUT,
     period: str = "year",
-) -> None:
-    """Call `apply(table, version, batch)` for all rows that arrived after the table's last batch.
+) -> Iterator[Load]:
+    """The batches of a source table that `table` has not taken in yet, in order.
 
-    Rows loaded before `first_cut` form one batch, and later ones a batch per `period` ('year',
-    'quarter', 'month' or 'week'). A batch's version is its latest `loadedat`, so the table itself
-    says where to resume. All rows of one `loadedat` must reach the source together.
+    The files that are new in a run form a delivery, whatever their rows' `loadedat`. Its rows
+    loaded before `first_cut` are one batch, and later ones a batch per `period` ('year', 'quarter',
+    'month' or 'week'). Files and cuts are noted beside the table before any batch is applied, so a
+    stopped run resumes with the very same batches. A file must not change once it is delivered.
     """
     if period not in ("year", "quarter", "month", "week"):
         raise ValueError(f"unknown period {period!r}")
-    loaded = F.col("loadedat")
-
-    def loaded_after(version: int | None) -> DataFrame:
-        if version is None:
-            return source
-        mark = datetime.strptime(f"{version:020d}", _VERSION_DIGITS)
-        return source.where(loaded > wall_clock(mark))
-
-    version = max(table.versions, default=None)
-    batch = F.when(loaded >= wall_clock(first_cut), F.trunc(loaded.cast("date"), period))
-    marks = loaded_after(version).groupBy(batch).agg(F.max(loaded).alias("mark")).collect()
-    for mark in sorted(row["mark"] for row in marks):
-        rows = loaded_after(version).where(loaded <= wall_clock(mark))
-        version = int(mark.strftime(_VERSION_DIGITS))
-        apply(table, version, rows)
+    log, loaded = f"{table.path}/_deliveries", F.col("loadedat")
+    noted = range(len(files.list_names(spark, log)))
+    deliveries = [files.read_json(spark, f"{log}/{number}") for number in noted]
+    if new_files := _new_files(source_files(spark, source_dir, source), deliveries):
+        batch = F.when(loaded >= wall_clock(first_cut), F.trunc(loaded.cast("date"), period))
+        rows = read_source_files(spark, source_dir, source, new_files)
+        marks = sorted(mark for _, mark in rows.groupBy(batch).agg(F.max(loaded)).collect())
+        deliveries.append({"files": new_files, "marks": [mark.isoformat() for mark in marks]})
+        files.publish_json(spark, f"{log}/{len(noted)}", deliveries[-1])
+
+    versions, latest = count(), None
+    for delivery in deliveries:
+        for previous, mark in pairwise([None, *map(datetime.fromisoformat, delivery["marks"])]):
+            if not table.is_applied(version := next(versions)):
+                rows = read_source_files(spark, source_dir, source, delivery["files"])
+                rows = rows.where(loaded > wall_clock(previous)) if previous else rows
+                yield Load(version, rows.where(loaded <= wall_clock(mark)), latest)
+            latest = max(latest or mark, mark)
+
+
+def _new_files(sizes: dict[str, int], deliveries: list[dict]) -> dict[str, int]:
+    known = {name: size for delivery in deliveries for name, size in delivery["files"].items()}
+    if changed := [name for name, size in sizes.items() if known.get(name, size) != size]:
+        raise ValueError(f"{changed[0]} has changed since it was loaded; deliver new files instead")
+    return {name: size for name, size in sizes.items() if name not in known}

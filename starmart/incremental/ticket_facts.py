@@ -1,19 +1,18 @@
 """Bringing the stored ticket facts up to date: by merging batches, or by reloading a year."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import wall_clock
 from starmart.functions.numbers import total_or_zero
-from starmart.incremental.loads import FIRST_CUT, apply_pending_loads
+from starmart.incremental.loads import FIRST_CUT, pending_loads
 from starmart.operators.frames import named
 from starmart.plans.warehouse import Warehouse, fact_name
 from starmart.storage.scratch import output_folder
 from starmart.storage.tables import is_complete, replace_partition, write_table
-from starmart.storage.versioned import VersionedTable, by_period
+from starmart.storage.versioned import VersionedTable
 from starmart.warehouse import facts
 from starmart.warehouse.rules import Level
 
@@ -27,12 +26,10 @@ _GROUP = ["flightid", "flightdate", "fare", "age", "nationality"]
 _MEASURES = ["total_paid_ticket", "total_agent_profit", "total_flight_ages", "total_passengers"]
 
 
-def merged_fact_table(
-    spark: SparkSession, target_dir: str, expected_rows: int = 0
-) -> VersionedTable:
-    """The fact per flight, age and nationality. A new one is laid out for `expected_rows`."""
+def merged_fact_table(spark: SparkSession, target_dir: str) -> VersionedTable:
+    """The fact per flight, age and nationality."""
     path = f"{target_dir}/current/transaction_fact"
-    return VersionedTable(spark, path, _SCHEMA, by_period("flightdate", expected_rows))
+    return VersionedTable(spark, path, _SCHEMA, "unix_date(flightdate)")
 
 
 def merge_tickets(
@@ -65,10 +62,10 @@ def merge_transaction_fact(
     period: str = "year",
 ) -> DataFrame:
     """Merge all pending loads into the aggregated ticket fact and return it."""
-    transactions, passengers, flights = Warehouse.over(spark, source_dir).ticket_inputs()
-    table = merged_fact_table(spark, output_folder(spark, target_dir), transactions.count())
-    merge = partial(merge_tickets, passengers=passengers, flights=flights)
-    apply_pending_loads(transactions, table, merge, first_cut, period)
+    _, passengers, flights = Warehouse.over(spark, source_dir).ticket_inputs()
+    table = merged_fact_table(spark, output_folder(spark, target_dir))
+    for load in pending_loads(spark, source_dir, "ticket_transactions", table, first_cut, period):
+        merge_tickets(table, load.version, load.rows, passengers, flights)
     return table.read().drop("flightdate", "fare")
 
 

@@ -5,32 +5,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.incremental.loads import FIRST_CUT, apply_pending_loads
+from starmart.incremental.loads import FIRST_CUT, pending_loads
 from starmart.operators.frames import named
-from starmart.sources.tables import read_source
 from starmart.storage.scratch import output_folder
-from starmart.storage.versioned import VersionedTable, by_id_block
+from starmart.storage.versioned import VersionedTable
 
 _SCHEMA = """
     transactionid bigint, flightid bigint, passid bigint, totalpaid decimal(18,2),
     bookedat timestamp_ntz, loadedat timestamp_ntz, first_loadedat timestamp_ntz, deliveries bigint
 """
 # The delivery that is greatest in these columns, in this order, is the current one.
-_PRECEDENCE = ["loadedat", "totalpaid", "flightid", "passid", "bookedat"]
+PRECEDENCE = ["loadedat", "totalpaid", "flightid", "passid", "bookedat"]
 
 
-def current_tickets_table(
-    spark: SparkSession, target_dir: str, expected_rows: int = 0
-) -> VersionedTable:
-    """The table with one row per sale number. A new one is laid out for `expected_rows`."""
-    path = f"{target_dir}/current/tickets"
-    return VersionedTable(spark, path, _SCHEMA, by_id_block("transactionid", expected_rows))
+def current_tickets_table(spark: SparkSession, target_dir: str) -> VersionedTable:
+    """The table with one row per sale number."""
+    return VersionedTable(spark, f"{target_dir}/current/tickets", _SCHEMA, "transactionid")
 
 
 def upsert_tickets(table: VersionedTable, version: int, transactions: DataFrame) -> None:
     """Apply one load. The winning delivery replaces the stored row whole, nulls included."""
     deliveries = transactions.select(
-        "transactionid", *_PRECEDENCE, *named(first_loadedat=F.col("loadedat"), deliveries=F.lit(1))
+        "transactionid", *PRECEDENCE, *named(first_loadedat=F.col("loadedat"), deliveries=F.lit(1))
     )
     table.merge(version, deliveries, _latest_deliveries)
 
@@ -40,7 +36,7 @@ def _latest_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     return (
         stored.unionByName(deliveries)
         .groupBy("transactionid")
-        .agg(*named(current=F.max(F.struct(*_PRECEDENCE)), **history))
+        .agg(*named(current=F.max(F.struct(*PRECEDENCE)), **history))
         .select("transactionid", "current.*", *history)
     )
 
@@ -53,7 +49,7 @@ def upsert_ticket_versions(
     period: str = "year",
 ) -> DataFrame:
     """Upsert all pending loads into the table of current tickets and return it."""
-    transactions = read_source(spark, source_dir, "ticket_transactions")
-    table = current_tickets_table(spark, output_folder(spark, target_dir), transactions.count())
-    apply_pending_loads(transactions, table, upsert_tickets, first_cut, period)
+    table = current_tickets_table(spark, output_folder(spark, target_dir))
+    for load in pending_loads(spark, source_dir, "ticket_transactions", table, first_cut, period):
+        upsert_tickets(table, load.version, load.rows)
     return table.read()

@@ -1,30 +1,38 @@
-"""A type 2 history of each passenger's membership type."""
+"""A type 2 history of each passenger's membership type.
+
+A load names passengers from all over the table, so rewriting their partitions would rewrite most of
+it. Their revised histories are appended instead, and replace the earlier ones when read.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.incremental.loads import FIRST_CUT, apply_pending_loads
+from starmart.incremental.loads import FIRST_CUT, pending_loads
 from starmart.operators.frames import named
 from starmart.operators.sequences import with_run_numbers
-from starmart.sources.tables import read_source
 from starmart.storage.scratch import output_folder
-from starmart.storage.versioned import VersionedTable, by_id_block
+from starmart.storage.versioned import VersionedTable
 
 # A version remembers its winning records, at most one per day, so that a late one can split it.
 _SCHEMA = """
     passid bigint, version_number int, membershiptypeid string, valid_from date, valid_to date,
-    current_flag string, records array<struct<joindate: date, loadedat: timestamp_ntz>>
+    current_flag string, records array<struct<joindate: date, loadedat: timestamp_ntz>>,
+    revision bigint
 """
 
 
-def tier_history_table(
-    spark: SparkSession, target_dir: str, expected_rows: int = 0
-) -> VersionedTable:
-    """The table with a row per passenger and version. A new one is laid out for `expected_rows`."""
+def tier_history_table(spark: SparkSession, target_dir: str) -> VersionedTable:
+    """The table with a row per passenger, version and revision. Read it with `latest_revisions`."""
     path = f"{target_dir}/current/tier_history"
-    return VersionedTable(spark, path, _SCHEMA, by_id_block("passid", expected_rows))
+    return VersionedTable(spark, path, _SCHEMA, "passid", prune=latest_revisions)
+
+
+def latest_revisions(stored: DataFrame) -> DataFrame:
+    """The rows of each passenger's most recent revision."""
+    latest = stored.groupBy("passid").agg(F.max("revision").alias("revision"))
+    return stored.join(latest, ["passid", "revision"], "left_semi").select(stored.columns)
 
 
 def tier_versions(records: DataFrame) -> DataFrame:
@@ -58,15 +66,12 @@ def tier_versions(records: DataFrame) -> DataFrame:
 def merge_tier_records(table: VersionedTable, version: int, records: DataFrame) -> None:
     """Apply one load, working out anew the history of just the passengers it names."""
     usable = records.select("passid", "membershiptypeid", "joindate", "loadedat").dropna()
-    table.merge(version, usable, _revise_named_passengers)
-
-
-def _revise_named_passengers(stored: DataFrame, records: DataFrame) -> DataFrame:
-    passengers = records.select("passid").distinct()
-    reopened = stored.join(passengers, "passid", "left_semi")
+    stored = table.read(table.partitions_of(usable))
+    passengers = usable.select("passid").distinct()
+    reopened = latest_revisions(stored.join(passengers, "passid", "left_semi"))
     earlier = reopened.select("passid", "membershiptypeid", F.inline("records"))
-    unchanged = stored.join(passengers, "passid", "left_anti")
-    return unchanged.unionByName(tier_versions(earlier.unionByName(records)))
+    revised = tier_versions(earlier.unionByName(usable))
+    table.commit(version, revised.withColumn("revision", F.lit(version)))
 
 
 def merge_membership_tier_history(
@@ -77,7 +82,7 @@ def merge_membership_tier_history(
     period: str = "year",
 ) -> DataFrame:
     """Merge all pending loads into the tier history, late records where they belong in time."""
-    records = read_source(spark, source_dir, "membershipjoinrecords")
-    table = tier_history_table(spark, output_folder(spark, target_dir), records.count())
-    apply_pending_loads(records, table, merge_tier_records, first_cut, period)
-    return table.read().drop("records")
+    table = tier_history_table(spark, output_folder(spark, target_dir))
+    for load in pending_loads(spark, source_dir, "membershipjoinrecords", table, first_cut, period):
+        merge_tier_records(table, load.version, load.rows)
+    return latest_revisions(table.read()).drop("records", "revision")

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import magnitude_slot
+from starmart.functions.numbers import long_array, magnitude_slot
 from starmart.operators.frames import named, union_all, unused_name
 from starmart.storage.scratch import materialize
 
@@ -34,8 +34,7 @@ def with_row_numbers(
     task = F.shiftright(place, _ROW_BITS).cast("int")
     sizes = dict(stored.groupBy(task).count().collect())
     offsets = [0, *accumulate(sizes.get(each, 0) for each in range(max(sizes, default=0) + 1))]
-    earlier_rows = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[task]
-    number = earlier_rows + F.col(place) % (1 << _ROW_BITS)
+    number = long_array(offsets)[task] + F.col(place) % (1 << _ROW_BITS)
     return stored.withColumn(name, number).drop(place), offsets[-1]
 
 

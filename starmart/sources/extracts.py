@@ -8,6 +8,7 @@ from pyspark.sql.types import StructField
 
 from starmart.functions.dates import parse_date
 from starmart.sources.schemas import SCHEMAS
+from starmart.storage.scratch import scratch_space
 from starmart.storage.tables import write_table
 
 # RFC 4180 with a header. A missing value is an empty field, and empty text a pair of quotes.
@@ -53,8 +54,11 @@ def load_flights(spark: SparkSession, extract_dir: str, target_dir: str) -> Data
     reason = F.coalesce(F.when(F.col(_RAW_RECORD).isNotNull(), "wrong field count"), *unreadable)
     records = read_flight_extract(spark, extract_dir).withColumn("reason", reason)
     is_readable = F.col("reason").isNull()
-    loaded = write_table(typed_flights(records.where(is_readable)), f"{target_dir}/loaded/flights")
-    rejected = write_table(records.where(~is_readable), f"{target_dir}/quarantine/flights")
+    with scratch_space(spark) as scratch:
+        records = scratch.store(records, "parsed-extract")
+        flights = typed_flights(records.where(is_readable))
+        loaded = write_table(flights, f"{target_dir}/loaded/flights")
+        rejected = write_table(records.where(~is_readable), f"{target_dir}/quarantine/flights")
     return loaded.withColumn("status", F.lit("loaded")).unionByName(
         typed_flights(rejected).withColumn("status", F.lit("rejected"))
     )

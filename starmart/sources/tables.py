@@ -1,5 +1,7 @@
 """Reading operational tables from a folder that holds one `<table>.parquet` for each."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.schemas import SCHEMAS, checked_schema
@@ -20,6 +22,23 @@ def read_sources(spark: SparkSession, source_dir: str, *tables: str) -> list[Dat
     return [read_source(spark, source_dir, table) for table in tables]
 
 
+def source_files(spark: SparkSession, source_dir: str, table: str) -> dict[str, int]:
+    """The size of each of a table's files, by its path within `source_dir`."""
+    listing = spark.read.format("binaryFile").load(source_path(source_dir, table))
+    folder = source_path("", table)
+    return {
+        path[f"{path}/".rindex(f"{folder}/") + 1 :]: size
+        for path, size in listing.select("path", "length").collect()
+    }
+
+
+def read_source_files(
+    spark: SparkSession, source_dir: str, table: str, names: Iterable[str]
+) -> DataFrame:
+    """The declared columns of some of a table's `source_files`."""
+    return spark.read.schema(SCHEMAS[table]).parquet(*(f"{source_dir}/{name}" for name in names))
+
+
 def read_checked_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """A table with undeclared columns kept, after checking the declared ones against its files."""
     path = source_path(source_dir, table)

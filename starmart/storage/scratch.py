@@ -52,7 +52,9 @@ def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
         with files.temporary_folder(spark, _shared_folder(spark), "scratch") as folder:
             yield Scratch(folder)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup_before)
+        # Of blocks that overlap in time, only the one that found it off may touch it again.
+        if cleanup_before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, cleanup_before)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -78,7 +80,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return _single_machine_folder()
 

@@ -8,21 +8,28 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.storage import files
+from starmart.storage.scratch import scratch_space
 
 _JOBS_AT_ONCE = 8
+_COMPLETE, _PENDING = "_SUCCESS", "_PENDING"
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Store `rows` as the table at `path`, in place of any earlier one, and read them back.
 
-    A folder that holds anything but Spark's own output is left alone, and the write fails.
+    An earlier table is not touched until all new rows have been computed. A folder that holds
+    anything but Spark's own output is left alone, and the write fails.
     """
     spark = rows.sparkSession
     own = ("_", "part-", f"{partition_by}=")
-    if foreign := [name for name in files.list_names(spark, path) if not name.startswith(own)]:
+    present = files.list_names(spark, path)
+    if foreign := [name for name in present if not name.startswith(own)]:
         raise FileExistsError(f"{path} is not a table that can be replaced: it holds {foreign[0]}")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=partition_by)
+    if _COMPLETE in present:
+        with scratch_space(spark) as scratch:
+            _overwrite(scratch.store(rows, "replacement"), path, partition_by, "static")
+    else:
+        _overwrite(rows, path, partition_by, "static")
     if partition_by and not any("=" in name for name in files.list_names(spark, path)):
         # A partitioned write of no rows leaves no file from which readers could take the schema.
         empty_partition = f"{path}/{partition_by}=__HIVE_DEFAULT_PARTITION__"
@@ -30,6 +37,37 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def revise_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Replace a table, or those of its partitions that `rows` has, by rows that derive from it.
+
+    The rows are first written beside the table, so after a stop `finish_revision` can go on.
+    """
+    write_table(rows, _revision_path(path))
+    files.publish_json(rows.sparkSession, f"{_revision_path(path)}/{_PENDING}", partition_by)
+    finish_revision(rows.sparkSession, path)
+
+
+def finish_revision(spark: SparkSession, path: str) -> None:
+    """Complete a `revise_table` that was stopped, if there is one."""
+    revision = _revision_path(path)
+    if files.exists(spark, f"{revision}/{_PENDING}"):
+        rows = spark.read.parquet(revision)
+        _overwrite(rows, path, files.read_json(spark, f"{revision}/{_PENDING}"), "dynamic")
+        _overwrite(spark.createDataFrame([], rows.schema).limit(0), revision, None, "static")
+
+
+def _revision_path(path: str) -> str:
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/.revisions/{name}"
+
+
+def _overwrite(rows: DataFrame, path: str, partition_by: str | None, mode: str) -> None:
+    # Without this, every task would write a file into every partition.
+    clustered = rows.hint("rebalance", partition_by) if partition_by else rows
+    writer = clustered.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    writer.parquet(path, partitionBy=partition_by)
+
+
 def replace_partition(rows: DataFrame, path: str, column: str, value: int) -> DataFrame:
     """Make `rows` the content of one partition, touching no other, and read the table back.
 
@@ -48,7 +86,7 @@ def replace_partition(rows: DataFrame, path: str, column: str, value: int) -> Da
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write of the table at `path` has run to its end."""
-    return files.exists(spark, f"{path}/_SUCCESS")
+    return files.exists(spark, f"{path}/{_COMPLETE}")
 
 
 def for_each_table(

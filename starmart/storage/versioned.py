@@ -1,23 +1,35 @@
-"""A partitioned Parquet table that changes one whole batch at a time.
+"""A Parquet table that changes one whole batch at a time, at a cost that follows the batch.
 
-A batch writes the partitions it changes into a new folder, and then publishes a small file that
-lists the current folders of all partitions. Readers go by the latest such file, so they never see
-part of a batch, and a batch whose file exists is not applied again. One job writes at a time.
+A batch writes what it changes into new folders, and then publishes a small file that lists the
+current folders. Readers go by the latest such file, so they never see part of a batch, and a batch
+whose file exists is not applied again. One job writes at a time.
+
+A partition holds one range of a key. It is split when it outgrows its target size, and its small
+folders are merged when they pile up. That size, and so the number of folders, grows with the square
+root of the table, whatever the table's size was when it was made.
 """
 
-from collections.abc import Callable, Collection
-from math import ceil, sqrt
+from bisect import bisect_right
+from collections.abc import Callable, Collection, Iterable
+from math import isqrt
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.functions.numbers import range_index
 from starmart.storage import files
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import scratch_space
+
+# By the first key of each partition, its folders and how many rows each holds.
+Layout = dict[int, dict[str, int]]
 
 _PARTITION = "part"
-_UNPARTITIONED = "0"
+_LOWEST_KEY = -(2**63)
+_LEAST_TARGET_ROWS, _TARGET_ROWS_PER_ROOT = 100, 16
+_MOST_SMALL_FOLDERS = 6
+_SAMPLED_KEYS_PER_PARTITION = 64
 
 
 class VersionedTable:
@@ -27,50 +39,53 @@ class VersionedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str = _UNPARTITIONED
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str = "null",
+        prune: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
-        """`schema` is a DDL column list, and `partition_by` an integer SQL expression over it.
+        """`schema` is a DDL column list, and `key` an integer SQL expression over it.
 
-        A table that already exists keeps the partitioning with which it was created.
+        Rows with one key always share a partition, and a table that already exists keeps its key.
+        When folders are merged, their rows pass through `prune`, which may drop outdated ones.
         """
+        self.path = path
         self._spark = spark
-        self._path = path
         self._schema = StructType.fromDDL(schema)
-        self._partition_by = partition_by
-        self._folders: dict[int, list[str]] = {}
+        self._key = key
+        self._prune = prune
+        self._layout: Layout = {_LOWEST_KEY: {}}
         self.versions = sorted(map(int, files.list_names(spark, f"{path}/_commits")))
         if self.versions:
             commit = files.read_json(spark, f"{path}/_commits/{self.versions[-1]}")
-            self._partition_by = commit["partition_by"]
-            self._folders = {int(key): folders for key, folders in commit["folders"].items()}
-        self._partition = F.expr(f"coalesce(bigint({self._partition_by}), -1)").alias(_PARTITION)
+            self._key = commit["key"]
+            self._layout = {int(first): folders for first, folders in commit["layout"].items()}
 
     def is_applied(self, version: int) -> bool:
         """Whether a batch is already in the table. One that was passed over is an error."""
         if version not in self.versions and version < max(self.versions, default=version):
-            raise ValueError(f"{self._path} is already past batch {version}")
+            raise ValueError(f"{self.path} is already past batch {version}")
         return version in self.versions
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The stored partitions into which any of `rows` falls."""
-        if not self._folders:
-            return []
-        in_range = F.col(_PARTITION).between(min(self._folders), max(self._folders))
-        touched = rows.select(self._partition).where(in_range).distinct()
-        return [key for (key,) in touched.collect() if key in self._folders]
-
-    def partitions_from(self, rows: DataFrame) -> list[int]:
-        """The stored partitions from the lowest one of `rows` upwards."""
-        lowest = rows.agg(F.min(self._partition)).first()[0] if self._folders else None
-        return [] if lowest is None else [key for key in self._folders if key >= lowest]
+        """The partitions into which any of `rows` falls."""
+        return self.partitions_between(rows, F.expr(self._key), F.expr(self._key))
+
+    def partitions_between(self, rows: DataFrame, low: Column, high: Column) -> list[int]:
+        """The partitions that can hold a key from `low` to `high`, for any of `rows`."""
+        firsts = sorted(self._layout)
+        if len(firsts) == 1:
+            return firsts
+        spans = rows.select(range_index(low, firsts), range_index(high, firsts)).distinct()
+        touched = (firsts[start : end + 1] for start, end in spans.collect())
+        return sorted(set().union(*touched))
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The rows of all partitions, or of some stored ones."""
-        chosen = self._folders if partitions is None else partitions
-        paths = [f"{self._path}/{folder}" for key in chosen for folder in self._folders[key]]
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        # Only a limit tells the optimizer that there are no rows, so that it drops joins to them.
-        return rows if paths else rows.limit(0)
+        """The rows of all partitions, or of some."""
+        chosen = self._layout if partitions is None else partitions
+        return self._read(folder for first in chosen for folder in self._layout[first])
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The distinct `rows` that the table does not hold yet. Nulls are equal to each other."""
@@ -80,12 +95,12 @@ class VersionedTable:
         """Add `rows` and drop the old rows of the partitions in `replacing`, once per version."""
         if self.is_applied(version):
             return
-        folders = {key: [*kept] for key, kept in self._folders.items() if key not in replacing}
-        for folder in self._write(rows, f"data/{version}-{uuid4().hex[:8]}"):
-            folders.setdefault(int(folder.rpartition("=")[2]), []).append(folder)
-        commit = {"partition_by": self._partition_by, "folders": folders}
-        files.publish_json(self._spark, f"{self._path}/_commits/{version}", commit)
-        self._folders = folders
+        layout = {first: dict(folders) for first, folders in self._layout.items()}
+        layout.update({first: {} for first in replacing})
+        self._reshape(layout, self._write(rows, layout, version), version)
+        commit = {"key": self._key, "layout": layout}
+        files.publish_json(self._spark, f"{self.path}/_commits/{version}", commit)
+        self._layout = layout
         self.versions.append(version)
 
     def merge(
@@ -94,55 +109,81 @@ class VersionedTable:
         """Replace the partitions that `changes` fall into by `combine(their rows, changes)`."""
         if self.is_applied(version):
             return
-        if self._folders:
-            # The same rows must decide which partitions are replaced and what goes into them.
-            changes = materialize(changes, "changes")
-        touched = self.partitions_of(changes)
-        self.commit(version, combine(self.read(touched), changes), replacing=touched)
+        with scratch_space(self._spark) as scratch:
+            if len(self._layout) > 1:
+                # The same rows must decide which partitions are replaced and what goes into them.
+                changes = scratch.store(changes, "changes")
+            touched = self.partitions_of(changes)
+            self.commit(version, combine(self.read(touched), changes), replacing=touched)
 
     def superseded_folders(self) -> list[str]:
         """Folders that earlier versions or failed attempts left, for a retention job to expire.
 
         The table deletes nothing itself, since readers of older versions may still be at work.
         """
-        current = {folder for folders in self._folders.values() for folder in folders}
+        current = {folder for folders in self._layout.values() for folder in folders}
         return sorted(
-            f"{self._path}/{folder}"
-            for batch in files.list_names(self._spark, f"{self._path}/data")
+            f"{self.path}/data/{batch}/{name}"
+            for batch in files.list_names(self._spark, f"{self.path}/data")
             if int(batch.partition("-")[0]) in self.versions
-            for folder in self._partition_folders(f"data/{batch}")
-            if folder not in current
+            for name in files.list_names(self._spark, f"{self.path}/data/{batch}")
+            if name.startswith(_PARTITION) and f"data/{batch}/{name}" not in current
         )
 
-    def _write(self, rows: DataFrame, batch: str) -> list[str]:
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
-        if self._partition_by == _UNPARTITIONED:
-            typed.write.parquet(f"{self._path}/{batch}/{_PARTITION}={_UNPARTITIONED}")
-        else:
-            clustered = typed.select("*", self._partition).hint("rebalance", _PARTITION)
-            clustered.write.parquet(f"{self._path}/{batch}", partitionBy=_PARTITION)
-        return self._partition_folders(batch)
-
-    def _partition_folders(self, batch: str) -> list[str]:
-        names = files.list_names(self._spark, f"{self._path}/{batch}")
-        return [f"{batch}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]
-
-
-def by_period(column: str, expected_rows: int) -> str:
-    """Partitioning by runs of days: single days for a huge table, years for a small one."""
-    days = ceil(10 * 365 / _partition_count(expected_rows))
-    return f"unix_date(date({column})) div {days}"
-
-
-def by_id_block(column: str, expected_rows: int) -> str:
-    """Partitioning by blocks of consecutive ids, so that a batch of recent ids touches few.
-
-    Block numbers wrap around, which bounds the number of partitions even if ids are sparse.
-    """
-    partitions = _partition_count(expected_rows)
-    return f"pmod({column} div {max(expected_rows // partitions, 1)}, {4 * partitions})"
-
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        # Only a limit tells the optimizer that there are no rows, so that it drops joins to them.
+        return rows if paths else rows.limit(0)
 
-def _partition_count(rows: int) -> int:
-    """The number of partitions and their size both grow with the square root of the table."""
-    return ceil(sqrt(max(rows, 1) / 50_000))
+    def _write(self, rows: DataFrame, layout: Layout, version: int) -> list[int]:
+        """Add a folder to each partition of `layout` that gets any of `rows`, and return those."""
+        batch, firsts = f"data/{version}-{uuid4().hex[:8]}", sorted(layout)
+        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
+        placed = typed.withColumn(_PARTITION, range_index(F.expr(self._key), firsts))
+        clustered = placed.hint("rebalance", _PARTITION) if len(firsts) > 1 else placed
+        clustered.write.parquet(f"{self.path}/{batch}", partitionBy=_PARTITION)
+        written = self._spark.read.schema(placed.schema).parquet(f"{self.path}/{batch}")
+        counts = dict(written.groupBy(_PARTITION).count().collect())
+        for index, count in counts.items():
+            layout[firsts[index]][f"{batch}/{_PARTITION}={index}"] = count
+        return [firsts[index] for index in counts]
+
+    def _reshape(self, layout: Layout, grown: list[int], version: int) -> None:
+        """Split the `grown` partitions that are too large, and merge their surplus folders."""
+        sizes = {first: sum(folders.values()) for first, folders in layout.items()}
+        target = _target_rows(sum(sizes.values()))
+        oversized = [name for first in grown if sizes[first] > 2 * target for name in layout[first]]
+        cuts, firsts = self._cuts(oversized, target) - set(layout), sorted(layout)
+        stale = {first: _surplus_folders(layout[first], target) for first in grown}
+        for cut in cuts:
+            first = firsts[bisect_right(firsts, cut) - 1]
+            stale[first], layout[cut] = list(layout[first]), {}
+        for first, folders in stale.items():
+            for folder in folders:
+                del layout[first][folder]
+        if rewritten := [folder for folders in stale.values() for folder in folders]:
+            self._write(self._prune(self._read(rewritten)), layout, version)
+
+    def _cuts(self, folders: list[str], target: int) -> set[int]:
+        """Keys that divide the rows of some folders into ranges of about `target` rows."""
+        if not folders:
+            return set()
+        step = min(_SAMPLED_KEYS_PER_PARTITION, target)
+        keys = self._read(folders).select(F.expr(self._key).cast("long").alias("key")).dropna()
+        sampled = sorted(key for (key,) in keys.sample(step / target, seed=0).collect())
+        return set(sampled[step::step])
+
+
+def _target_rows(table_rows: int) -> int:
+    return max(_LEAST_TARGET_ROWS, _TARGET_ROWS_PER_ROOT * isqrt(table_rows))
+
+
+def _surplus_folders(folders: dict[str, int], target: int) -> list[str]:
+    """The small folders to merge. One that outweighs all smaller ones is not rewritten for them."""
+    small = sorted((name for name, rows in folders.items() if rows < target), key=folders.get)
+    if len(small) <= _MOST_SMALL_FOLDERS:
+        return []
+    while len(small) > 2 and folders[small[-1]] > sum(map(folders.get, small[:-1])):
+        small.pop()
+    return small

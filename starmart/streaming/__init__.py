@@ -5,6 +5,5 @@ therefore keep their state in partitioned tables instead of on the executors, an
 reopens only the partitions that it touches.
 
 Each job takes in what has arrived since its last run on the same `target_dir`, `files_per_batch`
-files at a time, and returns. A new table is laid out for `expected_tickets`, by default for as many
-as the source holds at that moment.
+files at a time, and returns. A batch is read once, and its scratch tables go when it is committed.
 """

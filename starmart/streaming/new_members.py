@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import union_all
-from starmart.sources.tables import read_source, stream_source
-from starmart.storage.scratch import output_folder
-from starmart.storage.versioned import VersionedTable, by_period
+from starmart.sources.tables import stream_source
+from starmart.storage.scratch import output_folder, scratch_space
+from starmart.storage.versioned import VersionedTable
 from starmart.streaming.runner import drain
 
 _JOINS = "passid bigint, joindate date"
@@ -37,13 +37,11 @@ def bookings_after_joining(joins: DataFrame, bookings: DataFrame, days: int) ->
 class NewMemberBookings:
     """The matches so far, and the distinct rows of both sides, for partners yet to arrive."""
 
-    def __init__(self, spark: SparkSession, folder: str, days: int, expected_tickets: int):
+    def __init__(self, spark: SparkSession, folder: str, days: int):
         self._days = days
-        self._joins = VersionedTable(
-            spark, f"{folder}/joins", _JOINS, by_period("joindate", expected_tickets)
-        )
+        self._joins = VersionedTable(spark, f"{folder}/joins", _JOINS, "unix_date(joindate)")
         self._bookings = VersionedTable(
-            spark, f"{folder}/bookings", _BOOKINGS, by_period("booking_date", expected_tickets)
+            spark, f"{folder}/bookings", _BOOKINGS, "unix_date(booking_date)"
         )
         self.matches = VersionedTable(spark, f"{folder}/matches", _MATCHES)
 
@@ -53,22 +51,23 @@ class NewMemberBookings:
         Only rows not seen before are matched, so no match is found twice. The matches are
         committed first, since they depend on both sides as they were before the batch.
         """
-        joins = self._joins.unseen(batch.dropna(subset=["passid", "joindate"]))
-        bookings = self._bookings.unseen(batch.dropna(subset=["passid", "booking_date"]))
-        old_joins = _nearby(self._joins, "joindate", bookings, "booking_date", -self._days)
-        old_bookings = _nearby(self._bookings, "booking_date", joins, "joindate", self._days)
-        found = bookings_after_joining(old_joins.unionByName(joins), bookings, self._days).union(
-            bookings_after_joining(joins, old_bookings, self._days)
+        with scratch_space(batch.sparkSession) as scratch:
+            batch = scratch.store(batch.dropna(subset="passid"), "batch")
+            joins = scratch.store(self._joins.unseen(batch.dropna(subset="joindate")), "joins")
+            bookings = self._bookings.unseen(batch.dropna(subset="booking_date"))
+            bookings = scratch.store(bookings, "bookings")
+            self.matches.commit(number, self._new_matches(joins, bookings))
+            self._joins.commit(number, joins)
+            self._bookings.commit(number, bookings)
+
+    def _new_matches(self, joins: DataFrame, bookings: DataFrame) -> DataFrame:
+        joined, booked, days = F.unix_date("joindate"), F.unix_date("booking_date"), self._days
+        before_bookings = self._joins.partitions_between(bookings, booked - days, booked)
+        after_joins = self._bookings.partitions_between(joins, joined, joined + days)
+        all_joins = self._joins.read(before_bookings).unionByName(joins)
+        return bookings_after_joining(all_joins, bookings, days).union(
+            bookings_after_joining(joins, self._bookings.read(after_joins), days)
         )
-        self.matches.commit(number, found)
-        self._joins.commit(number, joins)
-        self._bookings.commit(number, bookings)
-
-
-def _nearby(table: VersionedTable, column: str, rows: DataFrame, date: str, days: int) -> DataFrame:
-    """The partitions of `table` whose `column` lies up to `days` from a `date` in `rows`."""
-    in_reach = F.explode(F.sequence(date, F.date_add(date, days))).alias(column)
-    return table.read(table.partitions_of(rows.select(date).distinct().select(in_reach)))
 
 
 def stream_new_member_bookings(
@@ -76,7 +75,6 @@ def stream_new_member_bookings(
     source_dir: str,
     target_dir: str | None = None,
     files_per_batch: int | None = None,
-    expected_tickets: int | None = None,
     days: int = 30,
 ) -> DataFrame:
     """Keep a table of tickets booked within `days` of joining, whichever side arrives first."""
@@ -86,7 +84,6 @@ def stream_new_member_bookings(
     booking_date = F.col("bookedat").cast("date").alias("booking_date")
     bookings = tickets.select("passid", "transactionid", booking_date)
     both = union_all([records.select("passid", "joindate"), bookings])
-    size = expected_tickets or read_source(spark, source_dir, "ticket_transactions").count()
-    tables = NewMemberBookings(spark, folder, days, size)
+    tables = NewMemberBookings(spark, folder, days)
     drain(both, tables.add, folder)
     return tables.matches.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
 from starmart.functions.numbers import UNROUNDED_MONEY, total_or_zero
-from starmart.operators.frames import named
+from starmart.operators.frames import named, union_all
 from starmart.operators.windows import running_total
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.tables import read_source, stream_source
@@ -48,14 +48,14 @@ def daily_contributions(transactions: DataFrame, flights: DataFrame, grace: time
     )
 
 
-def _add_to_days(stored: DataFrame, contributions: DataFrame) -> DataFrame:
+def _daily_totals(*contributions: DataFrame) -> DataFrame:
     totals = named(
         tickets=F.sum("tickets"),
         total_paid=total_or_zero("total_paid"),
         total_agent_profit=total_or_zero("total_agent_profit"),
         late_tickets=F.sum("late_tickets"),
     )
-    return stored.unionByName(contributions).groupBy("booking_date", "airlineid").agg(*totals)
+    return union_all(contributions).groupBy("booking_date", "airlineid").agg(*totals)
 
 
 def monthly_contributions(sales: DataFrame) -> DataFrame:
@@ -70,20 +70,18 @@ def monthly_contributions(sales: DataFrame) -> DataFrame:
     )
 
 
-def _add_to_months(stored: DataFrame, contributions: DataFrame) -> DataFrame:
+def _monthly_totals(contributions: DataFrame) -> DataFrame:
+    return contributions.groupBy("membershiptypeid", "month_start").agg(
+        F.sum("new_members").alias("new_members"),
+        total_or_zero("monthly_sales", UNROUNDED_MONEY).alias("monthly_sales"),
+    )
+
+
+def _add_to_months(stored: DataFrame, totals: DataFrame) -> DataFrame:
     """`stored` holds whole years, so their cumulative sales can be taken again."""
     type_and_year = ["membershiptypeid", F.year("month_start")]
     year_to_date = running_total("monthly_sales", "month_start", type_and_year)
-    return (
-        stored.drop("cumulative_sales")
-        .unionByName(contributions)
-        .groupBy("membershiptypeid", "month_start")
-        .agg(
-            F.sum("new_members").alias("new_members"),
-            total_or_zero("monthly_sales", UNROUNDED_MONEY).alias("monthly_sales"),
-        )
-        .withColumn("cumulative_sales", year_to_date)
-    )
+    return _monthly_totals(union_all([stored, totals])).withColumn("cumulative_sales", year_to_date)
 
 
 def stream_daily_airline_sales(
@@ -95,13 +93,13 @@ def stream_daily_airline_sales(
 ) -> DataFrame:
     """Keep daily ticket sales and profit per airline, counting overdue rows separately."""
     folder = f"{output_folder(spark, target_dir)}/streams/daily_airline_sales"
-    days = VersionedTable(spark, f"{folder}/days", _DAILY_SALES, "year(booking_date)")
+    days = VersionedTable(spark, f"{folder}/days", _DAILY_SALES, "unix_date(booking_date)")
     warehouse = Warehouse.over(spark, source_dir)
     flights = warehouse.cleaned["flights"].join(warehouse.raw["routes"], "routeid")
     grace = timedelta(hours=grace_hours)
 
     def add(batch: DataFrame, number: int) -> None:
-        days.merge(number, daily_contributions(batch, flights, grace), _add_to_days)
+        days.merge(number, _daily_totals(daily_contributions(batch, flights, grace)), _daily_totals)
 
     drain(stream_source(spark, source_dir, "ticket_transactions", files_per_batch), add, folder)
     return days.read()
@@ -123,7 +121,7 @@ def stream_membership_sales(
 
     def add(batch: DataFrame, number: int) -> None:
         sales = Warehouse(spark, {**static, "membershipjoinrecords": batch}).membership_sales()
-        months.merge(number, monthly_contributions(sales), _add_to_months)
+        months.merge(number, _monthly_totals(monthly_contributions(sales)), _add_to_months)
 
     drain(stream_source(spark, source_dir, "membershipjoinrecords", files_per_batch), add, folder)
     return months.read()

@@ -9,9 +9,9 @@ from starmart.functions.dates import time_slot
 from starmart.functions.numbers import or_zero
 from starmart.operators.frames import named
 from starmart.operators.intervals import merge_intervals
-from starmart.sources.tables import read_source, stream_source
-from starmart.storage.scratch import output_folder
-from starmart.storage.versioned import VersionedTable, by_period
+from starmart.sources.tables import stream_source
+from starmart.storage.scratch import output_folder, scratch_space
+from starmart.storage.versioned import VersionedTable
 from starmart.streaming.runner import drain
 
 _SESSIONS = """
@@ -19,14 +19,20 @@ _SESSIONS = """
     total_paid decimal(38,2)
 """
 
+# Sessions are stored by their length class, the number of digits in their minutes, and then by
+# their first minute. That tells how far before a purchase each class has to be searched.
+_FEWEST_DIGITS, _MOST_DIGITS, _KEYS_PER_CLASS = 3, 10, 10**11
+_FIRST_MINUTE = "timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01 00:00', session_start)"
+_DIGITS = "length(string(timestampdiff(MINUTE, session_start, session_end)))"
+_KEY = f"greatest({_DIGITS}, {_FEWEST_DIGITS}) * {_KEYS_PER_CLASS} + {_FIRST_MINUTE}"
+
 
 def extend_sessions(
     table: VersionedTable, version: int, transactions: DataFrame, pause: timedelta
 ) -> None:
     """Merge one batch into the stored sessions, which a late purchase may join together.
 
-    Sessions that ended more than `pause` before the batch's earliest booking cannot change, so
-    the partitions before that are not reopened.
+    Only the partitions that can hold a session within `pause` of a purchase are reopened.
     """
     booked = F.col("bookedat")
     purchases = transactions.dropna(subset=["passid", "bookedat"]).select(
@@ -34,18 +40,28 @@ def extend_sessions(
         *named(session_start=booked, session_end=booked, tickets=F.lit(1)),
         or_zero("totalpaid").alias("total_paid"),
     )
-    within_reach = (F.col("session_start") - F.lit(pause)).alias("session_end")
-    reopened = table.partitions_from(purchases.select(within_reach))
-    sessions = merge_intervals(
-        table.read(reopened).unionByName(purchases),
-        ["passid"],
-        "session_start",
-        "session_end",
-        gap=F.lit(pause),
-        sums=["tickets", "total_paid"],
-        slot=time_slot(F.col("session_start"), pause),
-    )
-    table.commit(version, sessions, replacing=reopened)
+    with scratch_space(transactions.sparkSession) as scratch:
+        purchases = scratch.store(purchases, "purchases")
+        reopened = _within_reach(table, purchases, pause)
+        sessions = merge_intervals(
+            table.read(reopened).unionByName(purchases),
+            ["passid"],
+            "session_start",
+            "session_end",
+            gap=F.lit(pause),
+            sums=["tickets", "total_paid"],
+            slot=time_slot(F.col("session_start"), pause),
+        )
+        table.commit(version, sessions, replacing=reopened)
+
+
+def _within_reach(table: VersionedTable, purchases: DataFrame, pause: timedelta) -> list[int]:
+    classes = F.explode(F.sequence(F.lit(_FEWEST_DIGITS), F.lit(_MOST_DIGITS))).alias("digits")
+    minutes = purchases.select(F.expr(_FIRST_MINUTE).alias("minute")).distinct()
+    searches = minutes.select("minute", classes)
+    key = F.col("digits") * _KEYS_PER_CLASS + F.col("minute")
+    longest, slack = F.pow(10, "digits").cast("long"), pause // timedelta(minutes=1) + 1
+    return table.partitions_between(searches, key - longest - slack, key + slack)
 
 
 def stream_booking_sessions(
@@ -53,14 +69,11 @@ def stream_booking_sessions(
     source_dir: str,
     target_dir: str | None = None,
     files_per_batch: int | None = None,
-    expected_tickets: int | None = None,
     pause_minutes: int = 30,
 ) -> DataFrame:
     """Keep a table of each passenger's booking sessions, those still open included."""
     folder = f"{output_folder(spark, target_dir)}/streams/booking_sessions"
-    size = expected_tickets or read_source(spark, source_dir, "ticket_transactions").count()
-    by_end = by_period("session_end", size)
-    sessions = VersionedTable(spark, f"{folder}/sessions", _SESSIONS, by_end)
+    sessions = VersionedTable(spark, f"{folder}/sessions", _SESSIONS, _KEY)
 
     def extend(batch: DataFrame, number: int) -> None:
         extend_sessions(sessions, number, batch, timedelta(minutes=pause_minutes))

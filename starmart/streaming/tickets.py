@@ -7,8 +7,8 @@ from starmart.functions.dates import month_start
 from starmart.functions.numbers import total_or_zero
 from starmart.operators.frames import named
 from starmart.sources.tables import read_source, stream_source
-from starmart.storage.scratch import output_folder
-from starmart.storage.versioned import VersionedTable, by_id_block
+from starmart.storage.scratch import output_folder, scratch_space
+from starmart.storage.versioned import VersionedTable
 from starmart.streaming.runner import drain
 from starmart.warehouse.cleaning import NEGATIVE_FARE
 
@@ -43,9 +43,10 @@ def stream_ticket_cleaning(
     flights = read_source(spark, source_dir, "flights")
 
     def add(batch: DataFrame, number: int) -> None:
-        validated = validate_tickets(batch, flights)
-        cleaned.commit(number, validated.where(F.col("outcome") == ACCEPTED))
-        quarantine.commit(number, validated.where(F.col("outcome") != ACCEPTED))
+        with scratch_space(spark) as scratch:
+            validated = scratch.store(validate_tickets(batch, flights), "validated")
+            cleaned.commit(number, validated.where(F.col("outcome") == ACCEPTED))
+            quarantine.commit(number, validated.where(F.col("outcome") != ACCEPTED))
 
     drain(stream_source(spark, source_dir, "ticket_transactions", files_per_batch), add, folder)
     written = cleaned.read().withColumn("outcome", F.lit(ACCEPTED)).unionByName(quarantine.read())
@@ -59,15 +60,14 @@ def stream_ticket_dedup(
     source_dir: str,
     target_dir: str | None = None,
     files_per_batch: int | None = None,
-    expected_tickets: int | None = None,
 ) -> DataFrame:
     """Store each arriving sale once, however late its copies come. An amended sale is new."""
     folder = f"{output_folder(spark, target_dir)}/streams/ticket_dedup"
-    size = expected_tickets or read_source(spark, source_dir, "ticket_transactions").count()
-    sales = VersionedTable(spark, f"{folder}/sales", _SALE, by_id_block("transactionid", size))
+    sales = VersionedTable(spark, f"{folder}/sales", _SALE, "transactionid")
 
     def add_new(batch: DataFrame, number: int) -> None:
-        sales.commit(number, sales.unseen(batch))
+        with scratch_space(spark) as scratch:
+            sales.commit(number, sales.unseen(scratch.store(batch.drop("loadedat"), "batch")))
 
     drain(stream_source(spark, source_dir, "ticket_transactions", files_per_batch), add_new, folder)
     return sales.read()

@@ -4,11 +4,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from starmart.storage import files
-from starmart.storage.scratch import materialize, output_folder
+from starmart.storage.scratch import materialize, output_folder, scratch_space
 from starmart.storage.tables import replace_partition, write_table
-from starmart.storage.versioned import VersionedTable, by_id_block
+from starmart.storage.versioned import VersionedTable
 from tests.compare import parquet_files, rows_of
 
 
@@ -19,7 +20,7 @@ def ids(spark):
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda partition_by="id div 10": VersionedTable(spark, tmp_path, "id long", partition_by)
+    return lambda key="id": VersionedTable(spark, tmp_path, "id long", key)
 
 
 @pytest.fixture
@@ -31,14 +32,14 @@ def test_a_table_without_versions_is_empty(table):
     assert table.read().columns == ["id"] and table.read().isEmpty()
 
 
-def test_merge_rewrites_only_the_partitions_it_touches(table, ids):
-    table.commit(1, ids(1, 11, None))
-    before = set(table.read().inputFiles())
-    table.merge(2, ids(12), lambda stored, new: stored.union(new))
-    assert rows_of(table.read()) == [(None,), (1,), (11,), (12,)]
+def test_merge_rewrites_only_the_partitions_it_touches(spark, table, ids):
+    table.commit(1, spark.range(0, 20_000, 2).union(ids(None)))
+    before, superseded_before = set(table.read().inputFiles()), set(table.superseded_folders())
+    table.merge(2, ids(9001), lambda stored, new: stored.union(new))
+    assert rows_of(table.read()) == [(None,), *zip(sorted([*range(0, 20_000, 2), 9001]))]
     (replaced,) = before - set(table.read().inputFiles())
-    (superseded,) = table.superseded_folders()
-    assert superseded.endswith("part=1") and superseded in replaced
+    (superseded,) = set(table.superseded_folders()) - superseded_before
+    assert len(before) > 4 and superseded in replaced
 
 
 def test_a_batch_counts_once_and_cannot_come_late(table, ids):
@@ -53,21 +54,42 @@ def test_an_unpublished_batch_is_invisible(table, open_table, ids, monkeypatch):
     table.commit(1, ids(1))
     with monkeypatch.context() as patch:
         patch.setattr(files, "publish_json", lambda *_: None)
-        table.commit(2, ids(2), replacing=[0])
+        table.commit(2, ids(2), replacing=table.partitions_of(ids(1)))
     assert rows_of(open_table().read()) == [(1,)]
     assert open_table().superseded_folders() == []
-    open_table().commit(2, ids(2), replacing=[0])
+    open_table().commit(2, ids(2), replacing=table.partitions_of(ids(1)))
     assert rows_of(open_table().read()) == [(2,)]
 
 
-def test_a_table_keeps_its_first_partitioning(table, open_table, ids):
-    table.commit(1, ids(5, 25))
-    assert rows_of(open_table("id % 2").unseen(ids(25, 26, 26))) == [(26,)]
+def test_a_table_keeps_its_first_key(spark, table, open_table, ids):
+    table.commit(1, spark.range(10_000))
+    assert rows_of(open_table("-id").unseen(ids(9999, 10_000, 10_000))) == [(10_000,)]
+
+
+def test_sparse_ids_do_not_multiply_partitions(spark, table):
+    table.commit(1, spark.range(0, 10**15, 10**11 + 12_345))
+    assert 4 < len(table.read().inputFiles()) <= 8
+
+
+def test_a_hot_key_is_not_split_again_and_again(spark, table, ids):
+    table.commit(1, spark.range(10_000).selectExpr("7L AS id"))
+    before = set(table.read().inputFiles())
+    table.commit(2, ids(7))
+    assert before < set(table.read().inputFiles())
+
+
+def test_folders_stay_few_over_many_appends(table, ids):
+    for version in range(30):
+        table.commit(version, ids(version))
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 6
+    assert rows_of(table.read()) == list(zip(range(30)))
 
 
-def test_sparse_ids_do_not_multiply_partitions(spark):
-    sparse = spark.range(0, 10**15, 10**11 + 12_345)
-    assert sparse.selectExpr(by_id_block("id", 200_000)).distinct().count() == 8
+def test_a_failed_rewrite_leaves_the_old_table(spark, ids, tmp_path):
+    write_table(ids(1), str(tmp_path))
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        write_table(ids(0).selectExpr("1 div id AS id"), str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(1,)]
 
 
 def test_a_published_file_is_never_replaced(spark, tmp_path):
@@ -103,3 +125,24 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         output_folder(SimpleNamespace(conf={}, sparkContext=context), None)
+
+
+def test_a_single_machine_needs_no_setting_and_gets_none(spark, monkeypatch, ids):
+    context, settings = spark.sparkContext, type(spark.conf)
+    before, get = context.getCheckpointDir(), settings.get
+    with monkeypatch.context() as patch:
+        patch.setattr(context, "getCheckpointDir", lambda: None)
+        patch.setattr(settings, "get", lambda *a: None if "spark.checkpoint.dir" in a else get(*a))
+        assert "starmart-" in materialize(ids(1), "test").inputFiles()[0]
+    assert context.getCheckpointDir() == before
+
+
+def test_scratch_space_ends_with_its_block(spark, configure, ids):
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    configure({cleanup: "false"})
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with pytest.raises(InterruptedError), scratch_space(spark) as scratch:
+        assert rows_of(scratch.store(ids(1), "test")) == [(1,)]
+        raise InterruptedError
+    assert set(shared.iterdir()) == before and spark.conf.get(cleanup) == "false"
