@@ -4,9 +4,12 @@ Jobs with a `target_dir` store their tables under `cleaned/`, `dimensions/` and
 replacing those of an earlier run, and answer from what they stored.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.operators.frames import row_counts
+from starmart.operators.frames import row_counts, union_all
 from starmart.plans.warehouse import Warehouse, fact_name
 from starmart.sources.schemas import SCHEMAS
 from starmart.storage.scratch import output_folder
@@ -40,6 +43,28 @@ STAR_DIMENSIONS = {
     ],
 }
 
+# The dimensions that hold source values as they are, with their declared columns.
+_PLAIN_DIMENSIONS = {
+    "airport": ["airportid", "name", "city", "country", "dst"],
+    "route": ["routeid", "distance", "servicecost"],
+    "flight": ["flightid", "flightdate", "fare"],
+    "passenger": SCHEMAS["passengers"].names,
+    "nationality": ["nationality"],
+    "source_country": ["source_country AS country"],
+    "dest_country": ["dest_country AS country"],
+    "membership_type": SCHEMAS["membershipjoinrecords"].names,
+}
+
+
+def store_tables(warehouse: Warehouse, names: Iterable[str], target: str) -> None:
+    """Store some facts and dimensions side by side, each in the folder of its layer."""
+
+    def store(name: str) -> None:
+        folder = "facts" if name in list(warehouse.facts) else "dimensions"
+        warehouse.layers()[folder].store(f"{target}/{folder}", name)
+
+    for_each_table(warehouse.spark, store, names)
+
 
 def clean_sources(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store cleaned copies of all sources and account for every row dropped, added or changed."""
@@ -67,6 +92,18 @@ def build_dimensions(
     return row_counts(warehouse.dimensions, "dimension", "row_count")
 
 
+def stored_dimension_rows(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Store the eight dimensions that hold plain source values, and return their rows together."""
+    warehouse = Warehouse.over(spark, source_dir, checked=True)
+    store_tables(warehouse, _PLAIN_DIMENSIONS, output_folder(spark, target_dir))
+    return union_all(
+        warehouse.dimensions[name].select(F.lit(name).alias("dimension"), *map(F.expr, columns))
+        for name, columns in _PLAIN_DIMENSIONS.items()
+    )
+
+
 def airline_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Airlines with the weight factor and the service list of their service bridge."""
     return Warehouse.over(spark, source_dir).dimensions["airline"]
@@ -112,14 +149,8 @@ def build_star(
 ) -> DataFrame:
     """Store a star's fact and dimensions, and return the fact without its partition column."""
     warehouse = Warehouse.over(spark, source_dir, checked=True)
-    target = output_folder(spark, target_dir)
     fact = fact_name(star, level)
-
-    def store(name: str) -> None:
-        folder = "facts" if name == fact else "dimensions"
-        warehouse.layers()[folder].store(f"{target}/{folder}", name)
-
-    for_each_table(spark, store, [fact, *STAR_DIMENSIONS[fact]])
+    store_tables(warehouse, [fact, *STAR_DIMENSIONS[fact]], output_folder(spark, target_dir))
     return warehouse.facts[fact].drop("flight_year", "join_year")
 
 

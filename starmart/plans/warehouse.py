@@ -14,6 +14,7 @@ from starmart.warehouse import cleaning, dimensions, facts
 from starmart.warehouse.rules import AGE_CATEGORIES, FLIGHT_CLASSES, FLIGHT_TYPES, Level
 
 STARS = ("route", "membership", "transaction")
+AIRPORT_DIMENSIONS = {"sourceairportid": "source_airport", "destairportid": "dest_airport"}
 
 
 def fact_name(star: str, level: Level) -> str:
@@ -58,6 +59,31 @@ class Warehouse:
         """The fact of one of the `STARS`."""
         return self.facts[fact_name(star, level)]
 
+    def departures(self, level: Level, airports: DataFrame) -> DataFrame:
+        """The ticket fact joined to some `airports` by their `sourceairportid`.
+
+        A fact row never spans flights, so unless the fact is stored, the tickets of all other
+        flights are dropped before any work is done on them.
+        """
+        if self.facts.is_stored(fact_name("transaction", level)):
+            return self.fact("transaction", level).join(airports, "sourceairportid")
+        transactions, passengers, flights = self.ticket_inputs()
+        flights = flights.join(airports, "sourceairportid", "left_semi")
+        sold = transactions.join(flights, "flightid", "left_semi")
+        return _TICKET_FACTS[level](sold, passengers, flights).join(airports, "sourceairportid")
+
+    def airport_lookup(self, key: str) -> DataFrame:
+        """Name, city and country for the facts' 'sourceairportid', 'destairportid' or 'airportid'.
+
+        Facts take their airports from routes, so unless the airport dimensions are stored, there is
+        no need to search the routes again for the roles that airports play.
+        """
+        if not all(map(self.dimensions.is_stored, AIRPORT_DIMENSIONS.values())):
+            return dimensions.described_airports(self.cleaned["airports"], key)
+        if key in AIRPORT_DIMENSIONS:
+            return self.dimensions[AIRPORT_DIMENSIONS[key]]
+        return self.airports_in_any_role()
+
     def operated_routes(self) -> DataFrame:
         """The routes that reach the route facts."""
         return facts.operated_routes(self.cleaned["routes"], self.cleaned["airlines"])
@@ -149,6 +175,11 @@ _DIMENSIONS: dict[str, Recipe] = {
     "membership_history": lambda w: dimensions.membership_history(w.priced_memberships()),
 }
 
+_TICKET_FACTS = {
+    Level.AGGREGATED: facts.aggregated_ticket_fact,
+    Level.DETAILED: facts.detailed_ticket_fact,
+}
+
 _FACTS: dict[str, Recipe] = {
     "transaction_l2": lambda w: facts.aggregated_ticket_fact(*w.ticket_inputs()),
     "transaction_l0": lambda w: facts.detailed_ticket_fact(*w.ticket_inputs()),

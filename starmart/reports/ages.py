@@ -35,11 +35,10 @@ def oldest_business(
         booked_class = F.col("classid")
     else:
         booked_class = fare_class(F.col("total_paid_ticket"), F.col("fare"))
-    airports = warehouse.dimensions["source_airport"].where(F.col("country") == country)
+    airports = warehouse.airport_lookup("sourceairportid").where(F.col("country") == country)
     by_name = (
-        warehouse.fact("transaction", level)
+        warehouse.departures(level, airports)
         .where(booked_class == BUSINESS)
-        .join(airports, "sourceairportid")
         .groupBy("name")
         .agg(*named(**_age_measures(level)))
     )
@@ -52,7 +51,7 @@ def oldest_business_everywhere(warehouse: Warehouse, top: int = 3) -> DataFrame:
     by_name = (
         warehouse.tickets()
         .where(is_business & F.col("age").isNotNull())
-        .join(warehouse.dimensions["source_airport"], "sourceairportid")
+        .join(warehouse.airport_lookup("sourceairportid"), "sourceairportid")
         .groupBy("country", "name")
         .agg(*named(ages=F.sum("age"), tickets=F.count("*")))
     )

@@ -1,13 +1,19 @@
-"""The reports that a full rebuild delivers."""
+"""The standard reports by name, and serving them from stored facts."""
 
 from functools import partial
+from inspect import signature
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.operators.frames import named, union_all
+from starmart.plans.builds import store_tables
 from starmart.plans.layer import Layer
-from starmart.plans.warehouse import Warehouse
+from starmart.plans.warehouse import AIRPORT_DIMENSIONS, Warehouse
 from starmart.reports import ages, memberships, profit, routes
-from starmart.warehouse.rules import Level
+from starmart.storage.scratch import output_folder
+from starmart.warehouse.rules import HOME_COUNTRY, Level
 
 REPORTS = {
     "oldest_business": ages.oldest_business,
@@ -20,6 +26,10 @@ REPORTS = {
     "age_rollup": ages.age_rollup,
 }
 
+# The columns in which reports of any shape are delivered together.
+_TEXT_COLUMNS = "text1", "text2", "text3", "text4"
+_NUMBER_COLUMNS = "number1", "number2", "number3"
+
 
 def standard_reports(warehouse: Warehouse) -> Layer:
     """Every report at both levels with its default parameters, under names like 'city_rank_l2'."""
@@ -32,9 +42,65 @@ def standard_reports(warehouse: Warehouse) -> Layer:
 
 
 def stored_report(
-    spark: SparkSession, target_dir: str, report: str, level: Level = Level.AGGREGATED
+    spark: SparkSession,
+    target_dir: str,
+    report: str,
+    level: Level = Level.AGGREGATED,
+    country: str | None = None,
+    year: int | None = None,
+    membership_type: str | None = None,
 ) -> DataFrame:
-    """Run a standard report on the facts and dimensions that a rebuild stored."""
+    """Run a standard report on stored facts and dimensions alone.
+
+    `country` applies to 'oldest_business', and `year` and `membership_type` to the two reports on
+    memberships. Where they are not given, a report's standard values hold.
+    """
     if report not in REPORTS:
         raise ValueError(f"unknown report {report!r}; choose from {', '.join(REPORTS)}")
-    return REPORTS[report](Warehouse.stored_in(spark, target_dir), level)
+    options = {"country": country, "year": year, "membership_type": membership_type}
+    given = {name: value for name, value in options.items() if value is not None}
+    if needless := given.keys() - signature(REPORTS[report]).parameters.keys():
+        raise ValueError(f"{report} takes no {' or '.join(sorted(needless))}")
+    return REPORTS[report](Warehouse.stored_in(spark, target_dir), level, **given)
+
+
+def reports_from_stored_facts(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Store the facts once, and answer a pack of report requests at both levels from them alone.
+
+    The request 'default' is all standard reports. The request 'other' asks for a second year and
+    membership type, and for the foreign country with the most airports. Reports are numbered from
+    1, and their text and number columns are delivered in order under common names.
+    """
+    target = output_folder(spark, target_dir)
+    warehouse = Warehouse.over(spark, source_dir, checked=True)
+    store_tables(warehouse, [*warehouse.facts, *AIRPORT_DIMENSIONS.values()], target)
+    abroad = warehouse.raw["airports"].where(F.col("country") != HOME_COUNTRY)
+    largest = abroad.groupBy("country").count().orderBy(F.desc("count"), "country").head(1)
+    requests = [
+        *(("default", report, {}) for report in REPORTS),
+        *(("other", "oldest_business", {"country": country}) for country, _ in largest),
+        ("other", "new_members", {"membership_type": "M1", "year": 2009}),
+        ("other", "membership_trend", {"membership_type": "M2", "year": 2014}),
+    ]
+    stored = Warehouse.stored_in(spark, target)
+    return union_all(
+        _in_common_columns(REPORTS[report](stored, level, **options), request, report, level)
+        for request, report, options in requests
+        for level in Level
+    )
+
+
+def _in_common_columns(rows: DataFrame, request: str, report: str, level: Level) -> DataFrame:
+    number = list(REPORTS).index(report) + 1
+    texts = [F.col(name) for name, kind in rows.dtypes if kind == "string"]
+    numbers = [F.col(name) for name, kind in rows.dtypes if kind != "string"]
+    groups = (_TEXT_COLUMNS, texts, "string"), (_NUMBER_COLUMNS, numbers, "double")
+    cells = (
+        column.cast(kind).alias(name)
+        for names, columns, kind in groups
+        for name, column in zip_longest(names, columns, fillvalue=F.lit(None))
+    )
+    labels = named(request=F.lit(request), report=F.lit(number), fact_level=F.lit(int(level)))
+    return rows.select(*labels, *cells)

@@ -1,5 +1,7 @@
 """Reports on one membership type over the months of one year."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +61,9 @@ def _sales_by_month(
     warehouse: Warehouse, level: Level, year: int, membership_type: str
 ) -> DataFrame:
     chosen = (F.col("join_year") == year) & (F.col("membershiptypeid") == membership_type)
-    sales = warehouse.fact("membership", level).where(chosen)
+    # The year prunes a stored fact's partitions, but only a range of dates reaches a source scan.
+    in_year = F.col("joindate").between(date(year, 1, 1), date(year, 12, 31))
+    sales = warehouse.fact("membership", level).where(chosen & in_year)
     return sales.withColumn("month", F.month("joindate"))
 
 

@@ -98,7 +98,8 @@ def airport_profit(warehouse: Warehouse, level: Level) -> DataFrame:
     measures = {"total_agent_profit": total("total_agent_profit")}
     fact = warehouse.fact("transaction", level)
     by_leg = fact.groupBy("airlineid", *AIRPORT_ROLES).agg(*named(**measures))
-    credits = join_any_key(by_leg, [*AIRPORT_ROLES], warehouse.airports_in_any_role(), "airportid")
+    airports = warehouse.airport_lookup("airportid")
+    credits = join_any_key(by_leg, [*AIRPORT_ROLES], airports, "airportid")
     dimensions = list(_AIRPORT_PROFIT_LABELS)
     cells = cube(credits, dimensions, measures).orderBy(*map(F.asc_nulls_last, dimensions))
     return label_subtotals(cells, _AIRPORT_PROFIT_LABELS).drop(SUBTOTAL_MASK)

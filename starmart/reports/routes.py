@@ -23,7 +23,7 @@ def city_rank(warehouse: Warehouse, level: Level) -> DataFrame:
     """Destination cities, ranked within their country by incoming routes."""
     return (
         warehouse.fact("route", level)
-        .join(warehouse.dimensions["dest_airport"], "destairportid")
+        .join(warehouse.airport_lookup("destairportid"), "destairportid")
         .groupBy("country", "city")
         .agg(F.sum("total_incoming_routes").alias("total_incoming_routes"))
         .withColumn("city_rank", dense_rank_within("total_incoming_routes", ["country"]))

@@ -10,12 +10,8 @@ def with_airports(
     fact: DataFrame, warehouse: Warehouse, source_prefix: str, dest_prefix: str
 ) -> DataFrame:
     """Add the name, city and country of both airports, each under its prefix."""
-    ends = [
-        ("source_airport", "sourceairportid", source_prefix),
-        ("dest_airport", "destairportid", dest_prefix),
-    ]
-    for dimension, key, prefix in ends:
-        fact = role_join(fact, warehouse.dimensions[dimension], key, {key: prefix})
+    for key, prefix in {"sourceairportid": source_prefix, "destairportid": dest_prefix}.items():
+        fact = role_join(fact, warehouse.airport_lookup(key), key, {key: prefix})
     return fact
 
 

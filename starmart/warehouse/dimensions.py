@@ -17,10 +17,14 @@ from starmart.warehouse.rules import current_flag
 CURRENT_YEAR = 2014
 
 
+def described_airports(airports: DataFrame, key: str = "airportid") -> DataFrame:
+    """The columns of the airport dimensions, with the id under the name `key`."""
+    return airports.select(F.col("airportid").alias(key), "name", "city", "country")
+
+
 def airports_in_role(airports: DataFrame, routes: DataFrame, role: str) -> DataFrame:
     """The airports that routes name as `sourceairportid` or as `destairportid`."""
-    described = airports.select("airportid", "name", "city", "country")
-    return role_members(described, "airportid", routes, role)
+    return role_members(described_airports(airports), "airportid", routes, role)
 
 
 def airports_in_any_role(source_airports: DataFrame, dest_airports: DataFrame) -> DataFrame:

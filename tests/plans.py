@@ -15,6 +15,14 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().explainString(mode("formatted"))
 
 
+def subplans(result: DataFrame) -> Iterator[str]:
+    """The text of every subtree of the optimised logical plan."""
+    nodes = [result._jdf.queryExecution().optimizedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+        yield node.toString()
+
+
 def assert_scalable_plan(result: DataFrame) -> None:
     """No join without a key, and no Python function called row by row."""
     assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))

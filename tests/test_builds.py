@@ -1,5 +1,7 @@
 """What the build jobs leave in storage, and how they behave when run again or stopped."""
 
+from collections import Counter
+from itertools import compress, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,11 +13,11 @@ from starmart.plans.rebuild import rebuild_warehouse
 from starmart.plans.warehouse import Warehouse
 from starmart.quality.audit import PROBES, audit_sources
 from starmart.quality.losses import ticket_loss_waterfall
-from starmart.reports.catalog import REPORTS, stored_report
+from starmart.reports.catalog import REPORTS, reports_from_stored_facts, stored_report
 from starmart.sources.schemas import SchemaError
 from starmart.warehouse.rules import Level
 from tests.compare import assert_same_rows, parquet_files, rows_of
-from tests.made_up import deliver, worked_example, write_sources
+from tests.made_up import awkward_tables, deliver, worked_example, write_sources
 from tests.plans import physical_plan
 
 
@@ -73,6 +75,36 @@ def test_a_report_on_stored_facts_reads_only_its_year(spark, rebuilt):
     assert rows_of(report) == rows_of(pq.read_table(rebuilt / "reports" / "membership_trend_l2"))
 
 
+def test_the_report_pack_equals_reports_run_on_sources(spark, configure, awkward_dir, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    pack = reports_from_stored_facts(spark, awkward_dir, tmp_path)
+    assert all(str(tmp_path) in file for file in pack.inputFiles())
+    assert {len(parquet_files(year)) for year in tmp_path.glob("facts/*/*_year=*")} == {1}
+
+    countries = Counter(airport["country"] for airport in awkward_tables()["airports"])
+    abroad = min(countries.keys() - {"Australia", None}, key=lambda name: (-countries[name], name))
+    others = {1: [abroad], 2: [2009, "M1"], 5: [2014, "M2"]}
+    requests = [("default", number, []) for number in range(1, 9)]
+    requests += [("other", number, options) for number, options in others.items()]
+    warehouse, expected = Warehouse.over(spark, awkward_dir), []
+    for (request, number, options), level in product(requests, Level):
+        report = list(REPORTS.values())[number - 1](warehouse, level, *options)
+        is_text = [kind == "string" for _, kind in report.dtypes]
+        for row in rows_of(report):
+            texts = [*compress(row, is_text), *[None] * 4]
+            numbers = [cell and float(cell) for cell, text in zip(row, is_text) if not text]
+            expected.append((request, number, level, *texts[:4], *[*numbers, None, None][:3]))
+    assert_same_rows(rows_of(pack), expected)
+
+
+def test_a_stored_report_takes_its_own_parameters(spark, awkward_dir, rebuilt):
+    options = {"year": 2012, "membership_type": "M1"}
+    direct = REPORTS["new_members"](Warehouse.over(spark, awkward_dir), Level.AGGREGATED, **options)
+    assert rows_of(stored_report(spark, rebuilt, "new_members", **options)) == rows_of(direct) != []
+    with pytest.raises(ValueError, match="city_rank takes no year"):
+        stored_report(spark, rebuilt, "city_rank", year=2012)
+
+
 def test_an_empty_fact_can_be_opened_later(spark, empty_dir, tmp_path):
     builds.aggregated_membership_star(spark, empty_dir, tmp_path)
     assert stored_report(spark, tmp_path, "new_members").isEmpty()

@@ -1,11 +1,14 @@
 """What a comparison of rows does not show: their order, and what is read to get them."""
 
+import re
+
 import pytest
 
+from starmart.plans.warehouse import Warehouse
 from starmart.reports import ages, memberships, profit, routes
 from starmart.warehouse.rules import Level
 from tests.compare import assert_same_rows, rows_of
-from tests.plans import physical_plan
+from tests.plans import physical_plan, subplans
 
 
 def nulls_last(value):
@@ -43,3 +46,28 @@ def test_filters_and_projections_reach_the_scans(spark, sample_dir):
     plan = physical_plan(ages.aggregated_oldest_business(spark, sample_dir))
     assert "EqualTo(country,Australia)" in plan
     assert "remarks" not in plan and "bookedat" not in plan
+
+
+@pytest.mark.parametrize("level", Level)
+@pytest.mark.parametrize("report", [memberships.new_members, memberships.membership_trend])
+def test_only_the_reported_year_is_scanned(spark, configure, example_dir, report, level):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    plan = physical_plan(report(Warehouse.over(spark, example_dir), level, 2011))
+    pushed = re.findall("PushedFilters.*", plan)
+    bounds = "GreaterThanOrEqual(joindate,2011-01-01)", "LessThanOrEqual(joindate,2011-12-31)"
+    assert any(all(bound in filters for bound in bounds) for filters in pushed)
+
+
+@pytest.mark.parametrize("level", Level)
+def test_other_countries_are_dropped_below_the_passenger_join(spark, example_dir, level):
+    report = ages.oldest_business(Warehouse.over(spark, example_dir), level)
+    (passenger_join,) = (plan for plan in subplans(report) if re.match(r"Join Inner.*passid", plan))
+    assert "Australia" in passenger_join
+
+
+@pytest.mark.parametrize(
+    "report", [profit.transaction_cube, profit.airport_profit, ages.age_rollup]
+)
+def test_routes_are_scanned_once(spark, example_dir, report):
+    plan = physical_plan(report(Warehouse.over(spark, example_dir), Level.AGGREGATED))
+    assert plan.count("routes.parquet") == 1
