@@ -4,7 +4,7 @@ import argparse
 import inspect
 import typing
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from starmart.jobs import JOBS, TOPICS
 from starmart.session import build_session
@@ -48,7 +48,8 @@ def _summary(job: Callable) -> str:
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-    convert = {datetime: datetime.fromisoformat, Level: _level}.get(kind, kind)
+    parsers = {date: date.fromisoformat, datetime: datetime.fromisoformat, Level: _level}
+    convert = parsers.get(kind, kind)
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, type=convert)
     else:

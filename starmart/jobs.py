@@ -1,8 +1,15 @@
 """Every job that can be run by name, by topic."""
 
-from starmart.analytics import airlines, estimates, passengers, promotions, spend, trips
+from starmart.analytics import airlines, estimates, passengers, promotions, revenue, spend, trips
 from starmart.analytics import memberships as membership_analytics
-from starmart.incremental import inferred_members, ticket_facts, ticket_versions, tier_history
+from starmart.incremental import (
+    erasure,
+    inferred_members,
+    ledger,
+    ticket_facts,
+    ticket_versions,
+    tier_history,
+)
 from starmart.models import destinations, fares, forecast, premium, renewal, segments
 from starmart.network import connections, markets, parties, reach
 from starmart.plans import builds, rebuild
@@ -28,6 +35,7 @@ TOPICS = {
         builds.clean_sources,
         builds.clean_transactions,
         builds.build_dimensions,
+        builds.stored_dimension_rows,
         builds.airline_dimension,
         builds.membership_history_dimension,
         builds.source_airport_dimension,
@@ -45,6 +53,7 @@ TOPICS = {
     ],
     "Reports": [
         catalog.stored_report,
+        catalog.reports_from_stored_facts,
         ages.aggregated_oldest_business,
         ages.detailed_oldest_business,
         ages.oldest_business_by_country,
@@ -96,6 +105,7 @@ TOPICS = {
         membership_analytics.membership_cohort_retention,
         membership_analytics.tier_at_flight_date,
         promotions.promotion_cost_rollup,
+        revenue.recognise_membership_revenue,
         estimates.approx_distinct_travellers,
         estimates.approx_payment_percentiles,
         estimates.approx_heavy_keys,
@@ -115,6 +125,8 @@ TOPICS = {
         ticket_facts.reload_fact_year,
         tier_history.merge_membership_tier_history,
         inferred_members.infer_missing_passengers,
+        ledger.close_sales_ledger,
+        erasure.erase_inactive_passengers,
     ],
     "Streams": [
         tickets.stream_ticket_cleaning,

@@ -2,34 +2,39 @@
 
 import os
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from itertools import count
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from starmart.definitions import sql_definition
 from starmart.incremental.inferred_members import infer_missing_passengers
+from starmart.incremental.ledger import close_sales_ledger
 from starmart.incremental.loads import FIRST_CUT
 from starmart.incremental.ticket_facts import merge_transaction_fact, reload_fact_year
 from starmart.incremental.ticket_versions import current_tickets_table, upsert_ticket_versions
 from starmart.incremental.tier_history import merge_membership_tier_history
 from starmart.jobs import TOPICS
 from starmart.storage import files, versioned
+from starmart.streaming.new_members import stream_new_member_bookings
 from starmart.streaming.sessions import stream_booking_sessions
 from starmart.streaming.tickets import stream_ticket_dedup
 from tests.compare import assert_matches_sql, parquet_files, rows_of
-from tests.made_up import awkward_tables, deliver, write_sources
+from tests.made_up import awkward_tables, deliver, read_tables, write_sources
 
 MERGES = [upsert_ticket_versions, merge_transaction_fact, merge_membership_tier_history]
 ARRIVING = ["ticket_transactions", "membershipjoinrecords"]
 
 
-@pytest.fixture(autouse=True)
+@pytest.fixture
 def many_partitions(monkeypatch):
     """Lay tiny tables out like large ones, so that a batch touches only some partitions."""
-    monkeypatch.setattr(versioned, "_partition_count", lambda rows: 12)
+    monkeypatch.setattr(versioned, "_target_rows", lambda rows: rows // 12 + 1)
 
 
 @contextmanager
@@ -38,7 +43,7 @@ def stopped_at_commit(monkeypatch, number):
     publish, commits = files.publish_json, count(1)
 
     def publish_or_die(*arguments):
-        if next(commits) == number:
+        if "_commits" in arguments[1] and next(commits) == number:
             raise InterruptedError("told to stop")
         publish(*arguments)
 
@@ -53,6 +58,7 @@ def loaded_before(tables, cut):
     return tables | early
 
 
+@pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("job", MERGES)
 def test_merges_resume_after_a_stop_and_take_later_loads(spark, monkeypatch, tmp_path, job):
     tables, cut, target = awkward_tables(), datetime(2014, 4, 1), tmp_path / "out"
@@ -69,6 +75,100 @@ def test_merges_resume_after_a_stop_and_take_later_loads(spark, monkeypatch, tmp
     assert parquet_files(target) == written
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("job", MERGES)
+def test_merges_lose_no_row_however_files_arrive(spark, monkeypatch, tmp_path, job):
+    tables, target = awkward_tables(), tmp_path / "out"
+    source_dir = write_sources(tmp_path / "in", tables | dict.fromkeys(ARRIVING, []))
+    name = ARRIVING[job is merge_membership_tier_history]
+    rows = Random(5).sample(tables[name], len(tables[name]))
+    last = max(row["loadedat"] for row in rows)
+    at_last = [{**row, "loadedat": last} for row in rows[0::4]]
+
+    def assert_complete():
+        assert_matches_sql(job(spark, source_dir, target), source_dir, sql_definition(job))
+
+    # The rows of one moment, split over two runs.
+    for half in (at_last[0::2], at_last[1::2]):
+        deliver(source_dir, name, half)
+        assert_complete()
+    # A file that comes late and holds only older rows.
+    deliver(source_dir, name, [row for row in rows[1::4] if row["loadedat"] < FIRST_CUT])
+    assert_complete()
+    # Shuffled files, one of which arrives while the job is stopped.
+    deliver(source_dir, name, rows[2::4])
+    with stopped_at_commit(monkeypatch, 2):
+        job(spark, source_dir, target)
+    deliver(source_dir, name, rows[3::4])
+    assert_complete()
+
+
+def test_a_loaded_file_must_not_change(spark, tmp_path):
+    sales = [{"transactionid": sale, "loadedat": FIRST_CUT} for sale in range(9)]
+    for folder, rows in (("before", sales[:1]), ("after", sales)):
+        deliver(tmp_path / folder, "ticket_transactions", rows)
+    upsert_ticket_versions(spark, tmp_path / "before", tmp_path / "out")
+    with pytest.raises(ValueError, match="0000.parquet has changed"):
+        upsert_ticket_versions(spark, tmp_path / "after", tmp_path / "out")
+
+
+@pytest.mark.parametrize(
+    "job", [*MERGES, stream_ticket_dedup, stream_booking_sessions, stream_new_member_bookings]
+)
+def test_a_day_costs_little_after_the_table_has_grown_thirtyfold(spark, sample_dir, tmp_path, job):
+    tables, target = read_tables(sample_dir), tmp_path / "out"
+    start, day = datetime(2005, 3, 1), datetime(2013, 12, 30)
+    source_dir = write_sources(tmp_path / "in", loaded_before(tables, start))
+    sizes = [job(spark, source_dir, target).count()]
+    for first, stop in ((start, day), (day, day + timedelta(1))):
+        for name in ARRIVING:
+            rows = [row for row in tables[name] if first <= row["loadedat"] < stop]
+            years_late = {**min(tables[name], key=lambda row: row["loadedat"]), "loadedat": first}
+            deliver(source_dir, name, [*rows, years_late])
+        before = parquet_files(target)
+        sizes.append((result := job(spark, source_dir, target)).count())
+    written = sum(pq.read_metadata(file).num_rows for file in parquet_files(target) - before)
+    assert sizes[1] > 30 * sizes[0] and 0 < written < sizes[1] / 4
+    assert_matches_sql(result, source_dir, sql_definition(job))
+
+
+@pytest.mark.parametrize("job", TOPICS["Streams"])
+def test_a_batch_is_read_once_and_leaves_no_scratch(spark, monkeypatch, tmp_path, job):
+    tables, shared = awkward_tables(), Path(spark.conf.get("spark.checkpoint.dir"))
+    source_dir = write_sources(tmp_path / "in", tables)
+    deliver(source_dir, "ticket_transactions", tables["ticket_transactions"])
+    before, rows_read, stop = set(shared.iterdir()), set(), StreamingQuery.stop
+
+    def note_and_stop(query):
+        for batch in query.recentProgress:
+            rows_read.update(source.numInputRows for source in batch.sources)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", note_and_stop)
+    job(spark, source_dir, tmp_path / "out", files_per_batch=1)
+    assert any(rows_read) and rows_read <= {0, *(len(tables[name]) for name in ARRIVING)}
+    assert set(shared.iterdir()) == before
+
+
+def test_the_ledger_never_reopens_a_month(spark, monkeypatch, tmp_path):
+    def close(*deliveries):
+        rows = [
+            {"transactionid": sale, "totalpaid": paid, "loadedat": datetime(2014, month, day)}
+            for sale, paid, month, day in deliveries
+        ]
+        deliver(tmp_path, "ticket_transactions", rows)
+        ledger = close_sales_ledger(spark, tmp_path, tmp_path / "out")
+        return rows_of(ledger.select("close_month", "transactionid", "entry", "amount"))
+
+    january = close((1, 90, 1, 5), (1, 100, 1, 6), (2, 50, 1, 9), (2, 50, 1, 20))
+    assert january == [(date(2014, 1, 1), 1, "sale", 100), (date(2014, 1, 1), 2, "sale", 50)]
+    # An amendment, a straggler that is already outdated, and a sale that missed its month.
+    with stopped_at_commit(monkeypatch, 2):
+        close((1, 70, 2, 1), (2, 60, 1, 10), (3, 30, 1, 2))
+    february = [(1, "correction", 70), (1, "reversal", -100), (3, "sale", 30)]
+    assert close() == close() == january + [(date(2014, 2, 1), *entry) for entry in february]
+
+
 def test_readers_see_whole_batches_after_a_stop(spark, monkeypatch, awkward_dir, tmp_path):
     with stopped_at_commit(monkeypatch, 2):
         upsert_ticket_versions(spark, awkward_dir, tmp_path / "out")
@@ -101,6 +201,7 @@ def test_placeholders_are_only_ever_appended(spark, tmp_path):
     assert written < parquet_files(target)
 
 
+@pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("job", TOPICS["Streams"])
 def test_streams_take_rows_in_any_order_across_stops(spark, monkeypatch, tmp_path, job):
     tables = awkward_tables()
@@ -127,7 +228,7 @@ def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path):
 
 
 def test_a_late_purchase_joins_sessions_across_partitions(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(versioned, "_partition_count", lambda rows: 3650)
+    monkeypatch.setattr(versioned, "_target_rows", lambda rows: 1)
     before, between, after = (
         datetime(2013, 12, 31, 23, 40),
         datetime(2014, 1, 1, 0, 10),
@@ -139,5 +240,9 @@ def test_a_late_purchase_joins_sessions_across_partitions(spark, monkeypatch, tm
         deliver(tmp_path, "ticket_transactions", purchases)
         return rows_of(stream_booking_sessions(spark, tmp_path, tmp_path / "out"))
 
-    assert len(sessions_after(before, after)) == 2
-    assert sessions_after(between) == [(1, before, after, 3, 15)]
+    all_week = [datetime(2015, 1, 1) + timedelta(minutes=30 * step) for step in range(337)]
+    assert len(sessions_after(before, after, *all_week[:-1])) == 3
+    assert sessions_after(between, all_week[-1]) == [
+        (1, before, after, 3, 15),
+        (1, all_week[0], all_week[-1], 337, 1685),
+    ]

@@ -53,6 +53,10 @@ JOBS_AT_RISK = [
     "upsert_ticket_versions",
     "reload_fact_year",
     "merge_membership_tier_history",
+    "close_sales_ledger",
+    "erase_inactive_passengers",
+    "recognise_membership_revenue",
+    "aggregated_oldest_business",
     "stream_ticket_cleaning",
     "stream_booking_sessions",
     "stream_new_member_bookings",
