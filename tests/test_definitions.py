@@ -1,11 +1,13 @@
 """Every job that SQL can state returns what its statement does."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from importlib.resources import files
 from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starmart.analytics.spend import passenger_running_spend
 from starmart.analytics.trips import passenger_trips
@@ -24,7 +26,21 @@ SOURCES = ["sample_dir", "awkward_dir", "empty_dir"]
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, request):
+def checked_writes():
+    """Check the plan of everything that a job stores, since its result is then a bare scan."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_scalable_plan(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request, checked_writes):
     """The comparisons of all selected tests, which run side by side to save time."""
 
     def compare(job, source_dir):
@@ -38,16 +54,18 @@ def comparisons(spark, request):
         if item.function is test_job_matches_its_statement
     ]
     pool = ThreadPoolExecutor(6)
-    yield {
-        (job, sources): pool.submit(compare, job, request.getfixturevalue(sources))
-        for job, sources in selected
-    }
+    started = {}
+    for job, sources in selected:
+        with suppress(pytest.skip.Exception):
+            started[job, sources] = pool.submit(compare, job, request.getfixturevalue(sources))
+    yield started
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("sources", SOURCES)
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_job_matches_its_statement(comparisons, job, sources):
+def test_job_matches_its_statement(comparisons, request, job, sources):
+    request.getfixturevalue(sources)
     comparisons[job, sources].result()
 
 
