@@ -56,13 +56,13 @@ class LanguageModels:
         odds = np.exp((lowest[:, None] - entropies) * evidence[:, None])
         usual = np.array([*(model.entropy for model in self.models.values()), 0])
         misfit = np.round((lowest - usual[best]) * np.sqrt(evidence), _MISFIT_DECIMALS)
-        limits = np.array([*(self.misfit_limits.get(name, np.inf) for name in self.models), -np.inf])
+        limits = [self.misfit_limits.get(name, np.inf) for name in self.models]
         return arrays.records(
             lang_pred=pa.array([*self.models, UNDETERMINED]).take(best),
             confidence=np.where(unknown, 0, 1 / odds.sum(axis=1)),
             cross_entropy=pa.array(lowest, mask=unknown),
             misfit=pa.array(misfit, mask=unknown),
-            rejected=misfit > limits[best],
+            rejected=misfit > np.array([*limits, -np.inf])[best],
         )
 
     def _cross_entropies(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:

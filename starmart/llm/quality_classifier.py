@@ -161,8 +161,8 @@ def _fit(
         return np.column_stack(columns).astype(np.float32)
 
     def fit_share(rows: pa.Table) -> pa.Table:
-        own = _matrix(rows.sort_by("features")["features"])
-        return pa.table({"vector": [_descend(standardised(shared.value), standardised(own), slopes)]})
+        own = standardised(_matrix(rows.sort_by("features")["features"]))
+        return pa.table({"vector": [_descend(standardised(shared.value), own, slopes)]})
 
     dealt = web.withColumn("share", F.pmod(F.xxhash64("features"), shares)).groupBy("share")
     average = _combine(dealt.applyInArrow(fit_share, "vector array<double>"), F.avg)

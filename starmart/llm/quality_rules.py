@@ -52,7 +52,7 @@ _WINDOW_WORDS = 3
 _BELIEF, _BELIEF_WEIGHT = 0.8, 10
 # Rules are not quite independent, so their agreement must not make any of them infallible.
 _ACCURACY_RANGE = 0.5, 0.99
-_TOLERANCE = 1e-9
+_TOLERANCE = 1e-7
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,7 @@ def with_quality_signals(docs: DataFrame) -> DataFrame:
     `n_symbols`            any of the characters `#*$%&|<>`
     `n_exclamations`       exclamation marks
     `n_sentences`          full stops and question marks before a capital or the end of the text
-    `n_odd_words`          words that neither end in a letter or digit nor in one mark after such
+    `n_odd_words`          words that end in punctuation, but for one mark after a letter or digit
     `n_dup_lines`          lines with a word that equal an earlier line
     `n_repeat_words`       words in a three-word window that occurs twice or more in the text
     """

@@ -35,7 +35,7 @@ _CUT = """struct<
     text: binary, repeated_words: long, removed_words: long,
     removed_spans: array<struct<start: long, stop: long>>
 >"""
-_WINDOWS_PER_BUCKET = 1_000_000
+_WINDOWS_PER_BUCKET, _SUFFIXES_PER_BATCH = 1_000_000, 10_000
 
 
 def drop_repeated_passages(
@@ -147,35 +147,44 @@ def _minimisers(texts: list[bytes], length: int, anchor: int) -> pa.ListArray:
 def _read_suffixes(
     batches: Iterator[pa.RecordBatch], length: int, anchor: int
 ) -> Iterator[pa.RecordBatch]:
-    """The words from each minimiser on and, backwards, those before it, as far as its windows go."""
     for batch in batches:
         texts = batch["text"].to_pylist()
         for chunk in arrays.chunks(texts):
             words, rows = arrays.Words(texts[chunk]), batch[chunk]
             padded = np.pad(words.hashes().astype(np.uint32), length)
             around = np.lib.stride_tricks.sliding_window_view(padded, 2 * length)
-            owners = rows["minimisers"].value_parent_indices().to_numpy()
-            found = pa.RecordBatch.from_struct_array(rows["minimisers"].flatten())
-            fields = {name: found[name].to_numpy() for name in found.schema.names}
-            context = around[words.bounds[owners] + fields["position"]]
-            reach_left = fields["position"] - fields["start"]
-            reach_right = length + fields["windows"] - 1 - reach_left
-            distances = np.arange(-length, length)
-            context *= (distances >= -reach_left[:, None]) & (distances < reach_right[:, None])
-            yield pa.record_batch(
+            owners = rows["minimisers"].value_parent_indices()
+            found = pa.Table.from_struct_array(rows["minimisers"].flatten())
+            suffixes = pa.table(
                 {
                     **{name: rows[name].take(owners) for name in ("rank", "key")},
-                    **fields,
-                    "suffix": arrays.packed(context[:, length:]),
-                    "before": arrays.packed(context[:, anchor - 1 : length][:, ::-1]),
+                    **dict(zip(found.column_names, found.columns)),
+                    "text_start": words.bounds[owners],
                 }
             )
+            for some in suffixes.to_batches(_SUFFIXES_PER_BATCH):
+                yield _with_words(some, around, anchor)
+
+
+def _with_words(suffixes: pa.RecordBatch, around: np.ndarray, anchor: int) -> pa.RecordBatch:
+    """Add the `suffix` and, backwards, the words `before` it, each as far as its windows reach."""
+    text_start, position, start, windows = (
+        suffixes[name].to_numpy() for name in ("text_start", "position", "start", "windows")
+    )
+    context, length = around[text_start + position], around.shape[1] // 2
+    places = position[:, None] + np.arange(-length, length, dtype=np.int32)
+    context *= (places >= start[:, None]) & (places < (start + windows + length - 1)[:, None])
+    return (
+        suffixes.drop_columns("text_start")
+        .append_column("suffix", arrays.packed(context[:, length:]))
+        .append_column("before", arrays.packed(context[:, anchor - 1 : length][:, ::-1]))
+    )
 
 
 def _compare_suffixes(
     batches: Iterator[pa.RecordBatch], length: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Spans for the windows that each batch of sorted suffixes settles, and the others by bucket."""
+    """Spans for the windows that a batch of sorted suffixes settles, and the others by bucket."""
     for batch in batches:
         rank, key, anchor, start, windows, occurrences = (
             batch[name].to_numpy()
@@ -197,10 +206,10 @@ def _compare_suffixes(
             later=later[firsts],
         )
 
-        open_ones = np.flatnonzero(has_more[owners] & ~later)
-        open_ones = open_ones[np.argsort(digests[open_ones] % buckets)]
-        of = owners[open_ones]
-        table = np.column_stack([digests[open_ones], anchor[of], rank[of], key[of], starts[open_ones]])
+        pending = np.flatnonzero(has_more[owners] & ~later)
+        pending = pending[np.argsort(digests[pending] % buckets)]
+        of = owners[pending]
+        table = np.column_stack([digests[pending], anchor[of], rank[of], key[of], starts[pending]])
         firsts, _ = arrays.runs(table[:, 0] % buckets)
         unsettled = arrays.records(
             bucket=table[firsts, 0] % buckets,

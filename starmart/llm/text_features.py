@@ -8,6 +8,7 @@ import numpy as np
 
 from starmart.llm import arrays
 
+# The first bytes of non-ASCII characters count as lower case.
 _BYTE_CLASSES = [
     string.ascii_lowercase.encode() + bytes(range(0xC0, 0x100)),
     string.ascii_uppercase.encode(),
@@ -25,7 +26,7 @@ WORD_BUCKETS = 128
 
 
 def text_features(texts: Sequence[bytes]) -> np.ndarray:
-    """One row for each text: `STYLE_FEATURES` and then `WORD_BUCKETS` numbers, all 0 if it is empty.
+    """For each text, `STYLE_FEATURES` and then `WORD_BUCKETS` numbers, all 0 if it is empty.
 
     Style is the shares of kinds of characters, of word lengths and of repeated words and phrases,
     and the length. The buckets hold the shares of hashed words. Shares enter by their square roots,
@@ -46,7 +47,8 @@ def text_features(texts: Sequence[bytes]) -> np.ndarray:
     membership = np.zeros((256, len(_BYTE_CLASSES)))
     for column, members in enumerate(_BYTE_CLASSES):
         membership[list(members), column] = 1
-    by_byte = np.stack([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts])
+    as_bytes = (np.frombuffer(text, np.uint8) for text in texts)
+    by_byte = np.stack([np.bincount(data, minlength=256) for data in as_bytes])
     per_byte = by_byte @ membership / np.maximum(by_byte.sum(axis=1), 1)[:, None]
     word_counts = np.column_stack(
         [

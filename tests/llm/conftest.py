@@ -21,7 +21,7 @@ def _write(folder: Path, rows: list[tuple], labels: list[tuple]) -> str:
 @pytest.fixture(scope="session")
 def odd_corpus_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     rows = [*odd_rows(), *((seed, prose(seed, 90), "en", "news") for seed in range(12))]
-    labels = [(None, 1), (9001, 1), (9009, None), (9009, 0), *((seed // 2, 1) for seed in range(20))]
+    labels = [(None, 1), (9001, 1), (9009, None), (9009, 0), *((n // 2, 1) for n in range(20))]
     return _write(tmp_path_factory.mktemp("odd-corpus"), rows, labels)
 
 

@@ -53,7 +53,8 @@ def test_probabilities_follow_the_definition_and_sum_to_one():
     expected = [math.log(by_definition(counts, ngram)) for ngram in asked]
     assert log_probabilities([model], codes(asked))[0] == pytest.approx(expected, abs=1e-5)
     for context in ("ba", "a ", "??"):
-        *seen, unseen = np.exp(log_probabilities([model], codes(context + c for c in [*set(text), "ж"]))[0])
+        continued = codes(context + character for character in [*set(text), "ж"])
+        *seen, unseen = np.exp(log_probabilities([model], continued)[0])
         assert sum(seen) + unseen * (0x110000 - len(seen)) == pytest.approx(1)
 
 
@@ -72,13 +73,14 @@ def test_unseen_texts_are_identified_and_unknown_languages_rejected(spark, max_n
     assert np.mean([row["lang_pred"] == row["lang"] for row in unseen]) > 0.99
     assert 0.005 < np.mean([row["rejected"] for row in unseen]) < 0.09
     foreign = [(n, prose(n, 40, "yx jü qq wr ck sz".split())) for n in range(30)]
-    assert all(row["rejected"] for row in records(identify_language(documents(spark, foreign), models)))
+    assert identify_language(documents(spark, foreign), models).where("NOT rejected").isEmpty()
 
 
 def test_the_end_of_a_long_text_counts(spark):
     models = train_language_models(speakers(spark, range(90)))
     text = prose(1, 50_000) + prose(2, 200_000, LANGUAGES["three"])
-    assert records(identify_language(documents(spark, [(1, text)]), models))[0]["lang_pred"] == "three"
+    (row,) = records(identify_language(documents(spark, [(1, text)]), models))
+    assert row["lang_pred"] == "three"
 
 
 def test_odd_rows_and_clashing_columns(spark):

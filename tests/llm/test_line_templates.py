@@ -26,7 +26,7 @@ def test_templates_with_variable_fields_go_and_all_else_stays(spark):
             body.append("Only four pages have this line")
         boilerplate = [
             "Accept all cookies",
-            f"Posted by {name(seed)} in the forum on {['Monday', 'Friday', 'Sunday'][seed % 3]} night",
+            f"Posted by {name(seed)} in the forum on {['Mon', 'Fri', 'Sun'][seed % 3]} night",
             f"{2000 + seed}-01-0{seed % 9}  page {seed} of {seed + 3}\r",
         ]
         return "\n".join([boilerplate[0], *body, *boilerplate[1:]]), "\n".join(body)
@@ -60,4 +60,5 @@ def test_odd_rows_and_clashing_columns(spark):
     corpus.assert_carried(docs, result, replaced=["lines_removed"])
     expected = [(row[0], row[1], 0) for row in odd_rows()]
     expected += 2 * [(seed or None, prose(seed, 20), 1) for seed in range(6)]
-    assert_same_rows([(row["doc_id"], row["text"], row["lines_removed"]) for row in result], expected)
+    found = [(row["doc_id"], row["text"], row["lines_removed"]) for row in result]
+    assert_same_rows(found, expected)

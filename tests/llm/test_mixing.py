@@ -42,7 +42,8 @@ def test_targets_are_reshared_and_met(spark):
     totals = {source: sum(size or 0 for size in own) for source, own in sizes.items()}
     targets = reshared(totals, weights | {"unweighted": 0})
     for source, rows in mixed(spark, sizes, weights).items():
-        assert [row["target"] for row in rows] == pytest.approx([targets[source]] * len(sizes[source]))
+        assert len(rows) == len(sizes[source])
+        assert all(row["target"] == pytest.approx(targets[source]) for row in rows)
         assert {row["source_size"] for row in rows} == {totals[source]}
         taken = sum(row["copies"] * (row["size"] or 0) for row in rows)
         assert abs(taken - targets[source]) <= 150

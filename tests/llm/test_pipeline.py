@@ -7,13 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from starmart.llm.queries import SEQUENCE_TOKENS, token_pieces
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, odd_rows, prose, records
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
-    clean = [(n, f"{prose(n, 200)}\nSee page {n} of the shop", "en", "ab"[n % 2]) for n in range(40)]
-    rejected = [(100, "Too short.", "en", "b"), (101, prose(101, 200).replace(" ", "### "), "en", "b")]
+    clean = [(n, f"{prose(n, 200)}\nSee shop page {n}", "en", "ab"[n % 2]) for n in range(40)]
+    junk = prose(101, 200).replace(" ", "### ")
+    rejected = [(100, "Too short.", "en", "b"), (101, junk, "en", "b")]
     copies = [(102, clean[1][1], "en", "b"), (103, edited(prose(3, 200), 1, 0), "en", "b")]
     pq.write_table(corpus.table(clean + rejected + copies), tmp_path / "documents.parquet")
     packed = records(corpus_pipeline.run(spark, str(tmp_path)))
@@ -23,10 +25,10 @@ def test_every_stage_takes_effect(spark, tmp_path):
     # The weights 1 and 2 share out 40 documents of equal size.
     assert sorted(taken[n] for n in range(0, 40, 2)) == [0] * 7 + [1] * 13
     assert sorted(taken[n] for n in range(1, 40, 2)) == [1] * 13 + [2] * 7
-    bodies = documents(spark, [(n, prose(n, 200)) for n in taken])
-    expected = {row["doc_id"]: row["token_ids"] for row in records(corpus_pipeline.token_pieces(bodies))}
+    bodies = token_pieces(documents(spark, [(n, prose(n, 200)) for n in taken]))
+    expected = {row["doc_id"]: row["token_ids"] for row in records(bodies)}
     assert all(row["token_ids"] == expected[row["doc_id"]] for row in packed)
-    fewest = ceil(sum(row["length"] for row in packed) / corpus_pipeline.SEQUENCE_TOKENS)
+    fewest = ceil(sum(row["length"] for row in packed) / SEQUENCE_TOKENS)
     assert len({row["sequence_id"] for row in packed}) in (fewest, fewest + 1)
 
 

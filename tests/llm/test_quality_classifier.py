@@ -30,8 +30,8 @@ def test_estimates_the_prior_and_sorts_unseen_texts(spark, monkeypatch, good_ten
 
 
 def test_the_trusted_texts_decide_what_is_good(spark):
-    other = "qué ña ci ón ar ez".split()
-    web = documents(spark, [(n, prose(n, 100, other) if n % 2 else prose(n, 100)) for n in range(300)])
+    dialects = corpus.SYLLABLES, "qué ña ci ón ar ez".split()
+    web = documents(spark, [(n, prose(n, 100, dialects[n % 2])) for n in range(300)])
     for parity in (0, 1):
         model = train_quality_model(web.where(f"doc_id % 2 = {parity} AND doc_id < 150"), web)
         scored = records(score_quality(web.where("doc_id >= 150"), model))

@@ -38,8 +38,9 @@ def test_quoted_passages(spark, configure, batch_rows):
     # Tiny batches cut the suffixes of most minimisers apart, as happens to very common ones.
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
     rng, source = random.Random(1), words(prose(0, 300))
-    quotes = [source[(start := rng.randrange(200)) : start + rng.randint(45, 90)] for _ in range(40)]
-    texts = [f"{prose(n + 1, n)} {' '.join(q)}\n{prose(n + 99, n % 7)}" for n, q in enumerate(quotes)]
+    starts = [rng.randrange(200) for _ in range(40)]
+    quotes = [" ".join(source[start : start + rng.randint(45, 90)]) for start in starts]
+    texts = [f"{prose(n + 1, n)} {quote}\n{prose(n + 99, n % 7)}" for n, quote in enumerate(quotes)]
     texts += [edited(prose(500, 400), 4, seed) for seed in range(6)] + ["ha " * 130, "a b c " * 60]
     assert_equals_brute_force(spark, texts, 50, 8)
 
@@ -60,4 +61,5 @@ def test_odd_rows_and_clashing_columns(spark):
     copy_without_id = None, prose(9009, 80)
     expected = [(*row[:2], 0) for row in odd_rows() if row[:2] != copy_without_id]
     expected += [(None, "", 80), (9100, " Before\t\nafter é ", 60)]
-    assert_same_rows([(row["doc_id"], row["text"], row["removed_words"]) for row in result], expected)
+    found = [(row["doc_id"], row["text"], row["removed_words"]) for row in result]
+    assert_same_rows(found, expected)
