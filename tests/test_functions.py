@@ -16,7 +16,13 @@ from starmart.functions.dates import (
     wall_clock,
 )
 from starmart.functions.geo import EARTH_RADIUS_KM, great_circle_km, position
-from starmart.functions.numbers import format_amount, magnitude_slot, precise_ratio, ratio
+from starmart.functions.numbers import (
+    format_amount,
+    magnitude_slot,
+    precise_ratio,
+    range_index,
+    ratio,
+)
 from starmart.functions.text import decode_labels, match_form
 from starmart.warehouse.rules import Level, age_band, current_flag, fare_class, flight_type
 
@@ -128,3 +134,8 @@ def test_great_circle(evaluate):
     same_place, *others = evaluate(km_along_equator, [179.5, -179.5, -0.5])
     assert same_place == 0 and others == pytest.approx([half_way / 180, half_way])
     assert evaluate(km_along_equator, [180.5, float("nan"), None]) == [None] * 3
+
+
+def test_range_index(evaluate):
+    firsts, numbers = [-(2**63), -5, 0, 10, 2**63 - 1], [None, -6, -5, 9, 10, 2**62, 2**63 - 1]
+    assert evaluate(lambda number: range_index(number, firsts), numbers) == [0, 0, 1, 2, 3, 3, 4]

@@ -26,11 +26,16 @@ from starmart.operators.quality import (
     orphans,
 )
 from starmart.operators.quantiles import with_quantiles
-from starmart.operators.sequences import with_global_rank, with_run_numbers, with_running_totals
+from starmart.operators.sequences import (
+    with_global_rank,
+    with_row_numbers,
+    with_run_numbers,
+    with_running_totals,
+)
 from starmart.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys
 from starmart.operators.windows import top_k_with_ties
 from tests.compare import assert_same_rows, rows_of
-from tests.plans import physical_plan
+from tests.plans import physical_plan, shuffled_rows_per_task
 
 
 @pytest.fixture
@@ -176,3 +181,13 @@ def test_nested_and_touching_intervals_merge(table):
     intervals = [(*span, 1) for span in spans]
     merged = merge_intervals(table("k a b n", intervals), ["k"], "a", "b", F.lit(1), sums=["n"])
     assert rows_of(merged) == [(1, 1, 22, 4), (1, 24, 24, 1), (2, 5, 6, 1)]
+
+
+def test_row_numbers_are_gapless_and_split_a_run_of_ties(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(3000, numPartitions=12).selectExpr("if(id % 2 = 0, 7, id) AS value")
+    with shuffled_rows_per_task(spark) as per_task:
+        numbered, count = with_row_numbers(rows, [F.desc("value")], "number")
+    values = sorted((value for (value,) in rows_of(rows)), reverse=True)
+    assert rows_of(numbered.select("number", "value")) == list(enumerate(values))
+    assert count == 3000 and max(per_task) < 750
