@@ -85,7 +85,8 @@ def _varied(lines: DataFrame, min_texts: int) -> DataFrame:
         ((F.count("*") >= min_texts) & (F.min("template") < F.max("template"))).alias("varied")
     )
     candidates = join_summary(lines, leaves.where("varied"), "leaf", "left_semi")
-    return candidates.select("leaf", "template", "tokens").distinct()
+    # Grouping by the leaf as well would tie a hot leaf to the one task that the join gives it.
+    return candidates.groupBy("template", "tokens").agg(F.min("leaf").alias("leaf"))
 
 
 def _merge_templates(
