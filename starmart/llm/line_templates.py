@@ -32,6 +32,7 @@ _TEMPLATES = "template long, merged long, leaf long, tokens binary"
 _TOKEN, _WILDCARD = np.uint16, 0
 # In a line with fewer words than this that are free of digits, the numbers are the content.
 _LEAST_WORDING = 1 / 4
+_SORT_ORDERS = 4
 
 
 def drop_template_lines(
@@ -47,12 +48,13 @@ def drop_template_lines(
     share `similarity` of their places. Words with a digit are variable from the start.
 
     Exact copies and repeated rows count as one text and are treated alike. A text that would lose
-    most of its words is a near copy rather than a page with boilerplate. It keeps the templates that
-    no smaller `doc_id` has, so that its content is not lost altogether. Lines without words always
-    stay, and a null text stays null.
+    most of its words is a near copy rather than a page with boilerplate. It keeps the templates
+    that no smaller `doc_id` has, so that its content is not lost altogether. Lines without words
+    always stay, and a null text stays null.
 
     A leaf with more than `leaf_capacity` different lines is sorted and parsed in slices of that
-    size. The slices' templates are then sorted from their other end and parsed once more.
+    size. The slices' templates are parsed again, sorted from each quarter of the line in turn, so
+    that lines which a variable word has kept apart still meet.
     """
     if not (min_texts >= 2 and 0 < similarity <= 1 and leading_words >= 0 and leaf_capacity >= 2):
         raise ValueError("min_texts and leaf_capacity start at 2, and similarity is in (0, 1]")
@@ -93,17 +95,21 @@ def _merge_templates(
     lines: DataFrame, similarity: float, capacity: int, scratch: Scratch
 ) -> DataFrame:
     """Which `template`, at first a single line, ends up `merged` into which."""
-    first = _parse(scratch.store(lines, "varied-lines"), similarity, capacity, scratch)
-    first, unfinished = scratch.store_and_measure(first, "templates", F.count("tokens"))
-    merges = first.select("template", "merged")
-    if not unfinished:
-        return merges
-    from_slices = first.where("tokens IS NOT NULL").drop("merged")
-    second = _parse(from_slices, similarity, capacity, scratch).select(
-        *named(merged=F.col("template"), final=F.col("merged"))
-    )
-    merges = merges.join(second, "merged", "left")
-    return merges.select("template", F.coalesce("final", "merged").alias("merged"))
+    pending, merges = scratch.store(lines, "varied-lines"), None
+    for _ in range(_SORT_ORDERS):
+        parsed = _parse(pending, similarity, capacity, scratch)
+        parsed, from_slices = scratch.store_and_measure(parsed, "templates", F.count("tokens"))
+        step = parsed.select("template", "merged")
+        merges = step if merges is None else _chained(merges, step)
+        if not from_slices:
+            break
+        pending = parsed.where("tokens IS NOT NULL").drop("merged")
+    return merges
+
+
+def _chained(merges: DataFrame, later: DataFrame) -> DataFrame:
+    both = merges.join(later.toDF("merged", "final"), "merged", "left")
+    return both.select("template", F.coalesce("final", "merged").alias("merged"))
 
 
 def _parse(lines: DataFrame, similarity: float, capacity: int, scratch: Scratch) -> DataFrame:
@@ -169,22 +175,23 @@ def _split_lines(texts: list[bytes], leading: int) -> pa.ListArray:
 
 
 def _parse_leaves(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """Name each line's template after its first line. A slice also hands its templates on."""
+    """Name each line's template after its first line. A slice hands its templates on, rotated."""
 
     def parsed(leaf: pa.RecordBatch) -> dict[str, list]:
         tokens = arrays.unpacked(leaf["tokens"], _TOKEN, 1).reshape(len(leaf), -1)
         founders, templates = _cluster(tokens, ceil(round(similarity * tokens.shape[1], 9)))
         keys = leaf["template"].to_numpy()
         handed_on = templates if leaf["slice"][0].as_py() >= 0 else {}
-        backwards = {line: template[::-1].tobytes() for line, template in handed_on.items()}
+        turn = ceil(tokens.shape[1] / _SORT_ORDERS)
+        rotated = {line: np.roll(template, turn).tobytes() for line, template in handed_on.items()}
         return {
             "template": keys.tolist(),
             "merged": keys[founders].tolist(),
             "leaf": leaf["leaf"].to_numpy().tolist(),
-            "tokens": [backwards.get(line) for line in range(len(leaf))],
+            "tokens": [rotated.get(line) for line in range(len(leaf))],
         }
 
-    schema = pa.schema(dict.fromkeys(["template", "merged", "leaf"], "int64") | {"tokens": "binary"})
+    schema = pa.schema(dict(template="int64", merged="int64", leaf="int64", tokens="binary"))
     for batch in arrays.batched(map(parsed, arrays.sorted_groups(batches, "leaf", "slice"))):
         yield batch.cast(schema)
 

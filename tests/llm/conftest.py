@@ -32,4 +32,6 @@ def empty_corpus_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def tokenizer_dir() -> Path:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to the folder that holds the vocabularies")
     return Path(os.environ["TOKENIZER_DIR"])

@@ -52,6 +52,13 @@ def test_a_crowded_leaf_is_parsed_in_slices(spark, leaf_capacity):
     assert cleaned(spark, texts, leaf_capacity=leaf_capacity) == bodies
 
 
+def test_a_rare_template_is_found_among_the_unrelated_lines_of_a_crowded_leaf(spark):
+    bodies = [f"Written by {prose(seed, 10)}\n{prose(seed + 500, 40)}" for seed in range(400)]
+    credit = "\nWritten by {} for the daily paper and then checked by {}"
+    texts = [body + credit.format(prose(n, 1), name(n)) * (n < 6) for n, body in enumerate(bodies)]
+    assert cleaned(spark, texts, leaf_capacity=20) == bodies
+
+
 def test_odd_rows_and_clashing_columns(spark):
     footed = [(seed or None, f"{prose(seed, 20)}\nAll rights reserved") for seed in range(6)]
     names = "lines", "line", "template", "lines_removed"

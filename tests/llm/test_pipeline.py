@@ -11,6 +11,8 @@ from starmart.llm.queries import SEQUENCE_TOKENS, token_pieces
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, odd_rows, prose, records
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 
 def test_every_stage_takes_effect(spark, tmp_path):
     clean = [(n, f"{prose(n, 200)}\nSee shop page {n}", "en", "ab"[n % 2]) for n in range(40)]

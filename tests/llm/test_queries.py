@@ -27,6 +27,7 @@ def column_by_id(folder, table, column):
     return dict(zip(read["doc_id"].to_pylist(), read[column].to_pylist()))
 
 
+@pytest.mark.usefixtures("tokenizer_dir")
 @pytest.mark.parametrize("job", [*PER_DOCUMENT, queries.packing_manifest])
 def test_odd_and_empty_tables(spark, odd_corpus_dir, empty_corpus_dir, job):
     result, empty = job(spark, odd_corpus_dir), job(spark, empty_corpus_dir)
