@@ -9,6 +9,7 @@ The draw comes down to one cut-off rank for each source, so the texts are never
 """
 
 from collections.abc import Callable, Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,6 @@ from starmart.operators.frames import named
 from starmart.operators.sequences import with_running_totals
 from starmart.storage.scratch import materialize, scratch_space
 
-# Running totals are taken in slices that each span a factor of e to the power of one over this.
-_SLICES_PER_LOG = 1024
-
 
 def word_count() -> Column:
     """The number of words in the text, which is the usual `size` of a document."""
@@ -55,16 +53,18 @@ def mix_sources(
     size = F.greatest(F.col("size").cast("long"), F.lit(0))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 12) + 0.5) / 2.0**52
     with scratch_space(docs.sparkSession) as scratch:
-        units = scratch.store(docs.select("source", *named(size=size, uniform=uniform)), "units")
+        units = docs.select("source", *named(size=size, uniform=uniform))
+        units, rows = scratch.store_and_measure(units, "units", F.count("*"))
         sources, total = scratch.store_and_measure(
             units.groupBy("source").agg(F.sum("size").alias("size")), "sources", F.sum("size")
         )
-        targets = _targets(sources, weights, budget * (total or 0), max_copies)
+        targets = _targets(sources, weights, budget * (total or 0), max_copies, rows)
         targets = scratch.store(targets, "targets")
         units = units.where("size > 0").withColumn("importance", importance(F.col("size")))
-        rates = _capped_rates(_beside(units, targets), cap=1, within=["source"])
+        rates = _capped_rates(_beside(units, targets), cap=1, within=["source"], rows=rows)
         rated = scratch.store(_beside(targets, rates), "rates")
-        plan = materialize(_beside(rated, _cutoffs(_beside(units, rated), fixed_count)), "mix")
+        cutoffs = _cutoffs(_beside(units, rated), fixed_count, rows)
+        plan = materialize(_beside(rated, cutoffs), "mix")
 
     def columns(source: Column) -> dict[str, Column]:
         rank = _rank(uniform, _chance(source["rate"], importance(size)))
@@ -91,7 +91,9 @@ def _beside(rows: DataFrame, per_source: DataFrame) -> DataFrame:
     return with_findings(rows, per_source, on, lambda found: {name: found[name] for name in names})
 
 
-def _targets(sources: DataFrame, weights: DataFrame, total: float, max_copies: int) -> DataFrame:
+def _targets(
+    sources: DataFrame, weights: DataFrame, total: float, max_copies: int, rows: int
+) -> DataFrame:
     """Each source's `target`, as `whole_copies` of it and a `quota` that remains to be drawn."""
     size = F.col("size")
     weighted = _beside(sources, weights.select("source", F.col("weight").cast("double")))
@@ -99,7 +101,7 @@ def _targets(sources: DataFrame, weights: DataFrame, total: float, max_copies: i
     sharing = weighted.where("importance > 0")
     (room,) = sharing.agg(F.sum(size)).first()
     shared = sharing.withColumns({"quota": F.lit(total), "source_size": F.lit(room or 0)})
-    (rate,) = _capped_rates(shared, max_copies, within=[]).first()
+    (rate,) = _capped_rates(shared, max_copies, within=[], rows=rows).first()
 
     wanted = F.greatest(F.col("weight") * (rate or 0.0), F.lit(0.0))
     target = F.least(wanted, (max_copies * size).cast("double"))
@@ -110,22 +112,22 @@ def _targets(sources: DataFrame, weights: DataFrame, total: float, max_copies: i
     )
 
 
-def _capped_rates(rows: DataFrame, cap: int, within: Sequence[str]) -> DataFrame:
+def _capped_rates(units: DataFrame, cap: int, within: Sequence[str], rows: int) -> DataFrame:
     """The `rate` at which the sum of `size * min(cap, rate * importance)` meets a group's `quota`.
 
     `source_size` is the group's total size. Every guess at which importance the cap sets in
     overstates that sum and so understates the rate, but for the right guess, which is exact.
     """
-    levels = rows.groupBy(*within, "quota", "source_size", "importance").agg(
+    levels = units.groupBy(*within, "quota", "source_size", "importance").agg(
         F.sum("size").alias("size")
     )
     up_to_here = {"free_size": F.col("size"), "free_mass": F.col("size") * F.col("importance")}
-    guesses = with_running_totals(levels, up_to_here, ["importance"], _slice("importance"), within)
+    guesses = _totals_along(levels, "importance", up_to_here, within, rows)
     left_over = F.col("quota") - cap * (F.col("source_size") - F.col("free_size"))
     return guesses.groupBy(*within).agg(F.max(left_over / F.col("free_mass")).alias("rate"))
 
 
-def _cutoffs(units: DataFrame, fixed_count: bool) -> DataFrame:
+def _cutoffs(units: DataFrame, fixed_count: bool, rows: int) -> DataFrame:
     """The highest rank that each source takes, so that its sample is nearest to the fixed size."""
     chance = _chance(F.col("rate"), F.col("importance"))
     ranked = units.where("quota > 0 AND rate > 0").withColumn(
@@ -135,8 +137,7 @@ def _cutoffs(units: DataFrame, fixed_count: bool) -> DataFrame:
         counts = ranked.groupBy("source").agg(F.round(F.sum(chance)).alias("quota"))
         ranked = _beside(ranked, counts).withColumn("size", F.lit(1))
     ties = ranked.groupBy("source", "quota", "rank").agg(F.sum("size").alias("size"))
-    so_far = {"so_far": F.col("size")}
-    totals = with_running_totals(ties, so_far, ["rank"], _slice("rank"), within=["source"])
+    totals = _totals_along(ties, "rank", {"so_far": F.col("size")}, ["source"], rows)
     taken = totals.where(F.col("so_far") - F.col("size") / 2 <= F.col("quota"))
     return taken.groupBy("source").agg(F.max("rank").alias("cutoff"))
 
@@ -150,5 +151,9 @@ def _rank(uniform: Column, chance: Column) -> Column:
     return F.try_divide(uniform / (1 - uniform), chance / (1 - chance))
 
 
-def _slice(positive: str) -> Column:
-    return F.floor(F.log(positive) * _SLICES_PER_LOG)
+def _totals_along(
+    units: DataFrame, positive: str, totals: dict[str, Column], within: Sequence[str], rows: int
+) -> DataFrame:
+    """Running totals in slices whose number and size both grow with the square root of `rows`."""
+    slice_of = F.floor(F.log(positive) * (isqrt(rows) // 32 + 1))
+    return with_running_totals(units, totals, [positive], slice_of, within)
