@@ -3,10 +3,11 @@
 import os
 from array import array
 from collections.abc import Callable
-from functools import partial
-from itertools import accumulate, islice
+from functools import cached_property, partial
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,11 @@ from starmart.llm import arrays
 from starmart.llm.documents import per_text, share, with_fields
 from starmart.operators.frames import unused_name
 
-ID_BYTES = 4
 _PIECES = "array<struct<piece: int, start: long, length: long, token_ids: binary>>"
-_CACHED_WORDS = 500_000
-_PROBE = "It's  a Probe:\n\n42 é\t\u0301 words ,\r\nof the\x0bsame\x0ctext. "
+# A worker's cache takes at most 64 MB for its slots and about as much for the ids.
+_CACHE_SLOTS, _CACHED_IDS = 1 << 22, 1 << 24
+_SLOT = np.dtype([("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
+_PROBE = "It's  a Probe:\n\n42 é\t́ words ,\r\nof the\x0bsame\x0ctext. ".encode()
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -33,8 +35,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = share(docs.sparkSession, _Encoder(definition))
+    encoder = share(docs.sparkSession, _Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
     cut = partial(_cut, encoder=encoder, capacity=capacity, end_id=end_id)
     pieces = unused_name(docs, "pieces")
     listed = docs.withColumn(pieces, per_text(cut, _PIECES, F.col("text"))).drop("text")
@@ -44,55 +45,78 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
 class _Encoder:
     """A tokenizer that remembers the ids of words, if it is one that ignores white space.
 
-    Most of a corpus consists of common words, and looking one up is far faster than encoding it. A
-    worker keeps a broadcast value between tasks, and with it the words that it met first.
+    Most of a corpus consists of common words, and looking one up is far faster than encoding it.
+    Each word has one slot, chosen by its hash, that points into a pool of ids.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._tokenizer = None
-        self._known: dict[bytes, bytes] = {}
-        whole, *words = self._encode([_PROBE.encode(), *_PROBE.encode().split()])
-        self._word_by_word = whole == b"".join(words)
-        self._tokenizer = None
-
-    def ids(self, texts: list[bytes]) -> list[bytes]:
-        """The packed ids of each text."""
-        if not self._word_by_word:
-            return self._encode(texts)
-        split = [text.split() for text in texts]
-        new_words = list(set().union(*split).difference(self._known))
-        room = _CACHED_WORDS - len(self._known)
-        self._known.update(zip(new_words, self._encode(new_words)))
-        encoded = [b"".join(map(self._known.__getitem__, words)) for words in split]
-        for word in islice(new_words, room, None):
-            del self._known[word]
-        return encoded
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        if self._tokenizer is None:
-            # Spark already runs a task on every core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
+        self._slots, self._pool = None, array("I")
+
+    def ids(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where those of each text end."""
+        if not self._ignores_white_space:
+            encoded = self._encode(texts)
+            return np.fromiter(chain(*encoded), np.uint32), np.cumsum(list(map(len, encoded)))
+        words = arrays.Words(texts)
+        found = self._look_up(words)
+        bounds = np.append(0, np.cumsum(found["count"]))
+        places = np.repeat(found["start"] - bounds[:-1], found["count"]) + np.arange(bounds[-1])
+        return np.frombuffer(self._pool, np.uint32).take(places), bounds[words.bounds[1:]]
+
+    def _look_up(self, words: arrays.Words) -> np.ndarray:
+        """Where each word's ids lie in the pool, after adding those of the unknown words."""
+        if self._slots is None or len(self._pool) > _CACHED_IDS:
+            self._slots, self._pool = np.zeros(_CACHE_SLOTS, _SLOT), array("I")
+        hashes = words.hashes()
+        slots = (hashes & np.uint64(_CACHE_SLOTS - 1)).view(np.int64)
+        found = self._slots.take(slots)
+        unknown = np.flatnonzero(found["hash"] != hashes)
+        _, firsts, same = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        new, data = unknown[firsts], words.data.tobytes()
+        spans = zip(words.starts[new].tolist(), words.ends[new].tolist())
+        encoded = self._encode([data[start:end] for start, end in spans])
+
+        added = np.zeros(len(new), _SLOT)
+        added["hash"], added["count"] = hashes[new], list(map(len, encoded))
+        added["start"] = len(self._pool) + np.cumsum(added["count"]) - added["count"]
+        self._pool.extend(chain(*encoded))
+        self._slots[slots[new]], found[unknown] = added, added[same]
+        return found
+
+    def _encode(self, texts: list[bytes]) -> list[list[int]]:
         decoded = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+        return [encoding.ids for encoding in encodings]
+
+    @cached_property
+    def _ignores_white_space(self) -> bool:
+        whole, *words = self._encode([_PROBE, *_PROBE.split()])
+        return whole == list(chain(*words))
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
 
 def _cut(
     texts: list[bytes], encoder: Callable[[], _Encoder], capacity: int, end_id: int
 ) -> pa.ListArray:
-    end, step = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
-    documents = (ids + end for ids in encoder().ids(texts))
-    cut = [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in documents]
-    numbers = [number for pieces in cut for number in range(len(pieces))]
-    token_ids = [piece for pieces in cut for piece in pieces]
+    ids, ends = encoder().ids(texts)
+    ids, lengths = np.insert(ids, ends, end_id).astype("<u4"), np.diff(ends, prepend=0) + 1
+    counts = -(-lengths // capacity)
+    bounds = np.append(0, np.cumsum(counts))
+    numbers = np.arange(bounds[-1]) - np.repeat(bounds[:-1], counts)
+    sizes = np.minimum(np.repeat(lengths, counts) - numbers * capacity, capacity)
     pieces = arrays.records(
-        piece=pa.array(numbers, pa.int32()),
-        start=[number * capacity for number in numbers],
-        length=[len(ids) // ID_BYTES for ids in token_ids],
-        token_ids=token_ids,
+        piece=numbers.astype(np.int32),
+        start=numbers * capacity,
+        length=sizes,
+        token_ids=arrays.packed(ids, np.append(0, np.cumsum(sizes))),
     )
-    return arrays.lists(pieces, [0, *accumulate(map(len, cut))])
+    return arrays.lists(pieces, bounds)

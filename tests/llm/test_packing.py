@@ -44,9 +44,10 @@ def assert_valid(packed, capacity):
 
 
 @settings(deadline=None, database=None)
-@given(st.integers(1, 30).flatmap(lambda c: st.tuples(st.just(c), st.lists(st.integers(0, c), max_size=7))))
-def test_the_optimum_lies_between_bound_and_packing(problem):
-    capacity, lengths = problem[0], np.array(sorted(problem[1], reverse=True), np.int64)
+@given(capacity=st.integers(1, 30), data=st.data())
+def test_the_optimum_lies_between_bound_and_packing(capacity, data):
+    drawn = data.draw(st.lists(st.integers(0, capacity), max_size=7))
+    lengths = np.array(sorted(drawn, reverse=True), np.int64)
     bins = best_fit_decreasing(lengths, capacity)
     assert np.bincount(bins, lengths).max(initial=0) <= capacity
     optimum = fewest_bins(lengths.tolist(), capacity)
@@ -64,11 +65,12 @@ def test_an_item_takes_the_tightest_bin():
 
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_give_back_every_document(spark, monkeypatch, tokenizer_dir, vocabulary):
-    monkeypatch.setattr(tokens, "_CACHED_WORDS", 100)
+    monkeypatch.setattr(tokens, "_CACHE_SLOTS", 64)
+    monkeypatch.setattr(tokens, "_CACHED_IDS", 100)
     path, capacity = str(tokenizer_dir / vocabulary), 512
     rows = [*odd_rows(), (1, "It's ΟΔΟΣ e\u0301 \u0301x<|endoftext|>y İ  1984")]
     names = "_pieces", "_row", "row", "item", "length", "offset"
-    docs = corpus.with_clashes(documents(spark, rows), *names)
+    docs = corpus.with_clashes(documents(spark, rows).coalesce(1), *names)
     packed = pack_pieces(cut_into_pieces(docs, path, capacity, end_id=1), capacity)
     corpus.assert_carried(docs, records(packed), replaced=["length", "offset"])
     assert_valid(records(packed), capacity)
@@ -82,7 +84,8 @@ def test_sequences_give_back_every_document(spark, monkeypatch, tokenizer_dir, v
     tokenizer, expected = Tokenizer.from_file(path), Counter()
     for doc_id, text, *_ in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
-        expected.update((doc_id, at, *ids[at : at + capacity]) for at in range(0, len(ids), capacity))
+        for start in range(0, len(ids), capacity):
+            expected[doc_id, start, *ids[start : start + capacity]] += 1
     assert found == expected
 
 
