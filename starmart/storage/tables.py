@@ -42,18 +42,23 @@ def revise_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
 
     The rows are first written beside the table, so after a stop `finish_revision` can go on.
     """
-    write_table(rows, _revision_path(path))
-    files.publish_json(rows.sparkSession, f"{_revision_path(path)}/{_PENDING}", partition_by)
-    finish_revision(rows.sparkSession, path)
+    spark, revision = rows.sparkSession, _revision_path(path)
+    _overwrite(rows, revision, None, "static")
+    pending = {"partition_by": partition_by, "files": files.list_names(spark, revision)}
+    files.publish_json(spark, f"{revision}/{_PENDING}", pending)
+    finish_revision(spark, path)
 
 
 def finish_revision(spark: SparkSession, path: str) -> None:
     """Complete a `revise_table` that was stopped, if there is one."""
     revision = _revision_path(path)
-    if files.exists(spark, f"{revision}/{_PENDING}"):
-        rows = spark.read.parquet(revision)
-        _overwrite(rows, path, files.read_json(spark, f"{revision}/{_PENDING}"), "dynamic")
-        _overwrite(spark.createDataFrame([], rows.schema).limit(0), revision, None, "static")
+    present = files.list_names(spark, revision)
+    if _PENDING in present:
+        pending = files.read_json(spark, f"{revision}/{_PENDING}")
+        # Files can only be missing if the revision was in place and was already being emptied.
+        if set(pending["files"]) <= set(present):
+            _overwrite(spark.read.parquet(revision), path, pending["partition_by"], "dynamic")
+        _overwrite(spark.range(0), revision, None, "static")
 
 
 def _revision_path(path: str) -> str:

@@ -98,5 +98,6 @@ def test_namesake_airports_match_across_cells_poles_and_the_date_line(spark, tmp
 
 def test_every_statement_belongs_to_a_job():
     in_use = "".join(map(sql_definition, STATED_JOBS))
-    statements = Path(str(files("starmart"))).glob("*/sql/*.sql")
+    packages = {Path(str(files(job.__module__.rpartition(".")[0]))) for job in JOBS.values()}
+    statements = (path for package in packages for path in package.glob("sql/*.sql"))
     assert [path.name for path in statements if path.read_text() not in in_use] == []

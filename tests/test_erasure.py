@@ -24,7 +24,7 @@ ONLY_1_IS_LEFT = [
 def test_only_the_links_go_and_no_copy_is_left(spark, example_dir, tmp_path):
     assert rows_of(erase_inactive_passengers(spark, example_dir, tmp_path)) == ONLY_1_IS_LEFT
     written = parquet_files(tmp_path)
-    named = {passid for file in written for passid in pq.read_table(file)["passid"].to_pylist()}
+    named = {row["passid"] for file in written for row in pq.read_table(file).to_pylist()}
     assert named == {1, None}
     stored, derived = Warehouse.stored_in(spark, tmp_path), Warehouse.over(spark, example_dir)
     for name in ("transaction_l0", "membership_l0"):
