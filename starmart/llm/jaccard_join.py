@@ -4,12 +4,14 @@ The global order of all n-grams is cut into fragments, which cuts every document
 segments. Overlaps are counted for each fragment in a task of its own and then summed for each pair
 (Rong et al., "Fast and scalable distributed set similarity joins for big data analytics", 2017).
 
-Three steps first narrow down which sets have to meet, and none of them can lose a link:
+These steps first narrow down which sets have to meet, and none of them can lose a link:
 
 1. Equal sets become one, and a set with too many n-grams that no other set has is left out.
-2. Similar sets must share one of their rarest n-grams. Those that do gather in cells, and a large
+2. Sets that differ only in such unshared n-grams, like a page with a visitor's number, are twins.
+   They are equally similar to any other set, so one of them stands for all.
+3. Similar sets must share one of their rarest n-grams. Those that do gather in cells, and a large
    gathering is split into several cells of bounded size.
-3. Two cells that share such an n-gram form a tile, as does each cell with itself.
+4. Two cells that share such an n-gram form a tile, as does each cell with itself.
 
 Any two sets meet in at most one tile. Their overlap is only ever an entry of the tile's matrix, and
 a tile yields one row for each set, so a large group of near copies never becomes rows of pairs.
@@ -18,6 +20,7 @@ a tile yields one row for each set, so a large group of near copies never become
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,9 @@ _CELL_SHINGLES, _CELL_SETS = 1_000_000, 256
 # The search for unshared n-grams covers this much more of the order than a set may leave unshared.
 _SCREEN_MARGIN = Fraction(1, 8)
 _MATRIX_COLUMNS = 4096
+_MEMBER = "is_high", "set_id", "size", "twin_rows"
+
+_Numbers = TypeVar("_Numbers", Column, np.ndarray)
 
 
 def jaccard_join(
@@ -73,9 +79,14 @@ def jaccard_join(
         pivots = [Fraction(fragment + 1, fragments) for fragment in range(fragments)]
         suspects = _segmented(docs, sets.where(F.col("unshared") <= _spare(least)), ngram, pivots)
         suspects = scratch.store(suspects, "segments")
-        visits = _tile_visits(scratch.store(_prefixes(suspects, least), "prefixes"), scratch)
-        links = scratch.store(_links(visits.join(suspects, "set_id"), least), "links")
-        return materialize(_per_document(described, sets, links, scratch), "jaccard-join")
+        prefixes = scratch.store(_prefixes(suspects, least), "prefixes")
+        twins = scratch.store(_twins(prefixes, sets, least), "twins")
+        leaders = twins.where("set_id = leader").select("set_id", "twin_rows")
+        visits = _tile_visits(prefixes.join(leaders, "set_id", "left_semi"), scratch)
+        visitors = visits.join(suspects, "set_id").join(leaders, "set_id")
+        links = scratch.store(_links(visitors, least), "links")
+        linked_sets = scratch.store(_linked_sets(sets, twins, links), "linked-sets")
+        return materialize(_per_document(described, linked_sets, scratch), "jaccard-join")
 
 
 def drop_near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -106,6 +117,10 @@ def _spare(least: Fraction) -> Column:
     return F.expr(f"size * {least.denominator - least.numerator} div {least.denominator}")
 
 
+def _is_similar(overlap: _Numbers, both_sizes: _Numbers, least: Fraction) -> _Numbers:
+    return least.denominator * overlap >= least.numerator * (both_sizes - overlap)
+
+
 def _postings(sets: DataFrame, *columns: str) -> DataFrame:
     return sets.select(*columns, F.explode(F.flatten("segments")).alias("shingle"))
 
@@ -131,16 +146,35 @@ def _segmented(docs: DataFrame, sets: DataFrame, ngram: int, pivots: list[Fracti
 
 
 def _prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
-    """The rarest n-grams of each set, one more than it can spare, less those that are unshared."""
+    """The rarest n-grams of each set, one more than it can spare, less those that are unshared.
+
+    `shared` is the number of all its n-grams that other sets have too, and `core` their digest.
+    """
     postings = _postings(sets, "set_id", "size")
-    shared = postings.groupBy("shingle").count().where("count > 1")
+    frequencies = postings.groupBy("shingle").count().where("count > 1")
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "shingle")
-    return (
-        join_summary(postings, shared, "shingle")
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .where(F.col("rank") >= F.col("size") - _spare(least))
-        .select("set_id", "size", "shingle")
+    whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    digests = (F.bit_xor(half).over(whole_set) for half in ("shingle", F.xxhash64("shingle")))
+    ranked = join_summary(postings, frequencies, "shingle").withColumns(
+        {
+            "rank": F.row_number().over(commonest_first),
+            "shared": F.count("*").over(whole_set),
+            "core": F.array(*digests),
+        }
     )
+    return ranked.where(F.col("rank") >= F.col("size") - _spare(least)).drop("count")
+
+
+def _twins(prefixes: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """The `leader` of each set's twins, the rows they hold, and whether they link to each other."""
+    one_per_set = prefixes.where("rank = shared").select("set_id", "shared", "core")
+    members = one_per_set.join(sets, "set_id")
+    families = members.groupBy("size", "core").agg(
+        *named(leader=F.min("set_id"), twin_rows=F.sum("copies"))
+    )
+    similar = _is_similar(F.col("shared"), 2 * F.col("size"), least).alias("twins_link")
+    twins = join_summary(members, families, ["size", "core"])
+    return twins.select("set_id", "leader", "twin_rows", similar)
 
 
 def _tile_visits(prefixes: DataFrame, scratch: Scratch) -> DataFrame:
@@ -152,7 +186,7 @@ def _tile_visits(prefixes: DataFrame, scratch: Scratch) -> DataFrame:
     crowds = homes.groupBy("home").agg(F.ceil(F.sum(load.cast("decimal(20, 9)"))).alias("cells"))
     cell = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "cells")).alias("cell")
     cells = join_summary(homes, crowds, "home").select("set_id", cell)
-    placed = scratch.store(prefixes.join(cells, "set_id"), "placed-prefixes")
+    placed = scratch.store(prefixes.select("set_id", "shingle").join(cells, "set_id"), "placed")
 
     hosts = placed.select("shingle", F.col("cell").alias("host")).distinct()
     tile = named(low_cell=F.least("cell", "host"), high_cell=F.greatest("cell", "host"))
@@ -164,9 +198,8 @@ def _tile_visits(prefixes: DataFrame, scratch: Scratch) -> DataFrame:
 def _links(visitors: DataFrame, least: Fraction) -> DataFrame:
     """For each tile and linked set, the rows it is linked to there and a set it is connected to."""
     tile = ["low_cell", "high_cell"]
-    members = ["is_high", "set_id", "size", "copies"]
     return (
-        visitors.select(*tile, *members, F.posexplode("segments").alias("fragment", "segment"))
+        visitors.select(*tile, *_MEMBER, F.posexplode("segments").alias("fragment", "segment"))
         .repartition(*tile, "fragment")
         .sortWithinPartitions(*tile, "fragment", "is_high", "set_id")
         .mapInArrow(_count_overlaps, "low_cell long, high_cell long, sets binary, overlaps binary")
@@ -176,17 +209,20 @@ def _links(visitors: DataFrame, least: Fraction) -> DataFrame:
     )
 
 
-def _per_document(
-    described: DataFrame, sets: DataFrame, links: DataFrame, scratch: Scratch
-) -> DataFrame:
-    degrees = links.groupBy(F.col("src").alias("set_id")).agg(F.sum("linked_rows").alias("others"))
-    labels = label_components(degrees, "set_id", links).join(degrees, "set_id")
-    linked_sets = sets.join(labels, "set_id", "left").select(
-        "set_key",
-        F.coalesce("component_id", "set_id").alias("component"),
-        (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+def _linked_sets(sets: DataFrame, twins: DataFrame, links: DataFrame) -> DataFrame:
+    """The `component` and `n_links` of each set whose rows have any link."""
+    degrees = links.groupBy(F.col("src").alias("leader")).agg(F.sum("linked_rows").alias("others"))
+    labels = label_components(degrees, "leader", links).join(degrees, "leader")
+    alike = F.when(F.col("twins_link"), F.col("twin_rows")).otherwise(F.col("copies"))
+    family = F.when(F.col("twins_link"), F.col("leader")).otherwise(F.col("set_id"))
+    columns = named(
+        component=F.coalesce("component_id", family), n_links=F.zeroifnull("others") + alike - 1
     )
-    linked_sets = scratch.store(linked_sets.where("n_links > 0"), "linked-sets")
+    labelled = sets.join(join_summary(twins, labels, "leader", "left"), "set_id", "left")
+    return labelled.select("set_key", *columns).where("n_links > 0")
+
+
+def _per_document(described: DataFrame, linked_sets: DataFrame, scratch: Scratch) -> DataFrame:
     rows = described.join(linked_sets, "set_key", "left").select(
         "doc_id", "text_key", "size", "n_links", F.coalesce("component", "row").alias("component")
     )
@@ -216,7 +252,7 @@ def _count_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """The matrix of partial overlaps for each fragment of each tile."""
 
     def counted(part: pa.RecordBatch) -> dict[str, list]:
-        sets = np.stack([part[name] for name in ("is_high", "set_id", "size", "copies")])
+        sets = np.stack([part[name] for name in _MEMBER])
         shingles = part["segment"].flatten().to_numpy()
         order = np.argsort(shingles, kind="stable")
         holders = part["segment"].value_parent_indices().to_numpy()[order]
@@ -240,17 +276,17 @@ def _sum_and_link(batches: Iterator[pa.RecordBatch], least: Fraction) -> Iterato
 
     def linked_sets(tile: pa.RecordBatch) -> dict[str, list]:
         sets = np.frombuffer(tile["sets"][0].as_py(), np.int64).reshape(4, -1)
-        is_high, ids, sizes, copies = sets
+        is_high, ids, sizes, rows = sets
         low, high = _sides(is_high)
         both = sizes[low, None] + sizes[high]
         overlaps = arrays.unpacked(tile["overlaps"], np.int32, both.size).sum(axis=0)
         overlaps = overlaps.reshape(both.shape)
         linked = np.zeros((len(ids), len(ids)), bool)
-        linked[low, high] = least.denominator * overlaps >= least.numerator * (both - overlaps)
+        linked[low, high] = _is_similar(overlaps, both, least)
         linked |= linked.T
         np.fill_diagonal(linked, False)
         found = linked.any(axis=1)
-        columns = {"src": ids, "dst": ids[_roots(linked)], "linked_rows": linked @ copies}
+        columns = {"src": ids, "dst": ids[_roots(linked)], "linked_rows": linked @ rows}
         return {name: values[found].tolist() for name, values in columns.items()}
 
     return arrays.batched(map(linked_sets, arrays.sorted_groups(batches, "low_cell", "high_cell")))

@@ -11,6 +11,7 @@ from starmart.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, odd_rows, prose, records, words
+from tests.plans import shuffled_rows_per_task
 
 COLUMNS = "doc_id", "n_shingles", "component_id", "n_links"
 
@@ -42,6 +43,10 @@ def tangled_texts():
     texts += [" ".join(words(prose(11, 60))[:length]) for length in range(1, 60)]
     texts += [" ".join(rng.choices("abcdAB", k=rng.randint(1, 9))) for _ in range(80)]
     texts += [f"{prose(12, 100)} {prose(100 + seed, seed)}" for seed in range(30)]
+    # Twins that link to each other, only through the text they all extend, or not at all.
+    for base, own in enumerate([1, 8, 8, 18, 18, 40], 20):
+        texts += [f"{prose(base, 100)} {edited('x ' * own, own, 100 * base + n)}" for n in range(4)]
+        texts += [prose(base, 100)] * (base % 2) + texts[-1:]
     rng.shuffle(texts)
     return texts
 
@@ -64,6 +69,15 @@ def test_the_threshold_itself_links(spark):
     assert rows_of(joined.select(*COLUMNS)) == [(1, 10, 1, 1), (2, 9, 1, 1), (3, 8, 3, 0)]
 
 
+def test_a_crowd_of_twins_makes_no_tiles_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(module, "_CELL_SETS", 2)
+    rows = [(number, f"{prose(1, 30)} visitor{number}") for number in range(3000)]
+    with shuffled_rows_per_task(spark) as shuffled:
+        joined = jaccard_join(documents(spark, rows))
+    assert rows_of(joined.select("component_id", "n_links").distinct()) == [(0, 2999)]
+    assert sum(shuffled) < 5 * 30 * len(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [*odd_rows(), *((seed, edited(prose(1, 200), 1, seed)) for seed in (7, 3, 5))]
     docs = corpus.with_clashes(documents(spark, rows), "_first", "size", "set", "component_id")
