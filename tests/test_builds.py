@@ -98,7 +98,7 @@ def test_the_report_pack_equals_reports_run_on_sources(spark, configure, awkward
 
 
 def test_a_stored_report_takes_its_own_parameters(spark, awkward_dir, rebuilt):
-    options = {"year": 2012, "membership_type": "M1"}
+    options = {"year": 2009, "membership_type": "M1"}
     direct = REPORTS["new_members"](Warehouse.over(spark, awkward_dir), Level.AGGREGATED, **options)
     assert rows_of(stored_report(spark, rebuilt, "new_members", **options)) == rows_of(direct) != []
     with pytest.raises(ValueError, match="city_rank takes no year"):
