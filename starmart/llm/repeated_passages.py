@@ -196,23 +196,18 @@ def _compare_suffixes(
 
         owners = np.repeat(np.arange(len(batch)), windows)
         starts = np.arange(len(owners)) + (start - np.cumsum(windows) + windows)[owners]
-        firsts, counts = arrays.runs(owners, repeated, later)
-        firsts, counts = firsts[repeated[firsts]], counts[repeated[firsts]]
-        spans = arrays.records(
-            rank=rank[owners[firsts]],
-            key=key[owners[firsts]],
-            start=starts[firsts],
-            stop=starts[firsts] + counts + length - 1,
-            later=later[firsts],
-        )
+        places = np.stack([rank[owners], key[owners], starts])
+        spans = _spans(*places[:, repeated], later[repeated], length)
 
+        # A suffix's windows stay together unless its minimiser is so common as to crowd a bucket.
+        is_hot = 16 * length * occurrences > _WINDOWS_PER_BUCKET
+        bucket = np.where(is_hot[owners], digests, anchor[owners]) % buckets
         pending = np.flatnonzero(has_more[owners] & ~later)
-        pending = pending[np.argsort(digests[pending] % buckets)]
-        of = owners[pending]
-        table = np.column_stack([digests[pending], anchor[of], rank[of], key[of], starts[pending]])
-        firsts, _ = arrays.runs(table[:, 0] % buckets)
+        pending = pending[np.argsort(bucket[pending])]
+        table = np.column_stack([digests[pending], anchor[owners[pending]], *places[:, pending]])
+        firsts, _ = arrays.runs(bucket[pending])
         unsettled = arrays.records(
-            bucket=table[firsts, 0] % buckets,
+            bucket=bucket[pending[firsts]],
             windows=arrays.packed(table, np.append(firsts, len(table))),
         )
         yield pa.record_batch(
@@ -273,10 +268,26 @@ def _repeats(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _settle_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for bucket in arrays.sorted_groups(batches, "bucket"):
         table = arrays.unpacked(bucket["windows"], np.int64, 5).T
-        digest, anchor, rank, key, start = table[:, np.lexsort(table[::-1])]
-        repeated, later = _repeats(digest, anchor)
-        spans = {"rank": rank, "key": key, "start": start, "stop": start + length, "later": later}
-        yield pa.record_batch(spans).filter(repeated)
+        table = table[:, np.lexsort(table[::-1])]
+        repeated, later = _repeats(*table[:2])
+        places, later = table[2:, repeated], later[repeated]
+        in_text_order = np.lexsort(places[::-1])
+        spans = _spans(*places[:, in_text_order], later[in_text_order], length)
+        yield pa.RecordBatch.from_struct_array(spans)
+
+
+def _spans(
+    rank: np.ndarray, key: np.ndarray, start: np.ndarray, later: np.ndarray, length: int
+) -> pa.StructArray:
+    """One span for each run of alike windows that follow each other in a document."""
+    firsts, counts = arrays.runs(rank, key, later, start - np.arange(len(start)))
+    return arrays.records(
+        rank=rank[firsts],
+        key=key[firsts],
+        start=start[firsts],
+        stop=start[firsts] + counts + length - 1,
+        later=later[firsts],
+    )
 
 
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
