@@ -53,13 +53,22 @@ class QualityModel:
         return _sigmoid((features * self.weights).sum(axis=1) + self.bias)
 
 
+def with_features(docs: DataFrame) -> DataFrame:
+    """Add each text's `features`, which are all that training and scoring need. Null is empty."""
+
+    def packed(texts: list[bytes]) -> pa.Array:
+        return arrays.packed(text_features(texts).astype(np.float16))
+
+    return docs.withColumn("features", per_text(packed, "binary", F.col("text")))
+
+
 def train_quality_model(
     positives: DataFrame,
     unlabelled: DataFrame,
     prior: float | None = None,
     max_positives: int = 20_000,
 ) -> QualityModel:
-    """Learn from the `text` of trusted and of unlabelled rows; `prior` is estimated unless given.
+    """Learn from trusted and unlabelled rows `with_features`; `prior` is estimated unless given.
 
     The positives should be a fair sample of good text, or the estimate comes out too low. Every
     task needs them, so at most `max_positives` are used, picked by a hash. Copies of a text count
@@ -68,11 +77,12 @@ def train_quality_model(
     """
     # Fitting favours the very texts it sees, so the prior is read off the other half of each side.
     for_contrast = F.crc32("features") % 2 == 0
-    sample = _distinct_features(positives).orderBy(F.xxhash64("features")).limit(max_positives)
+    positives, unlabelled = (side.select("features").distinct() for side in (positives, unlabelled))
+    sample = positives.orderBy(F.xxhash64("features")).limit(max_positives)
     features, in_contrast = sample.select("features", for_contrast).toArrow().columns
     trusted, in_contrast = _matrix(features), in_contrast.to_numpy()
     with scratch_space(unlabelled.sparkSession) as scratch:
-        web, rows = scratch.store_and_measure(_distinct_features(unlabelled), "web", F.count("*"))
+        web, rows = scratch.store_and_measure(unlabelled, "web", F.count("*"))
         if not (len(trusted) and rows):
             return QualityModel(np.zeros(_WIDTH), 0.0, prior or _EVEN)
         fit = partial(_fit, ceil(rows / _ROWS_PER_FIT), *_centre_and_scale(web, rows))
@@ -85,19 +95,12 @@ def train_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add each text's `score` from 0 to 1, null and empty texts included. Nothing is shuffled."""
+    """Add a `score` from 0 to 1 to rows `with_features`, empty texts too. Nothing is shuffled."""
 
-    def scores(texts: list[bytes]) -> pa.Array:
-        return pa.array(model.scores(text_features(texts)))
-
-    return docs.withColumn("score", per_text(scores, "double", F.col("text")))
-
-
-def _distinct_features(docs: DataFrame) -> DataFrame:
-    def packed(texts: list[bytes]) -> pa.Array:
-        return arrays.packed(text_features(texts).astype(np.float16))
+    def scores(features: pa.Array) -> pa.Array:
+        return pa.array(model.scores(_matrix(features)))
 
-    return docs.select(per_text(packed, "binary", F.col("text")).alias("features")).distinct()
+    return docs.withColumn("score", F.arrow_udf(scores, "double")("features"))
 
 
 def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -16,7 +16,7 @@ from starmart.llm.language import identify_language, train_language_models
 from starmart.llm.line_templates import drop_template_lines
 from starmart.llm.mixing import mix_sources, word_count
 from starmart.llm.packing import pack_pieces
-from starmart.llm.quality_classifier import score_quality, train_quality_model
+from starmart.llm.quality_classifier import score_quality, train_quality_model, with_features
 from starmart.llm.quality_rules import judge_quality, with_quality_signals
 from starmart.llm.repeated_passages import drop_repeated_passages
 from starmart.llm.sharding import assign_shards
@@ -24,6 +24,7 @@ from starmart.llm.tokens import cut_into_pieces
 from starmart.operators.frames import named
 from starmart.operators.sequences import with_row_numbers
 from starmart.sources.tables import source_path
+from starmart.storage.scratch import materialize
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -72,7 +73,8 @@ def texts_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, source_dir: str, least_score: float = 0.7) -> DataFrame:
     """Score all documents, trusting the good labels of three quarters of them."""
-    docs = read_documents(spark, source_dir).select("doc_id", "text")
+    featured = with_features(read_documents(spark, source_dir)).select("doc_id", "features")
+    docs = materialize(featured, "features")
     held_out = _in_fold(2, folds=4)
     labels = spark.read.parquet(source_path(source_dir, "labels"))
     trusted = docs.join(labels.where((F.col("quality") == 1) & ~held_out), "doc_id", "left_semi")

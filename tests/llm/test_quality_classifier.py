@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from starmart.llm import quality_classifier as module
-from starmart.llm.quality_classifier import score_quality, train_quality_model
+from starmart.llm.quality_classifier import score_quality, train_quality_model, with_features
 from tests.llm import corpus
 from tests.llm.corpus import documents, odd_rows, prose, records, words
 
@@ -15,8 +15,12 @@ def text(seed, good):
     return clean if good else spoiled[seed % 3]
 
 
+def featured(spark, rows):
+    return with_features(documents(spark, rows))
+
+
 def mixture(spark, seeds, good_tenths):
-    return documents(spark, [(seed, text(seed, seed % 10 < good_tenths)) for seed in seeds])
+    return featured(spark, [(seed, text(seed, seed % 10 < good_tenths)) for seed in seeds])
 
 
 @pytest.mark.parametrize("good_tenths", [3, 8])
@@ -31,7 +35,7 @@ def test_estimates_the_prior_and_sorts_unseen_texts(spark, monkeypatch, good_ten
 
 def test_the_trusted_texts_decide_what_is_good(spark):
     dialects = corpus.SYLLABLES, "qué ña ci ón ar ez".split()
-    web = documents(spark, [(n, prose(n, 100, dialects[n % 2])) for n in range(300)])
+    web = featured(spark, [(n, prose(n, 100, dialects[n % 2])) for n in range(300)])
     for parity in (0, 1):
         model = train_quality_model(web.where(f"doc_id % 2 = {parity} AND doc_id < 150"), web)
         scored = records(score_quality(web.where("doc_id >= 150"), model))
@@ -47,17 +51,18 @@ def test_a_negative_risk_estimate_reverses_the_step():
 
 
 def test_odd_rows_clashing_columns_and_layout(spark):
-    docs = corpus.with_clashes(documents(spark, odd_rows()), "features", "share", "score")
+    plain = corpus.with_clashes(documents(spark, odd_rows()), "features", "share", "score")
+    docs = with_features(plain)
     model = train_quality_model(docs.where("doc_id > 9006"), docs, prior=0.5)
     again = train_quality_model(docs.where("doc_id > 9006"), docs.repartition(3), prior=0.5)
     assert np.array_equal(model.weights, again.weights)
     result = records(score_quality(docs, model))
-    corpus.assert_carried(docs, result, replaced=["score"])
+    corpus.assert_carried(plain, result, replaced=["features", "score"])
     assert len(result) == len(odd_rows())
     assert all(0 <= row["score"] <= 1 for row in result)
 
 
 def test_without_positives_every_score_is_a_half(spark):
-    docs = documents(spark, odd_rows())
-    scored = records(score_quality(docs, train_quality_model(documents(spark, []), docs)))
+    docs = featured(spark, odd_rows())
+    scored = records(score_quality(docs, train_quality_model(featured(spark, []), docs)))
     assert {row["score"] for row in scored} == {0.5}
