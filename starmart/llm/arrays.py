@@ -2,7 +2,7 @@
 
 import sys
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence, Sized
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -93,12 +93,12 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[begins_run(values)]
 
 
-def chunks(texts: Sequence[Sized], size: int = _CHUNK_SIZE) -> Iterator[slice]:
-    """Consecutive stretches of `texts`, each ending with the text that takes it to `size`."""
+def chunks(lengths: Sequence[int], size: int = _CHUNK_SIZE) -> Iterator[slice]:
+    """Consecutive stretches of texts, each ending with the one whose length takes it to `size`."""
     first = held = 0
-    for stop, text in enumerate(texts, 1):
-        held += len(text)
-        if held >= size or stop == len(texts):
+    for stop, length in enumerate(lengths, 1):
+        held += length
+        if held >= size or stop == len(lengths):
             yield slice(first, stop)
             first, held = stop, 0
 

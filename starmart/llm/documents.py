@@ -1,9 +1,10 @@
 """Column expressions and joins that the operators on documents share."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import TypeVar
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +38,10 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def per_text(compute: Callable[[list[bytes]], pa.Array], returns: str, text: Column) -> Column:
     """Apply a function of UTF-8 texts, in chunks of bounded size. It receives null as empty."""
 
-    def in_chunks(column: pa.Array) -> pa.Array:
-        texts = column.to_pylist()
-        return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts)])
+    def in_chunks(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            for chunk in chunks(pc.binary_length(column).to_pylist()):
+                yield compute(column[chunk].to_pylist())
 
     # Otherwise Spark would copy the call into every filter on its result.
     called_once = F.arrow_udf(in_chunks, returns).asNondeterministic()

@@ -197,7 +197,7 @@ def _character_ngrams(texts: Sequence[bytes], order: int) -> Iterator[tuple[np.n
         if any(map(str.isalpha, text))
         for start in range(0, len(text), _STRETCH)
     ]
-    for chunk in arrays.chunks([stretch for _, stretch in stretches], _CHUNK):
+    for chunk in arrays.chunks([len(stretch) for _, stretch in stretches], _CHUNK):
         owners, strings = zip(*stretches[chunk])
         letters, starts, sizes = _letters(strings, order)
         if not len(starts):

@@ -149,7 +149,7 @@ def _read_suffixes(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch["text"].to_pylist()
-        for chunk in arrays.chunks(texts):
+        for chunk in arrays.chunks(list(map(len, texts))):
             words, rows = arrays.Words(texts[chunk]), batch[chunk]
             padded = np.pad(words.hashes().astype(np.uint32), length)
             around = np.lib.stride_tricks.sliding_window_view(padded, 2 * length)
