@@ -40,6 +40,8 @@ _CELL_SHINGLES, _CELL_SETS = 1_000_000, 256
 # The search for unshared n-grams covers this much more of the order than a set may leave unshared.
 _SCREEN_MARGIN = Fraction(1, 8)
 _MATRIX_COLUMNS = 4096
+# Up to this many rows of fixed width, some 30 MB, are sent to the texts instead of shuffling those.
+_BROADCAST_ROWS = 250_000
 _MEMBER = "is_high", "set_id", "size", "twin_rows"
 
 _Numbers = TypeVar("_Numbers", Column, np.ndarray)
@@ -96,18 +98,23 @@ def drop_near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.8
     """
     linked = jaccard_join(docs, ngram, threshold).where("n_links > 0")
     texts = linked.groupBy("text_key", "component_id").agg(F.bool_or("is_first").alias("is_first"))
+    texts = _broadcast_if_few(materialize(texts, "linked-texts"))
     first = unused_name(docs, "first")
 
     def mark(text: Column) -> dict[str, Column]:
         is_first = text["is_first"] & F.col("doc_id").eqNullSafe(text["component_id"])
         return {first: F.when(text.isNotNull(), is_first)}
 
-    marked = with_findings(docs, materialize(texts, "linked-texts"), {"text_key": text_key()}, mark)
+    marked = with_findings(docs, texts, {"text_key": text_key()}, mark)
     # The first document may itself be a repeated row.
     firsts = marked.where(F.col(first)).dropDuplicates(["doc_id", "text"])
     return marked.where(F.col(first).isNull()).union(firsts).drop(first)
 
 
+def _broadcast_if_few(stored: DataFrame) -> DataFrame:
+    return F.broadcast(stored) if stored.count() <= _BROADCAST_ROWS else stored
+
+
 def _shingled(ngram: int, pivots: list[Fraction]) -> Column:
     return per_text(partial(shingle_sets, ngram=ngram, pivots=pivots), SHINGLE_SET, F.col("text"))
 
@@ -140,7 +147,8 @@ def _with_unshared_counts(sets: DataFrame) -> DataFrame:
 
 def _segmented(docs: DataFrame, sets: DataFrame, ngram: int, pivots: list[Fraction]) -> DataFrame:
     """Some sets with all of their segments, made anew from one text of each."""
-    texts = docs.select("text", text_key().alias("text_key")).join(sets, "text_key")
+    texts = docs.select("text", text_key().alias("text_key"))
+    texts = texts.join(_broadcast_if_few(sets), "text_key")
     segments = _shingled(ngram, pivots)["segments"].alias("segments")
     return texts.dropDuplicates(["set_id"]).select("set_id", "size", "copies", segments)
 

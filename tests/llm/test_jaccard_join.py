@@ -11,7 +11,7 @@ from starmart.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, odd_rows, prose, records, words
-from tests.plans import shuffled_rows_per_task
+from tests.plans import physical_plan, shuffled_rows_per_task
 
 COLUMNS = "doc_id", "n_shingles", "component_id", "n_links"
 
@@ -78,11 +78,15 @@ def test_a_crowd_of_twins_makes_no_tiles_of_pairs(spark, monkeypatch):
     assert sum(shuffled) < 5 * 30 * len(rows)
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_one_row_of_each_group_stays(spark, monkeypatch, configure, broadcast_rows):
+    monkeypatch.setattr(module, "_BROADCAST_ROWS", broadcast_rows)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     rows = [*odd_rows(), *((seed, edited(prose(1, 200), 1, seed)) for seed in (7, 3, 5))]
     docs = corpus.with_clashes(documents(spark, rows), "_first", "size", "set", "component_id")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert ("BroadcastHashJoin" in physical_plan(kept)) == bool(broadcast_rows)
     kept = records(kept)
     corpus.assert_carried(docs, kept)
     expected = [3, 9001, 9002, 9003, 9004, 9006, 9007, 9008, 9009, 9009, None, -(2**63)]
