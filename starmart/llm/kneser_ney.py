@@ -1,55 +1,166 @@
-"""Interpolated Kneser-Ney models in sorted hash arrays. An n-gram is a row of code points."""
+"""Interpolated Kneser-Ney character models of several languages, with no n-gram left out.
 
-from collections.abc import Collection
+Spark estimates the models into a table that grows with the corpus. Its most frequent contexts, or
+all of them if they fit, are also held in sorted hash arrays that tasks search directly. N-grams in
+other contexts get the very same probabilities from joins with the table.
+
+An n-gram is a row of code points in an array, and their four-byte encodings in a table.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from starmart.llm import arrays
+from starmart.operators.frames import named
+from starmart.operators.skew import join_summary
 
 # Below the lowest order, all of Unicode's code points are equally likely.
 _ALPHABET = 0x110000
 _USUAL_DISCOUNT = 0.75
+_CODE_BYTES = 4
+_TIERS_PER_DOUBLING = 8
 
 
 class SortedHashes:
     """A read-only map from 64-bit hashes to numbers, searched by bisection."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        order = np.argsort(keys)
-        self._keys, self._values = keys[order], values[order].astype(np.float32)
+        self._keys, firsts = np.unique(keys, return_index=True)
+        self._values = values[firsts]
 
     def get(self, keys: np.ndarray, default: float) -> np.ndarray:
         """The value for each of `keys`."""
+        if not len(self._keys):
+            return np.full(len(keys), default)
         places = np.searchsorted(self._keys[:-1], keys)
         return np.where(self._keys[places] == keys, self._values[places], default)
 
 
-class KneserNey:
-    """A model estimated from the counts of distinct n-grams of one length.
+class ResidentPart:
+    """The `size` entries of the models that every executor holds; all of them if `is_whole`."""
 
-    `levels` holds two maps for each length from 1 upwards: an n-gram's discounted probability, and
-    the weight that a context leaves to the next shorter one. `entropy` is on the training text.
+    def __init__(self, entries: pa.Table, languages: Sequence[str], order: int, is_whole: bool):
+        self.languages, self.order = languages, order
+        self.size, self.is_whole = len(entries), is_whole
+        ngrams, contexts = (
+            row_hashes(arrays.unpacked(entries[name], np.uint32, order))
+            for name in ("ngram", "context")
+        )
+        discounted, left_over = (entries[name].to_numpy() for name in ("discounted", "left_over"))
+        owned = [pc.equal(entries["lang"], language).to_numpy() for language in languages]
+        self._discounted = [SortedHashes(ngrams[own], discounted[own]) for own in owned]
+        self._left_over = [SortedHashes(contexts[own], left_over[own]) for own in owned]
+        self._contexts = SortedHashes(contexts, np.ones(len(contexts), bool))
+
+    def covers(self, ngrams: np.ndarray) -> np.ndarray:
+        """For which n-grams `log_probabilities` is that of the whole models."""
+        return self._contexts.get(row_hashes(ngrams[:, :-1]), self.is_whole)
+
+    def log_probabilities(self, ngrams: np.ndarray) -> np.ndarray:
+        """For each language and n-gram, the log-probability of its last character."""
+        probabilities = np.full((len(self.languages), len(ngrams)), 1 / _ALPHABET)
+        for length in range(1, self.order + 1):
+            ending = ngrams[:, -length:]
+            # Sorted and without repeats, the keys are found much faster, in all languages.
+            keys, key_of = np.unique(row_hashes(ending), return_inverse=True)
+            contexts, context_of = np.unique(row_hashes(ending[:, :-1]), return_inverse=True)
+            for row, discounted, left_over in zip(probabilities, self._discounted, self._left_over):
+                row *= left_over.get(contexts, 1)[context_of]
+                row += discounted.get(keys, 0)[key_of]
+        return np.log(probabilities)
+
+
+@dataclass(frozen=True)
+class KneserNey:
+    """The stored `entries` of `estimate_entries`, and the part of them that is `resident`."""
+
+    entries: DataFrame
+    resident: ResidentPart
+
+    @classmethod
+    def load(cls, entries: DataFrame, order: int, max_resident: int) -> "KneserNey":
+        """Make the most frequent contexts resident, as far as `max_resident` entries go.
+
+        A context comes with all of its entries in all languages. Its endings, on which its
+        probabilities rest, are at least as frequent and so are resident too.
+        """
+        sizes = dict(entries.groupBy("lang").count().collect())
+        is_whole = sum(sizes.values()) <= max_resident
+        chosen = entries if is_whole else _in_frequent_contexts(entries, max_resident)
+        # Leading zeros leave a hash as it is.
+        padded = (
+            F.lpad(name, order * _CODE_BYTES, F.lit(bytes(1))).alias(name)
+            for name in ("ngram", "context")
+        )
+        collected = chosen.select("lang", *padded, "discounted", "left_over").toArrow()
+        return cls(entries, ResidentPart(collected, sorted(sizes), order, is_whole))
+
+    def log_probabilities(self, ngrams: DataFrame) -> DataFrame:
+        """The `log_probability` of each different `ngram` in each `lang`, resident or not.
+
+        Endings are scored once each, from short to long, so no join key has more rows than there
+        are characters.
+        """
+        discounted = self.entries.select("lang", "ngram", "discounted")
+        left_over = self.entries.select("lang", "context", "left_over").distinct()
+        language = F.explode(F.lit(self.resident.languages).cast("array<string>")).alias("lang")
+        weight = F.coalesce("left_over", F.lit(1.0))
+        probability = (F.zeroifnull("discounted") + weight * F.col("backoff")).alias("probability")
+        scored = None
+        for length in range(1, self.resident.order + 1):
+            endings = ngrams.select(_ending(length).alias("ngram")).distinct()
+            parts = named(context=_context(), shorter=_ending(length - 1))
+            step = endings.select("ngram", language, *parts)
+            if scored is None:
+                step = step.withColumn("backoff", F.lit(1 / _ALPHABET))
+            else:
+                step = step.join(scored.toDF("lang", "shorter", "backoff"), ["lang", "shorter"])
+            step = step.join(left_over, ["lang", "context"], "left")
+            step = step.join(discounted, ["lang", "ngram"], "left")
+            scored = step.select("lang", "ngram", probability)
+        return scored.select("lang", "ngram", F.log("probability").alias("log_probability"))
+
+
+def estimate_entries(counts: DataFrame, order: int) -> DataFrame:
+    """The models, from the `count` of each different `ngram` of `order` characters in each `lang`.
+
+    There is a row for every such n-gram and every ending of one, with its `discounted` probability,
+    its `frequency`, its `context`, and the weight `left_over` by that to the next shorter context.
     """
-
-    def __init__(self, ngrams: np.ndarray, counts: np.ndarray):
-        self.levels = _estimate_levels(ngrams, counts)
-        (scores,) = log_probabilities([self], ngrams)
-        self.entropy = float(-np.average(scores, weights=counts))
-
-
-def log_probabilities(models: Collection[KneserNey], ngrams: np.ndarray) -> np.ndarray:
-    """For each model and n-gram, the log-probability of its last character after the others."""
-    probabilities = np.full((len(models), len(ngrams)), 1 / _ALPHABET)
-    for level in range(ngrams.shape[1]):
-        ending = ngrams[:, -level - 1 :]
-        # Sorted and without repeats, the keys are found much faster, in all models.
-        keys, key_of = np.unique(row_hashes(ending), return_inverse=True)
-        contexts, context_of = np.unique(row_hashes(ending[:, :-1]), return_inverse=True)
-        for shorter, model in zip(probabilities, models):
-            discounted, left_over = model.levels[level]
-            shorter *= left_over.get(contexts, 1)[context_of]
-            shorter += discounted.get(keys, 0)[key_of]
-    return np.log(probabilities)
+    endings = (
+        F.struct(*named(ngram=_ending(length), longer=_ending(min(length + 1, order))))
+        for length in range(1, order + 1)
+    )
+    width, frequency = F.length("ngram"), F.sum("count")
+    # A shorter n-gram counts once for each different character that it follows.
+    count = F.when(width < order * _CODE_BYTES, F.count_distinct("longer")).otherwise(frequency)
+    ngrams = (
+        counts.select("lang", "count", F.inline(F.array(*endings)))
+        .groupBy("lang", "ngram")
+        .agg(*named(count=count, frequency=frequency))
+        .withColumns({"width": width, "context": _context()})
+    )
+    once, twice = (F.count_if(F.col("count") == times) for times in (1, 2))
+    estimate = F.when(F.least(once, twice) > 0, once / (once + 2 * twice))
+    discount = estimate.otherwise(_USUAL_DISCOUNT).alias("discount")
+    discounts = ngrams.groupBy("lang", "width").agg(discount)
+
+    in_context = Window.partitionBy("lang", "context")
+    total, followers = F.sum("count").over(in_context), F.count("*").over(in_context)
+    weights = named(
+        discounted=((F.col("count") - F.col("discount")) / total).cast("float"),
+        left_over=(F.col("discount") * followers / total).cast("float"),
+    )
+    # The discounts are `order` numbers for each language.
+    entries = ngrams.join(F.broadcast(discounts), ["lang", "width"])
+    return entries.select("lang", "ngram", "context", "frequency", *weights)
 
 
 def row_hashes(ngrams: np.ndarray) -> np.ndarray:
@@ -60,21 +171,18 @@ def row_hashes(ngrams: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _estimate_levels(
-    ngrams: np.ndarray, counts: np.ndarray
-) -> list[tuple[SortedHashes, SortedHashes]]:
-    levels = []
-    while ngrams.shape[1]:
-        once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-        discount = once / (once + 2 * twice) if once and twice else _USUAL_DISCOUNT
-        contexts, context_of = np.unique(row_hashes(ngrams[:, :-1]), return_inverse=True)
-        totals = np.bincount(context_of, counts)
-        discounted = SortedHashes(row_hashes(ngrams), (counts - discount) / totals[context_of])
-        left_over = SortedHashes(contexts, discount * np.bincount(context_of) / totals)
-        levels.insert(0, (discounted, left_over))
-        # A shorter n-gram counts once for each different character that it follows.
-        _, firsts, counts = np.unique(
-            row_hashes(ngrams[:, 1:]), return_index=True, return_counts=True
-        )
-        ngrams = ngrams[firsts, 1:]
-    return levels
+def _in_frequent_contexts(entries: DataFrame, most_entries: int) -> DataFrame:
+    tier = F.floor(_TIERS_PER_DOUBLING * F.log2(F.sum("frequency")))
+    contexts = entries.groupBy("context").agg(*named(tier=tier, entries=F.count("*")))
+    tiers = dict(sorted(contexts.groupBy("tier").sum("entries").collect(), reverse=True))
+    totals = zip(tiers, accumulate(tiers.values()))
+    fitting = F.col("tier").isin([tier for tier, total in totals if total <= most_entries])
+    return join_summary(entries, contexts.where(fitting), "context", "left_semi")
+
+
+def _ending(length: int) -> Column:
+    return F.substring("ngram", -length * _CODE_BYTES, length * _CODE_BYTES)
+
+
+def _context() -> Column:
+    return F.substring("ngram", 1, F.length("ngram") - _CODE_BYTES)

@@ -19,74 +19,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm import arrays
-from starmart.llm.documents import per_text, share, whole_text, with_fields
-from starmart.llm.kneser_ney import KneserNey, log_probabilities, row_hashes
-from starmart.operators.frames import named
+from starmart.llm.documents import bind, per_text, share, text_key, whole_text, with_findings
+from starmart.llm.kneser_ney import KneserNey, ResidentPart, estimate_entries, row_hashes
+from starmart.operators.frames import named, unused_name
 from starmart.operators.skew import join_summary
-from starmart.storage.scratch import scratch_space
+from starmart.storage.scratch import Scratch, materialize, scratch_space
 
 UNDETERMINED = "und"
 
-_GUESS = """struct<
-    lang_pred: string, confidence: double, cross_entropy: double, misfit: double, rejected: boolean
->"""
+_COUNTS = "lang string, calibrates boolean, ngram binary, count long"
+# A text's characters, their cost under each language, and the n-grams that this cost still lacks.
+_COSTS = "struct<length: long, nats: array<double>, unscored: array<binary>>"
 _CALIBRATION_ONE_IN = 8
 # Longer texts are cut into stretches of this many characters, and stretches gathered into chunks.
 _STRETCH, _CHUNK = 1 << 18, 1 << 20
 # Characters are not independent evidence: however long, a text counts for at most this many.
 _MOST_EVIDENCE = 200
 _MISFIT_DECIMALS = 1
+# Sums across tasks are taken in decimals, so that their order cannot matter.
+_SUMMABLE = "decimal(27, 9)"
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """A model for each language, and the misfit above which a text is not taken to be in it."""
+    """The character models, and for each language its usual cross-entropy and tolerated misfit."""
 
-    order: int
-    models: Mapping[str, KneserNey]
+    characters: KneserNey
+    usual_entropies: Mapping[str, float]
     misfit_limits: Mapping[str, float]
 
-    def guess(self, texts: Sequence[bytes]) -> pa.StructArray:
-        """The columns of `identify_language` for some texts."""
-        entropies, lengths = self._cross_entropies(texts)
-        unknown = (lengths == 0) | (not self.models)
-        best = np.where(unknown, len(self.models), entropies.argmin(axis=1))
-        lowest = entropies.min(axis=1)
-        evidence = lengths * _MOST_EVIDENCE / (lengths + _MOST_EVIDENCE)
-        odds = np.exp((lowest[:, None] - entropies) * evidence[:, None])
-        usual = np.array([*(model.entropy for model in self.models.values()), 0])
-        misfit = np.round((lowest - usual[best]) * np.sqrt(evidence), _MISFIT_DECIMALS)
-        limits = [self.misfit_limits.get(name, np.inf) for name in self.models]
-        return arrays.records(
-            lang_pred=pa.array([*self.models, UNDETERMINED]).take(best),
-            confidence=np.where(unknown, 0, 1 / odds.sum(axis=1)),
-            cross_entropy=pa.array(lowest, mask=unknown),
-            misfit=pa.array(misfit, mask=unknown),
-            rejected=misfit > np.array([*limits, -np.inf])[best],
-        )
-
-    def _cross_entropies(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        totals = np.zeros((len(texts), max(len(self.models), 1)))
-        lengths = np.zeros(len(texts))
-        for ngrams, numbers, owners, sizes in _character_ngrams(texts, self.order):
-            np.add.at(lengths, owners, sizes)
-            firsts = np.cumsum(sizes) - sizes
-            for column, scores in zip(totals.T, log_probabilities(self.models.values(), ngrams)):
-                np.subtract.at(column, owners, np.add.reduceat(scores.take(numbers), firsts))
-        return totals / np.maximum(lengths, 1)[:, None], lengths
-
 
 def train_language_models(
-    labelled: DataFrame, order: int = 4, rejection_rate: float = 0.01, max_ngrams: int = 1_000_000
+    labelled: DataFrame, order: int = 4, rejection_rate: float = 0.01, max_resident: int = 2_000_000
 ) -> LanguageModels:
-    """Learn from the `text` and `lang` of all rows that have a `lang` and a letter.
+    """Learn from every n-gram in the `text` of all rows that have a `lang` and a letter.
 
     About the share `rejection_rate` of a language's own texts will be rejected. That is calibrated
     on an eighth of the texts, with models that have not seen them or their exact copies; a language
     with too few such texts to tell rejects nothing. Repeated rows count every time.
 
-    `max_ngrams` bounds the models, which every executor holds. A language with more than its equal
-    share is estimated from its most frequent n-grams and backs off for the others.
+    `max_resident` bounds the entries of the models that are collected and broadcast. The others are
+    reached by joins, so it decides the cost of scoring and never its result.
     """
     texts = labelled.where("lang IS NOT NULL").select(
         *named(
@@ -95,69 +68,135 @@ def train_language_models(
             calibrates=F.crc32(whole_text()) % _CALIBRATION_ONE_IN == 0,
         )
     )
-    counts = _frequent_ngrams(texts, order, max_ngrams)
-    unbiased = LanguageModels(order, _estimate(counts, "count_without_calibration", order), {})
-    held_out = identify_language(texts.where("calibrates"), unbiased).where("lang_pred = lang")
-    limits = _misfit_limits(held_out, rejection_rate)
-    return LanguageModels(order, _estimate(counts, "count", order), limits)
+    counts = (
+        texts.mapInArrow(partial(_count_ngrams, order=order), _COUNTS)
+        .groupBy("lang", "ngram")
+        .agg(*named(count=F.sum("count"), training=F.sum(F.expr("if(calibrates, 0, count)"))))
+    )
+    with scratch_space(labelled.sparkSession) as scratch:
+        counts = scratch.store(counts, "ngrams")
+        training = counts.withColumn("count", F.col("training")).where("count > 0")
+        entries = scratch.store(estimate_entries(training, order), "calibration-models")
+        unbiased = LanguageModels(KneserNey.load(entries, order, max_resident), {}, {})
+        held_out = identify_language(texts.where("calibrates"), unbiased).where("lang_pred = lang")
+        held_out = held_out.select("lang", "cross_entropy", "scored_chars")
+        usual, limits = _calibrate(scratch.store(held_out, "held-out"), rejection_rate)
+        entries = materialize(estimate_entries(counts, order), "language-models")
+    return LanguageModels(KneserNey.load(entries, order, max_resident), usual, limits)
 
 
 def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Add each text's likeliest language `lang_pred`; of equally likely ones, the first by name.
 
     `confidence` is its posterior probability among the learned languages, and `cross_entropy` is in
-    nats per character. `misfit` says how much worse than usual that is for a text of this length,
-    and `rejected` that it is too much. Without a letter in the text, or without any learned
-    language, the result is 'und', rejected, with confidence 0. Nothing is shuffled.
+    nats for each of the `scored_chars`. `misfit` says how much worse than usual that is for a text
+    of this length, and `rejected` that it is too much. Without a letter in the text, or without any
+    learned language, the result is 'und', rejected, with confidence 0. Repeated rows get the same
+    result. Nothing is shuffled unless the models are too large to be wholly resident.
     """
-    shared = share(docs.sparkSession, models)
-    return with_fields(docs, per_text(lambda texts: shared().guess(texts), _GUESS, F.col("text")))
+    name, languages = unused_name(docs, "costs"), models.characters.resident.languages
+    length, nats = F.col(name)["length"], F.col(name)["nats"]
+    cross_entropy = F.try_divide(F.array_min(nats), length)
+    is_known = cross_entropy.isNotNull()
+    place = F.array_position(nats, F.array_min(nats)).cast("int") - 1
+    best = F.get(F.lit(languages).cast("array<string>"), place)
+
+    def posterior(least: Column) -> Column:
+        odds = F.transform(nats, lambda cost: F.exp((least - cost) / length * _evidence(length)))
+        return 1 / F.aggregate(odds, F.lit(0.0), lambda total, each: total + each)
+
+    misfit = _misfit(cross_entropy, _of_language(best, models.usual_entropies), length)
+    too_poor = F.coalesce(misfit > _of_language(best, models.misfit_limits), F.lit(False))
+    columns = {
+        "lang_pred": F.when(is_known, best).otherwise(UNDETERMINED),
+        "confidence": F.when(is_known, bind(F.array_min(nats), posterior)).otherwise(0.0),
+        "cross_entropy": cross_entropy,
+        "scored_chars": length,
+        "misfit": misfit,
+        "rejected": ~is_known | too_poor,
+    }
+    return _with_costs(docs, models.characters, name).withColumns(columns).drop(name)
+
+
+def _with_costs(docs: DataFrame, characters: KneserNey, name: str) -> DataFrame:
+    """Add a struct of each text's `length` and its whole cost in `nats` under each language."""
+    resident = share(docs.sparkSession, characters.resident)
+    costs = per_text(lambda texts: _resident_costs(texts, resident()), _COSTS, F.col("text"))
+    if characters.resident.is_whole:
+        return docs.withColumn(name, costs)
+    with scratch_space(docs.sparkSession) as scratch:
+        texts = docs.select(*named(text_key=text_key(), costs=costs)).select("text_key", "costs.*")
+        texts = scratch.store(texts.dropDuplicates(["text_key"]), "resident-costs")
+        completed = materialize(_completed(texts, characters, scratch), "costs")
+    keyed = docs.withColumn(name, text_key())
+    return with_findings(keyed, completed, {"text_key": F.col(name)}, lambda text: {name: text})
+
+
+def _resident_costs(texts: Sequence[bytes], resident: ResidentPart) -> pa.StructArray:
+    nats = np.zeros((len(texts), len(resident.languages)))
+    lengths, lacking = np.zeros((2, len(texts)), np.int64)
+    unscored = [np.empty((0, resident.order), np.uint32)]
+    for ngrams, numbers, owners, sizes in _character_ngrams(texts, resident.order):
+        np.add.at(lengths, owners, sizes)
+        firsts, covered = np.cumsum(sizes) - sizes, resident.covers(ngrams)
+        for column, scores in zip(nats.T, resident.log_probabilities(ngrams) * covered):
+            np.subtract.at(column, owners, np.add.reduceat(scores.take(numbers), firsts))
+        if not covered.all():
+            lacks = ~covered[numbers]
+            unscored.append(ngrams[numbers[lacks]])
+            np.add.at(lacking, owners, np.add.reduceat(lacks, firsts, dtype=np.int64))
+    return arrays.records(
+        length=lengths,
+        nats=arrays.lists(nats.ravel(), np.arange(len(texts) + 1) * nats.shape[1]),
+        unscored=arrays.lists(arrays.packed(np.vstack(unscored)), np.append(0, lacking.cumsum())),
+    )
 
 
-def _frequent_ngrams(texts: DataFrame, order: int, max_ngrams: int) -> pa.Table:
-    schema = "lang string, calibrates boolean, ngram binary, count long"
-    counts = (
-        texts.mapInArrow(partial(_count_ngrams, order=order), schema)
-        .groupBy("lang", "ngram")
-        .agg(
-            F.sum("count").alias("count"),
-            F.sum(F.expr("if(calibrates, 0, count)")).alias("count_without_calibration"),
-        )
+def _completed(texts: DataFrame, characters: KneserNey, scratch: Scratch) -> DataFrame:
+    """Add the cost of each text's `unscored` n-grams to its `nats`."""
+    unscored = texts.select("text_key", F.explode("unscored").alias("ngram"))
+    occurrences = unscored.groupBy("text_key", "ngram").count()
+    ngrams = scratch.store(unscored.select("ngram").distinct(), "unscored")
+    cost = (-F.col("count") * F.col("log_probability")).cast(_SUMMABLE)
+    further = (
+        join_summary(occurrences, characters.log_probabilities(ngrams), "ngram")
+        .groupBy("text_key", "lang")
+        .agg(F.sum(cost).cast("double").alias("cost"))
+        .groupBy("text_key")
+        .agg(F.sort_array(F.collect_list(F.struct("lang", "cost")))["cost"].alias("further"))
     )
-    with scratch_space(texts.sparkSession) as scratch:
-        # A hash breaks ties, so that a language whose n-grams are all equally rare keeps some.
-        tier = (F.col("count") * 64 + F.pmod(F.xxhash64("ngram"), 64)).alias("tier")
-        counts, total = scratch.store_and_measure(counts.select("*", tier), "ngrams", F.count("*"))
-        if total > max_ngrams:
-            quota = max_ngrams // counts.select("lang").distinct().count()
-            tiers = counts.groupBy("lang", "tier").count()
-            kept = tiers.withColumn("ngrams", _from_the_top("tier")).where(F.col("ngrams") <= quota)
-            counts = join_summary(counts, kept, ["lang", "tier"], "left_semi")
-        return counts.drop("tier").toArrow()
-
-
-def _from_the_top(column: str) -> Column:
-    """In a language's histogram, the total `count` at this value of `column` or above."""
-    return F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc(column)))
-
-
-def _estimate(counts: pa.Table, column: str, order: int) -> dict[str, KneserNey]:
-    seen = counts.filter(counts[column].to_numpy() > 0).sort_by("ngram")
-    languages = seen["lang"].to_numpy()
-    ngrams = arrays.unpacked(seen["ngram"], np.uint32, order)
-    return {
-        name: KneserNey(ngrams[languages == name], seen[column].to_numpy()[languages == name])
-        for name in sorted(set(languages))
-    }
+    nats = F.coalesce(F.zip_with("nats", "further", lambda own, more: own + more), "nats")
+    return texts.join(further, "text_key", "left").select("text_key", "length", nats.alias("nats"))
+
+
+def _calibrate(
+    held_out: DataFrame, rejection_rate: float
+) -> tuple[dict[str, float], dict[str, float]]:
+    """Each language's usual cross-entropy, and the lowest misfit that its texts rarely exceed."""
+    entropy, length = F.col("cross_entropy"), F.col("scored_chars")
+    mean = F.sum((entropy * length).cast(_SUMMABLE)).cast("double") / F.sum(length)
+    usual = dict(held_out.groupBy("lang").agg(mean).collect())
+
+    misfit = _misfit(entropy, _of_language(F.col("lang"), usual), length)
+    histogram = held_out.groupBy("lang", misfit.alias("misfit")).count()
+    language = Window.partitionBy("lang")
+    above = F.sum("count").over(language.orderBy(F.desc("misfit"))) - F.col("count")
+    chance = (above + 1) / (F.sum("count").over(language) + 1)
+    safe = histogram.withColumn("chance", chance).where(F.col("chance") <= rejection_rate)
+    return usual, dict(safe.groupBy("lang").agg(F.min("misfit")).collect())
 
 
-def _misfit_limits(held_out: DataFrame, rejection_rate: float) -> dict[str, float]:
-    """The lowest misfit that a new text of each language exceeds with at most this probability."""
-    histogram = held_out.groupBy("lang", "misfit").count()
-    above = _from_the_top("misfit") - F.col("count")
-    chance = (above + 1) / (F.sum("count").over(Window.partitionBy("lang")) + 1)
-    safe = histogram.withColumn("chance", chance).where(F.col("chance") <= rejection_rate)
-    return dict(safe.groupBy("lang").agg(F.min("misfit")).collect())
+def _of_language(language: Column, values: Mapping[str, float]) -> Column:
+    names, numbers = F.lit(list(values)), F.lit(list(values.values()))
+    return F.map_from_arrays(names.cast("array<string>"), numbers.cast("array<double>"))[language]
+
+
+def _evidence(length: Column) -> Column:
+    return length * _MOST_EVIDENCE / (length + _MOST_EVIDENCE)
+
+
+def _misfit(cross_entropy: Column, usual: Column, length: Column) -> Column:
+    return F.round((cross_entropy - usual) * F.sqrt(_evidence(length)), _MISFIT_DECIMALS)
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:

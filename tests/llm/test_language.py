@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starmart.llm.kneser_ney import KneserNey, log_probabilities
+from starmart.llm.kneser_ney import KneserNey, estimate_entries
 from starmart.llm.language import identify_language, train_language_models
 from tests.llm import corpus
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, records
@@ -45,16 +45,18 @@ def trigrams(text):
     return [text[at : at + 3] for at in range(len(text) - 2)]
 
 
-def test_probabilities_follow_the_definition_and_sum_to_one():
+def test_probabilities_follow_the_definition_and_sum_to_one(spark):
     text = prose(1, 200)
     counts = Counter(trigrams(text))
-    model = KneserNey(codes(counts), np.array(list(counts.values())))
+    rows = [("x", ngram.encode("utf-32-le"), count) for ngram, count in counts.items()]
+    counted = spark.createDataFrame(rows, "lang string, ngram binary, count long")
+    model = KneserNey.load(estimate_entries(counted, 3), 3, max_resident=10_000).resident
     asked = trigrams(prose(2, 15, LANGUAGES["two"]))
     expected = [math.log(by_definition(counts, ngram)) for ngram in asked]
-    assert log_probabilities([model], codes(asked))[0] == pytest.approx(expected, abs=1e-5)
+    assert model.log_probabilities(codes(asked))[0] == pytest.approx(expected, abs=1e-5)
     for context in ("ba", "a ", "??"):
         continued = codes(context + character for character in [*set(text), "ж"])
-        *seen, unseen = np.exp(log_probabilities([model], continued)[0])
+        *seen, unseen = np.exp(model.log_probabilities(continued)[0])
         assert sum(seen) + unseen * (0x110000 - len(seen)) == pytest.approx(1)
 
 
@@ -66,9 +68,9 @@ def test_cross_entropy_is_per_character_of_the_normalised_text(spark):
     assert row["cross_entropy"] == pytest.approx(np.mean(expected), abs=1e-5)
 
 
-@pytest.mark.parametrize("max_ngrams", [1_000_000, 1500])
-def test_unseen_texts_are_identified_and_unknown_languages_rejected(spark, max_ngrams):
-    models = train_language_models(speakers(spark, range(3000)), 4, 0.05, max_ngrams)
+@pytest.mark.parametrize("max_resident", [1_000_000, 1500])
+def test_unseen_texts_are_identified_and_unknown_languages_rejected(spark, max_resident):
+    models = train_language_models(speakers(spark, range(3000)), 4, 0.05, max_resident)
     unseen = records(identify_language(speakers(spark, range(5000, 5900)), models))
     assert np.mean([row["lang_pred"] == row["lang"] for row in unseen]) > 0.99
     assert 0.005 < np.mean([row["rejected"] for row in unseen]) < 0.09
@@ -76,6 +78,31 @@ def test_unseen_texts_are_identified_and_unknown_languages_rejected(spark, max_n
     assert identify_language(documents(spark, foreign), models).where("NOT rejected").isEmpty()
 
 
+@pytest.mark.parametrize("max_resident", [0, 700])
+def test_results_do_not_depend_on_how_much_is_resident(spark, max_resident):
+    def by_text(rows):
+        return sorted(rows, key=lambda row: repr((row["doc_id"], row["text"])))
+
+    docs = corpus.with_clashes(
+        speakers(spark, range(500, 530)).union(documents(spark, odd_rows())), "nats", "_costs"
+    )
+    whole = train_language_models(speakers(spark, range(240)), rejection_rate=0.2)
+    partly = train_language_models(speakers(spark, range(240)), 4, 0.2, max_resident)
+    sizes = [models.characters.resident.size for models in (partly, whole)]
+    assert max_resident / 2 <= sizes[0] <= max_resident < sizes[1]
+    assert partly.characters.entries.count() == sizes[1]
+    assert partly.misfit_limits == whole.misfit_limits != {}
+    expected = by_text(records(identify_language(docs, whole)))
+    assert by_text(records(identify_language(docs, partly))) == list(map(pytest.approx, expected))
+    assert records(identify_language(docs.limit(0), partly)) == []
+
+
+def test_the_first_of_equally_likely_languages_wins(spark):
+    docs = documents(spark, [(1, "same words", "b"), (2, "same words", "a")])
+    result = records(identify_language(docs, train_language_models(docs)))
+    assert [(row["lang_pred"], row["confidence"]) for row in result] == [("a", 0.5)] * 2
+
+
 def test_the_end_of_a_long_text_counts(spark):
     models = train_language_models(speakers(spark, range(90)))
     text = prose(1, 50_000) + prose(2, 200_000, LANGUAGES["three"])
