@@ -5,11 +5,14 @@ parsed like log messages (He et al., "Drain: an online log parsing approach with
 2017). The tree's first level is the number of words and its next levels are the leading words. At a
 leaf, a line joins the template it resembles most, and places where the two differ become wildcards.
 
-The path to a leaf is the shuffle key, so the tree is never held anywhere as a whole.
+The path to a leaf is the shuffle key, so the tree is never held anywhere as a whole. A leaf that is
+too large for one task is parsed in slices, and an exact search then brings together the templates
+of different slices that belong to each other.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import count
 from math import ceil
 
 import numpy as np
@@ -32,7 +35,8 @@ _TEMPLATES = "template long, merged long, leaf long, tokens binary"
 _TOKEN, _WILDCARD = np.uint16, 0
 # In a line with fewer words than this that are free of digits, the numbers are the content.
 _LEAST_WORDING = 1 / 4
-_SORT_ORDERS = 4
+# Each sweep over sorted slices shrinks a very common template to one row for each slice.
+_SORTED_SWEEPS = 2
 
 
 def drop_template_lines(
@@ -52,9 +56,8 @@ def drop_template_lines(
     that no smaller `doc_id` has, so that its content is not lost altogether. Lines without words
     always stay, and a null text stays null.
 
-    A leaf with more than `leaf_capacity` different lines is sorted and parsed in slices of that
-    size. The slices' templates are parsed again, sorted from each quarter of the line in turn, so
-    that lines which a variable word has kept apart still meet.
+    A task compares about `leaf_capacity` lines at a time. However large a leaf is, parsing ends
+    only when no two of its templates could be merged. A line that fits two templates joins one.
     """
     if not (min_texts >= 2 and 0 < similarity <= 1 and leading_words >= 0 and leaf_capacity >= 2):
         raise ValueError("min_texts and leaf_capacity start at 2, and similarity is in (0, 1]")
@@ -94,37 +97,101 @@ def _varied(lines: DataFrame, min_texts: int) -> DataFrame:
 def _merge_templates(
     lines: DataFrame, similarity: float, capacity: int, scratch: Scratch
 ) -> DataFrame:
-    """Which `template`, at first a single line, ends up `merged` into which."""
-    pending, merges = scratch.store(lines, "varied-lines"), None
-    for _ in range(_SORT_ORDERS):
-        parsed = _parse(pending, similarity, capacity, scratch)
-        parsed, from_slices = scratch.store_and_measure(parsed, "templates", F.count("tokens"))
-        step = parsed.select("template", "merged")
-        merges = step if merges is None else _chained(merges, step)
-        if not from_slices:
-            break
-        pending = parsed.where("tokens IS NOT NULL").drop("merged")
-    return merges
-
-
-def _chained(merges: DataFrame, later: DataFrame) -> DataFrame:
-    both = merges.join(later.toDF("merged", "final"), "merged", "left")
-    return both.select("template", F.coalesce("final", "merged").alias("merged"))
-
-
-def _parse(lines: DataFrame, similarity: float, capacity: int, scratch: Scratch) -> DataFrame:
-    crowded = lines.groupBy("leaf").count().where(F.col("count") > capacity)
-    crowded, any_crowded = scratch.store_and_measure(crowded, "crowded-leaves", F.count("*"))
+    """Each `template`, at first a single line, that ends up `merged` into another."""
+    pending, steps = scratch.store(lines, "varied-lines").withColumn("branch", F.col("leaf")), []
+    for sweep in count(1):
+        parsed = _parse(pending, similarity, capacity, sweep, scratch)
+        parsed, unsettled = scratch.store_and_measure(parsed, "templates", F.count("tokens"))
+        steps.append(parsed.where("template != merged").select("template", "merged"))
+        templates = parsed.where("tokens IS NOT NULL").drop("merged")
+        if unsettled and sweep >= _SORTED_SWEEPS:
+            paired = _with_partners(templates, similarity, capacity)
+            pending, unsettled = scratch.store_and_measure(paired, "paired", F.count("*"))
+        else:
+            pending = templates.withColumn("branch", F.col("leaf"))
+        if not unsettled:
+            return reduce(_after, reversed(steps))
+
+
+def _after(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Two lists of merges as one."""
+    both = earlier.join(later.toDF("merged", "final"), "merged", "left")
+    return both.select("template", F.coalesce("final", "merged").alias("merged")).union(later)
+
+
+def _parse(
+    lines: DataFrame, similarity: float, capacity: int, sweep: int, scratch: Scratch
+) -> DataFrame:
+    """Parse each `branch`, which is a leaf or a part of one, in slices if it is crowded."""
+    crowded = lines.groupBy("branch").count().where(F.col("count") > capacity)
+    crowded, any_crowded = scratch.store_and_measure(crowded, "crowded", F.count("*"))
     groups = lines.withColumn("slice", F.lit(-1).cast("long"))
     if any_crowded:
-        sliced, whole = (groups.join(crowded, "leaf", how) for how in ("left_semi", "left_anti"))
-        sliced, _ = with_row_numbers(sliced, ["leaf", "tokens", "template"], "slice")
-        groups = whole.unionByName(sliced.withColumn("slice", F.expr(f"slice div {capacity}")))
+        sliced, whole = (groups.join(crowded, "branch", how) for how in ("left_semi", "left_anti"))
+        sliced, _ = with_row_numbers(sliced, ["branch", "tokens", "template"], "slice")
+        # The cuts move with every sweep, so that none can keep two neighbours apart for ever.
+        number = F.expr(f"(slice + {sweep}) div {capacity}")
+        groups = whole.unionByName(sliced.withColumn("slice", number))
     return (
-        groups.repartition("leaf", "slice")
-        .sortWithinPartitions("leaf", "slice", "tokens", "template")
-        .mapInArrow(partial(_parse_leaves, similarity=similarity), _TEMPLATES)
+        groups.repartition("branch", "slice")
+        .sortWithinPartitions("branch", "slice", "tokens", "template")
+        .mapInArrow(partial(_parse_branches, similarity=similarity), _TEMPLATES)
+    )
+
+
+def _with_partners(templates: DataFrame, similarity: float, capacity: int) -> DataFrame:
+    """The templates that could merge with others. The smallest, itself included, is the `branch`.
+
+    Templates with an equal part form a bucket. A large bucket is split into cells, and any two of
+    its cells are compared in a tile, which yields one row for each template and none for pairs.
+    """
+    postings = templates.select("template", F.explode(_parts(similarity)).alias("part"))
+    # Being named after its members, a bucket is searched once however many parts they share.
+    name, size = F.bit_xor(F.xxhash64("template")), F.count("*")
+    buckets = postings.groupBy("part").agg(
+        *named(bucket=name, size=size, cells=F.ceil(2 * size / capacity))
     )
+    memberships = (
+        join_summary(postings, buckets.where("size > 1"), "part")
+        .groupBy("template")
+        .agg(F.collect_set(F.struct("bucket", "cells")).alias("buckets"))
+    )
+    cell = F.pmod(F.xxhash64("template"), "cells")
+    tile = F.xxhash64("bucket", F.least(cell, "host"), F.greatest(cell, "host"))
+    branches = (
+        templates.join(memberships, "template")
+        .select("template", "tokens", F.inline("buckets"))
+        .withColumn("host", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
+        .select("template", "tokens", tile.alias("tile"))
+        .repartition("tile")
+        .sortWithinPartitions("tile", "template")
+        .mapInArrow(partial(_first_partners, similarity=similarity), "template long, branch long")
+        .groupBy("template")
+        .agg(F.min("branch").alias("branch"))
+    )
+    return templates.join(branches, "template")
+
+
+def _parts(similarity: float) -> Column:
+    """Hashes of a template's parts, one of which any template that it can merge with has too.
+
+    Its places are dealt in turn to one more part than two such templates have places to differ in.
+    A part with a wildcard agrees with nothing and is left out.
+    """
+    wildcard = _TOKEN(_WILDCARD).tobytes()
+    width = F.lit(len(wildcard))
+    words = (F.length("tokens") / width).cast("int")
+    parts = words - F.ceil(F.round(similarity * words, 9)).cast("int") + 1
+
+    def dealt_to(part: Column) -> Column:
+        places = F.sequence(part, words - 1, parts)
+        return F.transform(places, lambda at: F.col("tokens").substr(at * width + 1, width))
+
+    def hashed(tokens: Column, part: Column) -> Column:
+        return F.when(~F.array_contains(tokens, F.lit(wildcard)), F.xxhash64("leaf", part, tokens))
+
+    dealt = F.transform(F.sequence(F.lit(0), parts - 1), dealt_to)
+    return F.array_compact(F.transform(dealt, hashed))
 
 
 def _removals(lines: DataFrame, min_texts: int) -> DataFrame:
@@ -174,35 +241,60 @@ def _split_lines(texts: list[bytes], leading: int) -> pa.ListArray:
     return arrays.lists(described, np.searchsorted(firsts, words.bounds))
 
 
-def _parse_leaves(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """Name each line's template after its first line. A slice hands its templates on, rotated."""
+def _parse_branches(
+    batches: Iterator[pa.RecordBatch], similarity: float
+) -> Iterator[pa.RecordBatch]:
+    """Name each line's template after its first line. A part of a leaf hands its templates on."""
 
-    def parsed(leaf: pa.RecordBatch) -> dict[str, list]:
-        tokens = arrays.unpacked(leaf["tokens"], _TOKEN, 1).reshape(len(leaf), -1)
-        founders, templates = _cluster(tokens, ceil(round(similarity * tokens.shape[1], 9)))
-        keys = leaf["template"].to_numpy()
-        handed_on = templates if leaf["slice"][0].as_py() >= 0 else {}
-        turn = ceil(tokens.shape[1] / _SORT_ORDERS)
-        rotated = {line: np.roll(template, turn).tobytes() for line, template in handed_on.items()}
+    def parsed(group: pa.RecordBatch) -> dict[str, list]:
+        founders, templates = _cluster(*_tokens_and_quorum(group, similarity))
+        keys = group["template"].to_numpy()
+        is_whole_leaf = group["branch"][0] == group["leaf"][0] and group["slice"][0].as_py() < 0
+        handed_on = {} if is_whole_leaf else {at: row.tobytes() for at, row in templates.items()}
         return {
             "template": keys.tolist(),
             "merged": keys[founders].tolist(),
-            "leaf": leaf["leaf"].to_numpy().tolist(),
-            "tokens": [rotated.get(line) for line in range(len(leaf))],
+            "leaf": group["leaf"].to_numpy().tolist(),
+            "tokens": [handed_on.get(line) for line in range(len(group))],
         }
 
     schema = pa.schema(dict(template="int64", merged="int64", leaf="int64", tokens="binary"))
-    for batch in arrays.batched(map(parsed, arrays.sorted_groups(batches, "leaf", "slice"))):
+    for batch in arrays.batched(map(parsed, arrays.sorted_groups(batches, "branch", "slice"))):
         yield batch.cast(schema)
 
 
-def _cluster(lines: np.ndarray, least_constants: int) -> tuple[list[int], dict[int, np.ndarray]]:
+def _first_partners(
+    batches: Iterator[pa.RecordBatch], similarity: float
+) -> Iterator[pa.RecordBatch]:
+    """For each template that fits another in a sorted tile, the first that it fits."""
+
+    def partners(tile: pa.RecordBatch) -> dict[str, list]:
+        templates, quorum = _tokens_and_quorum(tile, similarity)
+        fits = np.array([_agreeing(templates, each).sum(axis=1) >= quorum for each in templates])
+        keys, paired = tile["template"].to_numpy(), fits.sum(axis=1) > 1
+        firsts = fits[paired].argmax(axis=1)
+        return {"template": keys[paired].tolist(), "branch": keys[firsts].tolist()}
+
+    return arrays.batched(map(partners, arrays.sorted_groups(batches, "tile")))
+
+
+def _tokens_and_quorum(lines: pa.RecordBatch, similarity: float) -> tuple[np.ndarray, int]:
+    """Some lines of one leaf as a matrix, and in how many places two must agree to be merged."""
+    tokens = arrays.unpacked(lines["tokens"], _TOKEN, 1).reshape(len(lines), -1)
+    return tokens, ceil(round(similarity * tokens.shape[1], 9))
+
+
+def _agreeing(templates: np.ndarray, line: np.ndarray) -> np.ndarray:
+    return (templates == line) & (line != _WILDCARD)
+
+
+def _cluster(lines: np.ndarray, quorum: int) -> tuple[list[int], dict[int, np.ndarray]]:
     """The first line of each line's template, and the templates by their first line."""
     templates, founders, joined = np.empty_like(lines), [], []
     for number, line in enumerate(lines):
-        agrees = (templates[: len(founders)] == line) & (line != _WILDCARD)
+        agrees = _agreeing(templates[: len(founders)], line)
         constants = agrees.sum(axis=1)
-        if founders and constants[best := constants.argmax()] >= least_constants:
+        if founders and constants[best := constants.argmax()] >= quorum:
             templates[best, ~agrees[best]] = _WILDCARD
             joined.append(founders[best])
         else:

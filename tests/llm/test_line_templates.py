@@ -59,6 +59,29 @@ def test_a_rare_template_is_found_among_the_unrelated_lines_of_a_crowded_leaf(sp
     assert cleaned(spark, texts, leaf_capacity=20) == bodies
 
 
+@pytest.mark.parametrize("leaf_capacity", [16, 1000])
+def test_a_leaf_of_any_size_finds_templates_whichever_places_vary(spark, leaf_capacity):
+    def family(number, variables):
+        """Five lines of twenty words that differ in so many places, of which six are allowed."""
+        varying = random.Random(number).sample(range(18), variables)
+        for copy in range(5):
+            words = (name(f"{number} {at} {copy * (at in varying)}") for at in range(18))
+            yield " ".join(["Written by", *words])
+
+    def unrelated(number):
+        """Every seventh word is the same in all of these, which crowds one bucket."""
+        words = ("the" if at % 7 == 0 else name(f"{number} {at}") for at in range(2, 20))
+        return " ".join(["Written by", *words])
+
+    going = [line for number in range(30) for line in family(number, variables=6)]
+    staying = [line for number in range(30, 40) for line in family(number, variables=7)]
+    staying += map(unrelated, range(200))
+    bodies = [prose(seed, 40) for seed in range(len(going + staying))]
+    texts = [f"{body}\n{line}" for body, line in zip(bodies, going + staying)]
+    expected = bodies[: len(going)] + texts[len(going) :]
+    assert cleaned(spark, texts, leaf_capacity=leaf_capacity) == expected
+
+
 def test_odd_rows_and_clashing_columns(spark):
     footed = [(seed or None, f"{prose(seed, 20)}\nAll rights reserved") for seed in range(6)]
     names = "lines", "line", "template", "lines_removed"
