@@ -63,9 +63,12 @@ def test_a_rare_template_is_found_among_the_unrelated_lines_of_a_crowded_leaf(sp
 def test_a_leaf_of_any_size_finds_templates_whichever_places_vary(spark, leaf_capacity):
     def family(number, variables):
         """Five lines of twenty words that differ in so many places, of which six are allowed."""
-        varying = random.Random(number).sample(range(18), variables)
+        # With a variable word in each quarter of the line, sorting hardly brings them together.
+        spread = [2, 5, 10, 15] if number % 2 else []
+        others = [at for at in range(2, 20) if at not in spread]
+        varying = spread + random.Random(number).sample(others, variables - len(spread))
         for copy in range(5):
-            words = (name(f"{number} {at} {copy * (at in varying)}") for at in range(18))
+            words = (name(f"{number} {at} {copy * (at in varying)}") for at in range(2, 20))
             yield " ".join(["Written by", *words])
 
     def unrelated(number):
