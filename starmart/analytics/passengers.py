@@ -7,8 +7,10 @@ from starmart.functions.numbers import UNROUNDED_MONEY, or_zero
 from starmart.operators.frames import named
 from starmart.operators.olap import SUBTOTAL_MASK, copy_into_subtotals
 from starmart.operators.sequences import with_global_rank
+from starmart.operators.skew import spread
 from starmart.plans.warehouse import Warehouse
 from starmart.storage.scratch import materialize
+from starmart.storage.sizing import in_bounded_tasks
 
 
 def passenger_values(warehouse: Warehouse) -> DataFrame:
@@ -45,12 +47,11 @@ def traveller_cube(transactions: DataFrame, passengers: DataFrame, flights: Data
         .withColumnRenamed("dest_country", "destination_country")
         .groupBy("passid", *dimensions)
         .agg(*named(tickets=F.count("*"), lowest=F.min("flightid"), highest=F.max("flightid")))
-        # A passenger is down to one row per cell, and their cube needs no further shuffle.
-        .repartition("passid")
-        .join(passengers.select("passid"), "passid")
     )
-    return (
-        copy_into_subtotals(finest, dimensions)
+    # A passenger is down to one row per cell, and their cube needs no further shuffle.
+    by_passenger = spread(finest, "passid", growth=2 ** len(dimensions))
+    cells = (
+        copy_into_subtotals(by_passenger.join(passengers.select("passid"), "passid"), dimensions)
         .groupBy("passid", *dimensions, SUBTOTAL_MASK)
         .agg(*named(tickets=F.sum("tickets"), repeats=F.min("lowest") != F.max("highest")))
         .groupBy(*dimensions, SUBTOTAL_MASK)
@@ -60,6 +61,7 @@ def traveller_cube(transactions: DataFrame, passengers: DataFrame, flights: Data
             F.count_if("repeats").alias("repeat_travellers"),
         )
     )
+    return in_bounded_tasks(cells, "traveller-cube")
 
 
 def passenger_value_ranking(spark: SparkSession, source_dir: str) -> DataFrame:

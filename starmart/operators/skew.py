@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.storage.scratch import materialize_and_measure
+from starmart.storage.sizing import scan_tasks
 
 HOT_KEY_ROWS_SETTING = "spark.starmart.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
@@ -40,12 +41,14 @@ def split_by_heat(
     return ordinary(others).unionByName(sliced(of_hot_keys))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, growth: int | None = None) -> DataFrame:
     """Partition by `keys` over all shuffle tasks, ahead of a step that multiplies the rows.
 
-    Left alone, adaptive execution sizes tasks by their input and would use only a few.
+    Left alone, adaptive execution sizes tasks by their input and would use only a few. Given
+    the step's `growth`, there are at least that many partitions for each task that scans the input.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(usual, scan_tasks(rows) * growth) if growth else usual, *keys)
 
 
 def regrouping_key(key: str) -> Column:

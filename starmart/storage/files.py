@@ -29,6 +29,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in names if not name.startswith(".")]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    system, located = _locate(spark, path)
+    return system.getFileStatus(located).getLen()
+
+
 def fingerprint(spark: SparkSession, path: str) -> list[int]:
     """File count, bytes and modification time, which change when a table is delivered again."""
     system, located = _locate(spark, path)

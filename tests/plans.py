@@ -31,6 +31,15 @@ def assert_scalable_plan(result: DataFrame) -> None:
 @contextmanager
 def shuffled_rows_per_task(spark: SparkSession) -> Iterator[list[int]]:
     """Yield a list that ends up with the shuffle rows read by each task run inside the block."""
+    rows = []
+    with task_metrics(spark) as tasks:
+        yield rows
+    rows += [task["Shuffle Read Metrics"]["Total Records Read"] if task else 0 for task in tasks]
+
+
+@contextmanager
+def task_metrics(spark: SparkSession) -> Iterator[list[dict | None]]:
+    """Yield a list that ends up with the metrics, if any, of each task run inside the block."""
     context = spark.sparkContext
     log = next(Path(context.getConf().get("spark.eventLog.dir")).glob(f"{context.applicationId}*"))
 
@@ -38,12 +47,11 @@ def shuffled_rows_per_task(spark: SparkSession) -> Iterator[list[int]]:
         context._jsc.sc().listenerBus().waitUntilEmpty()
         return log.stat().st_size
 
-    start, rows = settled_size(), []
-    yield rows
+    start, tasks = settled_size(), []
+    yield tasks
     end = settled_size()
     with log.open("rb") as events:
         events.seek(start)
         for line in events.read(end - start).splitlines():
             if line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
-                metrics = json.loads(line).get("Task Metrics")
-                rows.append(metrics["Shuffle Read Metrics"]["Total Records Read"] if metrics else 0)
+                tasks.append(json.loads(line).get("Task Metrics"))
