@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.sieve import split_by_keys
 from starmart.operators.skew import join_summary
 
 
@@ -38,8 +39,12 @@ def orphans(child: DataFrame, foreign_key: str, parent: DataFrame, key: str) ->
     ordinary anti join plus two one-row facts about the parent.
     """
     keys = parent.select(F.col(key).alias(foreign_key))
-    unmatched = child.join(keys, foreign_key, "left_anti").select(child.columns)
-    return unmatched.where(_counts_as_missing(foreign_key, keys))
+
+    def look_up(rows: DataFrame) -> DataFrame:
+        unmatched = rows.join(keys, foreign_key, "left_anti").select(child.columns)
+        return unmatched.where(_counts_as_missing(foreign_key, keys))
+
+    return split_by_keys(child, _unknown_keys(child, keys), lambda rows: rows.limit(0), look_up)
 
 
 def drop_orphans(child: DataFrame, foreign_key: str, parent: DataFrame, key: str) -> DataFrame:
@@ -47,7 +52,16 @@ def drop_orphans(child: DataFrame, foreign_key: str, parent: DataFrame, key: str
     keys = parent.select(F.col(key).alias(foreign_key))
     known = keys.distinct().withColumn("_known", F.lit(True))
     is_orphan = F.col("_known").isNull() & _counts_as_missing(foreign_key, keys)
-    return join_summary(child, known, foreign_key, "left").where(~is_orphan).select(child.columns)
+
+    def look_up(rows: DataFrame) -> DataFrame:
+        marked = join_summary(rows, known, foreign_key, "left")
+        return marked.where(~is_orphan).select(child.columns)
+
+    return split_by_keys(child, _unknown_keys(child, keys), lambda rows: rows, look_up)
+
+
+def _unknown_keys(child: DataFrame, keys: DataFrame) -> DataFrame:
+    return child.select(keys.columns).distinct().join(keys, keys.columns, "left_anti")
 
 
 def _counts_as_missing(foreign_key: str, keys: DataFrame) -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.storage import files
 from starmart.storage.scratch import scratch_space
+from starmart.storage.sizing import bounded_tasks, is_large
 
 _JOBS_AT_ONCE = 8
 _COMPLETE, _PENDING = "_SUCCESS", "_PENDING"
@@ -67,10 +69,13 @@ def _revision_path(path: str) -> str:
 
 
 def _overwrite(rows: DataFrame, path: str, partition_by: str | None, mode: str) -> None:
-    # Without this, every task would write a file into every partition.
-    clustered = rows.hint("rebalance", partition_by) if partition_by else rows
-    writer = clustered.write.mode("overwrite").option("partitionOverwriteMode", mode)
-    writer.parquet(path, partitionBy=partition_by)
+    if partition_by and not is_large(rows):
+        # Every task would write a tiny file into every partition. Those of a large table have rows
+        # enough for their files, and gathering the finished rows would be its widest shuffle.
+        rows = rows.hint("rebalance", partition_by)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    with bounded_tasks(rows) if partition_by else nullcontext():
+        writer.parquet(path, partitionBy=partition_by)
 
 
 def replace_partition(rows: DataFrame, path: str, column: str, value: int) -> DataFrame:

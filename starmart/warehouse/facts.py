@@ -4,13 +4,17 @@ Every join is inner, so a row with an unmatched key stays out of the facts. Date
 year column, by which they are partitioned when stored.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
 from starmart.functions.numbers import MONEY, UNROUNDED_MONEY, total
 from starmart.operators.dimensional import role_join
 from starmart.operators.frames import named
+from starmart.operators.skew import hot_keys, join_summary, split_by_heat
+from starmart.storage.sizing import is_large
 from starmart.warehouse.rules import Level, age_band, fare_class, flight_type, net_fee
 
 AIRPORT_ROLES = {"sourceairportid": "source_", "destairportid": "dest_"}
@@ -137,11 +141,17 @@ def flight_sales(transactions: DataFrame, passengers: DataFrame, flights: DataFr
 
 def ticket_groups(transactions: DataFrame, passengers: DataFrame, flights: DataFrame) -> DataFrame:
     """The additive measures per flight, age and nationality: the aggregated fact before coding."""
+    grain = ["flightid", "age", "nationality"]
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        return _summed_beside_flights(_with_passenger(rows, passengers), grain, flights)
+
+    def summed_first(rows: DataFrame) -> DataFrame:
+        groups = _with_passenger(rows, passengers).groupBy(*grain).agg(*payment_totals())
+        return groups.join(flights, "flightid")
+
     return (
-        _with_passenger(transactions.select("flightid", "passid", "totalpaid"), passengers)
-        .groupBy("flightid", "age", "nationality")
-        .agg(*payment_totals())
-        .join(flights, "flightid")
+        _by_flight_size(transactions, gathered, summed_first)
         .withColumn("total_agent_profit", agent_profit())
         .withColumn("total_flight_ages", F.col("age") * F.col("total_passengers"))
     )
@@ -178,26 +188,33 @@ def detailed_ticket_fact(
     transactions: DataFrame, passengers: DataFrame, flights: DataFrame
 ) -> DataFrame:
     """One row per flight and passenger."""
-    bookings = transactions.groupBy("flightid", "passid").agg(*payment_totals())
-    return (
-        _with_passenger(bookings, passengers)
-        .join(flights, "flightid")
-        .select(
-            "flightid",
-            "airlineid",
-            "passid",
-            "age",
-            "fare",
-            F.col("flightdate").alias("dateid"),
-            "nationality",
-            *AIRPORT_ROLES,
-            "total_paid_ticket",
-            agent_profit().alias("total_agent_profit"),
-            "total_passengers",
-            "source_country",
-            "dest_country",
-            "flight_year",
-        )
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        # The number keeps apart the fact rows of a passenger who is listed more than once.
+        listing = F.row_number().over(Window.partitionBy("passid").orderBy("age", "nationality"))
+        people = passengers.select("passid", "age", "nationality", listing.alias("listing"))
+        booked, grain = join_summary(rows, people, "passid"), ["flightid", *people.columns]
+        return _summed_beside_flights(booked, grain, flights).drop("listing")
+
+    def summed_first(rows: DataFrame) -> DataFrame:
+        bookings = rows.groupBy("flightid", "passid").agg(*payment_totals())
+        return _with_passenger(bookings, passengers).join(flights, "flightid")
+
+    return _by_flight_size(transactions, gathered, summed_first).select(
+        "flightid",
+        "airlineid",
+        "passid",
+        "age",
+        "fare",
+        F.col("flightdate").alias("dateid"),
+        "nationality",
+        *AIRPORT_ROLES,
+        "total_paid_ticket",
+        agent_profit().alias("total_agent_profit"),
+        "total_passengers",
+        "source_country",
+        "dest_country",
+        "flight_year",
     )
 
 
@@ -217,5 +234,31 @@ def corrected_ticket_fact(ticket_rows: DataFrame) -> DataFrame:
     return fact.withColumn("flight_year", F.year("flightdate"))
 
 
+def _by_flight_size(
+    transactions: DataFrame,
+    ordinary: Callable[[DataFrame], DataFrame],
+    any_size: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply one of two equivalent steps, of which `ordinary` puts each flight into one task.
+
+    That saves shuffles, but flights must be counted first, which only pays on a large table.
+    """
+    payments = transactions.select("flightid", "passid", "totalpaid")
+    if not is_large(payments):
+        return any_size(payments)
+    return split_by_heat(payments, hot_keys(payments, "flightid"), ordinary, any_size)
+
+
+def _summed_beside_flights(rows: DataFrame, grain: list[str], flights: DataFrame) -> DataFrame:
+    """One shuffle by flight serves the sums and the join. Stored in order, rows compress well."""
+    sums = rows.repartition("flightid").groupBy(*grain).agg(*payment_totals())
+    return sums.join(_hashed(flights), "flightid").sortWithinPartitions("flight_year", "flightid")
+
+
+def _hashed(flights: DataFrame) -> DataFrame:
+    """Let each task look up its share of the flights, in place of sorting all their tickets."""
+    return flights.hint("shuffle_hash")
+
+
 def _with_passenger(rows: DataFrame, passengers: DataFrame) -> DataFrame:
     return rows.join(passengers.select("passid", "age", "nationality"), "passid")

@@ -10,9 +10,12 @@ import pytest
 
 from starmart.definitions import sql_definition
 from starmart.jobs import JOBS
+from starmart.operators import sieve
+from starmart.operators.skew import HOT_KEY_ROWS_SETTING
+from starmart.plans.warehouse import Warehouse
 from starmart.storage import sizing
 from tests.compare import assert_matches_sql, rows_of
-from tests.made_up import deliver, worked_example, write_sources
+from tests.made_up import awkward_tables, deliver, worked_example, write_sources
 from tests.plans import shuffled_rows_per_task, task_metrics
 
 TICKETS = 20_000
@@ -30,6 +33,17 @@ JOBS_WITH_SMALL_TASKS = [
     "distinct_traveller_cube",
 ]
 
+# Uncompressed, a ticket's flight, passenger and payment take 36 bytes in a shuffle.
+MOST_SHUFFLED_BYTES_PER_TICKET = {
+    "rebuild_warehouse": 350,
+}
+
+JOBS_WITH_SHORTCUTS = [
+    "clean_transactions",
+    "orphan_transactions",
+    "orphan_flights",
+]
+
 
 @pytest.fixture(scope="module")
 def large_dir(tmp_path_factory):
@@ -88,3 +102,36 @@ def test_the_session_gets_its_settings_back(spark, configure, large_dir):
         assert spark.conf.getAll != before
         raise InterruptedError
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("job", MOST_SHUFFLED_BYTES_PER_TICKET)
+def test_tickets_are_shuffled_seldom_and_in_few_columns(spark, configure, large_dir, job):
+    configure(AS_ON_LARGE_TABLES)
+    with task_metrics(spark) as tasks:
+        run_and_check(spark, job, large_dir)
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks if task)
+    assert shuffled / TICKETS < MOST_SHUFFLED_BYTES_PER_TICKET[job]
+
+
+@pytest.mark.parametrize("job", JOBS_WITH_SHORTCUTS)
+def test_shortcuts_are_exact_even_if_keys_share_bits(spark, monkeypatch, awkward_dir, job):
+    monkeypatch.setattr(sizing, "_FEW_TASKS", 0)
+    monkeypatch.setattr(sieve, "_SIEVE_WORDS", 8)
+    run_and_check(spark, job, awkward_dir)
+
+
+@pytest.mark.parametrize("hot_from", [50, 100_000])
+def test_ticket_facts_do_not_depend_on_the_plan(spark, configure, monkeypatch, tmp_path, hot_from):
+    tables = awkward_tables()
+    twice = {name: tables[name] + tables[name][::3] for name in ("passengers", "flights")}
+    source_dir = write_sources(tmp_path / "100% odd", tables | twice)
+
+    def facts():
+        warehouse = Warehouse.over(spark, source_dir)
+        built = warehouse.tickets(), *map(warehouse.facts.get, ("transaction_l0", "transaction_l2"))
+        return [rows_of(table.select(sorted(table.columns))) for table in built]
+
+    as_small = facts()
+    configure({HOT_KEY_ROWS_SETTING: hot_from})
+    monkeypatch.setattr(sizing, "_FEW_TASKS", 0)
+    assert facts() == as_small
