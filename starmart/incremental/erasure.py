@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import named, union_all
+from starmart.operators.sieve import split_by_keys
 from starmart.plans.warehouse import Warehouse
-from starmart.storage.scratch import output_folder, scratch_space
+from starmart.storage.scratch import Scratch, output_folder, scratch_space
+from starmart.storage.sizing import bounded_tasks
 from starmart.storage.tables import finish_revision, for_each_table, is_complete, revise_table
 
 RETAINED_FROM = date(2012, 1, 1)
@@ -37,23 +39,29 @@ def erase_passengers(spark: SparkSession, target_dir: str, retained_from: date)
         .select("passid")
         for name, (day, year) in _FACT_DATES.items()
     )
-    with scratch_space(spark) as scratch:
+    with scratch_space(spark) as scratch, bounded_tasks(recent):
         active = scratch.store(recent.dropna().distinct(), "active-passengers")
         for name, (_, year) in _FACT_DATES.items():
-            _unlink(stored.facts[name], active, paths[name], year)
+            _unlink(stored.facts[name], active, paths[name], year, scratch)
         passengers = stored.dimensions["passenger"]
         if not passengers.join(active, "passid", "left_anti").isEmpty():
             revise_table(passengers.join(active, "passid", "left_semi"), paths["passenger"])
 
 
-def _unlink(fact: DataFrame, active: DataFrame, path: str, year: str) -> None:
-    overdue = fact.dropna(subset="passid").join(active, "passid", "left_anti")
+def _unlink(fact: DataFrame, active: DataFrame, path: str, year: str, scratch: Scratch) -> None:
+    def look_up(rows: DataFrame) -> DataFrame:
+        marked = rows.join(active.withColumn("is_active", F.lit(True)), "passid", "left")
+        unlinked = marked.withColumn("passid", F.when(F.col("is_active"), F.col("passid")))
+        return unlinked.select(fact.columns)
+
+    links = fact.select("passid", year).dropna(subset="passid")
+    overdue = scratch.store(links.join(active, "passid", "left_anti"), "overdue-links")
     years = [value for (value,) in overdue.select(year).distinct().collect()]
     if years:
         affected = fact.where(F.col(year).isin(years) | (F.col(year).isNull() & (None in years)))
-        marked = affected.join(active.withColumn("is_active", F.lit(True)), "passid", "left")
-        unlinked = marked.withColumn("passid", F.when(F.col("is_active"), F.col("passid")))
-        revise_table(unlinked.select(fact.columns), path, year)
+        inactive = overdue.select("passid")
+        revised = split_by_keys(affected, inactive, lambda rows: rows, look_up, scratch.store)
+        revise_table(revised, path, year)
 
 
 def erase_inactive_passengers(

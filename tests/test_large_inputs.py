@@ -36,12 +36,14 @@ JOBS_WITH_SMALL_TASKS = [
 # Uncompressed, a ticket's flight, passenger and payment take 36 bytes in a shuffle.
 MOST_SHUFFLED_BYTES_PER_TICKET = {
     "rebuild_warehouse": 350,
+    "erase_inactive_passengers": 280,
 }
 
 JOBS_WITH_SHORTCUTS = [
     "clean_transactions",
     "orphan_transactions",
     "orphan_flights",
+    "erase_inactive_passengers",
 ]
 
 
