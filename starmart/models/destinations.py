@@ -7,13 +7,18 @@ from starmart.operators.frames import named, union_all
 from starmart.operators.skew import spread
 from starmart.operators.windows import top_k_with_ties
 from starmart.sources.views import read_routed_tickets
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import materialize, materialize_and_measure
+from starmart.storage.sizing import bounded_tasks, in_bounded_tasks
 
 # Besides their homes, everyone belongs to one group of all travellers, whose vote is worth this
 # many flights. It also fills the list of a passenger whose homes have too little to offer.
 _EVERYONE_WEIGHT = 2
 # A group's taste is blended with the overall one, as if it had this many more visits.
 _PRIOR_VISITS = 50
+# Rankings with up to this many entries, of 16 bytes each, are sent to every executor.
+_MOST_BROADCAST_ENTRIES = 4_000_000
+# A stored home is this many times smaller than a stored ticket, for which tasks are sized.
+_HOMES_PER_TICKET = 6
 
 
 def recommend(history: DataFrame, count: int = 5) -> DataFrame:
@@ -24,11 +29,18 @@ def recommend(history: DataFrame, count: int = 5) -> DataFrame:
     passenger has yet to see, and vote with the share of their own visits that went there. So a
     passenger makes `count` rows for each home, and all lists are bounded by the number of airports.
     """
-    usage = materialize(_airport_usage(history), "airport-usage")
+    with bounded_tasks(history):
+        usage = materialize(_airport_usage(history), "airport-usage")
     popularity = usage.groupBy("airport").agg(F.count_if("visited").alias("visitors"))
     popularity = materialize(popularity, "airport-popularity")
-    travellers = materialize(_travellers(usage), "travellers")
-    rankings = materialize(_rankings(travellers, popularity), "destination-rankings")
+    by_passenger = spread(usage, "passid", growth=_HOMES_PER_TICKET)
+    travellers = materialize(_travellers(by_passenger), "travellers")
+    with bounded_tasks(history):
+        rankings, entries = materialize_and_measure(
+            _rankings(travellers, popularity), "destination-rankings", F.sum(F.size("visits"))
+        )
+    # With the rankings at hand, a passenger's votes are cast and counted in one task.
+    at_hand, growth = (entries or 0) <= _MOST_BROADCAST_ENTRIES, _HOMES_PER_TICKET * max(count, 1)
 
     # This much of a ranking holds its first `count` unseen entries.
     leading = F.slice("ranked_airports", 1, F.size("visited") + count)
@@ -37,17 +49,19 @@ def recommend(history: DataFrame, count: int = 5) -> DataFrame:
     everyone = F.expr(f"struct(bigint(null) AS home, bigint({_EVERYONE_WEIGHT}) AS weight)")
     # Votes are whole numbers, so that the order in which they are added cannot change a rank.
     vote = F.floor(1e9 * F.col("weight") * F.element_at("visits", place) / F.col("all_visits"))
+    own_group = F.col("home").eqNullSafe(F.col("group"))
     votes = (
-        spread(travellers, "passid")
+        spread(travellers, "passid", growth=growth)
         .select("passid", "visited", F.inline(F.array_append("homes", everyone)))
-        .join(rankings, F.col("home").eqNullSafe(F.col("group")))
+        .join(F.broadcast(rankings) if at_hand else rankings, own_group)
         .withColumn("airport", nominee)
         .groupBy("passid", F.col("airport").alias("destairportid"))
         .agg(F.sum(vote).alias("votes"))
     )
     standing = F.struct("votes", -F.col("destairportid"))
     chosen = top_k_with_ties(votes, standing, count, "recommendation_rank", within=["passid"])
-    return chosen.select("passid", "recommendation_rank", "destairportid")
+    chosen = chosen.select("passid", "recommendation_rank", "destairportid")
+    return chosen if at_hand else in_bounded_tasks(chosen, "recommendations", growth)
 
 
 def _airport_usage(history: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 
 from starmart.definitions import sql_definition
 from starmart.jobs import JOBS
+from starmart.models import destinations
 from starmart.operators import sieve
 from starmart.operators.skew import HOT_KEY_ROWS_SETTING
 from starmart.plans.warehouse import Warehouse
@@ -31,6 +32,7 @@ AS_ON_LARGE_TABLES = {
 
 JOBS_WITH_SMALL_TASKS = [
     "distinct_traveller_cube",
+    "recommend_destinations",
 ]
 
 # Uncompressed, a ticket's flight, passenger and payment take 36 bytes in a shuffle.
@@ -137,3 +139,10 @@ def test_ticket_facts_do_not_depend_on_the_plan(spark, configure, monkeypatch, t
     configure({HOT_KEY_ROWS_SETTING: hot_from})
     monkeypatch.setattr(sizing, "_FEW_TASKS", 0)
     assert facts() == as_small
+
+
+def test_recommendations_are_the_same_without_a_broadcast(spark, monkeypatch, awkward_dir):
+    with_broadcast = rows_of(destinations.recommend_destinations(spark, awkward_dir))
+    monkeypatch.setattr(sizing, "_FEW_TASKS", 0)
+    monkeypatch.setattr(destinations, "_MOST_BROADCAST_ENTRIES", 0)
+    assert rows_of(destinations.recommend_destinations(spark, awkward_dir)) == with_broadcast != []
