@@ -10,6 +10,7 @@ from starmart.operators.frames import literal_table
 from starmart.plans.layer import Layer
 from starmart.sources.schemas import SCHEMAS
 from starmart.sources.tables import read_checked_source, read_source
+from starmart.storage.sizing import in_bounded_tasks
 from starmart.warehouse import cleaning, dimensions, facts
 from starmart.warehouse.rules import AGE_CATEGORIES, FLIGHT_CLASSES, FLIGHT_TYPES, Level
 
@@ -59,6 +60,12 @@ class Warehouse:
         """The fact of one of the `STARS`."""
         return self.facts[fact_name(star, level)]
 
+    def ticket_summary(self, level: Level, summary: DataFrame, growth: int = 1) -> DataFrame:
+        """An aggregate of the ticket fact, run in bounded tasks if it has to derive that fact."""
+        if self.facts.is_stored(fact_name("transaction", level)):
+            return summary
+        return in_bounded_tasks(summary, "ticket-summary", growth)
+
     def departures(self, level: Level, airports: DataFrame) -> DataFrame:
         """The ticket fact joined to some `airports` by their `sourceairportid`.
 

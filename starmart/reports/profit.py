@@ -12,6 +12,7 @@ from starmart.operators.frames import named
 from starmart.operators.olap import SUBTOTAL_MASK, cube, label_subtotals
 from starmart.plans.warehouse import Warehouse
 from starmart.reports.star_joins import with_countries
+from starmart.storage.sizing import in_bounded_tasks
 from starmart.warehouse.facts import AIRPORT_ROLES
 from starmart.warehouse.rules import (
     ECONOMY,
@@ -45,6 +46,7 @@ def transaction_cube(warehouse: Warehouse, level: Level) -> DataFrame:
     if level == Level.AGGREGATED:
         labels = _AGGREGATED_CUBE_LABELS
         cells = _ticket_cube(with_countries(fact, warehouse), measures, labels)
+        cells = warehouse.ticket_summary(level, cells)
         unknown = {coded: labels[coded] for coded in ("flight_type", "flight_class")}
         return cells.fillna(unknown).drop(SUBTOTAL_MASK).orderBy(F.desc("number_of_transactions"))
 
@@ -56,7 +58,7 @@ def transaction_cube(warehouse: Warehouse, level: Level) -> DataFrame:
             "destination_country": F.col("dest_country"),
         }
     )
-    cells = _ticket_cube(rows, measures, _CUBE_LABELS)
+    cells = warehouse.ticket_summary(level, _ticket_cube(rows, measures, _CUBE_LABELS))
     return cells.drop(SUBTOTAL_MASK).orderBy(F.asc_nulls_last("flight_year"))
 
 

@@ -33,6 +33,7 @@ AS_ON_LARGE_TABLES = {
 JOBS_WITH_SMALL_TASKS = [
     "distinct_traveller_cube",
     "recommend_destinations",
+    "aggregated_transaction_cube",
 ]
 
 # Uncompressed, a ticket's flight, passenger and payment take 36 bytes in a shuffle.
