@@ -10,6 +10,7 @@ from starmart.operators.olap import SUBTOTAL_MASK, label_subtotals, rollup
 from starmart.operators.windows import top_k_with_ties
 from starmart.plans.warehouse import Warehouse
 from starmart.reports.star_joins import with_countries
+from starmart.storage.sizing import in_bounded_tasks
 from starmart.warehouse.rules import (
     ADULT,
     BUSINESS,
@@ -42,6 +43,7 @@ def oldest_business(
         .groupBy("name")
         .agg(*named(**_age_measures(level)))
     )
+    by_name = warehouse.ticket_summary(level, by_name)
     return _oldest(by_name, top).select("name", "average_age", "age_rank")
 
 
@@ -55,7 +57,7 @@ def oldest_business_everywhere(warehouse: Warehouse, top: int = 3) -> DataFrame:
         .groupBy("country", "name")
         .agg(*named(ages=F.sum("age"), tickets=F.count("*")))
     )
-    return _oldest(by_name, top, "country").drop("ages")
+    return _oldest(in_bounded_tasks(by_name, "business-ages"), top, "country").drop("ages")
 
 
 def age_rollup(warehouse: Warehouse, level: Level) -> DataFrame:
@@ -67,7 +69,8 @@ def age_rollup(warehouse: Warehouse, level: Level) -> DataFrame:
     rows = with_countries(warehouse.fact("transaction", level), warehouse).withColumn(
         "passenger_type", decode_labels(band, _PASSENGER_TYPES, _ANY)
     )
-    cells = _roll_up_ages(rows, _age_measures(level))
+    # Without their payments, twice as many tickets fit into the bytes of a shuffle.
+    cells = warehouse.ticket_summary(level, _roll_up_ages(rows, _age_measures(level)), growth=2)
     return cells.drop(SUBTOTAL_MASK).orderBy(F.asc_nulls_last("nationality"))
 
 
@@ -79,7 +82,8 @@ def age_rollup_by_ticket(warehouse: Warehouse) -> DataFrame:
             "destination_country": F.col("dest_country"),
         }
     )
-    return _roll_up_ages(rows, {"ages": F.sum("age"), "tickets": F.count("age")})
+    cells = _roll_up_ages(rows, {"ages": F.sum("age"), "tickets": F.count("age")})
+    return in_bounded_tasks(cells, "age-rollup")
 
 
 def _roll_up_ages(rows: DataFrame, measures: dict[str, Column]) -> DataFrame:

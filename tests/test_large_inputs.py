@@ -34,6 +34,7 @@ JOBS_WITH_SMALL_TASKS = [
     "distinct_traveller_cube",
     "recommend_destinations",
     "aggregated_transaction_cube",
+    "aggregated_age_rollup",
 ]
 
 # Uncompressed, a ticket's flight, passenger and payment take 36 bytes in a shuffle.
