@@ -103,7 +103,8 @@ def airport_profit(warehouse: Warehouse, level: Level) -> DataFrame:
     airports = warehouse.airport_lookup("airportid")
     credits = join_any_key(by_leg, [*AIRPORT_ROLES], airports, "airportid")
     dimensions = list(_AIRPORT_PROFIT_LABELS)
-    cells = cube(credits, dimensions, measures).orderBy(*map(F.asc_nulls_last, dimensions))
+    cells = warehouse.ticket_summary(level, cube(credits, dimensions, measures))
+    cells = cells.orderBy(*map(F.asc_nulls_last, dimensions))
     return label_subtotals(cells, _AIRPORT_PROFIT_LABELS).drop(SUBTOTAL_MASK)
 
 

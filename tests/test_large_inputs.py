@@ -35,6 +35,7 @@ JOBS_WITH_SMALL_TASKS = [
     "recommend_destinations",
     "aggregated_transaction_cube",
     "aggregated_age_rollup",
+    "aggregated_airport_profit",
 ]
 
 # Uncompressed, a ticket's flight, passenger and payment take 36 bytes in a shuffle.
