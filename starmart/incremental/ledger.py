@@ -13,6 +13,7 @@ from starmart.functions.dates import month_start, wall_clock
 from starmart.incremental.loads import pending_loads
 from starmart.incremental.ticket_versions import PRECEDENCE, current_tickets_table, upsert_tickets
 from starmart.operators.frames import named, union_all
+from starmart.operators.sieve import split_by_repeats
 from starmart.storage.scratch import output_folder
 from starmart.storage.versioned import VersionedTable
 
@@ -28,13 +29,23 @@ def ledger_entries(
     """The entries for newly delivered rows, given the `posted` version of each earlier sale.
 
     Rows that belong to the month of `closed_through` or before are posted in the month after it.
-    Each month's winner is settled by aggregation, so a sale's window holds one row per month.
     """
     month = month_start(F.col("loadedat"))
     if closed_through:
         month = F.greatest(month, F.add_months(month_start(wall_clock(closed_through)), 1))
-    sales = deliveries.select("transactionid").distinct()
-    earlier = posted.join(sales, "transactionid", "left_semi")
+    versions = union_all([posted, deliveries.withColumn("close_month", month)])
+    return split_by_repeats(versions, "transactionid", _single_entries, _monthly_entries)
+
+
+def _single_entries(versions: DataFrame) -> DataFrame:
+    """A sale with only one version is either new or already posted."""
+    sale = F.array(_entry("sale", F.struct(*PRECEDENCE)))
+    new = versions.dropna(subset="close_month")
+    return new.select("transactionid", "close_month", F.inline(sale))
+
+
+def _monthly_entries(versions: DataFrame) -> DataFrame:
+    """Each month's winner is settled by aggregation, so a sale's window holds one row per month."""
     by_month = Window.partitionBy("transactionid").orderBy("close_month")
     old, new = F.col("old").dropFields("loadedat"), F.col("new").dropFields("loadedat")
     entries = F.when(F.col("old").isNull(), F.array(_entry("sale", new))).when(
@@ -42,8 +53,7 @@ def ledger_entries(
         F.array(_entry("reversal", old), _entry("correction", new)),
     )
     return (
-        union_all([earlier, deliveries.withColumn("close_month", month)])
-        .groupBy("transactionid", "close_month")
+        versions.groupBy("transactionid", "close_month")
         .agg(F.max(F.struct(*PRECEDENCE)).alias("new"))
         .withColumn("old", F.max("new").over(by_month.rowsBetween(Window.unboundedPreceding, -1)))
         .dropna(subset="close_month")

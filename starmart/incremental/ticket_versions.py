@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.incremental.loads import FIRST_CUT, pending_loads
 from starmart.operators.frames import named
+from starmart.operators.sieve import split_by_repeats
 from starmart.storage.scratch import output_folder
 from starmart.storage.versioned import VersionedTable
 
@@ -28,14 +29,19 @@ def upsert_tickets(table: VersionedTable, version: int, transactions: DataFrame)
     deliveries = transactions.select(
         "transactionid", *PRECEDENCE, *named(first_loadedat=F.col("loadedat"), deliveries=F.lit(1))
     )
+    table.make_room(deliveries)
     table.merge(version, deliveries, _latest_deliveries)
 
 
 def _latest_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    versions = stored.unionByName(deliveries)
+    return split_by_repeats(versions, "transactionid", lambda rows: rows, _winners)
+
+
+def _winners(versions: DataFrame) -> DataFrame:
     history = {"first_loadedat": F.min("first_loadedat"), "deliveries": F.sum("deliveries")}
     return (
-        stored.unionByName(deliveries)
-        .groupBy("transactionid")
+        versions.groupBy("transactionid")
         .agg(*named(current=F.max(F.struct(*PRECEDENCE)), **history))
         .select("transactionid", "current.*", *history)
     )

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from starmart.functions.numbers import range_index
 from starmart.storage import files
 from starmart.storage.scratch import scratch_space
+from starmart.storage.sizing import bounded_tasks, is_large
 
 # By the first key of each partition, its folders and how many rows each holds.
 Layout = dict[int, dict[str, int]]
@@ -76,7 +77,7 @@ class VersionedTable:
     def partitions_between(self, rows: DataFrame, low: Column, high: Column) -> list[int]:
         """The partitions that can hold a key from `low` to `high`, for any of `rows`."""
         firsts = sorted(self._layout)
-        if len(firsts) == 1:
+        if not self._is_divided():
             return firsts
         spans = rows.select(range_index(low, firsts), range_index(high, firsts)).distinct()
         touched = (firsts[start : end + 1] for start, end in spans.collect())
@@ -91,6 +92,21 @@ class VersionedTable:
         """The distinct `rows` that the table does not hold yet. Nulls are equal to each other."""
         return rows.select(self._schema.names).subtract(self.read(self.partitions_of(rows)))
 
+    def make_room(self, rows: DataFrame) -> None:
+        """Add empty partitions for those keys of a large batch that lie beyond all stored ones.
+
+        The batch is then written once, and not into the last partition and again when that splits.
+        Only the keys of `rows` are read, twice, so they should be cheap to come by.
+        """
+        if not is_large(rows):
+            return
+        key, last = F.expr(self._key).cast("long"), max(self._layout)
+        (highest,) = self.read([last]).agg(F.greatest(F.max(key), F.lit(last))).first()
+        beyond = rows.where(key > highest)
+        stored = sum(sum(folders.values()) for folders in self._layout.values())
+        cuts = self._cuts(beyond, _target_rows(stored + beyond.count()))
+        self._layout = self._layout | {cut: {} for cut in cuts}
+
     def commit(self, version: int, rows: DataFrame, replacing: Collection[int] = ()) -> None:
         """Add `rows` and drop the old rows of the partitions in `replacing`, once per version."""
         if self.is_applied(version):
@@ -110,7 +126,7 @@ class VersionedTable:
         if self.is_applied(version):
             return
         with scratch_space(self._spark) as scratch:
-            if len(self._layout) > 1:
+            if self._is_divided():
                 # The same rows must decide which partitions are replaced and what goes into them.
                 changes = scratch.store(changes, "changes")
             touched = self.partitions_of(changes)
@@ -130,6 +146,10 @@ class VersionedTable:
             if name.startswith(_PARTITION) and f"data/{batch}/{name}" not in current
         )
 
+    def _is_divided(self) -> bool:
+        """Whether there can be stored rows that a batch need not touch."""
+        return len(self._layout) > 1 and any(self._layout.values())
+
     def _read(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
         rows = self._spark.read.schema(self._schema).parquet(*paths)
@@ -142,7 +162,8 @@ class VersionedTable:
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
         placed = typed.withColumn(_PARTITION, range_index(F.expr(self._key), firsts))
         clustered = placed.hint("rebalance", _PARTITION) if len(firsts) > 1 else placed
-        clustered.write.parquet(f"{self.path}/{batch}", partitionBy=_PARTITION)
+        with bounded_tasks(rows):
+            clustered.write.parquet(f"{self.path}/{batch}", partitionBy=_PARTITION)
         written = self._spark.read.schema(placed.schema).parquet(f"{self.path}/{batch}")
         counts = dict(written.groupBy(_PARTITION).count().collect())
         for index, count in counts.items():
@@ -154,7 +175,8 @@ class VersionedTable:
         sizes = {first: sum(folders.values()) for first, folders in layout.items()}
         target = _target_rows(sum(sizes.values()))
         oversized = [name for first in grown if sizes[first] > 2 * target for name in layout[first]]
-        cuts, firsts = self._cuts(oversized, target) - set(layout), sorted(layout)
+        cuts = self._cuts(self._read(oversized), target) - set(layout) if oversized else set()
+        firsts = sorted(layout)
         stale = {first: _surplus_folders(layout[first], target) for first in grown}
         for cut in cuts:
             first = firsts[bisect_right(firsts, cut) - 1]
@@ -165,12 +187,10 @@ class VersionedTable:
         if rewritten := [folder for folders in stale.values() for folder in folders]:
             self._write(self._prune(self._read(rewritten)), layout, version)
 
-    def _cuts(self, folders: list[str], target: int) -> set[int]:
-        """Keys that divide the rows of some folders into ranges of about `target` rows."""
-        if not folders:
-            return set()
+    def _cuts(self, rows: DataFrame, target: int) -> set[int]:
+        """Keys that divide `rows` into ranges of about `target` rows."""
         step = min(_SAMPLED_KEYS_PER_PARTITION, target)
-        keys = self._read(folders).select(F.expr(self._key).cast("long").alias("key")).dropna()
+        keys = rows.select(F.expr(self._key).cast("long").alias("key")).dropna()
         sampled = sorted(key for (key,) in keys.sample(step / target, seed=0).collect())
         return set(sampled[step::step])
 

@@ -42,6 +42,7 @@ JOBS_WITH_SMALL_TASKS = [
 MOST_SHUFFLED_BYTES_PER_TICKET = {
     "rebuild_warehouse": 350,
     "erase_inactive_passengers": 280,
+    "close_sales_ledger": 250,
 }
 
 JOBS_WITH_SHORTCUTS = [
@@ -49,6 +50,7 @@ JOBS_WITH_SHORTCUTS = [
     "orphan_transactions",
     "orphan_flights",
     "erase_inactive_passengers",
+    "close_sales_ledger",
 ]
 
 
