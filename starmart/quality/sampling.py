@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.windows import top_k_with_ties
 from starmart.sources.views import read_routed_tickets
+from starmart.storage.sizing import in_bounded_tasks
 
 
 def stratified_sample(rows: DataFrame, stratum: str, item: str, size: int, seed: int) -> DataFrame:
@@ -19,9 +20,10 @@ def stratified_sample(rows: DataFrame, stratum: str, item: str, size: int, seed:
     chosen = top_k_with_ties(items, lot, size, "_draw", within=[stratum])
     populations = items.groupBy(stratum).agg(F.count("*").alias("population"))
     weight = F.col("population") / F.least("population", F.lit(size))
-    return chosen.join(populations, stratum).select(
+    sample = chosen.join(populations, stratum).select(
         stratum, item, "population", weight.alias("weight")
     )
+    return in_bounded_tasks(sample, "sample")
 
 
 def sample_tickets_by_airline(
