@@ -109,13 +109,15 @@ def scheduled_flights(flights: DataFrame, routes: DataFrame) -> DataFrame:
 def tickets(transactions: DataFrame, passengers: DataFrame, flights: DataFrame) -> DataFrame:
     """One row per ticket that reaches the facts, with its passenger, flight and `agent_profit`.
 
-    Flights are joined first. Were they last, grouping by flight would rely on that join's
-    partitioning, and Spark would then decline to split a flight with very many tickets.
+    With flights joined last, their columns are never shuffled and grouping by flight relies on that
+    join's partitioning. Spark then declines to split a flight, so huge ones are joined first.
     """
-    flown = transactions.select("flightid", "passid", "totalpaid").join(flights, "flightid")
-    return _with_passenger(flown, passengers).withColumn(
-        "agent_profit", F.col("totalpaid") - F.col("fare")
+    joined = _by_flight_size(
+        transactions,
+        lambda rows: _with_passenger(rows, passengers).join(_hashed(flights), "flightid"),
+        lambda rows: _with_passenger(rows.join(flights, "flightid"), passengers),
     )
+    return joined.withColumn("agent_profit", F.col("totalpaid") - F.col("fare"))
 
 
 def payment_totals() -> list[Column]:

@@ -45,6 +45,7 @@ MOST_SHUFFLED_BYTES_PER_TICKET = {
     "rebuild_warehouse": 350,
     "erase_inactive_passengers": 280,
     "close_sales_ledger": 250,
+    "build_corrected_ticket_fact": 140,
 }
 
 JOBS_WITH_SHORTCUTS = [
