@@ -71,7 +71,7 @@ def transaction_cube_by_ticket(warehouse: Warehouse) -> DataFrame:
         }
     )
     measures = {"tickets": F.count("*"), "profit": F.sum("agent_profit")}
-    return _ticket_cube(rows, measures, _CUBE_LABELS)
+    return in_bounded_tasks(_ticket_cube(rows, measures, _CUBE_LABELS), "ticket-cube")
 
 
 def _ticket_cube(

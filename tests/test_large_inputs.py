@@ -38,6 +38,7 @@ JOBS_WITH_SMALL_TASKS = [
     "aggregated_airport_profit",
     "sample_tickets_by_airline",
     "aggregated_ticket_star",
+    "corrected_transaction_cube",
 ]
 
 # Uncompressed, a ticket's flight, passenger and payment take 36 bytes in a shuffle.
