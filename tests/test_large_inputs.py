@@ -47,6 +47,7 @@ MOST_SHUFFLED_BYTES_PER_TICKET = {
     "erase_inactive_passengers": 280,
     "close_sales_ledger": 250,
     "build_corrected_ticket_fact": 140,
+    "reload_fact_year": 120,
 }
 
 JOBS_WITH_SHORTCUTS = [
