@@ -7,12 +7,13 @@ from pyspark.sql.types import NumericType
 from starmart.functions.numbers import or_zero
 from starmart.operators.frames import literal_table, named, union_all
 from starmart.sources.tables import read_source
+from starmart.storage.sizing import in_bounded_tasks
 
 LARGE_SOURCES = ("ticket_transactions", "membershipjoinrecords", "passengers", "flights", "routes")
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """One row of exact statistics per column, from a single scan of the table.
+    """One row of exact statistics per column, from a single scan of each column.
 
     `top_count` is the number of rows that hold the most frequent value. `negative_count` is null
     for columns that are not numeric.
@@ -20,10 +21,10 @@ def profile_columns(table: DataFrame) -> DataFrame:
     columns = table.columns
     numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
 
-    # Each grouping set counts the values of one column and leaves the others null.
-    own_position = [F.when(F.grouping(name) == 0, index) for index, name in enumerate(columns)]
-    values = table.groupingSets([[name] for name in columns], *columns).agg(
-        *named(_position=F.coalesce(*own_position), _rows=F.count("*"))
+    # A task counts the values of just one column. In the union, the other columns are null.
+    values = union_all(
+        table.groupBy(name).agg(*named(_position=F.lit(position), _rows=F.count("*")))
+        for position, name in enumerate(columns)
     )
     rows = F.col("_rows")
     filled_rows = F.coalesce(*(F.when(F.col(name).isNotNull(), rows) for name in columns))
@@ -50,9 +51,10 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
 def profile_source_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile every column of the five large sources."""
-    return union_all(
+    profiles = union_all(
         profile_columns(read_source(spark, source_dir, name)).select(
             F.lit(name).alias("table_name"), "*"
         )
         for name in LARGE_SOURCES
     )
+    return in_bounded_tasks(profiles, "column-profiles")

@@ -39,6 +39,7 @@ JOBS_WITH_SMALL_TASKS = [
     "sample_tickets_by_airline",
     "aggregated_ticket_star",
     "corrected_transaction_cube",
+    "profile_source_columns",
 ]
 
 # Uncompressed, a ticket's flight, passenger and payment take 36 bytes in a shuffle.
