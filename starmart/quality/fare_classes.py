@@ -7,6 +7,7 @@ from starmart.functions.numbers import total
 from starmart.operators.frames import named
 from starmart.operators.skew import hot_keys, regrouping_key, split_by_heat
 from starmart.plans.warehouse import Warehouse
+from starmart.storage.sizing import in_bounded_tasks
 from starmart.warehouse.rules import Level, fare_class
 
 _AGGREGATED_ROW = ["flightid", "age", "nationality"]
@@ -36,7 +37,7 @@ def class_reconciliation(
         return _with_l2_class(_summed(_with_l0_class(bookings), *shared, "flightid", "l0_class"))
 
     classed = split_by_heat(transactions, hot, one_by_one, summed_first)
-    return _summed(classed, "own_class", "l0_class", "l2_class")
+    return in_bounded_tasks(_summed(classed, "own_class", "l0_class", "l2_class"), "fare-classes")
 
 
 def _with_l0_class(rows: DataFrame) -> DataFrame:
