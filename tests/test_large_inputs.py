@@ -50,6 +50,7 @@ MOST_SHUFFLED_BYTES_PER_TICKET = {
     "close_sales_ledger": 250,
     "build_corrected_ticket_fact": 140,
     "reload_fact_year": 120,
+    "upsert_ticket_versions": 165,
 }
 
 JOBS_WITH_SHORTCUTS = [
@@ -58,6 +59,7 @@ JOBS_WITH_SHORTCUTS = [
     "orphan_flights",
     "erase_inactive_passengers",
     "close_sales_ledger",
+    "upsert_ticket_versions",
 ]
 
 
