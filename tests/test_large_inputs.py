@@ -48,6 +48,7 @@ MOST_SHUFFLED_BYTES_PER_TICKET = {
     "rebuild_warehouse": 350,
     "erase_inactive_passengers": 280,
     "close_sales_ledger": 250,
+    "reports_from_stored_facts": 350,
     "build_corrected_ticket_fact": 140,
     "reload_fact_year": 120,
     "upsert_ticket_versions": 165,
