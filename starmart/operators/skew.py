@@ -35,10 +35,16 @@ def split_by_heat(
     """Apply `sliced` to the rows of the `hot` keys and its cheaper equivalent to all others."""
     if hot is None:
         return ordinary(rows)
+    others, of_hot_keys = divide_by_heat(rows, hot)
+    return ordinary(others).unionByName(sliced(of_hot_keys))
+
+
+def divide_by_heat(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that have none of the `hot` keys, and those that have one."""
     others, of_hot_keys = (
         rows.join(hot, hot.columns, how).select(rows.columns) for how in ("left_anti", "left_semi")
     )
-    return ordinary(others).unionByName(sliced(of_hot_keys))
+    return others, of_hot_keys
 
 
 def spread(rows: DataFrame, *keys: str, growth: int | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ def rebuild_warehouse(
     Called again after a stop, it skips the tables that the stopped run finished. Called after a
     finished run, or when the sources have changed, it writes every table anew.
     """
-    warehouse = Warehouse.over(spark, source_dir, checked=True)
+    warehouse = Warehouse.over(spark, source_dir, checked=True, both_levels=True)
     # Opening a source checks its schema, so a bad delivery fails before anything is written.
     for_each_table(spark, warehouse.raw.get, warehouse.raw)
 

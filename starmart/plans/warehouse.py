@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,22 +27,30 @@ def fact_name(star: str, level: Level) -> str:
 class Warehouse:
     """Every table of the warehouse, derived from the `raw` tables unless it has been stored."""
 
-    def __init__(self, spark: SparkSession, raw: Mapping[str, DataFrame]):
+    def __init__(
+        self, spark: SparkSession, raw: Mapping[str, DataFrame], both_levels: bool = False
+    ):
+        """Jobs that build the ticket fact at `both_levels` say so, and the two share their work."""
         self.spark = spark
         self.raw = raw
         self.cleaned = Layer(spark, cleaning.RULES, partial(cleaning.clean_table, raw))
         self.dimensions = Layer(spark, _DIMENSIONS, lambda name: _DIMENSIONS[name](self))
         self.facts = Layer(spark, _FACTS, lambda name: _FACTS[name](self), _FACT_YEARS)
+        self._both_levels = both_levels
+        self._ticket_facts: dict[Level, DataFrame] = {}
+        self._ticket_facts_lock = Lock()
 
     @classmethod
-    def over(cls, spark: SparkSession, source_dir: str, checked: bool = False) -> "Warehouse":
+    def over(
+        cls, spark: SparkSession, source_dir: str, checked: bool = False, both_levels: bool = False
+    ) -> "Warehouse":
         """A warehouse over a folder of sources.
 
         Jobs that store copies ask for `checked` sources, whose schemas are verified and whose
         undeclared columns are kept.
         """
         read = read_checked_source if checked else read_source
-        return cls(spark, Layer(spark, SCHEMAS, partial(read, spark, source_dir)))
+        return cls(spark, Layer(spark, SCHEMAS, partial(read, spark, source_dir)), both_levels)
 
     @classmethod
     def stored_in(cls, spark: SparkSession, target_dir: str) -> "Warehouse":
@@ -60,6 +69,15 @@ class Warehouse:
         """The fact of one of the `STARS`."""
         return self.facts[fact_name(star, level)]
 
+    def derive_ticket_fact(self, level: Level) -> DataFrame:
+        """The ticket fact as it follows from its inputs, whether or not it has been stored."""
+        if not self._both_levels:
+            return facts.TICKET_FACTS[level](*self.ticket_inputs())
+        with self._ticket_facts_lock:
+            if not self._ticket_facts:
+                self._ticket_facts = facts.both_ticket_facts(*self.ticket_inputs())
+        return self._ticket_facts[level]
+
     def ticket_summary(self, level: Level, summary: DataFrame, growth: int = 1) -> DataFrame:
         """An aggregate of the ticket fact, run in bounded tasks if it has to derive that fact."""
         if self.facts.is_stored(fact_name("transaction", level)):
@@ -77,7 +95,8 @@ class Warehouse:
         transactions, passengers, flights = self.ticket_inputs()
         flights = flights.join(airports, "sourceairportid", "left_semi")
         sold = transactions.join(flights, "flightid", "left_semi")
-        return _TICKET_FACTS[level](sold, passengers, flights).join(airports, "sourceairportid")
+        fact = facts.TICKET_FACTS[level](sold, passengers, flights)
+        return fact.join(airports, "sourceairportid")
 
     def airport_lookup(self, key: str) -> DataFrame:
         """Name, city and country for the facts' 'sourceairportid', 'destairportid' or 'airportid'.
@@ -182,14 +201,9 @@ _DIMENSIONS: dict[str, Recipe] = {
     "membership_history": lambda w: dimensions.membership_history(w.priced_memberships()),
 }
 
-_TICKET_FACTS = {
-    Level.AGGREGATED: facts.aggregated_ticket_fact,
-    Level.DETAILED: facts.detailed_ticket_fact,
-}
-
 _FACTS: dict[str, Recipe] = {
-    "transaction_l2": lambda w: facts.aggregated_ticket_fact(*w.ticket_inputs()),
-    "transaction_l0": lambda w: facts.detailed_ticket_fact(*w.ticket_inputs()),
+    "transaction_l2": lambda w: w.derive_ticket_fact(Level.AGGREGATED),
+    "transaction_l0": lambda w: w.derive_ticket_fact(Level.DETAILED),
     "membership_l2": lambda w: facts.aggregated_membership_fact(*w.membership_inputs()),
     "membership_l0": lambda w: facts.detailed_membership_fact(*w.membership_inputs()),
     "route_l2": lambda w: facts.aggregated_route_fact(w.operated_routes()),

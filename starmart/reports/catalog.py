@@ -74,7 +74,7 @@ def reports_from_stored_facts(
     1, and their text and number columns are delivered in order under common names.
     """
     target = output_folder(spark, target_dir)
-    warehouse = Warehouse.over(spark, source_dir, checked=True)
+    warehouse = Warehouse.over(spark, source_dir, checked=True, both_levels=True)
     store_tables(warehouse, [*warehouse.facts, *AIRPORT_DIMENSIONS.values()], target)
     abroad = warehouse.raw["airports"].where(F.col("country") != HOME_COUNTRY)
     largest = abroad.groupBy("country").count().orderBy(F.desc("count"), "country").head(1)

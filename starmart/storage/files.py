@@ -14,6 +14,12 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in full, with its file system."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, located = _locate(spark, path)
@@ -35,6 +41,11 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(located).getLen()
 
 
+def compact_codec(spark: SparkSession) -> str:
+    """The Parquet codec for large tables: Zstandard, unless the session has chosen one."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def fingerprint(spark: SparkSession, path: str) -> list[int]:
     """File count, bytes and modification time, which change when a table is delivered again."""
     system, located = _locate(spark, path)

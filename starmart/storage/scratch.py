@@ -38,6 +38,21 @@ class Scratch:
         stored = self.store(rows.observe(observation, measure.alias("measure")), label)
         return stored, observation.get["measure"]
 
+    def store_in_buckets(self, rows: DataFrame, label: str, key: str, buckets: int) -> DataFrame:
+        """`store`, so that the result can be grouped and joined by `key` without a shuffle.
+
+        Spark learns of buckets only from its catalog, so the table is listed there for a moment.
+        """
+        spark, name = rows.sparkSession, f"starmart_scratch_{uuid4().hex}"
+        path = f"{self._folder}/{label}-{uuid4().hex[:8]}"
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        options = {"path": files.qualified(spark, path), "compression": files.compact_codec(spark)}
+        writer.saveAsTable(name, "parquet", **options)
+        try:
+            return spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
@@ -67,6 +82,11 @@ def materialize_and_measure(rows: DataFrame, label: str, measure: Column) -> tup
     return _lasting_scratch(rows.sparkSession, label).store_and_measure(rows, "rows", measure)
 
 
+def materialize_in_buckets(rows: DataFrame, label: str, key: str, buckets: int) -> DataFrame:
+    """`materialize`, so that the result can be grouped and joined by `key` without a shuffle."""
+    return _lasting_scratch(rows.sparkSession, label).store_in_buckets(rows, "rows", key, buckets)
+
+
 def output_folder(spark: SparkSession, target_dir: str | None) -> str:
     """Where a job stores its tables: `target_dir`, or a folder that ends with the application."""
     return str(target_dir or files.make_temporary_folder(spark, _shared_folder(spark), "warehouse"))

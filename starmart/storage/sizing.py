@@ -13,29 +13,31 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.storage import files
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import materialize, materialize_in_buckets
 
 TASK_BYTES_SETTING = "spark.starmart.taskBytes"
 _DEFAULT_TASK_BYTES = 32 * 2**20
 _FEW_TASKS = 4
 # A task that joins, groups and sorts holds its rows several times, so it gets fewer than a scan.
 _PARTITIONS_PER_SCAN, _SHARE_OF_SCAN_BYTES = 6, 0.25
+_BUCKETS_PER_SCAN = 3
 
 _SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
 _SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _SKEW_BYTES = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
 _PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MOST_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 
 _lock = Lock()
 _open_blocks: list[SparkSession] = []
 _own_settings: dict[SparkSession, dict[str, str | None]] = {}
+# By bucket file, its share of the input's bytes. It is more compact, but its rows are as much work.
+_input_bytes: dict[str, int] = {}
 
 
 def scan_tasks(rows: DataFrame) -> int:
     """How many tasks of `spark.starmart.taskBytes` the files behind `rows` would fill."""
-    spark = rows.sparkSession
-    size = sum(files.size(spark, unquote(file)) for file in rows.inputFiles())
-    return ceil(size / _task_bytes(spark))
+    return ceil(_bytes_behind(rows) / _task_bytes(rows.sparkSession))
 
 
 def is_large(rows: DataFrame) -> bool:
@@ -76,6 +78,22 @@ def in_bounded_tasks(rows: DataFrame, label: str, growth: int = 1) -> DataFrame:
         return materialize(rows, label)
 
 
+def in_bounded_buckets(rows: DataFrame, label: str, key: str) -> DataFrame:
+    """`rows`, shuffled once into buckets of one task each, for several jobs that group by `key`."""
+    most = int(rows.sparkSession.conf.get(_MOST_BUCKETS))
+    buckets = min(max(scan_tasks(rows), 1) * _BUCKETS_PER_SCAN, most)
+    with bounded_tasks(rows):
+        stored = materialize_in_buckets(rows, label, key, buckets)
+    if written := stored.inputFiles():
+        _input_bytes.update(dict.fromkeys(written, ceil(_bytes_behind(rows) / len(written))))
+    return stored
+
+
+def _bytes_behind(rows: DataFrame) -> int:
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    return sum(_input_bytes.get(path) or files.size(spark, unquote(path)) for path in paths)
+
+
 def _task_bytes(spark: SparkSession) -> int:
     return _in_bytes(spark.conf.get(TASK_BYTES_SETTING, str(_DEFAULT_TASK_BYTES)))
 

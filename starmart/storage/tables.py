@@ -69,11 +69,14 @@ def _revision_path(path: str) -> str:
 
 
 def _overwrite(rows: DataFrame, path: str, partition_by: str | None, mode: str) -> None:
-    if partition_by and not is_large(rows):
+    options = {"partitionOverwriteMode": mode}
+    if partition_by and is_large(rows):
+        options["compression"] = files.compact_codec(rows.sparkSession)
+    elif partition_by:
         # Every task would write a tiny file into every partition. Those of a large table have rows
         # enough for their files, and gathering the finished rows would be its widest shuffle.
         rows = rows.hint("rebalance", partition_by)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    writer = rows.write.mode("overwrite").options(**options)
     with bounded_tasks(rows) if partition_by else nullcontext():
         writer.parquet(path, partitionBy=partition_by)
 

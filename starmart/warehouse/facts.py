@@ -5,6 +5,7 @@ year column, by which they are partitioned when stored.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,12 +14,17 @@ from starmart.functions.dates import date_key
 from starmart.functions.numbers import MONEY, UNROUNDED_MONEY, total
 from starmart.operators.dimensional import role_join
 from starmart.operators.frames import named
-from starmart.operators.skew import hot_keys, join_summary, split_by_heat
-from starmart.storage.sizing import is_large
+from starmart.operators.skew import divide_by_heat, hot_keys, join_summary, split_by_heat
+from starmart.storage.sizing import in_bounded_buckets, is_large
 from starmart.warehouse.rules import Level, age_band, fare_class, flight_type, net_fee
 
 AIRPORT_ROLES = {"sourceairportid": "source_", "destairportid": "dest_"}
 
+_PAYMENT = ["flightid", "passid", "totalpaid"]
+# What the tickets of one fact row share, at the aggregated and at the detailed level.
+_GROUP = ["flightid", "age", "nationality"]
+_BOOKING = ["flightid", "passid", "age", "nationality", "listing"]
+
 
 def operated_routes(routes: DataFrame, airlines: DataFrame) -> DataFrame:
     """The routes of known airlines."""
@@ -143,20 +149,23 @@ def flight_sales(transactions: DataFrame, passengers: DataFrame, flights: DataFr
 
 def ticket_groups(transactions: DataFrame, passengers: DataFrame, flights: DataFrame) -> DataFrame:
     """The additive measures per flight, age and nationality: the aggregated fact before coding."""
-    grain = ["flightid", "age", "nationality"]
 
     def gathered(rows: DataFrame) -> DataFrame:
-        return _summed_beside_flights(_with_passenger(rows, passengers), grain, flights)
+        booked = _with_passenger(rows, passengers).repartition("flightid")
+        return _summed_beside_flights(booked, _GROUP, flights)
 
-    def summed_first(rows: DataFrame) -> DataFrame:
-        groups = _with_passenger(rows, passengers).groupBy(*grain).agg(*payment_totals())
-        return groups.join(flights, "flightid")
+    summed_first = partial(_groups_of_any_size, passengers=passengers, flights=flights)
+    return _with_group_measures(_by_flight_size(transactions, gathered, summed_first))
 
-    return (
-        _by_flight_size(transactions, gathered, summed_first)
-        .withColumn("total_agent_profit", agent_profit())
-        .withColumn("total_flight_ages", F.col("age") * F.col("total_passengers"))
-    )
+
+def _groups_of_any_size(rows: DataFrame, passengers: DataFrame, flights: DataFrame) -> DataFrame:
+    groups = _with_passenger(rows, passengers).groupBy(*_GROUP).agg(*payment_totals())
+    return groups.join(flights, "flightid")
+
+
+def _with_group_measures(groups: DataFrame) -> DataFrame:
+    ages = F.col("age") * F.col("total_passengers")
+    return groups.withColumns({"total_agent_profit": agent_profit(), "total_flight_ages": ages})
 
 
 def group_class() -> Column:
@@ -168,8 +177,15 @@ def aggregated_ticket_fact(
     transactions: DataFrame, passengers: DataFrame, flights: DataFrame
 ) -> DataFrame:
     """One coded row per flight, age and nationality. Age shows only as its band."""
-    keyed_flights = flights.withColumn("dateid", date_key("flightdate"))
-    return ticket_groups(transactions, passengers, keyed_flights).select(
+    return _aggregated_rows(ticket_groups(transactions, passengers, _with_date_key(flights)))
+
+
+def _with_date_key(flights: DataFrame) -> DataFrame:
+    return flights.withColumn("dateid", date_key("flightdate"))
+
+
+def _aggregated_rows(groups: DataFrame) -> DataFrame:
+    return groups.select(
         "flightid",
         "airlineid",
         "dateid",
@@ -192,17 +208,20 @@ def detailed_ticket_fact(
     """One row per flight and passenger."""
 
     def gathered(rows: DataFrame) -> DataFrame:
-        # The number keeps apart the fact rows of a passenger who is listed more than once.
-        listing = F.row_number().over(Window.partitionBy("passid").orderBy("age", "nationality"))
-        people = passengers.select("passid", "age", "nationality", listing.alias("listing"))
-        booked, grain = join_summary(rows, people, "passid"), ["flightid", *people.columns]
-        return _summed_beside_flights(booked, grain, flights).drop("listing")
+        booked = _with_listed_passenger(rows, passengers).repartition("flightid")
+        return _summed_beside_flights(booked, _BOOKING, flights).drop("listing")
+
+    summed_first = partial(_bookings_of_any_size, passengers=passengers, flights=flights)
+    return _detailed_rows(_by_flight_size(transactions, gathered, summed_first))
+
 
-    def summed_first(rows: DataFrame) -> DataFrame:
-        bookings = rows.groupBy("flightid", "passid").agg(*payment_totals())
-        return _with_passenger(bookings, passengers).join(flights, "flightid")
+def _bookings_of_any_size(rows: DataFrame, passengers: DataFrame, flights: DataFrame) -> DataFrame:
+    bookings = rows.groupBy("flightid", "passid").agg(*payment_totals())
+    return _with_passenger(bookings, passengers).join(flights, "flightid")
 
-    return _by_flight_size(transactions, gathered, summed_first).select(
+
+def _detailed_rows(bookings: DataFrame) -> DataFrame:
+    return bookings.select(
         "flightid",
         "airlineid",
         "passid",
@@ -220,6 +239,34 @@ def detailed_ticket_fact(
     )
 
 
+def both_ticket_facts(
+    transactions: DataFrame, passengers: DataFrame, flights: DataFrame
+) -> dict[Level, DataFrame]:
+    """The ticket fact at each level, for jobs that need both.
+
+    The tickets of a large table meet their passengers and are gathered by flight only once. Both
+    facts are then summed from that copy without moving a ticket again.
+    """
+    payments = transactions.select(_PAYMENT)
+    if not is_large(payments):
+        return {level: fact(payments, passengers, flights) for level, fact in TICKET_FACTS.items()}
+    hot, keyed_flights = hot_keys(payments, "flightid"), _with_date_key(flights)
+    ordinary, huge = (payments, None) if hot is None else divide_by_heat(payments, hot)
+    booked = in_bounded_buckets(_with_listed_passenger(ordinary, passengers), "booked", "flightid")
+    groups = _summed_beside_flights(booked, _GROUP, keyed_flights)
+    bookings = _summed_beside_flights(booked, _BOOKING, flights).drop("listing")
+    if huge is not None:
+        groups = groups.unionByName(_groups_of_any_size(huge, passengers, keyed_flights))
+        bookings = bookings.unionByName(_bookings_of_any_size(huge, passengers, flights))
+    return {
+        Level.AGGREGATED: _aggregated_rows(_with_group_measures(groups)),
+        Level.DETAILED: _detailed_rows(bookings),
+    }
+
+
+TICKET_FACTS = {Level.AGGREGATED: aggregated_ticket_fact, Level.DETAILED: detailed_ticket_fact}
+
+
 def corrected_ticket_fact(ticket_rows: DataFrame) -> DataFrame:
     """One row per flight, age band, class and nationality, each ticket classed by its payment."""
     codes = named(
@@ -245,15 +292,15 @@ def _by_flight_size(
 
     That saves shuffles, but flights must be counted first, which only pays on a large table.
     """
-    payments = transactions.select("flightid", "passid", "totalpaid")
+    payments = transactions.select(_PAYMENT)
     if not is_large(payments):
         return any_size(payments)
     return split_by_heat(payments, hot_keys(payments, "flightid"), ordinary, any_size)
 
 
 def _summed_beside_flights(rows: DataFrame, grain: list[str], flights: DataFrame) -> DataFrame:
-    """One shuffle by flight serves the sums and the join. Stored in order, rows compress well."""
-    sums = rows.repartition("flightid").groupBy(*grain).agg(*payment_totals())
+    """Rows gathered by flight are summed and joined in place. In order, they compress well."""
+    sums = rows.groupBy(*grain).agg(*payment_totals())
     return sums.join(_hashed(flights), "flightid").sortWithinPartitions("flight_year", "flightid")
 
 
@@ -262,5 +309,12 @@ def _hashed(flights: DataFrame) -> DataFrame:
     return flights.hint("shuffle_hash")
 
 
+def _with_listed_passenger(rows: DataFrame, passengers: DataFrame) -> DataFrame:
+    """The number in `listing` keeps apart the rows of a passenger who is listed more than once."""
+    listing = F.row_number().over(Window.partitionBy("passid").orderBy("age", "nationality"))
+    people = passengers.select("passid", "age", "nationality", listing.alias("listing"))
+    return join_summary(rows, people, "passid")
+
+
 def _with_passenger(rows: DataFrame, passengers: DataFrame) -> DataFrame:
     return rows.join(passengers.select("passid", "age", "nationality"), "passid")

@@ -13,8 +13,9 @@ from starmart.jobs import JOBS
 from starmart.models import destinations
 from starmart.operators import sieve
 from starmart.operators.skew import HOT_KEY_ROWS_SETTING
+from starmart.plans.builds import store_tables
 from starmart.plans.warehouse import Warehouse
-from starmart.storage import sizing
+from starmart.storage import scratch, sizing
 from tests.compare import assert_matches_sql, rows_of
 from tests.made_up import awkward_tables, deliver, worked_example, write_sources
 from tests.plans import shuffled_rows_per_task, task_metrics
@@ -22,6 +23,7 @@ from tests.plans import shuffled_rows_per_task, task_metrics
 TICKETS = 20_000
 FLIGHTS = PASSENGERS = 500
 FILES = 8
+TICKET_FACTS = ["transaction_l0", "transaction_l2"]
 
 AS_ON_LARGE_TABLES = {
     sizing.TASK_BYTES_SETTING: "96k",
@@ -156,6 +158,34 @@ def test_ticket_facts_do_not_depend_on_the_plan(spark, configure, monkeypatch, t
     assert facts() == as_small
 
 
+def test_the_second_ticket_fact_shuffles_no_ticket_again(spark, configure, large_dir):
+    configure(AS_ON_LARGE_TABLES)
+    with shuffled_rows_per_task(spark) as rows:
+        JOBS["reports_from_stored_facts"](spark, large_dir)
+    assert sum(rows) < 3 * TICKETS
+
+
+@pytest.mark.parametrize("hot_from", [1, 50, 100_000])
+def test_ticket_facts_are_the_same_if_built_together(
+    spark, configure, monkeypatch, tmp_path, hot_from
+):
+    tables = awkward_tables()
+    twice = {name: tables[name] + tables[name][::3] for name in ("passengers", "flights")}
+    source_dir = write_sources(tmp_path / "in", tables | twice)
+    apart = Warehouse.over(spark, source_dir).facts
+    expected = [(apart[name].dtypes, rows_of(apart[name])) for name in TICKET_FACTS]
+
+    configure({HOT_KEY_ROWS_SETTING: hot_from})
+    monkeypatch.setattr(sizing, "_FEW_TASKS", 0)
+    monkeypatch.setattr(scratch, "_shared_folder", lambda spark: f"{tmp_path}/100% odd")
+    listed = spark.catalog.listTables()
+    together = Warehouse.over(spark, source_dir, both_levels=True)
+    store_tables(together, TICKET_FACTS, tmp_path / "out")
+    stored = [together.facts[name] for name in TICKET_FACTS]
+    assert [(fact.dtypes, rows_of(fact)) for fact in stored] == expected
+    assert spark.catalog.listTables() == listed
+
+
 def test_recommendations_are_the_same_without_a_broadcast(spark, monkeypatch, awkward_dir):
     with_broadcast = rows_of(destinations.recommend_destinations(spark, awkward_dir))
     monkeypatch.setattr(sizing, "_FEW_TASKS", 0)
