@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.storage.scratch import materialize_and_measure
-from starmart.storage.sizing import scan_tasks
+from starmart.storage.sizing import bounded_tasks, scan_tasks
 
 HOT_KEY_ROWS_SETTING = "spark.starmart.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
@@ -22,7 +22,8 @@ def hot_keys(rows: DataFrame, key: str, copies: str | None = None) -> DataFrame
     size = F.sum(copies) if copies else F.count("*")
     sizes = rows.where(F.col(key).isNotNull()).groupBy(key).agg(size.alias("_size"))
     hot = sizes.where(F.col("_size") >= least_rows).select(key)
-    hot, found = materialize_and_measure(hot, "hot-keys", F.count("*"))
+    with bounded_tasks(rows):
+        hot, found = materialize_and_measure(hot, "hot-keys", F.count("*"))
     return hot if found else None
 
 

@@ -68,16 +68,20 @@ JOBS_WITH_SHORTCUTS = [
 
 @pytest.fixture(scope="module")
 def large_dir(tmp_path_factory):
+    return write_large_sources(tmp_path_factory.mktemp("large"), FLIGHTS)
+
+
+def write_large_sources(path, flights):
     """Made-up sources with many more tickets than anything else."""
     below = Random(3).randrange
 
     def ticket(number):
         booked = datetime(2005, 1, 1) + timedelta(minutes=250 * number)
-        sale = {"flightid": below(FLIGHTS), "passid": below(PASSENGERS), "totalpaid": below(300)}
+        sale = {"flightid": below(flights), "passid": below(PASSENGERS), "totalpaid": below(300)}
         return {"transactionid": number, **sale, "bookedat": booked, "loadedat": booked}
 
     def flight(number):
-        flown = date(2005, 1, 1) + timedelta(7 * number)
+        flown = date(2005, 1, 1) + timedelta(7 * (number % FLIGHTS))
         return {"flightid": number, "routeid": 100 + below(3), "flightdate": flown, "fare": 100}
 
     def passenger(number):
@@ -86,10 +90,10 @@ def large_dir(tmp_path_factory):
     tickets = [ticket(number) for number in range(TICKETS)]
     tables = {
         "ticket_transactions": [{**tickets[0], "flightid": 0, "passid": PASSENGERS}],
-        "flights": [flight(number) for number in range(FLIGHTS)],
+        "flights": [flight(number) for number in range(flights)],
         "passengers": [passenger(number) for number in range(PASSENGERS + 1)],
     }
-    folder = write_sources(tmp_path_factory.mktemp("large"), worked_example() | tables)
+    folder = write_sources(path, worked_example() | tables)
     for file in range(FILES):
         deliver(folder, "ticket_transactions", tickets[file::FILES])
     return folder
@@ -111,6 +115,14 @@ def test_tasks_stay_small_however_few_partitions_the_session_has(spark, configur
     assert max(rows) < TICKETS / 4
 
 
+def test_tasks_stay_small_however_many_flights_are_counted(spark, configure, tmp_path):
+    source_dir = write_large_sources(tmp_path / "in", 6 * FLIGHTS)
+    configure(AS_ON_LARGE_TABLES)
+    with shuffled_rows_per_task(spark) as rows:
+        run_and_check(spark, "aggregated_ticket_star", source_dir)
+    assert max(rows) < TICKETS / 4
+
+
 def test_the_session_gets_its_settings_back(spark, configure, large_dir):
     scan_bytes = "spark.sql.files.maxPartitionBytes"
     configure({**AS_ON_LARGE_TABLES, scan_bytes: "64k"})
