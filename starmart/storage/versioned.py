@@ -31,6 +31,8 @@ _LOWEST_KEY = -(2**63)
 _LEAST_TARGET_ROWS, _TARGET_ROWS_PER_ROOT = 100, 16
 _MOST_SMALL_FOLDERS = 6
 _SAMPLED_KEYS_PER_PARTITION = 64
+# This Parquet version stores whole numbers and times as differences, which are small in key order.
+_AS_DELTAS = {"parquet.writer.version": "v2"}
 
 
 class VersionedTable:
@@ -160,10 +162,13 @@ class VersionedTable:
         """Add a folder to each partition of `layout` that gets any of `rows`, and return those."""
         batch, firsts = f"data/{version}-{uuid4().hex[:8]}", sorted(layout)
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
-        placed = typed.withColumn(_PARTITION, range_index(F.expr(self._key), firsts))
-        clustered = placed.hint("rebalance", _PARTITION) if len(firsts) > 1 else placed
+        key = F.expr(self._key)
+        placed = typed.withColumn(_PARTITION, range_index(key, firsts))
+        if len(firsts) > 1:
+            placed = placed.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, key)
+        writer = placed.write.options(compression=files.compact_codec(self._spark), **_AS_DELTAS)
         with bounded_tasks(rows):
-            clustered.write.parquet(f"{self.path}/{batch}", partitionBy=_PARTITION)
+            writer.parquet(f"{self.path}/{batch}", partitionBy=_PARTITION)
         written = self._spark.read.schema(placed.schema).parquet(f"{self.path}/{batch}")
         counts = dict(written.groupBy(_PARTITION).count().collect())
         for index, count in counts.items():

@@ -6,6 +6,7 @@ Tasks are scaled down to kilobytes, so that small made-up tables count as large.
 from datetime import date, datetime, timedelta
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from starmart.definitions import sql_definition
@@ -146,6 +147,20 @@ def test_tickets_are_shuffled_seldom_and_in_few_columns(spark, configure, large_
     assert shuffled / TICKETS < MOST_SHUFFLED_BYTES_PER_TICKET[job]
 
 
+def test_current_tickets_are_stored_in_key_order_and_in_few_bytes(spark, configure, tmp_path):
+    source_dir = write_large_sources(tmp_path / "in", FLIGHTS)
+    configure(AS_ON_LARGE_TABLES)
+    job = JOBS["upsert_ticket_versions"]
+    assert_matches_sql(job(spark, source_dir, tmp_path / "out"), source_dir, sql_definition(job))
+    written = list(tmp_path.glob("out/**/*.parquet"))
+    # Footers make up half of files as small as these, and next to nothing of real ones.
+    sizes = (file.stat().st_size - pq.read_metadata(file).serialized_size for file in written)
+    assert sum(sizes) / TICKETS < 12
+    for file in written:
+        keys = pq.ParquetFile(file).read(["transactionid"])[0].to_pylist()
+        assert keys == sorted(keys)
+
+
 @pytest.mark.parametrize("job", JOBS_WITH_SHORTCUTS)
 def test_shortcuts_are_exact_even_if_keys_share_bits(spark, monkeypatch, awkward_dir, job):
     monkeypatch.setattr(sizing, "_FEW_TASKS", 0)
